@@ -1,8 +1,8 @@
 """Appending deliveries to the prepared table exactly once.
 
-A run writes its rows to ``prepared/loaded_in_run=N`` and then its deliveries to ``log/loaded_in_run=N``. Only
-a complete log folder makes the run count. A restarted run gets the same number again and so writes over the
-remains of the stopped one; the folders of earlier runs are never touched. One run may be active at a time.
+A run adds one folder, ``prepared/loaded_in_run=N``, that holds its rows and, hidden from readers of the table,
+the log of its deliveries. The folder is built elsewhere and renamed into place, so rows and log appear together
+or not at all, and earlier runs are never touched. One run may be active at a time.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from emberline.detections import clean
 from emberline.functions.values import finite_sum
 from emberline.operators.containment import RegionIndex
 from emberline.operators.joins import Lookup
-from emberline.plans.prepare import prepare
-from emberline.sources.storage import complete_folders, output_folder, write_parquet
-from emberline.sources.tables import ddl, read_table, small_table
+from emberline.sources.storage import complete_folders, output_folder, publishing, write_parquet
+from emberline.sources.tables import FIELDS, ddl, read_table, small_table
 
 log = logging.getLogger(__name__)
 
+LOG_FOLDER = "_deliveries"
 LOG_COLUMNS = {
     "delivery_id": "bigint",
     "loaded_in_run": "int",
@@ -32,39 +32,56 @@ LOG_COLUMNS = {
 }
 
 
-def _logged_runs(spark: SparkSession, store: str) -> list[str]:
-    return complete_folders(spark, f"{store}/log", "loaded_in_run=*")
+def _runs(spark: SparkSession, store: str) -> list[str]:
+    return complete_folders(spark, f"{store}/prepared", "loaded_in_run=*")
 
 
 def load_log(spark: SparkSession, store: str) -> DataFrame:
     """One row per delivery that the store holds."""
-    schema = ddl(LOG_COLUMNS)
-    if not (runs := _logged_runs(spark, store)):
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", f"{store}/log").parquet(*runs).select(*LOG_COLUMNS)
+    schema, logs = ddl(LOG_COLUMNS), [f"{run}/{LOG_FOLDER}/*.parquet" for run in _runs(spark, store)]
+    return spark.read.schema(schema).parquet(*logs) if logs else small_table(spark, [], schema)
+
+
+def _tagged(raw: DataFrame, counties: RegionIndex) -> DataFrame:
+    """The prepared rows. ``county_no`` counts a raw row's counties from 0, so each matched row has one with 0."""
+    located = counties.locate(clean(raw, "delivery_id"))
+    return located.select(*FIELDS, "delivery_id", F.posexplode(F.sort_array("regions")).alias("county_no", "county"))
+
+
+def _log_entries(deliveries: DataFrame, stored: DataFrame, run: int) -> DataFrame:
+    written = stored.groupBy("delivery_id").agg(
+        F.count_if(F.col("county_no") == 0).alias("rows_matched"),
+        F.count("*").alias("rows_written"),
+        finite_sum("frp").alias("total_frp"),
+    )
+    return (
+        deliveries.join(written, "delivery_id", "left")
+        .fillna(0)
+        .withColumns({"loaded_in_run": F.lit(run), "rows_unmatched": F.col("rows_read") - F.col("rows_matched")})
+        .select(*LOG_COLUMNS)
+    )
 
 
 def ingest(raw: DataFrame, counties: RegionIndex, store: str) -> int:
     """Prepare and append the deliveries in ``raw`` that the store lacks. Returns their number."""
     spark = raw.sparkSession
-    new = Lookup(raw.select("delivery_id").distinct().join(load_log(spark, store), "delivery_id", "left_anti"))
+    offered = raw.groupBy("delivery_id").agg(F.count("*").alias("rows_read"))
+    new = Lookup(
+        offered.join(load_log(spark, store), "delivery_id", "left_anti"),
+        first=F.min("delivery_id"),
+        last=F.max("delivery_id"),
+    )
     if not new.count:
         log.info("No new deliveries for %s", store)
         return 0
-    run = 1 + max((int(folder.rpartition("=")[2]) for folder in _logged_runs(spark, store)), default=0)
     # Ids grow with time, so the range of the new ones lets the scan skip the files of earlier deliveries.
-    first, last = new.rows.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    rows = new.join(raw.where(F.col("delivery_id").between(first, last)), ["delivery_id"], "left_semi")
-
-    folder = f"loaded_in_run={run}"
-    stored = write_parquet(prepare(rows, counties, "delivery_id"), f"{store}/prepared/{folder}", mode="overwrite")
-    written = stored.groupBy("delivery_id").agg(F.count("*").alias("rows_written"), finite_sum("frp").alias("total_frp"))
-    read = (
-        counties.locate(clean(rows, "delivery_id").select("x", "y", "delivery_id"))
-        .groupBy("delivery_id")
-        .agg(F.count("*").alias("rows_read"), F.count_if(F.size("regions") == 0).alias("rows_unmatched"))
-    )
-    write_parquet(read.join(written, "delivery_id", "left").fillna(0), f"{store}/log/{folder}", mode="overwrite")
+    in_range = raw.where(F.col("delivery_id").between(new.measures["first"], new.measures["last"]))
+    rows = new.join(in_range, ["delivery_id"], "left_semi")
+
+    run = 1 + max((int(folder.rpartition("=")[2]) for folder in _runs(spark, store)), default=0)
+    with publishing(spark, f"{store}/prepared/loaded_in_run={run}") as folder:
+        stored = write_parquet(_tagged(rows, counties), folder)
+        _log_entries(new.rows, stored, run).write.parquet(f"{folder}/{LOG_FOLDER}")
     log.info("Run %d loaded %d deliveries into %s", run, new.count, store)
     return new.count
 

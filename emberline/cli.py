@@ -17,6 +17,7 @@ from emberline.catalog import BATCH_JOBS, STREAM_JOBS
 from emberline.functions.dates import parse_month_first
 from emberline.plans.runner import TASKS, Settings, delivered, run_tasks
 from emberline.session import get_session
+from emberline.sql import run_statement
 
 _HELP = {
     "detections": "the detections: tab-separated files for the preparation, its Parquet output for other tasks",
@@ -99,6 +100,12 @@ def _run_stream(spark: SparkSession, target: Callable, every: str | None, **opti
     job.result().show()
 
 
+def _add_job(commands: Any, name: str, function: Callable) -> None:
+    job = _add_command(commands, [name], function, _run_job)
+    job.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
+    job.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet instead")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="emberline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -110,9 +117,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     jobs = commands.add_parser("job", help="Run another batch job.").add_subparsers(required=True, metavar="JOB")
     for function in BATCH_JOBS:
-        job = _add_command(jobs, [function.__name__], function, _run_job)
-        job.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
-        job.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet instead")
+        _add_job(jobs, function.__name__, function)
+    _add_job(commands, "sql", run_statement)
 
     streams = commands.add_parser("stream", help="Run a streaming job.").add_subparsers(required=True, metavar="JOB")
     for name, job_class in STREAM_JOBS.items():

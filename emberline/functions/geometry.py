@@ -72,6 +72,19 @@ def side_sql(x: str, y: str, edge: str = "") -> str:
     return f"(({edge}x2 - {edge}x1) * ({y} - {edge}y1) - ({edge}y2 - {edge}y1) * ({x} - {edge}x1))"
 
 
+def contains_sql(geometry: str, x: str, y: str) -> str:
+    """Whether the point lies within an odd number of rings and on no edge, by testing every edge."""
+    side = f"((b.x - a.x) * ({y} - a.y) - (b.y - a.y) * ({x} - a.x))"
+    in_box = f"{x} >= least(a.x, b.x) AND {x} <= greatest(a.x, b.x)"
+    factors = f"""
+        flatten(transform({geometry}, ring -> zip_with(ring, slice(concat(ring, ring), 2, size(ring)), (a, b) -> CASE
+            WHEN {y} < least(a.y, b.y) OR {y} > greatest(a.y, b.y) THEN 1
+            WHEN {side} = 0 AND {in_box} THEN 0
+            WHEN (a.y > {y}) != (b.y > {y}) AND ({side} > 0) = (b.y > a.y) THEN -1
+            ELSE 1 END)))"""
+    return f"aggregate({factors}, 1, (product, factor) -> product * factor) < 0"
+
+
 def x_at_sql(y: str, edge: str = "") -> str:
     """Where an edge that is not level reaches height ``y``."""
     return f"({edge}x1 + ({edge}x2 - {edge}x1) * try_divide({y} - {edge}y1, {edge}y2 - {edge}y1))"

@@ -5,7 +5,7 @@ from emberline.functions.duckdb_sql import DATED, IN_COUNTIES, MEASURED, NEIGHBO
 _YEARLY = ", ".join(f"coalesce(sum(frp) FILTER (year(acq_date) = {year}), 0) AS frp_{year}" for year in range(2015, 2022))
 
 STATE_LAYERS = f"""
-SELECT geoid, statefp, name, geometry, yearly.* EXCLUDE (geoid)
+SELECT geoid, statefp, rtrim(name, ' ') AS name, geometry, yearly.* EXCLUDE (geoid)
 FROM counties
 JOIN (SELECT geoid, {_YEARLY} FROM counties LEFT JOIN {MEASURED} ON county = geoid GROUP BY geoid) yearly USING (geoid)
 """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emberline.detections import FIRST_YEAR, LAST_YEAR, dated, tally, tally_sums
 from emberline.functions import geometry
-from emberline.functions.arrays import Rings
+from emberline.functions.arrays import Rings, expand
 from emberline.functions.dates import DateRange
 from emberline.maps.counties import density_classes
 from emberline.maps.heat import MAP_CLASSES
@@ -44,6 +44,19 @@ def _index(position: str, per_side: str, shift: float = 0.0) -> str:
     return f"int(least(greatest(floor({position} * {per_side} + {shift!r}D), 0), {per_side} - 1))"
 
 
+def _projected(ring: np.ndarray, zoom: int) -> np.ndarray:
+    """A ring on the unit square of the world.
+
+    An edge that is straight in degrees bends in this projection, so it is first cut into steps short enough
+    for the bend not to show at this zoom.
+    """
+    steps = np.ceil(np.abs(np.diff(ring[:, 1])) * 2 ** (zoom / 2 - 1)).clip(1).astype(int)
+    edge, step = expand(steps)
+    x, y = np.vstack([ring[edge] + (ring[edge + 1] - ring[edge]) * (step / steps[edge])[:, None], ring[-1:]]).T
+    latitude = np.radians(y.clip(-MAX_LATITUDE, MAX_LATITUDE))
+    return np.column_stack([(x + 180) / 360, 0.5 - np.arcsinh(np.tan(latitude)) / (2 * np.pi)])
+
+
 def _nested(rings: list[np.ndarray]) -> list[np.ndarray]:
     """Projected rings in the order that tiles need: each outer ring, then its holes.
 
@@ -63,6 +76,11 @@ def _nested(rings: list[np.ndarray]) -> list[np.ndarray]:
     return [rings[index] for index in sorted(range(len(rings)), key=place)]
 
 
+def _drawing(zoom: int, tile_x: int, tile_y: int, rings: list[np.ndarray]) -> bytes:
+    in_order = _nested([_projected(ring, zoom) for ring in rings])
+    return draw_polygon((ring * 2**zoom - (tile_x, tile_y)) * EXTENT for ring in in_order)
+
+
 def _layer(name: str, kind: int, features: Column) -> Column:
     """Aggregate: a tile's features as one encoded layer. Polygons bring their ``drawing``, points ``x`` and ``y``."""
 
@@ -85,21 +103,16 @@ def county_tiles(counties: DataFrame, properties: list[str], min_zoom: int, max_
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = zip(*(batch[name].to_pylist() for name in TILE), Rings.from_arrow(batch["geometry"]).shapes())
-            drawings = [
-                draw_polygon((ring * 2**zoom - (tile_x, tile_y)) * EXTENT for ring in _nested(rings))
-                for zoom, tile_x, tile_y, rings in places
-            ]
+            shapes = Rings.from_arrow(batch["geometry"]).shapes()
+            drawings = list(map(_drawing, *(batch[name].to_pylist() for name in TILE), shapes))
             yield batch.drop_columns("geometry").append_column("drawing", pa.array(drawings, pa.binary()))
 
-    projected = f"transform(geometry, ring -> transform(ring, v -> struct({_world_x('v.x')} AS x, {_world_y('v.y')} AS y)))"
     pieces = (
         counties.repartition(counties.sparkSession.sparkContext.defaultParallelism, "geoid")
-        .withColumn("geometry", F.expr(projected))
         .withColumns(geometry.bounds())
         .selectExpr("*", f"explode(sequence({min_zoom}, {max_zoom})) AS zoom")
-        .selectExpr("*", f"{tiles('west', 'east')} AS tile_x")
-        .selectExpr("*", f"{tiles('south', 'north')} AS tile_y")
+        .selectExpr("*", f"{tiles(_world_x('west'), _world_x('east'))} AS tile_x")
+        .selectExpr("*", f"{tiles(_world_y('north'), _world_y('south'))} AS tile_y")
         .select(*TILE, *properties, "geometry")
     )
     layer = _layer("counties", POLYGON, F.struct(*properties, "drawing"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.values import all_finite
 from emberline.models.splits import DEFAULT_SEED
-from emberline.sources.storage import materialize_measuring
+from emberline.sources.storage import materialize
 from emberline.sources.tables import ATTRIBUTES, read_table
 
 REGIMES = 5
@@ -20,22 +20,21 @@ STARTS = 4
 
 
 def _profiles(detections: DataFrame, counties: DataFrame) -> tuple[DataFrame, int]:
-    """Each county's attribute means in standard units, and the number of counties."""
-    means = (
+    """Each county's attribute means in standard units, and the number of different profiles."""
+    means = materialize(
         detections.where(all_finite(*ATTRIBUTES))
         .groupBy(F.col("county").alias("geoid"))
         .agg(F.count("*").alias("detections"), *(F.avg(name).alias(name) for name in ATTRIBUTES))
         .join(counties, "geoid", "left_semi")
         .orderBy("geoid")
     )
-    summaries = {name: F.array(F.avg(name), F.stddev_samp(name)) for name in ATTRIBUTES}
-    means, seen = materialize_measuring(means, count=F.count("*"))
-    spread = means.agg(*summaries.values()).first()
+    spread = means.agg(*(F.array(F.avg(name), F.stddev_samp(name)) for name in ATTRIBUTES)).first()
     standard = {
         name: (F.col(name) - mean) / deviation if deviation and deviation > 1e-12 * abs(mean) else F.lit(0.0)
         for name, (mean, deviation) in zip(ATTRIBUTES, spread)
     }
-    return means.withColumns(standard).withColumn("features", array_to_vector(F.array(*ATTRIBUTES))), seen["count"]
+    profiles = means.withColumns(standard).withColumn("features", array_to_vector(F.array(*ATTRIBUTES)))
+    return profiles, profiles.select(*ATTRIBUTES).distinct().count()
 
 
 def _best_clustering(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
@@ -49,8 +48,8 @@ def _best_clustering(profiles: DataFrame, clusters: int, seed: int) -> KMeansMod
 def county_fire_regimes(spark: SparkSession, tables: str, regimes: int = REGIMES, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each burning county's regime, numbered by its smallest geoid, and its distance from the regime's centre."""
     profiles, count = _profiles(read_table(spark, tables, "detections"), read_table(spark, tables, "counties"))
-    if count:
-        clustered = _best_clustering(profiles, regimes, seed).transform(profiles)
+    if (clusters := min(regimes, count)) > 1:
+        clustered = _best_clustering(profiles, clusters, seed).transform(profiles)
     else:
         clustered = profiles.withColumn("prediction", F.lit(0))
     cluster = Window.partitionBy("prediction")

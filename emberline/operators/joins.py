@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -38,14 +38,15 @@ class Lookup:
     """A table that is computed once and measured, so that each join to it can pick a safe strategy.
 
     If it fits the broadcast limit, the large side is not shuffled at all. Otherwise both sides are shuffled
-    and the large side's hot keys are salted, so that no task gets more than its share of one key.
+    and the large side's hot keys are salted, so that no task gets more than its share of one key. Further numeric
+    aggregates may be taken in the same pass, as ``measures``.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, **measures: Column):
         size = F.expr(f"sum({_bytes_sql('', rows.schema)})")
-        self.rows, measured = materialize_measuring(rows, count=F.count("*"), size=size)
-        self.count: int = measured["count"]
-        self.size: int = measured["size"] or 0
+        self.rows, self.measures = materialize_measuring(rows, count=F.count("*"), size=size, **measures)
+        self.count: int = self.measures["count"]
+        self.size: int = self.measures["size"] or 0
         self.is_small = self.size <= broadcast_bytes(rows.sparkSession)
 
     def join(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +62,28 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an ``output`` that is or holds one of the ``inputs``, which replacing it would destroy."""
+    for path in inputs:
+        if f"{qualified(spark, path)}/".startswith(f"{qualified(spark, output).rstrip('/')}/"):
+            raise ValueError(f"the output {output} would replace the input {path}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path to write to, which becomes the new ``folder`` once the block ends without an error.
+
+    Where renaming a folder is atomic, as on HDFS, readers of its parent see all of it or nothing.
+    """
+    pending = f"{folder.rpartition('/')[0]}-pending/{unique_name('attempt')}"
+    yield pending
+    require_absent(spark, folder)
+    file_system, target = _on_file_system(spark, folder)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(_on_file_system(spark, pending)[1], target):
+        raise OSError(f"{pending} could not be renamed to {folder}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 Columns = Mapping[str, str]
 
-GEOMETRY = "array<array<struct<x:double,y:double>>>"
+POINT = "struct<x:double,y:double>"
+GEOMETRY = f"array<array<{POINT}>>"
 
 # The terrain, vegetation and temperature attributes of a detection, in the order of the feature vector.
 ATTRIBUTES = ("elev_mean", "slp_mean", "evt_mean", "evh_mean", "ch_mean", "temp_ave", "temp_min", "temp_max")

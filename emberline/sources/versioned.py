@@ -55,21 +55,23 @@ class VersionedTable:
         oldest = [version.folder for version in self.versions()[:1]]
         return [entry.path for entry in find(self.spark, self.path, "/*") if [entry.path] < oldest]
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Make ``rows`` the whole table. Returns whether the version was new."""
         number = self._number(self.versions(), version)
         if number is not None:
             self._write(self._stamped(rows, number), number, SNAPSHOT)
+        return number is not None
 
-    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None, version: int | None = None) -> bool:
         """Replace or add ``rows``, at most one per key, and delete ``removed_keys``. Only those are written.
 
         After ``changes_per_snapshot`` updates the next one folds them into a snapshot, to keep reads short.
+        Returns whether the version was new.
         """
         current = self.versions()
         number = self._number(current, version)
         if number is None:
-            return
+            return False
         changes = self._stamped(rows, number)
         if removed_keys is not None:
             removals = removed_keys.select(*self.keys).withColumns({"_version": F.lit(number), "_removed": F.lit(True)})
@@ -78,6 +80,7 @@ class VersionedTable:
             self._write(self._stamped(self._resolve(current, changes), number), number, SNAPSHOT)
         else:
             self._write(changes, number, CHANGES)
+        return True
 
     @staticmethod
     def _number(current: list[Version], requested: int | None) -> int | None:

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the final tables of the replayed streams."""
+"""The tables that the streaming jobs end in, stated in DuckDB SQL for the tests to compare with."""
 
 from emberline.functions.duckdb_sql import (
     CLEANED,

@@ -23,10 +23,10 @@ from emberline.operators.containment import RegionIndex
 from emberline.plans.prepare import prepare
 from emberline.quality.feed import is_on_earth
 from emberline.sources.boundaries import read_counties
-from emberline.sources.storage import complete_folders
+from emberline.sources.storage import complete_folders, exists, publishing
 from emberline.sources.tables import DETECTION_KEY, DETECTIONS, ddl, small_table
 from emberline.sources.versioned import VersionedTable
-from emberline.streaming.job import CountyStreamJob, StreamJob
+from emberline.streaming.job import CountyStreamJob, StreamJob, store_batches
 
 SET_ASIDE = "set_aside"
 
@@ -69,14 +69,14 @@ class CountyDailyIntensity(CountyStreamJob):
         return VersionedTable(self.spark, f"{self.output}/daily", columns, ("geoid", "acq_date"))
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
-        def store(changed: DataFrame, batch: int) -> None:
-            self.table.upsert(changed.withColumn("acq_date", utc_date("day")), version=batch)
+        def store(changed: DataFrame, batch: int) -> bool:
+            return self.table.upsert(changed.withColumn("acq_date", utc_date("day")), version=batch)
 
         index = RegionIndex(read_counties(self.spark, self.counties, "geoid", "geometry"))
         tagged = prepare(_timely_by_day(arriving, self.max_delay_days), index, "day")
         daily = tally(tagged, F.col("county").alias("geoid"), "day")
         return {
-            "daily": daily.writeStream.outputMode("update").foreachBatch(store),
+            "daily": store_batches(daily, "update", store),
             SET_ASIDE: self.append_to(arriving.where(~is_timely(self.max_delay_days)), SET_ASIDE),
         }
 
@@ -97,8 +97,13 @@ class DistinctDetections(StreamJob):
     max_delay_days: int = 60
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
-        def store(new: DataFrame, batch: int) -> None:
-            new.write.parquet(f"{self.output}/distinct/batch={batch}", mode="overwrite")
+        def store(new: DataFrame, batch: int) -> bool:
+            folder = f"{self.output}/distinct/batch={batch}"
+            if exists(self.spark, folder):
+                return False
+            with publishing(self.spark, folder) as pending:
+                new.write.parquet(pending)
+            return True
 
         new_detections = (
             _timely_by_day(arriving, self.max_delay_days)
@@ -112,7 +117,7 @@ class DistinctDetections(StreamJob):
             .select(*DETECTION_KEY, "satellite", "earliest.*")
         )
         return {
-            "distinct": new_detections.writeStream.outputMode("update").foreachBatch(store),
+            "distinct": store_batches(new_detections, "update", store),
             SET_ASIDE: self.append_to(arriving.where(~is_timely(self.max_delay_days)), SET_ASIDE),
         }
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -13,6 +13,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from emberline.sources.tables import TABLES, Columns, ddl
 
 
+def store_batches(rows: DataFrame, mode: str, store: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
+    """Hand every batch and its number to ``store``, which returns False if it has that batch already.
+
+    That happens when a job stopped between storing a batch and recording its progress. The batch is computed
+    all the same, because only that brings the streaming state up to date.
+    """
+
+    def handle(batch_rows: DataFrame, batch: int) -> None:
+        if not store(batch_rows, batch):
+            batch_rows.write.format("noop").mode("append").save()
+
+    return rows.writeStream.outputMode(mode).foreachBatch(handle)
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job that reads the Parquet files arriving in ``inbox`` and keeps its tables under ``output``.

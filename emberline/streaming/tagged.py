@@ -23,7 +23,7 @@ from emberline.sources.boundaries import read_counties
 from emberline.sources.storage import materialize
 from emberline.sources.tables import DETECTION_KEY, TABLES
 from emberline.sources.versioned import VersionedTable
-from emberline.streaming.job import CountyStreamJob, StreamJob
+from emberline.streaming.job import CountyStreamJob, StreamJob, store_batches
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -40,10 +40,10 @@ class CountyRanking(CountyStreamJob):
         return VersionedTable(self.spark, f"{self.output}/ranking", columns)
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
-        def publish(totals: DataFrame, batch: int) -> None:
+        def publish(totals: DataFrame, batch: int) -> bool:
             order = Window.partitionBy("year").orderBy(comparable("total_frp").desc(), "county_name")
             ranked = totals.withColumn("place", F.row_number().over(order))
-            self.table.replace(ranked.where(F.col("place") <= self.places), version=batch)
+            return self.table.replace(ranked.where(F.col("place") <= self.places), version=batch)
 
         counties = read_counties(self.spark, self.counties, "geoid", "name", "statefp")
         names = counties.where(F.col("statefp") == self.state).selectExpr("geoid AS county", "name AS county_name")
@@ -53,7 +53,7 @@ class CountyRanking(CountyStreamJob):
             .groupBy(F.year("acq_date").alias("year"), "county_name")
             .agg(F.sum("frp").alias("total_frp"))
         )
-        return {"ranking": totals.writeStream.outputMode("complete").foreachBatch(publish)}
+        return {"ranking": store_batches(totals, "complete", publish)}
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -91,7 +91,7 @@ class BurningEpisodes(StreamJob):
                 finite_sum("frp").alias("total_frp"),
             )
         )
-        return {"episodes": episodes.writeStream.outputMode("complete").foreachBatch(self.table.replace)}
+        return {"episodes": store_batches(episodes, "complete", self.table.replace)}
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -118,7 +118,7 @@ class IntensityAlerts(StreamJob):
         columns = {"county": "string", "year": "int", "threshold": "int", "reached_on": "date", "running_total": "double"}
         return VersionedTable(self.spark, f"{self.output}/alerts", columns, ("county", "year", "threshold"))
 
-    def _update(self, changed: DataFrame, batch: int) -> None:
+    def _update(self, changed: DataFrame, batch: int) -> bool:
         changed = materialize(changed)
         self.daily.upsert(changed, version=batch)
         year_to_date = Window.partitionBy("county", "year").orderBy("acq_date")
@@ -131,7 +131,7 @@ class IntensityAlerts(StreamJob):
             .groupBy("county", "year", "threshold")
             .agg(F.min("acq_date").alias("reached_on"), F.min("running_total").alias("running_total"))
         )
-        self.alerts.upsert(alerts, version=batch)
+        return self.alerts.upsert(alerts, version=batch)
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
         daily = (
@@ -140,7 +140,7 @@ class IntensityAlerts(StreamJob):
             .groupBy("county", F.year("acq_date").alias("year"), "acq_date")
             .agg(F.sum("frp").alias("total_frp"))
         )
-        return {"alerts": daily.writeStream.outputMode("update").foreachBatch(self._update)}
+        return {"alerts": store_batches(daily, "update", self._update)}
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -161,10 +161,10 @@ class LatestRevisions(StreamJob):
         return VersionedTable(self.spark, path, TABLES[self.source], DETECTION_KEY, newest_by=REVISION_ORDER)
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
-        def store(revisions: DataFrame, batch: int) -> None:
-            self.table.upsert(latest_revisions(revisions), version=batch)
+        def store(revisions: DataFrame, batch: int) -> bool:
+            return self.table.upsert(latest_revisions(revisions), version=batch)
 
-        return {"revisions": arriving.writeStream.foreachBatch(store)}
+        return {"revisions": store_batches(arriving, "append", store)}
 
     def result(self) -> DataFrame:
         current = self.table.read().where(F.col("op") == UPSERT)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +128,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(got) == len(wanted) and not differing, f"{len(got)} rows for {len(wanted)}; first: {differing[:3]}"
 
 
+def csv_lines(folder: Path) -> list[list[str]]:
+    """The lines of the one CSV file in a folder."""
+    (path,) = folder.glob("*.csv")
+    with path.open(newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
@@ -157,6 +166,29 @@ def placement(point: Point, rings: Iterable[Ring]) -> str:
     return "inside" if crossings % 2 else "outside"
 
 
+def distance_to_edge(point: Point, tail: Point, head: Point) -> float:
+    offset, edge = complex(*point) - complex(*tail), complex(*head) - complex(*tail)
+    return abs(offset - edge * min(max((offset / edge).real, 0), 1)) if edge else abs(offset)
+
+
+def signed_area(vertices: Sequence[Point]) -> float:
+    """The area of a closed ring, positive if it runs anticlockwise."""
+    offsets = [(x - vertices[0][0], y - vertices[0][1]) for x, y in vertices]
+    return sum(a[0] * b[1] - a[1] * b[0] for a, b in zip(offsets, offsets[1:])) / 2
+
+
+def least_squared_error(values: Iterable[float], classes: int) -> float:
+    """The least sum of squared deviations from class means, by trying every start for every class."""
+    ordered = np.sort(list(values))
+    sums, squares = (np.append(0, np.cumsum(ordered**power)) for power in (1, 2))
+    best = np.append(0, np.full(len(ordered), np.inf))
+    for _ in range(classes):
+        for stop in range(len(ordered), 0, -1):
+            last_class = squares[stop] - squares[:stop] - (sums[stop] - sums[:stop]) ** 2 / (stop - np.arange(stop))
+            best[stop] = (best[:stop] + last_class).min()
+    return best[-1]
+
+
 def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """Each node with the smallest node that it is connected to, by flooding."""
     neighbours: dict[Any, set] = {node: set() for node in nodes}
