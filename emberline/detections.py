@@ -39,7 +39,11 @@ def measured(detections: DataFrame, span: DateRange | None = None) -> DataFrame:
 
 def tally(detections: DataFrame, *keys: Column | str) -> DataFrame:
     """``detections`` and ``total_frp`` per key. Both are summed up before the shuffle, so a hot key is harmless."""
-    return detections.groupBy(*keys).agg(F.count("*").alias("detections"), finite_sum("frp").alias("total_frp"))
+    return detections.groupBy(*keys).agg(*tally_columns())
+
+
+def tally_columns() -> list[Column]:
+    return [F.count("*").alias("detections"), finite_sum("frp").alias("total_frp")]
 
 
 def tally_sums() -> list[Column]:

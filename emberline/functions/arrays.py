@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def starts_of(counts: np.ndarray) -> np.ndarray:
@@ -63,6 +64,11 @@ class Rings(NamedTuple):
             yield rings[first : first + count]
 
 
+def flat(lists: pa.ChunkedArray) -> np.ndarray:
+    """The values of a column of lists, end to end."""
+    return pc.list_flatten(lists).to_numpy()
+
+
 def as_lists(values: pa.Array, counts: np.ndarray, missing: list[bool] | None = None) -> pa.Array:
     """The values cut into consecutive lists of the given lengths."""
     offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())

@@ -1,13 +1,18 @@
-"""The Spark session that the command line uses, and the settings that jobs read from any session."""
+"""The Spark session that the command line uses, the settings that jobs read from any session, and job threads."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.emberline.broadcastBytes"
 ROWS_PER_TASK = "spark.emberline.rowsPerTask"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -19,9 +24,9 @@ SESSION_DEFAULTS = {
 }
 
 
-def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session or a new one. Master and resources come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName("emberline").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+def get_session(values: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session or a new one. Master and resources come from ``spark-submit`` or ``values``."""
+    return SparkSession.builder.appName("emberline").config(map={**SESSION_DEFAULTS, **(values or {})}).getOrCreate()
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -32,3 +37,29 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a single task may get before the key is split."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose Spark jobs run together so that each fills the others' idle cores.
+
+    All steps run to their end even if one fails. Their jobs keep the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
+_WRITTEN_BY_SPARK = re.compile(r"part-[^/]*\.parquet|_SUCCESS|_temporary|_metadata|_common_metadata")
+
 
 class Entry(NamedTuple):
     path: str
@@ -36,6 +38,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _on_file_system(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = _on_file_system(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"output folder {path} already exists")
@@ -62,11 +74,16 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
-def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Refuse an ``output`` that is or holds one of the ``inputs``, which replacing it would destroy."""
+def require_replaceable(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse to replace an ``output`` that holds one of the ``inputs``, or anything but an earlier Parquet result."""
+    folder = qualified(spark, output).rstrip("/")
     for path in inputs:
-        if f"{qualified(spark, path)}/".startswith(f"{qualified(spark, output).rstrip('/')}/"):
+        if f"{qualified(spark, path)}/".startswith(f"{folder}/"):
             raise ValueError(f"the output {output} would replace the input {path}")
+    file_system, hadoop_path = _on_file_system(spark, output)
+    for status in file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ():
+        if not _WRITTEN_BY_SPARK.fullmatch(status.getPath().toString().removeprefix(f"{folder}/")):
+            raise FileExistsError(f"the output {output} is no earlier result: it holds {status.getPath().getName()}")
 
 
 @contextmanager

@@ -7,15 +7,17 @@ results do not depend on how rows fall into batches.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.detections import tally
 from emberline.fires.events import CELLS_PER_DEGREE
+from emberline.functions.arrays import in_chunks
 from emberline.functions.dates import minute_of_day, utc_date, utc_instant, valid_date
 from emberline.functions.grid import cell_columns
 from emberline.functions.values import number
@@ -24,12 +26,14 @@ from emberline.plans.prepare import prepare
 from emberline.quality.feed import is_on_earth
 from emberline.sources.boundaries import read_counties
 from emberline.sources.storage import complete_folders, exists, publishing
-from emberline.sources.tables import DETECTION_KEY, DETECTIONS, ddl, small_table
+from emberline.sources.tables import DETECTION_KEY, DETECTIONS, TABLES, ddl, small_table
 from emberline.sources.versioned import VersionedTable
 from emberline.streaming.job import CountyStreamJob, StreamJob, store_batches
 
 SET_ASIDE = "set_aside"
 
+_ROWS_PER_CHUNK = 1_000_000
+
 
 def is_timely(max_delay_days: int) -> Column:
     """Whether a raw row has a valid date and arrived at most so many days after it. Never null."""
@@ -43,6 +47,12 @@ def _timely_by_day(raw: DataFrame, max_delay_days: int) -> DataFrame:
     return timely.withWatermark("day", f"{max_delay_days + 1} days")
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drops copies within a task, which a stream's ``dropDuplicates`` would shuffle one and all."""
+    for chunk in in_chunks(batches, _ROWS_PER_CHUNK):
+        yield from chunk.group_by(chunk.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 class PreparedDetections(CountyStreamJob):
     """Clean and county-tag detections as they arrive, appending each to the prepared table exactly once."""
 
@@ -61,6 +71,7 @@ class CountyDailyIntensity(CountyStreamJob):
     """Keep daily totals per county, closing each day after a week and setting later rows aside."""
 
     source = "raw_detections"
+    forgets = True
     max_delay_days: int = 7
 
     @property
@@ -94,6 +105,7 @@ class DistinctDetections(StreamJob):
     """
 
     source = "raw_detections"
+    forgets = True
     max_delay_days: int = 60
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -122,7 +134,8 @@ class DistinctDetections(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        schema = ddl({**dict.fromkeys((*DETECTION_KEY, "satellite"), "string"), "received_at": "timestamp", "frp": "string"})
+        names = (*DETECTION_KEY, "satellite", "received_at", "frp")
+        schema = ddl({name: TABLES[self.source][name] for name in names})
         batches = complete_folders(self.spark, f"{self.output}/distinct")
         return self.spark.read.schema(schema).parquet(*batches) if batches else small_table(self.spark, [], schema)
 
@@ -136,6 +149,7 @@ class ConfirmedCells(StreamJob):
     """
 
     source = "raw_detections"
+    forgets = True
     satellite_a: str = "KA"
     satellite_b: str = "KB"
     max_delay_days: int = 7
@@ -143,19 +157,22 @@ class ConfirmedCells(StreamJob):
 
     def _sightings(self, raw: DataFrame, satellite: str) -> DataFrame:
         seen = utc_instant(valid_date("acq_date"), minute_of_day("acq_time"))
-        return (
+        sightings = (
             raw.where((F.col("satellite") == satellite) & is_timely(self.max_delay_days))
             .select(number("x").alias("x"), number("y").alias("y"), seen.alias("seen"))
             .where(is_on_earth(F.col("x"), F.col("y")) & F.col("seen").isNotNull())
             .select(*cell_columns(CELLS_PER_DEGREE), "seen")
+        )
+        return (
+            sightings.mapInArrow(_without_copies, sightings.schema)
             .withWatermark("seen", f"{self.max_delay_days + 1} days")
             .dropDuplicates()
             .withColumn("period", F.floor(F.unix_seconds("seen") / (60 * max(self.within_minutes, 1))))
         )
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
-        a = self._sightings(arriving, self.satellite_a)
-        b = self._sightings(arriving, self.satellite_b).withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
+        a, b = (self._sightings(arriving, satellite) for satellite in (self.satellite_a, self.satellite_b))
+        b = b.withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
         margin = f"INTERVAL {self.within_minutes} MINUTES"
         matches = f"""a.cell_x = b.cell_x AND a.cell_y = b.cell_y AND a.period = b.period
                       AND b.seen >= a.seen - {margin} AND b.seen <= a.seen + {margin}"""
@@ -167,4 +184,25 @@ class ConfirmedCells(StreamJob):
         return {"confirmed": self.append_to(confirmed, "confirmed")}
 
     def result(self) -> DataFrame:
-        return self.appended("confirmed", {"cell_x": "int", "cell_y": "int", "seen_a": "timestamp", "seen_b": "timestamp"})
+        columns = {"cell_x": "int", "cell_y": "int", "seen_a": "timestamp", "seen_b": "timestamp"}
+        return self.appended("confirmed", columns)
+
+
+def stream_prepare_detections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Stream the raw table's new files into the prepared table at ``output``."""
+    return PreparedDetections.catch_up(spark, tables, output)
+
+
+def stream_county_daily_intensity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Stream the raw table's new files into the daily county totals at ``output``."""
+    return CountyDailyIntensity.catch_up(spark, tables, output)
+
+
+def stream_distinct_detections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Stream the raw table's new files into the table of distinct detections at ``output``."""
+    return DistinctDetections.catch_up(spark, tables, output)
+
+
+def stream_confirmed_cells(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Stream the raw table's new files into the table at ``output`` of the cells that both satellites saw."""
+    return ConfirmedCells.catch_up(spark, tables, output)

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import ClassVar
+from itertools import pairwise
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberline.sources.tables import TABLES, Columns, ddl
+from emberline.session import SHUFFLE_PARTITIONS, settings
+from emberline.sources.storage import exists, is_file, output_folder, qualified, total_bytes
+from emberline.sources.tables import TABLES, Columns, ddl, read_table, table_path
+
+log = logging.getLogger(__name__)
+
+BYTES_PER_BATCH = 64 << 30
+
+
+class OutOfOrderError(ValueError):
+    """Files reached the inbox so far out of order that some of their rows found their state already dropped."""
 
 
 def store_batches(rows: DataFrame, mode: str, store: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
@@ -27,6 +40,15 @@ def store_batches(rows: DataFrame, mode: str, store: Callable[[DataFrame, int],
     return rows.writeStream.outputMode(mode).foreachBatch(handle)
 
 
+def _require_nothing_dropped(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise OutOfOrderError(
+                f"batch {progress.batchId} lost rows that were received long before those of earlier files;"
+                " rebuild the job's tables in a new output folder"
+            )
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job that reads the Parquet files arriving in ``inbox`` and keeps its tables under ``output``.
@@ -39,10 +61,12 @@ class StreamJob(ABC):
     spark: SparkSession
     inbox: str
     output: str
-    bytes_per_batch: int = 64 << 30
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     # The table whose rows arrive.
     source: ClassVar[str]
+    # Whether the job drops old state, and so needs its files in order of received_at.
+    forgets: ClassVar[bool] = False
 
     @abstractmethod
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -52,22 +76,40 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands after the batches so far."""
 
+    @classmethod
+    def catch_up(cls, spark: SparkSession, tables: str, output: str | None = None, **options: Any) -> DataFrame:
+        """Stream the files of the job's table that ``output`` has not seen yet, and return the result."""
+        # A stream's declared schema would read a missing column as null, so the table is checked first.
+        read_table(spark, tables, cls.source)
+        job = cls(spark, table_path(tables, cls.source), output_folder(spark, output, "stream"), **options)
+        job.run()
+        return job.result()
+
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        """Start processing, ``every`` so often (such as ``"1 minute"``), or else only what has already arrived."""
-        reader = self.spark.readStream.schema(ddl(TABLES[self.source]))
-        arriving = reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.inbox)
+        """Start processing, ``every`` so often (such as ``"1 minute"``), or else only what has already arrived.
+
+        State is never coalesced, so a session that names no number of shuffle partitions gets one per core.
+        """
+        writers = self.writers(self._arriving())
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(arriving).items()
-        ]
+        partitions = self.spark.conf.get(SHUFFLE_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
+        with settings(self.spark, {SHUFFLE_PARTITIONS: partitions}):
+            return [
+                writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in writers.items()
+            ]
 
     def run(self, every: str | None = None) -> None:
-        """Start the job and wait for it to end. If one of its queries fails, the others are stopped."""
+        """Start the job and wait for it to end. If one of its queries fails or loses rows, all are stopped."""
         queries = self.start(every)
         try:
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                continue
+            running = list(queries)
+            while running:
+                query = running.pop(0)
+                if not query.awaitTermination(timeout=10):
+                    running.append(query)
+                if self.forgets:
+                    _require_nothing_dropped(query)
         finally:
             for query in queries:
                 query.stop()
@@ -79,9 +121,40 @@ class StreamJob(ABC):
     def appended(self, folder: str, columns: Columns) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.output}/{folder}")
 
+    def _arriving(self) -> DataFrame:
+        if not exists(self.spark, self.inbox):
+            raise FileNotFoundError(f"the inbox {self.inbox} does not exist")
+        reader = self.spark.readStream.schema(ddl(TABLES[self.source]))
+        if self.forgets and self._has_unordered_backlog():
+            log.warning("The files in %s are not in order of arrival, so they are taken in one batch", self.inbox)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        # Spark streams a folder or a pattern, so a table that is a single file is named by a pattern.
+        folder, _, name = qualified(self.spark, self.inbox).rpartition("/")
+        return reader.parquet(f"{folder}/{{{name}}}" if is_file(self.spark, self.inbox) else self.inbox)
+
+    def _has_unordered_backlog(self) -> bool:
+        """Whether a new job finds several batches waiting whose file times, by which Spark orders them, mislead."""
+        if exists(self.spark, f"{self.output}/checkpoints"):
+            return False
+        if total_bytes(self.spark, self.inbox) <= self.bytes_per_batch:
+            return False
+        files = self.spark.read.schema("received_at timestamp").parquet(self.inbox)
+        spans = files.groupBy("_metadata.file_modification_time", "_metadata.file_path").agg(
+            F.min(F.unix_micros("received_at")).alias("first"), F.max(F.unix_micros("received_at")).alias("last")
+        )
+        return any(
+            earlier.last > later.first or earlier.file_modification_time == later.file_modification_time
+            for earlier, later in pairwise(spans.drop("file_path").orderBy("file_modification_time").toLocalIterator())
+        )
+
 
 @dataclass(frozen=True, kw_only=True)
 class CountyStreamJob(StreamJob):
     """A job that also needs the county layer at ``counties``, a shapefile or Parquet. It is read once per start."""
 
     counties: str
+
+    @classmethod
+    def catch_up(cls, spark: SparkSession, tables: str, output: str | None = None, **options: Any) -> DataFrame:
+        return super().catch_up(spark, tables, output, counties=table_path(tables, "counties"), **options)

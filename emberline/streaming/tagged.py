@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.archive.revisions import REVISION_ORDER, UPSERT, latest_revisions
-from emberline.detections import dated, measured
+from emberline.detections import dated, measured, tally_columns
 from emberline.functions.dates import utc_instant
-from emberline.functions.values import comparable, finite_sum
+from emberline.functions.values import comparable
 from emberline.operators.joins import Lookup
 from emberline.plans.monthly import DEFAULT_STATE
 from emberline.sources.boundaries import read_counties
@@ -87,8 +87,7 @@ class BurningEpisodes(StreamJob):
                 F.min("acq_date").alias("start_date"),
                 F.max("acq_date").alias("end_date"),
                 F.size(F.collect_set("acq_date")).alias("active_days"),
-                F.count("*").alias("detections"),
-                finite_sum("frp").alias("total_frp"),
+                *tally_columns(),
             )
         )
         return {"episodes": store_batches(episodes, "complete", self.table.replace)}
@@ -115,8 +114,9 @@ class IntensityAlerts(StreamJob):
 
     @property
     def alerts(self) -> VersionedTable:
-        columns = {"county": "string", "year": "int", "threshold": "int", "reached_on": "date", "running_total": "double"}
-        return VersionedTable(self.spark, f"{self.output}/alerts", columns, ("county", "year", "threshold"))
+        keys = {"county": "string", "year": "int", "threshold": "int"}
+        columns = {**keys, "reached_on": "date", "running_total": "double"}
+        return VersionedTable(self.spark, f"{self.output}/alerts", columns, tuple(keys))
 
     def _update(self, changed: DataFrame, batch: int) -> bool:
         changed = materialize(changed)
@@ -169,3 +169,23 @@ class LatestRevisions(StreamJob):
     def result(self) -> DataFrame:
         current = self.table.read().where(F.col("op") == UPSERT)
         return current.select(*DETECTION_KEY, "revision_id", "issued_at", "frp", "county")
+
+
+def stream_county_ranking(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Stream the archive's new files into the yearly county ranking at ``output``."""
+    return CountyRanking.catch_up(spark, tables, output)
+
+
+def stream_burning_episodes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Stream the archive's new files into the table of burning episodes at ``output``."""
+    return BurningEpisodes.catch_up(spark, tables, output)
+
+
+def stream_intensity_alerts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Stream the archive's new files into the intensity alerts at ``output``."""
+    return IntensityAlerts.catch_up(spark, tables, output)
+
+
+def stream_latest_revisions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Stream the new files of revisions into the table at ``output`` of each detection's current one."""
+    return LatestRevisions.catch_up(spark, tables, output)

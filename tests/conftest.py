@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from emberline.session import BROADCAST_BYTES, ROWS_PER_TASK, get_session
+from emberline.session import BROADCAST_BYTES, ROWS_PER_TASK, get_session, settings
 from emberline.sources.storage import CHECKPOINT_DIR
 from emberline.sources.tables import TABLES
 from tests import awkward
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ import pytest
 from emberline.archive import editions, ingest, repair, revisions, store
 from emberline.functions.dates import DateRange
 from emberline.operators.containment import RegionIndex
+from emberline.session import settings
 from emberline.sources.tables import read_table
 from tests.layers import layer_members, zipped
 from tests.support import (
@@ -22,7 +23,6 @@ from tests.support import (
     raw_detection,
     revision,
     rows_of,
-    settings,
     write_tables,
 )
 
@@ -163,7 +163,8 @@ def test_the_store_keeps_all_rows_and_a_read_skips_unrelated_ones(spark, awkward
 
 
 def test_a_sample_covers_every_county_with_rows_of_the_archive(spark, awkward_tables):
-    detections, sample = read_table(spark, awkward_tables, "detections"), repair.sample_detections(spark, awkward_tables)
+    detections = read_table(spark, awkward_tables, "detections")
+    sample = repair.sample_detections(spark, awkward_tables)
     sizes = Counter(code for code, in rows_of(detections.select("county")))
     quotas = {code: math.ceil(size / 100) for code, size in sizes.items()}
     expected = [(code, sizes[code] / quota, quota) for code, quota in quotas.items()]

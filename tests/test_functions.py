@@ -8,11 +8,11 @@ from datetime import date
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from emberline.functions import dates, geometry, grid, values
+from emberline.session import settings
 from emberline.sources.tables import GEOMETRY, small_table
-from tests.support import assert_same_rows, box, instant, ring, rows_of, settings
+from tests.support import assert_same_rows, box, instant, ring, rows_of
 
 
 def check(spark, kind, expression, cases):

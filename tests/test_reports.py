@@ -13,8 +13,9 @@ from emberline.functions.duckdb_sql import DATED, IN_COUNTIES, cells
 from emberline.plans.choropleth import intensity_by_county
 from emberline.plans.monthly import monthly_intensity
 from emberline.reports import summaries
+from emberline.session import settings
 from emberline.sources.tables import read_table
-from tests.support import detection, plan_of, rows_of, run_sql, settings
+from tests.support import detection, plan_of, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date
 
 import pytest
 
+from emberline.session import settings
 from emberline.streaming import duckdb_sql, feed, tagged
-from emberline.streaming.job import CountyStreamJob
+from emberline.streaming.job import CountyStreamJob, OutOfOrderError
 from tests import awkward
-from tests.support import (
-    assert_same_rows,
-    detection,
-    instant,
-    raw_detection,
-    revision,
-    run_sql,
-    settings,
-    write_rows,
-)
+from tests.support import assert_same_rows, detection, instant, raw_detection, revision, run_sql, write_rows
 
 STATEMENTS = {
     feed.PreparedDetections: duckdb_sql.PREPARED_DETECTIONS,
@@ -44,10 +38,15 @@ def job_of(spark, awkward_tables, tmp_path):
 
 @pytest.fixture
 def deliver(tmp_path):
+    started = time.time() - 60
+
     def add(job, *files):
         """Put files into the job's inbox and run it until it has worked through them, one per batch."""
         for rows in files:
-            write_rows(tmp_path / "inbox" / f"{len(list(tmp_path.glob('inbox/*')))}.parquet", job.source, rows)
+            number = len(list(tmp_path.glob("inbox/*")))
+            path = tmp_path / "inbox" / f"{number}.parquet"
+            write_rows(path, job.source, rows)
+            os.utime(path, (started + number,) * 2)
         job.run()
 
     return add
@@ -66,6 +65,38 @@ def test_batches_restarts_and_a_replayed_batch_do_not_matter(awkward_tables, tmp
     assert_same_rows(job.result(), run_sql(STATEMENTS[job_class], awkward_tables))
 
 
+@pytest.mark.parametrize("job_class", STATEMENTS)
+def test_catching_up_on_the_sample_tables(spark, few_tables, job_class):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert_same_rows(job_class.catch_up(spark, few_tables), run_sql(STATEMENTS[job_class], few_tables))
+
+
+def test_catching_up_again_takes_only_new_files(spark, tmp_path):
+    for day in (1, 2):
+        rows = [detection(acq_date=f"2020-07-0{day}")]
+        write_rows(tmp_path / "detections.parquet" / f"{day}.parquet", "detections", rows)
+        episodes = tagged.stream_burning_episodes(spark, str(tmp_path), f"{tmp_path}/output")
+        assert_same_rows(episodes.select("end_date", "detections"), [(date(2020, 7, day), day)])
+
+
+def received_in(*years):
+    """One file per year, each with one timely row."""
+    return ([raw_detection(acq_date=f"{year}-07-01", received_at=instant(f"{year}-07-02"))] for year in years)
+
+
+def test_a_backlog_in_any_order_loses_no_rows(job_of, deliver):
+    job = job_of(feed.DistinctDetections)
+    deliver(job, *received_in(2021, 2020, 2019))
+    assert job.result().count() == 3
+
+
+def test_a_file_that_comes_too_late_for_its_state_stops_the_job(job_of, deliver):
+    job = job_of(feed.DistinctDetections)
+    deliver(job, *received_in(2021))
+    with pytest.raises(OutOfOrderError):
+        deliver(job, *received_in(2019))
+
+
 @pytest.mark.parametrize("job_class", STATEMENTS)
 def test_a_job_without_rows_has_an_empty_table(job_of, deliver, job_class):
     job = job_of(job_class)

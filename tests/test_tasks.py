@@ -90,6 +90,14 @@ def test_preparation_never_replaces_its_own_input(spark, feed, counties, tmp_pat
         run_prepare(spark, feed, counties, str(tmp_path))
 
 
+@pytest.mark.parametrize("output", ["other", "other/notes.txt"])
+def test_preparation_replaces_nothing_but_an_earlier_result(spark, feed, counties, tmp_path, output):
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other/notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        run_prepare(spark, feed, counties, f"{tmp_path}/{output}")
+
+
 def test_choropleth(spark, archive, counties, tmp_path):
     totals = {"06001": 4.0, "06003": 2.0, "06007": 6.0001, "06009": None, "06011": math.nan, "07001": 50.0}
     layer = run_choropleth(spark, archive, counties, "01/01/2020", "12/31/2020", f"{tmp_path}/map")
