@@ -33,7 +33,7 @@ def compare_edition(counties: DataFrame, records: DataFrame) -> DataFrame:
                     THEN struct(sent.name, sent.statefp, coalesce(sent.geometry, old.geometry) AS geometry)
                     WHEN covered IS NULL THEN old END AS new""",
         )
-        .selectExpr("*", "CASE WHEN old IS NOT NULL AND new IS NOT NULL THEN old.geometry != new.geometry END AS redrawn")
+        .selectExpr("*", "old.geometry != new.geometry AS redrawn")
         .selectExpr(
             "*",
             """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
@@ -59,7 +59,8 @@ def retag(detections: DataFrame, layer: RegionIndex) -> DataFrame:
     A row keeps its county if that still contains it, else it gets the smallest code that does, else null.
     """
     county = F.expr("if(array_contains(regions, county), county, array_min(regions))")
-    return layer.locate(detections).withColumns({"old_county": F.col("county"), "county": county}).drop("regions")
+    retagged = layer.locate(detections).withColumns({"old_county": F.col("county"), "county": county})
+    return retagged.select(*detections.columns, "old_county")
 
 
 def retag_detections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

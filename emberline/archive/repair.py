@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import valid_date
+from emberline.functions.geometry import DISTANCE_SLACK
 from emberline.functions.values import all_finite, finite
 from emberline.operators.joins import Lookup
-from emberline.operators.proximity import nearest_within
+from emberline.operators.proximity import NeighbourSearch
 from emberline.operators.sampling import stratified_sample
-from emberline.quality.tagging import DISTANCE_SLACK
 from emberline.sources.storage import output_folder, write_parquet
 from emberline.sources.tables import DETECTION_KEY, read_table
 
@@ -48,19 +48,24 @@ def fill_weather(detections: DataFrame, reach: float) -> DataFrame:
     ``filled`` says whether a row that lacked a temperature found such a donor; it is null for complete rows.
     """
     rows = detections.withColumn("day", F.unix_date(valid_date("acq_date")))
-    complete, lacking = rows.where(all_finite(*TEMPERATURES)), rows.where(~all_finite(*TEMPERATURES))
-    spot = ["day", "x", "y"]
-    coolest = F.min(F.struct(*TEMPERATURES)).alias("donor")
-    donors = complete.where("day IS NOT NULL").groupBy(*spot).agg(coolest).select(*spot, "donor.*")
-    spots = lacking.where("day IS NOT NULL").select(*spot).distinct()
-    found = nearest_within(spots, donors, reach, ["day"], DISTANCE_SLACK).groupBy(*spot).agg(coolest)
+    spot, is_complete = ["x", "y", "day"], all_finite(*TEMPERATURES)
+    spots = (
+        rows.where(F.col("day").isNotNull())
+        .groupBy(*spot)
+        .agg(
+            F.min(F.when(is_complete, F.struct(*TEMPERATURES))).alias("donor"),
+            F.bool_or(is_complete).alias("is_target"),
+            F.bool_or(~is_complete).alias("is_query"),
+        )
+    )
+    closest = NeighbourSearch(spots, reach, ["day"]).nearest("donor", DISTANCE_SLACK)
     filled = (
-        Lookup(found)
-        .join(lacking, spot, "left")
+        Lookup(closest.groupBy(*spot).agg(F.min("donor").alias("donor")))
+        .join(rows.where(~is_complete), spot, "left")
         .withColumns({name: F.coalesce(finite(name), f"donor.{name}") for name in TEMPERATURES})
         .select(*detections.columns, F.col("donor").isNotNull().alias("filled"))
     )
-    return filled.unionByName(complete.drop("day"), allowMissingColumns=True)
+    return filled.unionByName(detections.where(is_complete), allowMissingColumns=True)
 
 
 def fill_missing_weather(spark: SparkSession, tables: str, output: str | None = None, reach: float = 0.25) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.detections import dated, tally
 from emberline.functions.dates import year_month
 from emberline.operators.joins import Lookup
+from emberline.session import side_by_side
 from emberline.sources.storage import materialize, output_folder
 from emberline.sources.tables import DETECTION_KEY, DETECTIONS, read_table
 from emberline.sources.versioned import VersionedTable
@@ -59,6 +60,10 @@ class Merge:
         untouched = self._keys.join(_keyed(archive), ["_key"], "left_anti").select(*archive.columns)
         return untouched.unionByName(self._winners.where(F.col("op") == UPSERT).select(*archive.columns))
 
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is revised."""
+        return self._keys.join(_keyed(rows), ["_key"], "left_semi").select(*rows.columns)
+
     def counts(self, archive: DataFrame) -> MergeCounts:
         present = self._keys.join(_keyed(archive).select("_key"), ["_key"]).distinct()
         updated, deleted = present.agg(F.count_if("_is_upsert"), F.count_if(~F.col("_is_upsert"))).first()
@@ -69,8 +74,8 @@ def merge_detection_revisions(spark: SparkSession, tables: str, output: str | No
     """Merge the revisions into the archive. The result becomes a new version of the table at ``output``."""
     archive, merge = read_table(spark, tables, "detections"), Merge(read_table(spark, tables, "detection_revisions"))
     merged = VersionedTable(spark, output_folder(spark, output, "merged-archive"), DETECTIONS)
-    merged.replace(merge.apply(archive))
-    log.info("Inserted %d keys, updated %d and deleted %d", *merge.counts(archive))
+    _, counts = side_by_side(spark, lambda: merged.replace(merge.apply(archive)), lambda: merge.counts(archive))
+    log.info("Inserted %d keys, updated %d and deleted %d", *counts)
     return merged.read()
 
 
@@ -92,7 +97,9 @@ def monthly_tally(detections: DataFrame) -> DataFrame:
     return _named_months(tally(_by_month(detections), "county", "month"))
 
 
-def refresh_totals(totals: VersionedTable, archive: DataFrame, revisions: DataFrame, new: DataFrame | None = None) -> int:
+def refresh_totals(
+    totals: VersionedTable, archive: DataFrame, revisions: DataFrame, new: DataFrame | None = None
+) -> int:
     """Recompute the totals that the ``new`` revisions touch, by default all of them. Returns how many that are.
 
     ``revisions`` are all those so far, and ``archive`` is the table before any of them. Totals are worked out
@@ -101,15 +108,14 @@ def refresh_totals(totals: VersionedTable, archive: DataFrame, revisions: DataFr
     """
     archive = archive.select(*DETECTION_KEY, "frp", "county")
     upserts = revisions.where(F.col("op") == UPSERT).select(*archive.columns)
-    new = (revisions if new is None else new).where(F.col("op").isin(UPSERT, RETRACT))
-    new_keys = Lookup(_keyed(new).select("_key").distinct())
-    versions = new_keys.join(_keyed(archive.unionByName(upserts)), ["_key"], "left_semi")
+    merge = Merge(revisions)
+    versions = (merge if new is None else Merge(new)).affected(archive.unionByName(upserts))
     touched = Lookup(_by_month(versions).drop("frp").distinct())
     if not touched.count:
         return 0
     # The span of the touched months reaches the scan, which skips the rest of the archive.
     first, last = touched.rows.agg(year_month(F.min("month")), year_month(F.max("month"))).first()
-    revised = Merge(revisions).apply(archive).where(F.col("acq_date").between(f"{first}-01", f"{last}-31"))
+    revised = merge.apply(archive).where(F.col("acq_date").between(f"{first}-01", f"{last}-31"))
     fresh = tally(touched.join(_by_month(revised), ["county", "month"], "left_semi"), "county", "month")
     changes = materialize(_named_months(touched.rows.join(fresh, ["county", "month"], "left")))
     totals.upsert(changes.where("detections IS NOT NULL"), removed_keys=changes.where("detections IS NULL"))
@@ -118,7 +124,7 @@ def refresh_totals(totals: VersionedTable, archive: DataFrame, revisions: DataFr
 
 
 def refresh_monthly_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Bring the county-month totals stored at ``output`` up to date with the revisions, building them first if need be."""
+    """Update the county-month totals stored at ``output`` for the revisions, building them first if need be."""
     archive = read_table(spark, tables, "detections")
     totals = totals_table(spark, output_folder(spark, output, "monthly-totals"))
     if not totals.versions():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.detections import dated, tally, tally_sums
+from emberline.detections import dated, tally_columns, tally_sums
 from emberline.functions.grid import cell_id, column_of, period_of, row_of
 from emberline.operators.components import connected_components
 from emberline.operators.joins import Lookup
@@ -25,10 +25,8 @@ def cell_day() -> Column:
 
 def at_corners(nodes: DataFrame) -> DataFrame:
     """Each cell-day ``node`` once per corner of its cell. Two cells touch exactly if they share a corner."""
-    return (
-        nodes.withColumn("corner_x", F.explode(F.array(column_of("node"), column_of("node") + 1)))
-        .withColumn("corner_y", F.explode(F.array(row_of("node"), row_of("node") + 1)))
-    )
+    columns = nodes.withColumn("corner_x", F.explode(F.array(column_of("node"), column_of("node") + 1)))
+    return columns.withColumn("corner_y", F.explode(F.array(row_of("node"), row_of("node") + 1)))
 
 
 def link_cell_days(nodes: DataFrame, gap_days: int) -> DataFrame:
@@ -67,14 +65,14 @@ def fire_events(spark: SparkSession, tables: str, output: str | None = None, gap
     """Write each dated detection with the fire that it belongs to, and summarise every fire."""
     labelled = with_events(read_table(spark, tables, "detections"), gap_days)
     stored = write_parquet(labelled, output_folder(spark, output, "fire-events"))
-    event = ("start_date", "origin_x", "origin_y")
+    event = ["start_date", "origin_x", "origin_y"]
+    # Two distinct counts in one aggregate would triple the rows, so cells and counties are counted apart.
+    cells = stored.select(*event, cell_id(F.lit(0), CELLS_PER_DEGREE)).distinct().groupBy(*event).count()
     return (
-        tally(stored, *event, cell_id(F.lit(0), CELLS_PER_DEGREE).alias("cell"), "county", "acq_date")
+        stored.groupBy(*event, "county")
+        .agg(F.max("acq_date").alias("end_date"), *tally_columns())
         .groupBy(*event)
-        .agg(
-            F.max("acq_date").alias("end_date"),
-            F.count_distinct("cell").alias("cells"),
-            F.count_distinct("county").cast("int").alias("counties"),
-            *tally_sums(),
-        )
+        .agg(F.max("end_date").alias("end_date"), F.count("county").cast("int").alias("counties"), *tally_sums())
+        .join(cells.withColumnRenamed("count", "cells"), event)
+        .select(*event, "end_date", "cells", "counties", "detections", "total_frp")
     )

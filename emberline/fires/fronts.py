@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from emberline.detections import dated, tally, tally_sums
 from emberline.fires.events import CELLS_PER_DEGREE, GAP_DAYS, at_corners, cell_day, event_name, link_cell_days
 from emberline.functions.grid import column_of, period_of, row_of
+from emberline.session import side_by_side
 from emberline.sources.storage import materialize, output_folder, write_parquet
 from emberline.sources.tables import read_table
 
@@ -57,8 +58,11 @@ class FireHistory(NamedTuple):
 def burning_cells(detections: DataFrame, gap_days: int) -> DataFrame:
     """One row per cell and day with detections, with its totals, its ``fire`` and its ``front``."""
     nodes = materialize(tally(dated(detections), cell_day().alias("node")))
-    fires = link_cell_days(nodes.select("node"), gap_days).withColumnRenamed("component", "fire")
-    fronts = link_cell_days(nodes.select("node"), 0).withColumnRenamed("component", "front")
+
+    def linked(name: str, within_days: int) -> DataFrame:
+        return link_cell_days(nodes.select("node"), within_days).withColumnRenamed("component", name)
+
+    fires, fronts = side_by_side(nodes.sparkSession, lambda: linked("fire", gap_days), lambda: linked("front", 0))
     place = {"day": period_of("node"), "cell_x": column_of("node"), "cell_y": row_of("node")}
     return nodes.join(fires, "node").join(fronts, "node").withColumns(place)
 
@@ -103,7 +107,7 @@ def outline_sides(cells: DataFrame) -> DataFrame:
         .where("until_day IS NULL OR until_day > owner.first")
         .selectExpr(
             "fire",
-            *(f"if(owner.forward, {ahead}, {back}) / {CELLS_PER_DEGREE} AS {name}" for name, (ahead, back) in ends.items()),
+            *(f"if(owner.forward, {', '.join(ways)}) / {CELLS_PER_DEGREE} AS {name}" for name, ways in ends.items()),
             "owner.first AS from_day",
             "until_day",
             "filter(owner.days, day -> until_day IS NULL OR day < until_day) AS active_days",
@@ -112,8 +116,8 @@ def outline_sides(cells: DataFrame) -> DataFrame:
 
 
 def _octagon() -> Column:
-    corners = (f"struct(({x}) / {CELLS_PER_DEGREE} AS x, ({y}) / {CELLS_PER_DEGREE} AS y)" for x, y in (*_OCTAGON, _OCTAGON[0]))
-    return F.expr(f"array(array({', '.join(corners)}))")
+    corners = [f"struct(({x}) / {CELLS_PER_DEGREE} AS x, ({y}) / {CELLS_PER_DEGREE} AS y)" for x, y in _OCTAGON]
+    return F.expr(f"array(array({', '.join(corners)}, {corners[0]}))")
 
 
 def daily_summary(history: FireHistory) -> DataFrame:
@@ -173,13 +177,18 @@ def daily_summary(history: FireHistory) -> DataFrame:
     )
 
 
-def fire_front_history(spark: SparkSession, tables: str, output: str | None = None, gap_days: int = GAP_DAYS) -> DataFrame:
+def fire_front_history(
+    spark: SparkSession, tables: str, output: str | None = None, gap_days: int = GAP_DAYS
+) -> DataFrame:
     """Each fire's growth, fronts, mergers and splits per day, with an eight-sided ``hull`` of its burned ground.
 
     The cells of every front, the lineage of the fronts and the exact outlines are written under ``output``.
     """
     output = output_folder(spark, output, "fire-fronts")
     cells = write_parquet(burning_cells(read_table(spark, tables, "detections"), gap_days), f"{output}/cells")
-    lineage = write_parquet(front_lineage(cells, gap_days), f"{output}/lineage")
-    outline = write_parquet(outline_sides(cells), f"{output}/outline")
+    lineage, outline = side_by_side(
+        spark,
+        lambda: write_parquet(front_lineage(cells, gap_days), f"{output}/lineage"),
+        lambda: write_parquet(outline_sides(cells), f"{output}/outline"),
+    )
     return daily_summary(FireHistory(cells, lineage, outline))

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.detections import dated
+from emberline.fires.zonal import totals_within
 from emberline.functions import geometry
-from emberline.functions.values import finite_sum
-from emberline.operators.containment import INSIDE, PolygonGrid, cell_key, placement_sql
-from emberline.operators.joins import Lookup
 from emberline.operators.overlay import overlay
 from emberline.operators.topology import OK, with_status
 from emberline.sources.storage import materialize, materialize_measuring, output_folder, write_parquet
@@ -19,14 +17,10 @@ from emberline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Time is part of the join key, as slots of 2**5 days on a wheel of 64. An open or very long range thus takes at
-# most 64 slots, and the exact dates are compared after the join.
-_SLOT_BITS, _SLOTS = 5, 64
-
 
 def validate_perimeters(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The ring count, vertex count and status of each perimeter. Faulty ones are written, whole, to ``output``."""
-    checked = with_status(read_table(spark, tables, "fire_perimeters", keep_others=True), "perimeter_id")
+    checked = with_status(read_table(spark, tables, "fire_perimeters", keep_others=True))
     is_faulty = F.col("status") != OK
     report = materialize(
         checked.select(
@@ -41,54 +35,19 @@ def validate_perimeters(spark: SparkSession, tables: str, output: str | None = N
     return report.drop("faulty")
 
 
-def detections_within(perimeters: DataFrame, detections: DataFrame) -> DataFrame:
-    """Totals of the dated detections strictly inside each perimeter during its dates, for perimeters that have any."""
-    timed = perimeters.selectExpr(
-        "perimeter_id",
-        "geometry",
-        "coalesce(start_date, DATE '0000-01-01') AS start_date",
-        "coalesce(end_date, DATE '9999-12-31') AS end_date",
-    ).where("start_date <= end_date")
-    grid = PolygonGrid(timed, ["perimeter_id", "start_date", "end_date"])
-    first, last, own = (f"shiftright(unix_date({day}), {_SLOT_BITS})" for day in ("start_date", "end_date", "acq_date"))
-    pieces = (
-        grid.pieces()
-        .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + {_SLOTS - 1}))) AS slot")
-        .withColumn("slot", F.expr(f"pmod(slot, {_SLOTS})"))
-    )
-    points = detections.select(
-        "x",
-        "y",
-        "acq_date",
-        "frp",
-        F.expr(f"pmod({own}, {_SLOTS}) AS slot"),
-        F.explode(F.array(*map(cell_key, grid.levels()))).alias("cell"),
-    )
-    return (
-        Lookup(pieces)
-        .join(points, ["cell", "slot"])
-        .where(f"acq_date BETWEEN start_date AND end_date AND {placement_sql()} = {INSIDE}")
-        .groupBy("perimeter_id")
-        .agg(
-            F.count("*").alias("detections"),
-            finite_sum("frp").alias("total_frp"),
-            F.min("acq_date").alias("first_seen"),
-            F.max("acq_date").alias("last_seen"),
-        )
-    )
-
-
 def perimeter_intensity(spark: SparkSession, tables: str) -> DataFrame:
     """For every perimeter, the detections that lie inside it while it burned: count, power, first and last day."""
     perimeters = read_table(spark, tables, "fire_perimeters")
-    matched = detections_within(perimeters, dated(read_table(spark, tables, "detections")))
-    return perimeters.select("perimeter_id").join(matched, "perimeter_id", "left").fillna(0, ["detections", "total_frp"])
+    matched = totals_within(perimeters, "perimeter_id", dated(read_table(spark, tables, "detections")))
+    totals = perimeters.select("perimeter_id").join(matched, "perimeter_id", "left")
+    return totals.fillna(0, ["detections", "total_frp"])
 
 
 def perimeter_county_overlay(spark: SparkSession, tables: str, min_share: float = 0.0001) -> DataFrame:
     """Each sound perimeter's area split among the counties that it covers; shares below ``min_share`` are slivers."""
     perimeters = read_table(spark, tables, "fire_perimeters").select("perimeter_id", "geometry")
-    checked, seen = materialize_measuring(with_status(perimeters, "perimeter_id"), broken=F.count_if(F.col("status") != OK))
+    is_sound = F.col("status") == OK
+    checked, seen = materialize_measuring(with_status(perimeters), broken=F.count_if(~is_sound))
     log.info("Left out %d broken perimeters", seen["broken"])
-    shared = overlay(checked.where(F.col("status") == OK), "perimeter_id", read_table(spark, tables, "counties"), "geoid")
+    shared = overlay(checked.where(is_sound), "perimeter_id", read_table(spark, tables, "counties"), "geoid")
     return shared.where(F.col("share") >= min_share)

@@ -2,104 +2,29 @@
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.detections import dated
-from emberline.functions.grid import cell_id, cell_step
-from emberline.operators.components import connected_components
-from emberline.operators.joins import Lookup
-from emberline.operators.proximity import count_within, summarize_within
-from emberline.sources.storage import materialize
+from emberline.operators.density import density_cluster
+from emberline.operators.proximity import NeighbourSearch
 from emberline.sources.tables import read_table
 
 REACH = 1 / 128
 MIN_POINTS = 5
 
-# A cell's side as a share of the reach. Its diagonal is then just within reach, so all points of a cell are near
-# each other, and near points are at most two cells apart.
-_CELL_SHARE = 0.7
-_NEARBY = [cell_step(east, north) for east, north in product(range(-2, 3), repeat=2)]
-
 
 def next_day_spread(spark: SparkSession, tables: str, reach: float = REACH) -> DataFrame:
     """For each distinct position and day, the spots burning within ``reach`` a day later, and how far off they are."""
     spots = dated(read_table(spark, tables, "detections")).select("x", "y", "acq_date").distinct()
-    day_before = spots.withColumn("acq_date", F.date_sub("acq_date", 1))
-    return summarize_within(spots, day_before, reach, ["acq_date"]).withColumnRenamed("neighbours", "followers")
-
-
-def _within(reach: float, east: str, north: str) -> Column:
-    return F.expr(f"sqrt(({east}) * ({east}) + ({north}) * ({north})) <= {reach!r}D")
-
-
-def _may_reach_box(reach: float, west: str, east: str, south: str, north: str) -> Column:
-    """Whether the box with these bounds comes within reach of the core points' box in ``other``."""
-    gap_x = f"greatest(other.first.x - {east}, {west} - other.last.x, 0D)"
-    gap_y = f"greatest(other.south - {north}, {south} - other.north, 0D)"
-    return _within(reach, gap_x, gap_y)
-
-
-def _nearby(rows: DataFrame, steps: list[int], cells: Lookup) -> DataFrame:
-    """Each row with every cell of core points that lies one of ``steps`` away, as ``target`` and ``other``."""
-    probes = rows.withColumn("target", F.explode(F.lit(steps))).withColumn("target", F.col("cell") + F.col("target"))
-    return cells.join(probes, ["target"])
-
-
-def density_cluster(points: DataFrame, reach: float, min_points: int) -> DataFrame:
-    """DBSCAN on distinct points with ``year``, ``x`` and ``y``; adds ``role``, ``cluster_x`` and ``cluster_y``.
-
-    The graph that is searched has one node per grid cell, not one link per near pair of points, so a dense
-    place costs no more than its points. Most pairs of cells are settled by their bounding boxes or their
-    outermost points. Only the rest, and possible border points, need an exact search.
-    """
-    counted = count_within(points, points, reach, ["year"], enough=min_points)
-    counted = materialize(counted.withColumn("cell", cell_id("year", 1 / (_CELL_SHARE * reach))))
-    is_core = F.col("neighbours") >= min_points
-    core, position = counted.where(is_core), F.struct("x", "y")
-    extent = F.struct(
-        F.min(position).alias("first"), F.max(position).alias("last"), F.min("y").alias("south"), F.max("y").alias("north")
-    )
-    cells = Lookup(core.groupBy(F.col("cell").alias("target")).agg(extent.alias("other")))
-
-    outermost = [
-        _within(reach, f"own.{a}.x - other.{b}.x", f"own.{a}.y - other.{b}.y")
-        for a, b in product(("first", "last"), repeat=2)
-    ]
-    pairs = materialize(
-        _nearby(cells.rows.toDF("cell", "own"), [step for step in _NEARBY if step >= 0], cells)
-        .where(_may_reach_box(reach, "own.first.x", "own.last.x", "own.south", "own.north"))
-        .select("cell", "target", F.greatest(*outermost).alias("is_linked"))
-    )
-    doubtful = Lookup(pairs.where("NOT is_linked")).join(core, ["cell"])
-    fringe = _nearby(counted.where(~is_core & (F.col("neighbours") > 1)), _NEARBY, cells).where(
-        _may_reach_box(reach, "x", "x", "y", "y")
-    )
-    asking = ["target", "x", "y", "year", "cell", is_core.alias("is_core")]
-    queries = doubtful.select(*asking).unionByName(fringe.select(*asking))
-    targets = core.select(F.col("cell").alias("target"), "x", "y")
-    reached = materialize(count_within(queries, targets, reach, ["target"], enough=1).where("neighbours > 0"))
-
-    links = pairs.where("is_linked").select("cell", "target").union(reached.where("is_core").select("cell", "target"))
-    members = connected_components(links.toDF("a", "b").distinct().repartitionByRange("a"))
-    members = materialize(members.join(cells.rows.selectExpr("target AS node", "other.first"), "node"))
-    names = Lookup(members.groupBy("component").agg(F.min("first").alias("cluster")))
-    clusters = Lookup(names.join(members, ["component"]).select(F.col("node").alias("target"), "cluster"))
-
-    point = ["year", "x", "y"]
-    borders = clusters.join(reached.where("NOT is_core"), ["target"]).groupBy(*point).agg(F.min("cluster").alias("cluster"))
-    others = counted.where(~is_core).join(borders, point, "left")
-    return (
-        clusters.join(core.withColumnRenamed("cell", "target"), ["target"])
-        .select(*point, F.lit("core").alias("role"), "cluster")
-        .unionByName(others.selectExpr(*point, "if(cluster IS NULL, 'noise', 'border') AS role", "cluster"))
-        .selectExpr(*point, "role", "cluster.x AS cluster_x", "cluster.y AS cluster_y")
-    )
+    # A spot asks on its own day, and is found by those of the day before.
+    roles = "stack(2, acq_date, true, false, date_sub(acq_date, 1), false, true) AS (acq_date, is_query, is_target)"
+    found = NeighbourSearch(spots.selectExpr("x", "y", roles), reach, ["acq_date"]).summarize()
+    return found.selectExpr("x", "y", "acq_date", "neighbours AS followers", "nearest", "farthest")
 
 
 def density_clusters(spark: SparkSession, tables: str, reach: float = REACH, min_points: int = MIN_POINTS) -> DataFrame:
     """Each year's distinct positions as core, border or noise points, with the cluster that they belong to."""
     points = dated(read_table(spark, tables, "detections")).select(F.year("acq_date").alias("year"), "x", "y")
-    return density_cluster(points.distinct(), reach, min_points)
+    clustered = density_cluster(points.distinct(), "year", reach, min_points)
+    return clustered.selectExpr("year", "x", "y", "role", "cluster.x AS cluster_x", "cluster.y AS cluster_y")

@@ -1,119 +1,189 @@
-"""Nested bounding boxes over the points of one task, so that dense places are searched without forming all pairs."""
+"""Nested bounding boxes over the points of one task, so that dense places are searched without forming all pairs.
+
+Queries and targets each get a tree, and the two are walked together. A pair of boxes that is wholly within
+reach, or wholly out of it, is settled at once, however many points it stands for.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from emberline.functions.arrays import expand, starts_of
 
-_FANOUT = 4
-_QUERIES_PER_DESCENT = 2048
-
+_LEAF_POINTS = 8
+_PAIRS_PER_STEP = 4096
 
-class _Level(NamedTuple):
-    low: np.ndarray
-    high: np.ndarray
-    size: np.ndarray
-    member: np.ndarray
-    children: np.ndarray
-    first_child: np.ndarray
 
+class BoxTrees:
+    """One k-d tree per group of points, all built together. Box number n is the root of the nth of ``groups``.
 
-class _Visit(NamedTuple):
-    """Pairs of a query and a box, with the distances to the box's closest and farthest corner and to one member."""
+    ``points`` has two rows, x and y. A box covers ``size`` places of ``order`` from ``start`` on.
+    """
 
+    def __init__(self, points: np.ndarray, groups: np.ndarray):
+        self.count, self.order = len(groups), np.argsort(groups, kind="stable")
+        self.groups, start, size = np.unique(groups[self.order], return_index=True, return_counts=True)
+        levels = [(start[:0], size[:0], points[:, :0], points[:, :0])]
+        while len(start):
+            box, place = expand(size)
+            slots = start[box] + place
+            members = points.take(self.order[slots], axis=1)
+            low, high = (extreme.reduceat(members, starts_of(size), axis=1) for extreme in (np.minimum, np.maximum))
+            levels.append((start, size, low, high))
+
+            splits = size > _LEAF_POINTS
+            moved = np.flatnonzero(splits[box])
+            along_longer_side = members[np.argmax(high - low, axis=0)[box[moved]], moved]
+            self.order[slots[moved]] = self.order[slots[moved]][np.lexsort((along_longer_side, box[moved]))]
+            start, size = start[splits], size[splits]
+            half = (size + _LEAF_POINTS) // (2 * _LEAF_POINTS) * _LEAF_POINTS
+            start, size = np.ravel([start, start + half], "F"), np.ravel([half, size - half], "F")
+
+        self.start, self.size, self.low, self.high = (np.concatenate(parts, axis=-1) for parts in zip(*levels))
+        # A leaf is its own only child, so that it can wait for the other tree to reach its leaves.
+        splits = self.size > _LEAF_POINTS
+        self.children = 1 + splits
+        self.first_child = np.where(splits, len(self.groups) + 2 * starts_of(splits), np.arange(len(splits)))
+        self._in_order = points.take(self.order, axis=1)
+
+    def contents(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number, x and y of the leaves' points, one column per leaf. In unused places x is NaN."""
+        place, size = np.arange(_LEAF_POINTS)[:, None], self.size[leaves]
+        slots = self.start[leaves] + np.minimum(place, size - 1)
+        x, y = self._in_order.take(slots, axis=1)
+        return self.order[slots], np.where(place < size, x, np.nan), y
+
+
+class _Boxes(NamedTuple):
+    """Pairs of boxes, with the pair of roots that each stems from and its least and greatest possible distance."""
+
+    root: np.ndarray
     query: np.ndarray
-    size: np.ndarray
-    member: np.ndarray
+    target: np.ndarray
     near: np.ndarray
     far: np.ndarray
-    to_member: np.ndarray
-
 
-def _length(offsets: np.ndarray) -> np.ndarray:
-    return np.sqrt(offsets[0] * offsets[0] + offsets[1] * offsets[1])
 
+class _Leaves(NamedTuple):
+    """Pairs of leaves, with their points. ``distance`` is indexed by target place, query place and pair."""
 
-class BoxTrees:
-    """One k-d tree per group of targets, all built and searched together with array operations.
-
-    Positions are arrays of two rows, x and y. Groups are integers, ascending for the targets, and a query
-    sees only the targets of its own group.
-    """
-
-    def __init__(self, targets: np.ndarray, target_groups: np.ndarray, queries: np.ndarray, query_groups: np.ndarray):
-        self._targets, self._queries = targets, queries
-        groups, start, size = np.unique(target_groups, return_index=True, return_counts=True)
-        self._searching = np.flatnonzero(np.isin(query_groups, groups))
-        self._roots = np.searchsorted(groups, query_groups)
-        self._levels: list[_Level] = []
-        order = np.arange(targets.shape[1])
-        while len(start):
-            box, place = expand(size)
-            slots = start[box] + place
-            points = targets[:, order[slots]]
-            low, high = (extreme.reduceat(points, starts_of(size), axis=1) for extreme in (np.minimum, np.maximum))
-            longer_side = np.argmax(high - low, axis=0)
-            order[slots] = order[slots][np.lexsort((points[longer_side[box], np.arange(len(box))], box))]
-            children = np.where(size > 1, np.minimum(size, _FANOUT), 0)
-            self._levels.append(_Level(low, high, size, order[start + size // 2], children, starts_of(children)))
-            parent, nth = expand(children)
-            first, stop = (size[parent] * n // children[parent] for n in (nth, nth + 1))
-            start, size = start[parent] + first, stop - first
-
-    def _descend(self, opens: Callable[[_Visit], np.ndarray]) -> None:
-        """Walk down from the roots, opening the boxes for which ``opens`` says so."""
-        for offset in range(0, len(self._searching), _QUERIES_PER_DESCENT):
-            query = self._searching[offset : offset + _QUERIES_PER_DESCENT]
-            box = self._roots[query]
-            for level in self._levels:
-                at, member = self._queries.take(query, axis=1), level.member[box]
-                below, above = level.low.take(box, axis=1) - at, at - level.high.take(box, axis=1)
-                near, far = _length(np.maximum(np.maximum(below, above), 0)), _length(np.minimum(below, above))
-                to_member = _length(self._targets.take(member, axis=1) - at)
-                opened = opens(_Visit(query, level.size[box], member, near, far, to_member))
-                pair, nth = expand(level.children[box] * opened)
-                query, box = query[pair], level.first_child[box[pair]] + nth
-
-    def count(self, reach: float, enough: float = np.inf) -> np.ndarray:
-        """Targets within reach of each query. Counting may stop once there are ``enough``."""
-        found = np.zeros(self._queries.shape[1], np.int64)
-
-        def opens(visit: _Visit) -> np.ndarray:
-            whole = visit.far <= reach
-            np.add.at(found, visit.query[whole], visit.size[whole])
-            return ~whole & (visit.near <= reach) & (found[visit.query] < enough)
-
-        self._descend(opens)
-        return found
-
-    def farthest(self, reach: float) -> np.ndarray:
-        """The greatest distance within reach of each query; minus infinity if there is none."""
-        best = np.full(self._queries.shape[1], -np.inf)
-
-        def opens(visit: _Visit) -> np.ndarray:
-            np.maximum.at(best, visit.query, np.where(visit.to_member <= reach, visit.to_member, -np.inf))
-            return (visit.near <= reach) & (visit.far > best[visit.query])
-
-        self._descend(opens)
-        return best
-
-    def nearest(self, reach: float, slack: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    root: np.ndarray
+    query: np.ndarray
+    target: np.ndarray
+    distance: np.ndarray
+
+
+def _length(east: np.ndarray, north: np.ndarray) -> np.ndarray:
+    """Overwrites its arguments, which saves most of the memory traffic of a search."""
+    east *= east
+    east += np.square(north, out=north)
+    return np.sqrt(east, out=east)
+
+
+class BoxSearch:
+    """Searches between the trees paired by ``roots``, by default those of the same group."""
+
+    def __init__(self, queries: BoxTrees, targets: BoxTrees, reach: float, roots: tuple | None = None):
+        self._queries, self._targets, self._reach = queries, targets, reach
+        self._roots = roots or np.intersect1d(queries.groups, targets.groups, True, return_indices=True)[1:]
+
+    def _walk(self, opens: Callable[[_Boxes], np.ndarray]) -> Iterator[_Leaves]:
+        """Go down from the roots through the pairs within reach for which ``opens`` says so."""
+        queries, targets = self._queries, self._targets
+        waiting = [np.stack([np.arange(len(self._roots[0])), *self._roots])]
+        while waiting:
+            _, query, target = pairs = waiting.pop()
+            if len(query) > _PAIRS_PER_STEP:
+                waiting += np.array_split(pairs[:, np.argsort(query)], len(query) // _PAIRS_PER_STEP + 1, axis=1)
+                continue
+            least = targets.low.take(target, axis=1) - queries.high.take(query, axis=1)
+            most = targets.high.take(target, axis=1) - queries.low.take(query, axis=1)
+            near, far = _length(*np.maximum(np.maximum(least, -most), 0)), _length(*np.maximum(most, -least))
+            root, query, target = pairs.compress(opens(_Boxes(*pairs, near, far)) & (near <= self._reach), axis=1)
+
+            children = queries.children[query] * targets.children[target]
+            if (is_last := children == 1).any():
+                asking, x, y = queries.contents(query[is_last])
+                asked, other_x, other_y = targets.contents(target[is_last])
+                yield _Leaves(root[is_last], asking, asked, _length(other_x[:, None] - x, other_y[:, None] - y))
+            if not is_last.all():
+                pair, nth = expand(children * ~is_last)
+                query, target = query[pair], target[pair]
+                down, across = np.divmod(nth, targets.children[target])
+                below = [root[pair], queries.first_child[query] + down, targets.first_child[target] + across]
+                waiting.append(np.stack(below))
+
+    def _per_query(self, per_box: np.ndarray) -> np.ndarray:
+        """For each query, the sum over the boxes that hold it."""
+        queries = self._queries
+        changes, sums = np.zeros(queries.count + 1, np.int64), np.empty(queries.count, np.int64)
+        np.add.at(changes, queries.start, per_box)
+        np.subtract.at(changes, queries.start + queries.size, per_box)
+        sums[queries.order] = np.cumsum(changes[:-1])
+        return sums
+
+    def count(self, enough: int) -> np.ndarray:
+        """The targets within reach of each query, counted up to ``enough``."""
+        sure, found = np.zeros_like(self._queries.size), np.zeros(self._queries.count, np.int64)
+
+        def opens(boxes: _Boxes) -> np.ndarray:
+            whole = boxes.far <= self._reach
+            np.add.at(sure, boxes.query, self._targets.size[boxes.target] * whole)
+            return ~whole & (sure[boxes.query] < enough)
+
+        for leaves in self._walk(opens):
+            np.add.at(found, leaves.query.ravel(), (leaves.distance <= self._reach).sum(axis=0).ravel())
+        return np.minimum(found + self._per_query(sure), enough)
+
+    def summarize(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query, the number of targets within reach and, unless that is 0, their extreme distances."""
+        sure, found = np.zeros_like(self._queries.size), np.zeros(self._queries.count, np.int64)
+        nearest_at_most, nearest = np.full(len(sure), np.inf), np.full(len(found), np.inf)
+        farthest_at_least, farthest = np.zeros(len(sure)), np.zeros(len(found))
+
+        def opens(boxes: _Boxes) -> np.ndarray:
+            whole = boxes.far <= self._reach
+            np.minimum.at(nearest_at_most, boxes.query, boxes.far)
+            np.maximum.at(farthest_at_least, boxes.query, boxes.near * whole)
+            settled = whole & (boxes.near > nearest_at_most[boxes.query]) & (boxes.far < farthest_at_least[boxes.query])
+            np.add.at(sure, boxes.query, self._targets.size[boxes.target] * settled)
+            return ~settled
+
+        for leaves in self._walk(opens):
+            query, within = leaves.query.ravel(), leaves.distance <= self._reach
+            np.add.at(found, query, within.sum(axis=0).ravel())
+            np.minimum.at(nearest, query, np.fmin.reduce(leaves.distance, initial=np.inf).ravel())
+            np.maximum.at(farthest, query, np.fmax.reduce(leaves.distance * within, initial=0).ravel())
+        return found + self._per_query(sure), nearest, farthest
+
+    def nearest(self, slack: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, target and distance for the targets within reach that are at most ``slack`` behind the closest."""
-        best = np.full(self._queries.shape[1], np.inf)
+        at_most, best = np.full(len(self._queries.size), np.inf), np.full(self._queries.count, np.inf)
         hits = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
 
-        def opens(visit: _Visit) -> np.ndarray:
-            np.minimum.at(best, visit.query, visit.to_member)
-            promising = visit.near <= np.minimum(best[visit.query] + slack, reach)
-            hit = promising & (visit.size == 1)
-            hits.append((visit.query[hit], visit.member[hit], visit.near[hit]))
-            return promising
+        def opens(boxes: _Boxes) -> np.ndarray:
+            np.minimum.at(at_most, boxes.query, boxes.far)
+            return boxes.near <= at_most[boxes.query] + slack
 
-        self._descend(opens)
+        for _, query, target, distance in self._walk(opens):
+            np.minimum.at(best, query.ravel(), np.fmin.reduce(distance, initial=np.inf).ravel())
+            asked, asking, pair = np.nonzero(distance <= np.minimum(best[query] + slack, self._reach))
+            hits.append((query[asking, pair], target[asked, pair], distance[asked, asking, pair]))
         query, target, distance = map(np.concatenate, zip(*hits))
         close = distance <= best[query] + slack
         return query[close], target[close], distance[close]
+
+    def touching(self) -> np.ndarray:
+        """For each pair of roots, whether any of its queries has any of its targets within reach."""
+        touches = np.zeros(len(self._roots[0]), bool)
+
+        def opens(boxes: _Boxes) -> np.ndarray:
+            touches[boxes.root[boxes.far <= self._reach]] = True
+            return ~touches[boxes.root]
+
+        for leaves in self._walk(opens):
+            touches[leaves.root[(leaves.distance <= self._reach).any(axis=(0, 1))]] = True
+        return touches

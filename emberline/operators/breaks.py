@@ -21,7 +21,8 @@ def _histogram(values: DataFrame, column: str, edges: list[float]) -> np.ndarray
     """Least and greatest value, count, mean and sum of squared deviations of each bin that has values."""
     bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=column, outputCol="_bin")
     bins = bucketizer.transform(values).groupBy("_bin")
-    summary = bins.agg(F.min(column), F.max(column), F.count(column), F.avg(column), F.var_pop(column) * F.count(column))
+    spread = F.var_pop(column) * F.count(column)
+    summary = bins.agg(F.min(column), F.max(column), F.count(column), F.avg(column), spread)
     return np.array(sorted(summary.collect())).reshape(-1, 6).T[1:]
 
 

@@ -1,0 +1,95 @@
+"""Exact ranks of every row in several columns at once.
+
+Sorting the table by one column after another would shuffle all its columns for each of them. Here the rows
+stay together in blocks. Each block sends its distinct values, with their counts, to the *slice* of the column's
+range that they fall in; the slices rank them and send the ranks back. That is two shuffles for any number of
+columns, and a value that fills a third of the table costs one entry per block.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from emberline.functions.arrays import as_lists, flat, in_chunks
+from emberline.operators.joins import Lookup, probe_fraction
+from emberline.session import rows_per_task
+from emberline.sources.storage import materialize
+
+# What one block has in one slice: its distinct values, their numbers of copies, and the places of those rows.
+_PIECE = "block bigint, column bigint, slice bigint, values array<double>, copies array<int>, places array<int>"
+_PIECE_ORDER = [("column", "ascending"), ("slice", "ascending")]
+
+
+def _cut(block: int, column: int, values: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    distinct, copies = np.unique(values, return_counts=True)
+    slices, first, sizes = np.unique(np.searchsorted(bounds, distinct), return_index=True, return_counts=True)
+    return pa.record_batch(
+        {
+            "block": np.full_like(slices, block),
+            "column": np.full_like(slices, column),
+            "slice": slices,
+            "values": as_lists(pa.array(distinct), sizes),
+            "copies": as_lists(pa.array(copies, pa.int32()), sizes),
+            "places": as_lists(pa.array(np.argsort(values), pa.int32()), np.add.reduceat(copies, first)),
+        }
+    )
+
+
+def _rank_slice(pieces: pa.Table) -> pa.Table:
+    _, code = np.unique(flat(pieces["values"]), return_inverse=True)
+    copies = np.bincount(code, flat(pieces["copies"]))
+    ranks = pieces["before"][0].as_py() + np.cumsum(copies) - (copies - 1) / 2
+    sizes = pieces["values"].combine_chunks().value_lengths().to_numpy()
+    return pieces.select(["block", "column", "slice"]).append_column("ranks", as_lists(pa.array(ranks[code]), sizes))
+
+
+def _pieces(rows: DataFrame, count: int) -> DataFrame:
+    spark = rows.sparkSession
+    block_rows = max(rows_per_task(spark) // 2, 1)
+    slices = max(math.ceil(count / block_rows), 2)
+    sample = rows.sample(probe_fraction(count // slices + 1), seed=0)
+    bounds = sample.approxQuantile(rows.columns, [place / slices for place in range(1, slices)], 0.1 / slices)
+    bounds = list(map(np.array, bounds))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in enumerate(in_chunks(batches, block_rows), TaskContext.get().partitionId() << 32):
+            for column, values in enumerate(block.columns):
+                yield _cut(number, column, values.to_numpy(), bounds[column])
+
+    # Which rows share a block depends on their order, so all later steps must read one stored copy.
+    return materialize(rows.mapInArrow(cut, _PIECE))
+
+
+def with_ranks(rows: DataFrame, count: int) -> DataFrame:
+    """Adds ``NAME_rank`` for each column of about ``count`` rows of finite doubles. Ties share their mean rank."""
+    names = [*rows.columns, *(f"{name}_rank" for name in rows.columns)]
+
+    def put_together(pieces: pa.Table, ranked: pa.Table) -> pa.Table:
+        pieces, ranked = pieces.sort_by(_PIECE_ORDER), ranked.sort_by(_PIECE_ORDER)
+        places = flat(pieces["places"]).reshape(len(names) // 2, -1)
+        columns = np.empty((2, *places.shape))
+        for half, distinct in zip(columns, (pieces["values"], ranked["ranks"])):
+            np.put_along_axis(half, places, flat(distinct).repeat(flat(pieces["copies"])).reshape(places.shape), 1)
+        return pa.table([*columns[0], *columns[1]], names)
+
+    pieces = _pieces(rows, count)
+    so_far = F.sum("rows").over(Window.partitionBy("column").orderBy("slice"))
+    offsets = Lookup(
+        pieces.groupBy("column", "slice")
+        .agg(F.sum(F.size("places")).alias("rows"))
+        .select("column", "slice", (so_far - F.col("rows")).alias("before"))
+    )
+    ranks = (
+        offsets.join(pieces.drop("places"), ["column", "slice"])
+        .groupBy("column", "slice")
+        .applyInArrow(_rank_slice, "block bigint, column bigint, slice bigint, ranks array<double>")
+    )
+    schema = ", ".join(f"`{name}` double" for name in names)
+    return pieces.groupBy("block").cogroup(ranks.groupBy("block")).applyInArrow(put_together, schema)

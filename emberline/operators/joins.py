@@ -71,6 +71,11 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def probe_fraction(limit: int) -> float:
+    """The share of rows that a random probe must draw to tell which keys have more than ``limit`` rows."""
+    return min(1.0, _PROBE_HITS / limit)
+
+
 def _hot_keys(large: DataFrame, on: list[str]) -> DataFrame | None:
     """The keys that would overfill a task, with the number of ``_salts`` to spread each over.
 
@@ -79,7 +84,7 @@ def _hot_keys(large: DataFrame, on: list[str]) -> DataFrame | None:
     """
     limit = rows_per_task(large.sparkSession)
     while True:
-        fraction = min(1.0, _PROBE_HITS / limit)
+        fraction = probe_fraction(limit)
         salts = F.ceil(F.count("*") / (fraction * limit)).alias("_salts")
         hot = Lookup(large.select(*on).sample(fraction, seed=0).groupBy(*on).agg(salts).where("_salts > 1"))
         if hot.count == 0:

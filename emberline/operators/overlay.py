@@ -99,12 +99,14 @@ def overlay(polygons: DataFrame, key: str, regions: DataFrame, region_key: str)
     Polygons need closed rings without crossing edges; those without area give no rows. Regions must be in
     shapefile ring order. Near misses have an area of about 0, which the caller is to filter out.
     """
-    region_boxes = regions.select(region_key, F.struct(*(c.alias(n) for n, c in geometry.bounds().items())).alias("box"))
+    box = F.struct(*(bound.alias(name) for name, bound in geometry.bounds().items()))
+    region_boxes = regions.select(region_key, box.alias("box"))
     candidates = (
         Lookup(_in_blocks(region_boxes, "box."))
         .join(_in_blocks(_with_sides(polygons, key)), ["block_x", "block_y"])
         .where("west < box.east AND box.west < east AND south < box.north AND box.south < north")
-        .where(f"block_x = {_block_sql('greatest(west, box.west)')} AND block_y = {_block_sql('greatest(south, box.south)')}")
+        .where(f"block_x = {_block_sql('greatest(west, box.west)')}")
+        .where(f"block_y = {_block_sql('greatest(south, box.south)')}")
     )
     signed = geometry.edges(regions, region_key).where("y1 != y2").withColumn("sign", F.expr("signum(y1 - y2)"))
     region_sides = geometry.northward(signed).selectExpr(

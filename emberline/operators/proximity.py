@@ -1,84 +1,49 @@
-"""Exact neighbour searches between two large sets of points.
+"""Exact neighbour searches among a large set of points.
 
 The plane is cut into tiles. A query goes to its own tile, a target to every tile that it is within reach of,
-and one shuffle brings them together. A crowded tile is split on both sides, so a task never holds more than
-a bounded number of points, and within a task a box tree stands in for the pairs that a join would form.
-
-Both inputs have ``x``, ``y`` and the ``on`` columns, which must be equal for two points to be neighbours and
-must not be null. Queries must be distinct.
+and one shuffle brings them together. A crowded tile is cut into smaller ones, and one that is crowded even
+then is split on both sides, so a task never holds more than a bounded number of points. Within a task, box
+trees stand in for the pairs that a join would form.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.arrays import in_chunks
-from emberline.operators.box_tree import BoxTrees
-from emberline.operators.joins import Lookup
+from emberline.operators.box_tree import BoxSearch, BoxTrees
+from emberline.operators.joins import Lookup, probe_fraction
 from emberline.session import rows_per_task
 from emberline.sources.storage import materialize_measuring
 from emberline.sources.tables import ddl
 
-_REACHES_PER_TILE = 8
-_ROWS_PER_CHUNK = 100_000
-
-# Turns the trees over some tiles, with the rows of their queries and targets, into result rows.
-Answer = Callable[[BoxTrees, pa.Table, pa.Table], pa.Table]
+# The side of a tile, and of the smaller tiles within a crowded one, in reaches.
+_TILE_SIDE, _SMALL_TILE_SIDE = 16, 2
+_ROWS_PER_CHUNK = 50_000
 
 
-def _tiled(queries: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
-    if not reach > 0:
-        raise ValueError(f"the reach must be positive, not {reach}")
-    side, margin = _REACHES_PER_TILE * reach, reach * (1 + 1e-6)
-    queries, targets = queries.withColumn("_is_query", F.lit(True)), targets.withColumn("_is_query", F.lit(False))
-    for axis in "xy":
-        reached = F.sequence(F.floor((F.col(axis) - margin) / side), F.floor((F.col(axis) + margin) / side))
-        queries = queries.withColumn(f"_tile_{axis}", F.floor(F.col(axis) / side))
-        targets = targets.withColumn(f"_tile_{axis}", F.explode(reached))
-    return queries.unionByName(targets, allowMissingColumns=True)
+class Points(NamedTuple):
+    """Some of a task's rows, each with the number of the group within which it may have neighbours."""
 
+    rows: pa.Table
+    groups: np.ndarray
 
-def _split_crowded(points: DataFrame, tile: list[str]) -> tuple[DataFrame, bool]:
-    """Adds ``_part``, such that every query of a tile meets every target of the tile in exactly one part.
+    def where(self, flag: str) -> Points:
+        return Points(self.rows.filter(self.rows[flag]), self.groups[self.rows[flag].to_numpy()])
 
-    Also says whether the targets of some tile were split, which leaves its queries with several answers.
-    """
-    limit = rows_per_task(points.sparkSession)
-    query_limit, target_limit = max(1, limit // 8), max(1, limit // 2)
-    counts = {"queries": F.count_if("_is_query"), "targets": F.count_if(~F.col("_is_query"))}
-    points, seen = materialize_measuring(points, **counts)
-    if seen["queries"] + seen["targets"] <= target_limit:
-        return points.withColumn("_part", F.lit(0)), False
-    crowded = Lookup(
-        points.groupBy(*tile)
-        .agg(
-            F.ceil(counts["queries"] / query_limit).alias("_query_parts"),
-            F.ceil(counts["targets"] / target_limit).alias("_target_parts"),
-        )
-        .where("_query_parts > 1 OR _target_parts > 1")
-    )
-    parts = """
-        explode(if(_is_query,
-            sequence(pmod(hash(x, y), _query_parts), _query_parts * _target_parts - 1, _query_parts),
-            sequence(pmod(hash(x, y), _target_parts) * _query_parts,
-                     (pmod(hash(x, y), _target_parts) + 1) * _query_parts - 1)))
-    """
-    split = (
-        crowded.join(points, tile, "left")
-        .withColumns({name: F.greatest(name, F.lit(1)) for name in ("_query_parts", "_target_parts")})
-        .select(*points.columns, F.expr(parts).alias("_part"))
-    )
-    return split, crowded.count > 0
+    def trees(self) -> BoxTrees:
+        return BoxTrees(np.stack([self.rows["x"].to_numpy(), self.rows["y"].to_numpy()]), self.groups)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted batches as tables that end where a group ends, each with a group number per row."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[Points]:
+    """Sorted batches, regrouped so that each piece ends where a group ends."""
     rest = []
     for chunk in in_chunks(batches, _ROWS_PER_CHUNK):
         table = pa.concat_tables([*rest, chunk])
@@ -86,80 +51,143 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         groups = np.append(0, np.cumsum(changes))
         finished = np.searchsorted(groups, groups[-1])
         if finished:
-            yield table.slice(0, finished), groups[:finished]
+            yield Points(table.slice(0, finished), groups[:finished])
         rest = [table.slice(finished)]
     for table in rest:
-        yield table, np.zeros(table.num_rows, int)
-
-
-def _search(
-    queries: DataFrame, targets: DataFrame, reach: float, on: Sequence[str], answer: Answer, added: str
-) -> tuple[DataFrame, bool]:
-    query_columns, target_columns = queries.columns, targets.columns
-    tile = [*on, "_tile_x", "_tile_y"]
-    group = [*tile, "_part"]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, groups in _whole_groups(batches, group):
-            asks = table["_is_query"].to_numpy()
-            at = np.stack([table["x"].to_numpy(), table["y"].to_numpy()])
-            trees = BoxTrees(at.compress(~asks, axis=1), groups[~asks], at.compress(asks, axis=1), groups[asks])
-            asking, asked = table.select(query_columns).filter(asks), table.select(target_columns).filter(~asks)
-            yield from answer(trees, asking, asked).to_batches()
-
-    points, is_split = _split_crowded(_tiled(queries, targets, reach), tile)
-    schema = f"{ddl(dict(queries.dtypes))}, {added}"
-    return points.repartition(*group).sortWithinPartitions(*group).mapInArrow(search, schema), is_split
-
+        yield Points(table, np.zeros(table.num_rows, int))
 
-def count_within(queries: DataFrame, targets: DataFrame, reach: float, on: Sequence[str], enough: int) -> DataFrame:
-    """Each query with its number of ``neighbours`` among the targets, counted up to ``enough``."""
 
-    def answer(trees: BoxTrees, asking: pa.Table, _: pa.Table) -> pa.Table:
-        return asking.append_column("neighbours", pa.array(trees.count(reach, enough)))
+class NeighbourSearch:
+    """Finds, for the points marked ``is_query``, those marked ``is_target`` within ``reach``. A point may be both.
 
-    found, is_split = _search(queries, targets, reach, on, answer, "neighbours bigint")
-    if is_split:
-        found = found.groupBy(*queries.columns).agg(F.sum("neighbours").alias("neighbours"))
-    return found.withColumn("neighbours", F.least("neighbours", F.lit(enough)))
-
-
-def summarize_within(queries: DataFrame, targets: DataFrame, reach: float, on: Sequence[str]) -> DataFrame:
-    """Each query with its number of ``neighbours`` and the distances to the ``nearest`` and ``farthest`` of them."""
+    Points have ``x``, ``y`` and the ``on`` columns, which must be equal for two points to be neighbours. Together
+    these must tell the queries apart, and none may be null. The input is computed once and kept as ``points``.
+    """
 
-    def answer(trees: BoxTrees, asking: pa.Table, _: pa.Table) -> pa.Table:
-        neighbours, nearest = trees.count(reach), np.zeros(asking.num_rows)
-        query, _, distance = trees.nearest(reach)
-        nearest[query] = distance
-        return (
-            asking.append_column("neighbours", pa.array(neighbours))
-            .append_column("nearest", pa.array(nearest, mask=neighbours == 0))
-            .append_column("farthest", pa.array(trees.farthest(reach), mask=neighbours == 0))
+    def __init__(self, points: DataFrame, reach: float, on: Sequence[str]):
+        if not reach > 0:
+            raise ValueError(f"the reach must be positive, not {reach}")
+        self.points, seen = materialize_measuring(points, count=F.count("*"))
+        self._reach, self._query = reach, [*on, "x", "y"]
+        self._limit = max(rows_per_task(points.sparkSession), 16)
+        self._rows, self._group = self.points, list(on)
+        # Whether the targets of some tile were split, which leaves its queries with several partial answers.
+        self._is_split = False
+
+        self._cut("_tile", _TILE_SIDE, F.lit(True))
+        if seen["count"] > self._limit // 2 and (crowded := self._crowded()) is not None:
+            self._rows = crowded
+            self._cut("_small_tile", _SMALL_TILE_SIDE, F.col("_parts").isNotNull())
+            self._rows = self._rows.drop("_parts")
+            if (crowded := self._crowded()) is not None:
+                self._split(crowded)
+
+    def _cut(self, name: str, reaches: int, applies: Column) -> None:
+        side, margin = reaches * self._reach, F.when(F.col("is_target"), self._reach * (1 + 1e-6)).otherwise(0.0)
+        for axis in "xy":
+            first, own, last = (
+                F.when(applies, F.floor((F.col(axis) + shift) / side)).otherwise(0) for shift in (-margin, 0, margin)
+            )
+            tiled = self._rows.withColumn(f"{name}_{axis}", F.explode(F.sequence(first, last)))
+            self._rows = tiled.withColumn("is_query", F.col("is_query") & (F.col(f"{name}_{axis}") == own))
+            self._group.append(f"{name}_{axis}")
+
+    def _crowded(self) -> DataFrame | None:
+        """The rows, with the ``_parts`` that their tile needs if it is crowded; None if no tile is.
+
+        A thin random probe finds such tiles. It only steers the partitioning; every point is searched either way.
+        """
+        limits = {"query": self._limit // 16, "target": self._limit // 2}
+        fraction = probe_fraction(limits["query"])
+        parts = (
+            F.greatest(F.ceil(F.count_if(f"is_{role}") / (fraction * limit)), F.lit(1)).alias(role)
+            for role, limit in limits.items()
         )
-
-    found, is_split = _search(queries, targets, reach, on, answer, "neighbours bigint, nearest double, farthest double")
-    if not is_split:
-        return found
-    return found.groupBy(*queries.columns).agg(
-        F.sum("neighbours").alias("neighbours"), F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest")
-    )
-
-
-def nearest_within(queries: DataFrame, targets: DataFrame, reach: float, on: Sequence[str], slack: float) -> DataFrame:
-    """Each query with the other columns of its closest target within reach, and their ``distance``.
-
-    Targets at most ``slack`` farther than the closest are tied, and give a row each. A query without a
-    target in reach gives none.
-    """
-    carried = {name: kind for name, kind in targets.dtypes if name not in ("x", "y", *on)}
-
-    def answer(trees: BoxTrees, asking: pa.Table, asked: pa.Table) -> pa.Table:
-        query, target, distance = trees.nearest(reach, slack)
-        columns = [*asking.take(query).columns, *(asked[name].take(target) for name in carried), pa.array(distance)]
-        return pa.table(columns, names=[*asking.column_names, *carried, "distance"])
-
-    found, is_split = _search(queries, targets, reach, on, answer, ddl({**carried, "distance": "double"}))
-    if not is_split:
-        return found
-    least = F.min("distance").over(Window.partitionBy(*queries.columns))
-    return found.withColumn("_least", least).where(F.col("distance") <= F.col("_least") + slack).drop("_least")
+        tiles = self._rows.sample(fraction, seed=0).groupBy(*self._group).agg(F.struct(*parts).alias("_parts"))
+        crowded = Lookup(tiles.where("_parts.query * _parts.target > 1"))
+        return crowded.join(self._rows, self._group, "left") if crowded.count else None
+
+    def _split(self, crowded: DataFrame) -> None:
+        """Every query of a tile meets every target of the tile in exactly one part."""
+        queries, targets = "coalesce(_parts.query, 1)", "coalesce(_parts.target, 1)"
+        as_query = f"sequence(_column, {queries} * {targets} - 1, {queries})"
+        as_target = f"sequence(_row * {queries}, (_row + 1) * {queries} - 1)"
+        parts = f"array_union(if(is_query, {as_query}, array()), if(is_target, {as_target}, array()))"
+        self._rows = (
+            crowded.selectExpr("*", f"pmod(hash(x, y), {queries}) AS _column", f"pmod(hash(y, x), {targets}) AS _row")
+            .selectExpr("*", f"explode(if(_parts IS NULL, array(0L), {parts})) AS _part")
+            .withColumn("is_query", F.expr(f"is_query AND _part % {queries} = _column"))
+            .withColumn("is_target", F.expr(f"is_target AND _part div {queries} = _row"))
+            .drop("_parts", "_column", "_row")
+        )
+        self._group.append("_part")
+        self._is_split = True
+
+    def apply(self, answer: Callable[[Points, Points], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``answer`` makes of the queries and the targets of some whole groups at a time."""
+        group = self._group
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for points in _whole_groups(batches, group):
+                yield from answer(points.where("is_query"), points.where("is_target")).to_batches()
+
+        # The hash in front lets the sort tell nearly all groups apart by one number.
+        return self._rows.repartition(*group).sortWithinPartitions(F.hash(*group), *group).mapInArrow(search, schema)
+
+    def _schema(self, *names: str) -> str:
+        return ddl(dict(self.points.select(*self._query, *names).dtypes))
+
+    def count(self, enough: int) -> DataFrame:
+        """Each query with its number of ``neighbours``, counted up to ``enough``."""
+        reach, query = self._reach, self._query
+
+        def answer(queries: Points, targets: Points) -> pa.Table:
+            neighbours = BoxSearch(queries.trees(), targets.trees(), reach).count(enough)
+            return queries.rows.select(query).append_column("neighbours", pa.array(neighbours))
+
+        found = self.apply(answer, f"{self._schema()}, neighbours bigint")
+        if not self._is_split:
+            return found
+        return found.groupBy(*query).agg(F.least(F.sum("neighbours"), F.lit(enough)).alias("neighbours"))
+
+    def summarize(self) -> DataFrame:
+        """Each query with its number of ``neighbours`` and the distances to the ``nearest`` and ``farthest`` one."""
+        reach, query = self._reach, self._query
+
+        def answer(queries: Points, targets: Points) -> pa.Table:
+            neighbours, nearest, farthest = BoxSearch(queries.trees(), targets.trees(), reach).summarize()
+            return (
+                queries.rows.select(query)
+                .append_column("neighbours", pa.array(neighbours))
+                .append_column("nearest", pa.array(nearest, mask=neighbours == 0))
+                .append_column("farthest", pa.array(farthest, mask=neighbours == 0))
+            )
+
+        found = self.apply(answer, f"{self._schema()}, neighbours bigint, nearest double, farthest double")
+        if not self._is_split:
+            return found
+        merges = {"neighbours": F.sum, "nearest": F.min, "farthest": F.max}
+        return found.groupBy(*query).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+    def nearest(self, carried: str, slack: float) -> DataFrame:
+        """Each query with the column ``carried`` of its closest target, and their ``distance``.
+
+        Targets at most ``slack`` farther than the closest are tied, and give a row each. A query without a
+        target in reach gives none.
+        """
+        reach, query = self._reach, self._query
+
+        def answer(queries: Points, targets: Points) -> pa.Table:
+            asking, asked, distance = BoxSearch(queries.trees(), targets.trees(), reach).nearest(slack)
+            return (
+                queries.rows.select(query)
+                .take(asking)
+                .append_column(carried, targets.rows[carried].take(asked))
+                .append_column("distance", pa.array(distance))
+            )
+
+        found = self.apply(answer, f"{self._schema(carried)}, distance double")
+        if not self._is_split:
+            return found
+        least = F.min("distance").over(Window.partitionBy(*query))
+        return found.withColumn("_least", least).where(F.col("distance") <= F.col("_least") + slack).drop("_least")

@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.joins import Lookup
 from emberline.operators.ranks import cumulate
 from emberline.session import rows_per_task
+from emberline.sources.storage import materialize_measuring
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """The same rows with ``_copy``, which tells equal rows apart. A row with very many copies is unrolled by many tasks."""
-    step = rows_per_task(rows.sparkSession)
-    runs = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr("*", f"explode(sequence(0L, _copies - 1, {step}L)) AS _first")
-    )
-    spread = runs.where("_first = 0").unionByName(runs.where("_first > 0").repartition(*rows.columns, "_first"))
-    return spread.selectExpr(*rows.columns, f"explode(sequence(_first, least(_first + {step}, _copies) - 1)) AS _copy")
+def _numbered_copies(distinct: DataFrame) -> DataFrame:
+    """Each row as often as it has ``_copies``, told apart by ``_copy``. Many tasks unroll a row that has very many."""
+    step = rows_per_task(distinct.sparkSession)
+    distinct, seen = materialize_measuring(distinct, most=F.max("_copies"))
+    runs = distinct.selectExpr("*", f"explode(sequence(0L, _copies - 1, {step}L)) AS _first")
+    if (seen["most"] or 0) > step:
+        runs = runs.repartition(distinct.sparkSession.sparkContext.defaultParallelism, *runs.columns)
+    return runs.selectExpr("*", f"explode(sequence(_first, least(_first + {step}, _copies) - 1)) AS _copy")
 
 
 def stratified_sample(rows: DataFrame, stratum: str, share: Fraction, seed: int) -> DataFrame:
@@ -36,10 +35,14 @@ def stratified_sample(rows: DataFrame, stratum: str, share: Fraction, seed: int)
         .agg(F.count("*").alias("_rows"))
         .selectExpr("*", f"(_rows * {share.numerator} + {share.denominator - 1}) div {share.denominator} AS _quota")
     )
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, "_copy"), 1)
-    hopeful = quotas.join(_numbered_copies(rows).withColumn("_lot", lot), [stratum], keys_from=rows).where(
-        "_lot / pow(2, 63) <= (_quota + 35 + sqrt(1225 + 70 * _quota)) / _rows"
-    )
+
+    def lot(copy: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, copy.cast("bigint")), 1)
+
+    highest_hopeful = F.expr("pow(2, 63) * (_quota + 35 + sqrt(1225 + 70 * _quota)) / _rows")
+    distinct = quotas.join(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), [stratum], keys_from=rows)
+    copies = _numbered_copies(distinct.where((F.col("_copies") > 1) | (lot(F.lit(0)) <= highest_hopeful)))
+    hopeful = copies.withColumn("_lot", lot(F.col("_copy"))).where(F.col("_lot") <= highest_hopeful)
     drawn = cumulate(hopeful.withColumn("_one", F.lit(1)), [stratum], ["_lot"], "_one").where(
         "if(total < _quota, raise_error('too few rows drew a low lot; use another seed'), before < _quota)"
     )

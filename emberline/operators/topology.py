@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions import geometry
+from emberline.functions.arrays import Rings, expand, starts_of
 
 OK = "ok"
 
+_PAIRS_PER_STEP = 1 << 16
+
 
 def shared_borders(polygons: DataFrame, key: str) -> DataFrame:
     """The pairs ``a`` < ``b`` of polygons that have an edge with the same end points, with their ``shared_length``.
@@ -31,35 +36,47 @@ def shared_borders(polygons: DataFrame, key: str) -> DataFrame:
     )
 
 
-def self_crossing(polygons: DataFrame, key: str) -> DataFrame:
-    """The keys of the polygons in which two edges meet in a point that is an end of neither.
+def _crossed(geometries: pa.Array) -> pa.Array:
+    """Whether each geometry has two edges that meet in a point that is an end of neither.
 
-    Each polygon gets a grid of its own, with about one cell per vertex, and only edges that pass through the
-    same cell are compared.
+    A polygon's edges are sorted from south to north, and each is compared only with those that begin before it
+    ends. A complex number holds the polygon and the height, so that one sort and one search serve all polygons.
     """
-    extent = "greatest(east / 2 - west / 2, north / 2 - south / 2)"
-    finest = "1e7 / greatest(abs(west), abs(east), abs(south), abs(north), 1D)"
-    gridded = polygons.withColumns({**geometry.bounds(), "vertices": geometry.vertex_count()}).selectExpr(
-        key, "geometry", f"pow(2, floor(log2(least(try_divide(sqrt(vertices) / 2, {extent}), {finest})))) AS scale"
-    )
-    passes = geometry.cells_along(geometry.northward(geometry.edges(gridded, key, "scale"))).select(
-        key, "cell_x", "cell_y", F.struct("x1", "y1", "x2", "y2").alias("e")
-    )
+    rings = Rings.from_arrow(geometries)
+    ring, place = expand(rings.vertices_per_ring)
+    heads = np.flatnonzero(place > 0)
+    shape = expand(rings.rings_per_shape)[0][ring[heads]]
+    south, north = shape + 1j * np.sort([rings.y[heads - 1], rings.y[heads]], axis=0)
+    order = np.argsort(south)
+    shape, heads = shape[order], heads[order]
+    later = np.maximum(np.searchsorted(south[order], north[order]) - np.arange(len(order)) - 1, 0)
 
-    def separates(edge: str, other: str) -> str:
-        first, second = (geometry.side_sql(f"{other}.x{end}", f"{other}.y{end}", f"{edge}.") for end in (1, 2))
-        return f"signum({first}) * signum({second}) < 0"
+    def separates(edge: np.ndarray, other: np.ndarray) -> np.ndarray:
+        x, y = rings.x[edge - 1], rings.y[edge - 1]
+        east, up = rings.x[edge] - x, rings.y[edge] - y
+        first, second = (np.sign(east * (rings.y[end] - y) - up * (rings.x[end] - x)) for end in (other - 1, other))
+        return first * second < 0
 
-    pairs = passes.join(passes.withColumnRenamed("e", "f").hint("merge"), [key, "cell_x", "cell_y"])
-    return pairs.where(f"e.y1 <= f.y1 AND {separates('e', 'f')} AND {separates('f', 'e')}").select(key).distinct()
+    crossed = np.zeros(len(geometries), bool)
+    steps = np.flatnonzero(np.diff(starts_of(later) // _PAIRS_PER_STEP)) + 1
+    for edges in np.split(np.arange(len(later)), steps):
+        edge, nth = expand(later[edges])
+        a, b = heads[edges[edge]], heads[edges[edge] + 1 + nth]
+        crossed[shape[edges[edge]][separates(a, b) & separates(b, a)]] = True
+    return pa.array(crossed)
 
 
-def with_status(polygons: DataFrame, key: str) -> DataFrame:
-    """Adds ``status``: ``ok``, or the first of ``no_geometry``, ``short_ring``, ``open_ring`` and ``crossing_edges``."""
-    ring_fault = F.expr("""
-        CASE WHEN coalesce(array_size(geometry), 0) = 0 THEN 'no_geometry'
-             WHEN exists(geometry, ring -> size(ring) < 4) THEN 'short_ring'
-             WHEN exists(geometry, ring -> ring[0] != element_at(ring, -1)) THEN 'open_ring' END
-    """)
-    crossing = self_crossing(polygons.where(ring_fault.isNull()), key).withColumn("status", F.lit("crossing_edges"))
-    return polygons.join(crossing, key, "left").withColumn("status", F.coalesce(ring_fault, "status", F.lit(OK)))
+def crosses_itself() -> Column:
+    """Whether two edges of the polygon cross. Each polygon is tested where it is read, without a shuffle."""
+    return F.arrow_udf(_crossed, "boolean")("geometry")
+
+
+def with_status(polygons: DataFrame) -> DataFrame:
+    """Adds ``status``: ``ok``, or the first of ``no_geometry``, ``short_ring``, ``open_ring``, ``crossing_edges``."""
+    status = (
+        F.when(F.expr("coalesce(array_size(geometry), 0) = 0"), "no_geometry")
+        .when(F.expr("exists(geometry, ring -> size(ring) < 4)"), "short_ring")
+        .when(F.expr("exists(geometry, ring -> ring[0] != element_at(ring, -1))"), "open_ring")
+        .when(crosses_itself(), "crossing_edges")
+    )
+    return polygons.withColumn("status", status.otherwise(OK))

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.geometry import DISTANCE_SLACK
 from emberline.functions.values import all_finite, finite_sum, number
 from emberline.operators.containment import RegionIndex
 from emberline.operators.nearest_region import nearest_region
 from emberline.sources.storage import materialize
 from emberline.sources.tables import DETECTION_KEY, read_table
 
-# Distances, in degrees, that differ by less than this are equal.
-DISTANCE_SLACK = 1e-9
-
 
 def unmatched_detections(spark: SparkSession, tables: str) -> DataFrame:
     """The raw rows that no county has strictly inside, each with the ``reason``."""

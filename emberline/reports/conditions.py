@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.values import all_finite, is_finite
-from emberline.operators.joins import Lookup
+from emberline.operators.column_ranks import with_ranks
 from emberline.operators.ranks import holds_position, ranked_values
-from emberline.sources.storage import materialize
 from emberline.sources.tables import ATTRIBUTES, read_table
 
 # The attribute behind each band, and the band's width.
@@ -48,22 +47,16 @@ def terrain_weather_intensity(spark: SparkSession, tables: str) -> DataFrame:
 def correlations(rows: DataFrame) -> DataFrame:
     """Pearson's and Spearman's correlation for each pair of the columns, which must all be finite.
 
-    Ranks are worked out for the distinct values, of which instruments produce far fewer than rows, and are
-    then looked up. The lookup also gives each value's distance from its column's mean, so that plain sums
-    of products suffice and stay precise.
+    Values and ranks are taken around their means, so that plain sums of products suffice and stay precise.
     """
     names = sorted(rows.columns)
-    values = materialize(ranked_values(rows.unpivot([], names, "name", "value"), ["name"], "value"))
-    mean = F.sum(F.col("value") * F.col("copies")) / F.sum("copies")
-    centre = F.least(F.greatest(mean, F.min("value")), F.max("value"))
-    centres = dict(values.groupBy("name").agg(centre).collect())
-    ranked = rows
-    for name in names:
-        ranks = values.where(F.col("name") == name).selectExpr(
-            f"value AS {name}", f"before + (copies - total) / 2 AS {name}_rank"
-        )
-        ranked = Lookup(ranks).join(ranked, [name], keys_from=rows)
-    centred = ranked.withColumns({name: F.col(name) - centres.get(name, 0.0) for name in names})
+    # Held within the column's range, the mean of a constant column is that constant exactly.
+    means = (F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in names)
+    count, *centres = rows.agg(F.count("*"), *means).first()
+    centred = with_ranks(rows, count).selectExpr(
+        *(f"{name} - {centre or 0.0!r}D AS {name}" for name, centre in zip(names, centres)),
+        *(f"{name}_rank - {(count + 1) / 2}D AS {name}_rank" for name in names),
+    )
 
     def correlation(a: str, b: str) -> str:
         return f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a})) * sqrt(sum({b} * {b})))"

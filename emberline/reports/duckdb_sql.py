@@ -105,7 +105,8 @@ QUALIFY place <= 10
 
 STRONGEST_DETECTIONS = f"""
 SELECT county, year(acq_date)::INT AS year,
-       row_number() OVER (PARTITION BY county, year ORDER BY frp DESC, acq_date, acq_time NULLS FIRST, x, y)::INT AS place,
+       row_number() OVER (PARTITION BY county, year
+                          ORDER BY frp DESC, acq_date, acq_time NULLS FIRST, x, y)::INT AS place,
        x, y, acq_date, acq_time, frp
 FROM (SELECT county, x, y, acq_date, acq_time, max(frp) AS frp FROM {MEASURED} GROUP BY ALL)
 QUALIFY place <= 10

@@ -20,13 +20,8 @@ def answer_requests(requests: DataFrame, counties: DataFrame, detections: DataFr
     What users typed is only ever compared as data, so quotes and SQL in a name are plain text.
     """
     names = counties.groupBy("statefp", F.col("name").alias("county_name")).agg(F.min("geoid").alias("geoid"))
-    asked = (
-        Lookup(names)
-        .join(requests, ["statefp", "county_name"], "left")
-        .select(
-            "request_id", "geoid", month_first_date("start_date").alias("start"), month_first_date("end_date").alias("end")
-        )
-    )
+    span = (month_first_date(f"{end}_date").alias(end) for end in ("start", "end"))
+    asked = Lookup(names).join(requests, ["statefp", "county_name"], "left").select("request_id", "geoid", *span)
     daily = tally(dated(detections), F.col("county").alias("geoid"), F.col("acq_date").alias("day"))
     status = "CASE WHEN geoid IS NULL THEN 'unknown_county' WHEN start <= end THEN 'ok' ELSE 'bad_dates' END"
     return (

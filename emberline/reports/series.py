@@ -97,15 +97,14 @@ def monthly_intensity_anomalies(
     same_month = F.collect_list(F.struct("year", "total_frp")).over(Window.partitionBy("county", "month"))
     squares = f"""aggregate(others, ({years} - size(others)) * pow(baseline_mean, 2),
                             (squares, other) -> squares + pow(other - baseline_mean, 2))"""
+    z_score = (F.col("total_frp") - F.col("baseline_mean")) / F.col("deviation")
     return (
         monthly_totals(read_table(spark, tables, "detections"), first_year, last_year)
         .withColumn("others", same_month)
         .withColumn("others", F.expr("filter(others, other -> other.year != year).total_frp"))
         .withColumn("baseline_mean", F.expr(f"try_divide(aggregate(others, 0D, (a, b) -> a + b), {years})"))
         .withColumn("deviation", F.expr(f"sqrt(try_divide({squares}, {years - 1}))"))
-        .withColumn(
-            "z_score", F.expr(f"if(deviation >= {MIN_BASELINE_DEVIATION}, (total_frp - baseline_mean) / deviation, NULL)")
-        )
+        .withColumn("z_score", F.when(F.col("deviation") >= MIN_BASELINE_DEVIATION, z_score))
         .drop("others", "deviation")
     )
 

@@ -39,7 +39,7 @@ def approx_frp_quantiles(spark: SparkSession, tables: str) -> DataFrame:
         .select(
             "county",
             F.kll_sketch_get_n_double("sketch").alias("detections"),
-            *(F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in QUANTILES.items()),
+            *(F.kll_sketch_get_quantile_double("sketch", F.lit(at)).alias(name) for name, at in QUANTILES.items()),
         )
     )
 

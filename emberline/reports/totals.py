@@ -16,7 +16,7 @@ MINUTES_PER_DEGREE = 4
 
 
 def state_county_year_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Totals per county, per state and for the nation, each by year and over all years. Null marks a rolled-up level."""
+    """Totals per county, state and nation, each by year and over all years. Null marks a rolled-up level."""
     daily = (
         measured(read_table(spark, tables, "detections"))
         .groupBy(F.col("county").alias("geoid"), "acq_date")
@@ -54,7 +54,7 @@ def top_counties_per_state_year(spark: SparkSession, tables: str, places: int =
 
 
 def strongest_detections(spark: SparkSession, tables: str, places: int = PLACES) -> DataFrame:
-    """The most powerful detections of each county and year. Copies of a detection count once, with their greatest power.
+    """The most powerful detections of each county and year. Copies count once, with their greatest power.
 
     Merging the copies of all rows would shuffle the whole archive. Detections of different days are surely
     different, so the tenth greatest daily maximum is a bar that the top ten must reach, and only rows that

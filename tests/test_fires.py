@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 import pytest
 
 from emberline.fires import duckdb_sql, events, perimeters, spread
 from emberline.fires.fronts import fire_front_history
-from tests.support import assert_same_rows, box, county, detection, ring, rows_of, run_sql, write_tables
+from emberline.session import ROWS_PER_TASK, settings
+from tests.support import assert_same_rows, box, county, detection, plan_of, ring, rows_of, run_sql, write_tables
 
 CELL = 1 / events.CELLS_PER_DEGREE
 
@@ -76,6 +78,28 @@ def test_results_are_the_same_when_nothing_fits_one_task(spark, awkward_tables,
     assert_same_rows(job(spark, awkward_tables), run_sql(statement, awkward_tables))
 
 
+def test_many_perimeters_over_many_detections_take_totals_by_cell(spark, tmp_path):
+    draw = random.Random(1)
+
+    def spot():
+        return draw.randrange(65) / 64, draw.randrange(65) / 64
+
+    shapes = [[ring(*(spot() for _ in range(draw.randrange(3, 7))))] for _ in range(40)] + [[box(5, 5, 6, 6)]]
+    spots = [*(spot() for _ in range(6000)), *[(0.5, 0.5)] * 3000, (5.5, 5.5)]
+    tables = write_tables(
+        tmp_path,
+        fire_perimeters=[
+            {"perimeter_id": n, "geometry": shape, "start_date": date(2020, 7, 1 + n % 2), "end_date": date(2020, 7, 3)}
+            for n, shape in enumerate(shapes)
+        ],
+        detections=[detection(x=x, y=y, acq_date=f"2020-07-0{1 + n % 4}", frp=n % 7) for n, (x, y) in enumerate(spots)],
+    )
+    with settings(spark, {ROWS_PER_TASK: "10000"}):
+        totals = perimeters.perimeter_intensity(spark, tables)
+    assert "is_whole" in plan_of(totals)
+    assert_same_rows(totals, run_sql(duckdb_sql.PERIMETER_INTENSITY, tables))
+
+
 def test_only_sound_perimeters_are_split_among_counties(spark, tmp_path):
     shapes = [
         [box(0.5, 0.5, 2.5, 1.5)[::-1]],
@@ -86,7 +110,9 @@ def test_only_sound_perimeters_are_split_among_counties(spark, tmp_path):
     ]
     tables = write_tables(
         tmp_path,
-        fire_perimeters=[{"perimeter_id": n, "geometry": shape, "end_date": date.min} for n, shape in enumerate(shapes)],
+        fire_perimeters=[
+            {"perimeter_id": n, "geometry": shape, "end_date": date.min} for n, shape in enumerate(shapes)
+        ],
         counties=[county("06001", box(0, 0, 1, 1)), county("06003", box(1, 0, 2, 2), box(1.5, 0.25, 1.75, 1)[::-1])],
     )
     assert_same_rows(

@@ -9,11 +9,12 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from emberline.operators import proximity
+from emberline.operators.box_tree import BoxSearch, BoxTrees
 from emberline.operators.containment import PolygonGrid, RegionIndex
 from emberline.operators.nearest_region import nearest_region
 from emberline.operators.overlay import overlay
-from emberline.operators.topology import self_crossing, shared_borders
+from emberline.operators.proximity import NeighbourSearch
+from emberline.operators.topology import crosses_itself, shared_borders
 from emberline.sources.tables import GEOMETRY, small_table
 from tests.support import assert_same_rows, box, distance_to_edge, placement, plan_of, ring, rows_of, signed_area
 
@@ -103,48 +104,65 @@ def test_nearest_region(spark, either_size):
 
 
 @pytest.fixture
-def crowd(spark):
-    """Queries, targets and each query's distances to the targets of its day. A third of all lie in one spot."""
+def crowd(spark, either_size):
+    """A search, and each query's distances to the targets near it. A third of all points lie in one spot."""
     draw = random.Random(4)
 
     def scatter():
         lattice = {(draw.randrange(2), draw.randrange(-20, 20) / 2, draw.randrange(-9, 9) / 2) for _ in range(400)}
         return [*lattice, *((0, draw.gauss(0, 0.3), draw.gauss(0, 0.3)) for _ in range(200))]
 
-    queries, targets = [*scatter(), (5, 0.0, 0.0)], scatter()
+    queries, targets = {*scatter(), (5, 0.0, 0.0)}, {target: n for n, target in enumerate(scatter())}
     distances = {
-        query: {n: math.dist(query[1:], other[1:]) for n, other in enumerate(targets) if other[0] == query[0]}
+        query: {n: math.dist(query[1:], other[1:]) for other, n in targets.items() if other[0] == query[0]}
         for query in queries
     }
-    return (
-        small_table(spark, queries, "day int, x double, y double"),
-        small_table(spark, [(*target, n) for n, target in enumerate(targets)], "day int, x double, y double, n int"),
-        {query: {n: gap for n, gap in gaps.items() if gap <= 1} for query, gaps in distances.items()},
-    )
+    rows = [(*point, targets.get(point), point in queries, point in targets) for point in queries | targets.keys()]
+    points = small_table(spark, rows, "day int, x double, y double, n int, is_query boolean, is_target boolean")
+    near = {query: {n: gap for n, gap in gaps.items() if gap <= 1} for query, gaps in distances.items()}
+    return NeighbourSearch(points, 1.0, ["day"]), near
 
 
-def test_neighbour_counts(crowd, either_size):
-    queries, targets, near = crowd
-    counted = proximity.count_within(queries, targets, 1.0, ["day"], enough=5)
-    assert_same_rows(counted, [(*query, min(len(gaps), 5)) for query, gaps in near.items()])
+def test_neighbour_counts(crowd):
+    search, near = crowd
+    assert_same_rows(search.count(enough=5), [(*query, min(len(gaps), 5)) for query, gaps in near.items()])
 
 
-def test_neighbour_summaries(crowd, either_size):
-    queries, targets, near = crowd
-    assert_same_rows(
-        proximity.summarize_within(queries, targets, 1.0, ["day"]),
-        [(*q, len(gaps), min(gaps.values(), default=None), max(gaps.values(), default=None)) for q, gaps in near.items()],
-    )
+def test_neighbour_summaries(crowd):
+    search, near = crowd
+    expected = [
+        (*query, len(gaps), min(gaps.values(), default=None), max(gaps.values(), default=None))
+        for query, gaps in near.items()
+    ]
+    assert_same_rows(search.summarize(), expected)
 
 
-def test_nearest_neighbours_with_ties(crowd, either_size):
-    queries, targets, near = crowd
+def test_nearest_neighbours_with_ties(crowd):
+    search, near = crowd
     assert_same_rows(
-        proximity.nearest_within(queries, targets, 1.0, ["day"], 1e-9),
+        search.nearest("n", 1e-9),
         [(*q, n, gap) for q, gaps in near.items() for n, gap in gaps.items() if gap <= min(gaps.values()) + 1e-9],
     )
 
 
+@pytest.mark.parametrize("spread", [0.1, 1.0, 30.0])
+def test_deep_box_trees_equal_all_distances(spread):
+    draw = np.random.default_rng(7)
+    queries, targets = (draw.normal(0, spread, (2, count)).round(2) for count in (1500, 2000))
+    query_groups, target_groups = (draw.geometric(0.6, count) for count in (1500, 2000))
+    gaps = np.sqrt(((queries[:, :, None] - targets[:, None]) ** 2).sum(axis=0))
+    gaps = np.ma.masked_array(gaps, (gaps > 1) | (query_groups[:, None] != target_groups))
+
+    search = BoxSearch(BoxTrees(queries, query_groups), BoxTrees(targets, target_groups), 1.0)
+    count, nearest, farthest = search.summarize()
+    assert np.array_equal(count, gaps.count(axis=1))
+    assert np.array_equal(nearest[count > 0], gaps.min(axis=1).compressed())
+    assert np.array_equal(farthest[count > 0], gaps.max(axis=1).compressed())
+    assert np.array_equal(search.count(enough=40), np.minimum(count, 40))
+    tied = (gaps <= gaps.min(axis=1, keepdims=True) + 0.005).filled(False)
+    assert sorted(zip(*search.nearest(0.005)[:2])) == list(zip(*np.nonzero(tied)))
+
+
 def clipped_area(vertices, west, south, east, north):
     """The area of a simple ring within a rectangle."""
     for axis, limit, sign in ((0, west, 1), (0, east, -1), (1, south, 1), (1, north, -1)):
@@ -206,5 +224,5 @@ def test_self_crossing_equals_testing_all_pairs(spark):
     rings = [ring(*((draw.randrange(4), draw.randrange(4)) for _ in range(5))) for _ in range(300)]
     rings += [star(draw, 0, 0, 1, 200) for _ in range(2)]
     rings[-1][50], rings[-1][52] = rings[-1][52], rings[-1][50]
-    found = self_crossing(layer(spark, {str(n): [vertices] for n, vertices in enumerate(rings)}), "geoid")
-    assert {int(key) for key, in rows_of(found)} == {n for n, vertices in enumerate(rings) if crosses(vertices)}
+    found = layer(spark, {str(n): [vertices] for n, vertices in enumerate(rings)}).where(crosses_itself())
+    assert {int(key) for key, _ in rows_of(found)} == {n for n, vertices in enumerate(rings) if crosses(vertices)}

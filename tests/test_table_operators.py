@@ -9,18 +9,20 @@ from datetime import date, timedelta
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators.breaks import natural_breaks
+from emberline.operators.column_ranks import with_ranks
 from emberline.operators.components import connected_components
 from emberline.operators.intervals import range_sums
 from emberline.operators.joins import Lookup
 from emberline.operators.ranks import ranked_values
 from emberline.operators.sampling import stratified_sample
-from emberline.session import BROADCAST_BYTES, ROWS_PER_TASK
+from emberline.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from emberline.sources.tables import small_table
-from tests.support import assert_same_rows, components, least_squared_error, plan_of, rows_of, settings
+from tests.support import assert_same_rows, components, least_squared_error, plan_of, rows_of
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -70,6 +72,15 @@ def test_ranks_continue_across_slices(spark):
         assert_same_rows(ranked_values(small_table(spark, rows, "key string, value int"), ["key"], "value"), expected)
 
 
+def test_every_row_is_ranked_in_every_column(spark, either_size):
+    draw = np.random.default_rng(2)
+    hot = np.where(draw.random(900) < 0.4, draw.choice([0.0, -0.0], 900), draw.normal(0, 1, 900).round(1))
+    given = pd.DataFrame({"hot": hot, "unique": 1e8 + draw.random(900), "constant": 1.5})
+    ranked = with_ranks(small_table(spark, given.to_numpy(), "hot double, unique double, constant double"), len(given))
+    assert ranked.columns == [*given, *given.add_suffix("_rank")]
+    assert_same_rows(ranked, np.hstack([given, given.rank()]).tolist())
+
+
 @pytest.mark.parametrize("days", [1, 16, 21])
 def test_sums_over_every_possible_range(spark, days):
     def day(number):
