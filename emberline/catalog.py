@@ -5,8 +5,18 @@ from __future__ import annotations
 from emberline.archive import editions, ingest, repair, revisions, store
 from emberline.fires import events, fronts, perimeters, spread
 from emberline.maps import counties, heat, layers, tiles
-from emberline.models import diagnostics, estimators, features, fire_power, forecast, regimes, scoring, severity
-from emberline.models import splits, tuning
+from emberline.models import (
+    diagnostics,
+    estimators,
+    features,
+    fire_power,
+    forecast,
+    regimes,
+    scoring,
+    severity,
+    splits,
+    tuning,
+)
 from emberline.plans import prediction, ranking
 from emberline.quality import feed as feed_quality
 from emberline.quality import tagging
@@ -71,6 +81,7 @@ BATCH_JOBS = (
     prediction.predict_fire_intensity,
     tuning.cross_validation_report,
     tuning.holdout_tuned_model,
+    estimators.validation_split_report,
     diagnostics.intensity_model_coefficients,
     diagnostics.residual_choropleth,
     diagnostics.yearly_backtest,
@@ -82,6 +93,14 @@ BATCH_JOBS = (
     severity.severe_month_classifier,
     forecast.forecast_next_month,
     regimes.county_fire_regimes,
+    feed.stream_prepare_detections,
+    feed.stream_county_daily_intensity,
+    feed.stream_distinct_detections,
+    feed.stream_confirmed_cells,
+    tagged.stream_county_ranking,
+    tagged.stream_burning_episodes,
+    tagged.stream_intensity_alerts,
+    tagged.stream_latest_revisions,
 )
 
 STREAM_JOBS = {

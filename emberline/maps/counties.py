@@ -14,7 +14,7 @@ from emberline.maps.heat import MAP_CLASSES
 from emberline.operators.components import connected_components
 from emberline.operators.simplify import simplify
 from emberline.operators.topology import shared_borders
-from emberline.sources.storage import materialize, materialize_measuring
+from emberline.sources.storage import materialize
 from emberline.sources.tables import read_table
 
 
@@ -105,7 +105,7 @@ def county_hotspots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def burning_regions(spark: SparkSession, tables: str) -> DataFrame:
-    """For each month, the connected blocks of neighbouring counties that all had fires, named by their smallest geoid."""
+    """Each month's connected blocks of neighbouring counties that all had fires, named by their smallest geoid."""
     counties = read_table(spark, tables, "counties")
     burning = materialize(
         measured(read_table(spark, tables, "detections"))

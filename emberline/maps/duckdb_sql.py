@@ -2,7 +2,9 @@
 
 from emberline.functions.duckdb_sql import DATED, IN_COUNTIES, MEASURED, NEIGHBOURS, TOTAL_FRP, cells, edges, finite
 
-_YEARLY = ", ".join(f"coalesce(sum(frp) FILTER (year(acq_date) = {year}), 0) AS frp_{year}" for year in range(2015, 2022))
+_YEARLY = ", ".join(
+    f"coalesce(sum(frp) FILTER (year(acq_date) = {year}), 0) AS frp_{year}" for year in range(2015, 2022)
+)
 
 STATE_LAYERS = f"""
 SELECT geoid, statefp, rtrim(name, ' ') AS name, geometry, yearly.* EXCLUDE (geoid)
@@ -42,7 +44,8 @@ WHERE a.geoid < b.geoid
 """
 
 COUNTY_HOTSPOTS = f"""
-WITH burned AS (SELECT geoid, year(acq_date)::INT AS year, sum(frp) AS total FROM {MEASURED} {IN_COUNTIES} GROUP BY ALL),
+WITH burned AS (
+    SELECT geoid, year(acq_date)::INT AS year, sum(frp) AS total FROM {MEASURED} {IN_COUNTIES} GROUP BY ALL),
 totals AS (
     SELECT geoid, year, coalesce(total, 0) AS total_frp
     FROM (SELECT geoid, year FROM counties, (SELECT DISTINCT year FROM burned)) LEFT JOIN burned USING (geoid, year)),
@@ -58,12 +61,14 @@ FROM totals JOIN local USING (geoid, year) JOIN nation USING (year)
 
 BURNING_REGIONS = f"""
 WITH RECURSIVE burning AS MATERIALIZED (
-    SELECT strftime(acq_date, '%Y-%m') AS year_month, geoid, sum(frp) AS total FROM {MEASURED} {IN_COUNTIES} GROUP BY ALL),
+    SELECT strftime(acq_date, '%Y-%m') AS year_month, geoid, sum(frp) AS total
+    FROM {MEASURED} {IN_COUNTIES} GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT year_month, pair.geoid, neighbour FROM {NEIGHBOURS} pair JOIN burning ON burning.geoid = neighbour),
 reached(year_month, geoid, origin) AS (
     SELECT year_month, geoid, geoid FROM burning
-    UNION SELECT year_month, neighbour, origin FROM reached JOIN links USING (year_month, geoid) WHERE origin < neighbour)
+    UNION SELECT year_month, neighbour, origin FROM reached JOIN links USING (year_month, geoid)
+    WHERE origin < neighbour)
 SELECT year_month, geoid, region, count(*) OVER same::INT AS region_counties, sum(total) OVER same AS region_frp
 FROM burning JOIN (SELECT year_month, geoid, min(origin) AS region FROM reached GROUP BY ALL) USING (year_month, geoid)
 WINDOW same AS (PARTITION BY year_month, region)

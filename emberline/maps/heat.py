@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.detections import dated, tally, tally_sums
+from emberline.detections import dated, tally, tally_columns, tally_sums
 from emberline.functions.grid import cell_columns
-from emberline.functions.values import comparable, finite, finite_sum, is_finite
+from emberline.functions.values import comparable, finite, is_finite
 from emberline.operators.breaks import natural_breaks
 from emberline.operators.joins import Lookup
 from emberline.sources.storage import materialize, output_folder, write_parquet
@@ -24,9 +24,7 @@ def heatmap_pyramid(spark: SparkSession, tables: str, output: str | None = None,
     cells = (
         dated(read_table(spark, tables, "detections"))
         .groupBy(F.year("acq_date").alias("year"), *cell_columns(2**max_zoom))
-        .agg(
-            F.count("*").alias("detections"), finite_sum("frp").alias("total_frp"), F.max(finite("frp")).alias("max_frp")
-        )
+        .agg(*tally_columns(), F.max(finite("frp")).alias("max_frp"))
         .selectExpr("*", f"explode(sequence(0, {max_zoom})) AS zoom")
         .groupBy("year", "zoom", *(F.expr(f"shiftright({c}, {max_zoom} - zoom) AS {c}") for c in ("cell_x", "cell_y")))
         .agg(*tally_sums(), F.max("max_frp").alias("max_frp"))

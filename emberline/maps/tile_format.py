@@ -90,7 +90,8 @@ def encode_layer(name: str, kind: int, features: Iterable[tuple[bytes, Propertie
         for key, value in properties.items():
             if value is not None:
                 tags += [keys.setdefault(key, len(keys)), values.setdefault(_value(value), len(values))]
-        parts.append(_bytes_field(2, _bytes_field(2, _varints(tags)) + _number_field(3, kind) + _bytes_field(4, drawing)))
+        feature = _bytes_field(2, _varints(tags)) + _number_field(3, kind) + _bytes_field(4, drawing)
+        parts.append(_bytes_field(2, feature))
     parts += [_bytes_field(3, key.encode()) for key in keys]
     parts += [_bytes_field(4, value) for value in values]
     return _bytes_field(3, b"".join([*parts, _number_field(5, EXTENT)]))

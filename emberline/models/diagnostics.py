@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.values import root_mean_square
 from emberline.models.features import LABEL, archive_features, county_month_features, feature_table
 from emberline.models.moments import LinearModel
 from emberline.sources.shapefile import write_shapefile
@@ -28,17 +29,13 @@ def _joined_residual() -> Column:
     return F.expr(" - ".join([LABEL, "intercept", *(f"per_{name} * {name}" for name in ATTRIBUTES)]))
 
 
-def root_mean_square(error: Column) -> Column:
-    return F.sqrt(F.avg(error * error))
-
-
 def intensity_model_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     """Each attribute's effect on county-month intensity, and the error of the model refitted without it."""
     table = archive_features(spark, tables)
     moments = table.design.moments(table.rows)
     model = moments.fit()
     terms = [("intercept", model.intercept, None, None)] + [
-        (name, weight, weight * moments.deviations[name], moments.rmse(moments.fit(without=name)))
+        (name, weight, weight * moments.deviations[name], moments.rmse(moments.fit(without=[name])))
         for name, weight in model.coefficients.items()
     ]
     return small_table(
@@ -102,7 +99,8 @@ def state_intensity_models(
         f"statefp string, {_MODEL_COLUMNS}",
     )
     write_parquet(models.coalesce(1), output_folder(spark, output, "state-models"))
-    national_rmse, own_rmse = root_mean_square(F.col(LABEL) - national.prediction()), root_mean_square(_joined_residual())
+    national_rmse = root_mean_square(F.col(LABEL) - national.prediction())
+    own_rmse = root_mean_square(_joined_residual())
     return (
         table.rows.join(models, "statefp", "left")
         .groupBy("statefp")

@@ -5,9 +5,8 @@ from emberline.sources.tables import ATTRIBUTES
 
 COUNTY_MONTH_FEATURES = f"SELECT * FROM {monthly_features('detections')}"
 
+_SCALED = ", ".join(f"coalesce({name} / nullif(stddev_samp({name}) OVER (), 0), 0)" for name in ATTRIBUTES)
+
 SCALED_FEATURES = f"""
-SELECT county, year, month,
-       [{", ".join(f"coalesce({name} / nullif(stddev_samp({name}) OVER (), 0), 0)" for name in ATTRIBUTES)}] AS features,
-       fire_intensity
-FROM {complete_groups("detections")}
+SELECT county, year, month, [{_SCALED}] AS features, fire_intensity FROM {complete_groups("detections")}
 """

@@ -1,74 +1,107 @@
 """A non-linear model of a single detection's fire power.
 
 Each attribute gets its own piecewise-linear curve, with knots at the attribute's quantiles. The curves are
-linear in their parameters, so Spark fits them directly from one pass over the detections, where a forest or
-boosted trees would need one pass per tree level.
+linear in their parameters, so they are fitted directly from one pass over the detections, where a forest or
+boosted trees would need one pass per tree level. The linear model to compare with comes from the same pass.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.detections import LAST_YEAR, measured
 from emberline.functions.dates import DateRange
-from emberline.functions.values import all_finite
-from emberline.models.diagnostics import root_mean_square
-from emberline.models.moments import Design
+from emberline.functions.values import all_finite, root_mean_square
+from emberline.models.moments import LEAST_SQUARES, Design, LinearModel
 from emberline.sources.storage import output_folder, require_absent
 from emberline.sources.tables import ATTRIBUTES, DETECTION_KEY, read_table
 
 log = logging.getLogger(__name__)
 
+LABEL = "log_frp"
 SEGMENTS = 16
 # The curves are flat beyond these quantiles, so a wild attribute cannot give a wild prediction.
 TAIL_SHARE = 0.001
 # A light ridge penalty on the changes of slope keeps the curves smooth and the equations solvable.
 SMOOTHING = 1e-5
 
-Knots = dict[str, list[float]]
+Knots = dict[str, np.ndarray]
 
 
 def examples(detections: DataFrame, span: DateRange) -> DataFrame:
     """The rows of the span that the model can use, with the label ``log_frp``."""
     usable = measured(detections, span).where(all_finite(*ATTRIBUTES) & (F.col("frp") >= 0))
-    return usable.withColumn("log_frp", F.log1p("frp"))
+    return usable.withColumn(LABEL, F.log1p("frp"))
 
 
 def find_knots(training: DataFrame) -> Knots:
-    """Quantiles of each attribute.
+    """The distinct quantiles of each attribute.
 
-    Values are first cut to ten significant bits. That bounds the table of counts behind an exact percentile,
+    Values are first cut to ten significant bits and counted. That bounds the table behind an exact percentile,
     which, unlike a sketch, gives the same knots however the rows are partitioned.
     """
     shares = [TAIL_SHARE, *(step / SEGMENTS for step in range(1, SEGMENTS)), 1 - TAIL_SHARE]
-    units = {name: f"pow(2, floor(log2(greatest(abs({name}), 1e-12))) - 9)" for name in ATTRIBUTES}
-    coarse = training.selectExpr(*(f"rint({name} / {unit}) * {unit} AS {name}" for name, unit in units.items()))
-    quantiles = coarse.agg(*(F.percentile(name, shares) for name in ATTRIBUTES)).first()
-    if quantiles[0] is None:
+    # Veltkamp's splitting: what is left of a double after adding and taking off a much larger multiple of it.
+    multiple = F.col("value") * float(2**43 + 1)
+    coarse = F.nanvl(multiple - (multiple - F.col("value")), F.col("value"))
+    counts = training.unpivot([], list(ATTRIBUTES), "name", "value").groupBy("name", coarse.alias("value")).count()
+    quantiles = dict(counts.groupBy("name").agg(F.percentile("value", shares, F.col("count"))).collect())
+    if not quantiles:
         raise ValueError("there are no usable detections to learn from")
-    return {name: sorted(set(values)) for name, values in zip(ATTRIBUTES, quantiles)}
+    return {name: np.unique(quantiles[name]) for name in ATTRIBUTES}
 
 
-def fit_curves(training: DataFrame, knots: Knots) -> PipelineModel:
-    hinges = {
-        f"{name}_{place}": f"greatest(least({name}, {points[-1]!r}D) - {knot!r}D, 0D)"
-        for name, points in knots.items()
-        for place, knot in enumerate(points[:-1] or points)
-    }
-    statement = f"SELECT *, {', '.join(f'{hinge} AS {name}' for name, hinge in hinges.items())} FROM __THIS__"
-    stages = [
-        SQLTransformer(statement=statement),
-        VectorAssembler(inputCols=list(hinges), outputCol="features"),
-        LinearRegression(labelCol="log_frp", regParam=SMOOTHING, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(training)
+def _hinges(name: str, knots: np.ndarray) -> list[str]:
+    """A curve's features: for each knot but the last, how far the attribute lies above it."""
+    return [f"{name}_{place}" for place in range(len(knots) - 1)]
+
+
+def _as_pipeline(fitted: LinearModel, knots: Knots) -> PipelineModel:
+    """Standard stages that find each attribute's segment and add up the straight lines of those segments."""
+
+    def of_segment(name: str, values: Iterable[float]) -> str:
+        return f"array({', '.join(f'{float(value)!r}D' for value in values)})[int({name}_segment)]"
+
+    terms = [f"{fitted.intercept!r}D"]
+    curves = {name: points for name, points in knots.items() if len(points) > 1}
+    for name, points in curves.items():
+        slopes = np.cumsum([fitted.coefficients[hinge] for hinge in _hinges(name, points)])
+        level = of_segment(name, [0, 0, *np.cumsum(slopes * np.diff(points))])
+        slope, start = of_segment(name, [0, *slopes, 0]), of_segment(name, [0, *points])
+        terms.append(f"{level} + {slope} * ({name} - {start})")
+    segments = Bucketizer(
+        splitsArray=[[-np.inf, *points, np.inf] for points in knots.values()],
+        inputCols=list(knots),
+        outputCols=[f"{name}_segment" for name in knots],
+    )
+    total = SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS prediction FROM __THIS__")
+    return PipelineModel([segments, total])
+
+
+def fit_curves(training: DataFrame, knots: Knots) -> tuple[PipelineModel, LinearModel]:
+    """The curves, and the plain least-squares model of the same rows."""
+
+    def derive(batch: pa.RecordBatch) -> np.ndarray:
+        values = {name: batch[name].to_numpy() for name in (*ATTRIBUTES, LABEL)}
+        above = (values[name].clip(at[:-1, None], at[-1]) - at[:-1, None] for name, at in knots.items())
+        return np.vstack([*above, *values.values()])
+
+    hinges = [hinge for name, points in knots.items() for hinge in _hinges(name, points)]
+    typical = {name: [float(np.median(points))] for name, points in knots.items()}
+    centre = derive(pa.record_batch({**typical, LABEL: [0.0]})).ravel()
+    design = Design((*hinges, *ATTRIBUTES), LABEL, tuple(centre.tolist()))
+    moments = design.derived_moments(training.select(*ATTRIBUTES, LABEL), derive)
+    curves = moments.fit(LEAST_SQUARES._replace(penalty=SMOOTHING), without=ATTRIBUTES)
+    return _as_pipeline(curves, knots), moments.fit(without=hinges)
 
 
 def detection_intensity_model(
@@ -79,13 +112,10 @@ def detection_intensity_model(
     require_absent(spark, output)
     detections = read_table(spark, tables, "detections")
     training = examples(detections, DateRange.of_years(date.min.year, test_year - 1))
-    knots = find_knots(training)
-    model = fit_curves(training, knots)
+    model, linear = fit_curves(training, find_knots(training))
     model.save(output)
 
-    medians = (points[len(points) // 2] for points in knots.values())
-    linear = Design(ATTRIBUTES, "log_frp", (*medians, 0.0)).moments(training).fit()
     scored = model.transform(examples(detections, DateRange.of_years(test_year, test_year)))
-    errors = (root_mean_square(F.col("log_frp") - guess) for guess in (F.col("prediction"), linear.prediction()))
+    errors = (root_mean_square(F.col(LABEL) - guess) for guess in (F.col("prediction"), linear.prediction()))
     log.info("RMSE in %d: %s, against %s for the linear model", test_year, *scored.agg(*errors).first())
-    return scored.select(*DETECTION_KEY, "county", "log_frp", "prediction")
+    return scored.select(*DETECTION_KEY, "county", LABEL, "prediction")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.detections import FIRST_YEAR, LAST_YEAR
-from emberline.models.diagnostics import root_mean_square
+from emberline.functions.values import root_mean_square
 from emberline.models.features import feature_table
 from emberline.reports.series import monthly_grid
 from emberline.sources.tables import read_table

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.values import all_finite
 from emberline.models.splits import DEFAULT_SEED
+from emberline.session import side_by_side
 from emberline.sources.storage import materialize
 from emberline.sources.tables import ATTRIBUTES, read_table
 
@@ -38,14 +39,14 @@ def _profiles(detections: DataFrame, counties: DataFrame) -> tuple[DataFrame, in
 
 
 def _best_clustering(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    def run(start: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed * STARTS + start, maxIter=300, tol=1e-3).fit(profiles)
+    starts = (KMeans(k=clusters, seed=seed * STARTS + start, maxIter=300, tol=1e-3) for start in range(STARTS))
+    models = side_by_side(profiles.sparkSession, *(partial(start.fit, profiles) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
 
-    with ThreadPoolExecutor(STARTS) as pool:
-        return min(pool.map(run, range(STARTS)), key=lambda model: model.summary.trainingCost)
 
-
-def county_fire_regimes(spark: SparkSession, tables: str, regimes: int = REGIMES, seed: int = DEFAULT_SEED) -> DataFrame:
+def county_fire_regimes(
+    spark: SparkSession, tables: str, regimes: int = REGIMES, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each burning county's regime, numbered by its smallest geoid, and its distance from the regime's centre."""
     profiles, count = _profiles(read_table(spark, tables, "detections"), read_table(spark, tables, "counties"))
     if (clusters := min(regimes, count)) > 1:

@@ -34,7 +34,8 @@ def severe_month_classifier(spark: SparkSession, tables: str, test_year: int = L
     groups = archive_features(spark, tables).rows
     is_past = F.col("year") < test_year
     limit = severity_limit(groups.where(is_past))
-    labelled = groups.withColumn("severe", comparable(LABEL) > limit).withColumn("label", F.col("severe").cast("double"))
+    is_severe = comparable(LABEL) > limit
+    labelled = groups.withColumns({"severe": is_severe, "label": is_severe.cast("double")})
     model = Pipeline(stages=[assembler(), LogisticRegression(family="binomial")]).fit(labelled.where(is_past))
     scored = model.transform(labelled.where(F.col("year") == test_year))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)

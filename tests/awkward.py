@@ -1,4 +1,4 @@
-"""A small country whose tables are mostly special cases. All of it, broken values included, is made up for the tests."""
+"""A small country of mostly special cases. All of it, broken values included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -28,7 +28,8 @@ COUNTIES = [
 
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0]
 ODD_NUMBER_TEXTS = [None, "", " ", "NA", "NaN", "Infinity", "-1", "1,5", " 2.5 ", "1e2", "1e999", ",3"]
-ODD_DATES = [None, "", "2020-7-1", "2020-07", "2020", "2020-02-30", "07/01/2020", "2020-07-01 10:00", " 2020-07-01", "?"]
+SHORT_DATES = ["", "2020-7-1", "2020-07", "2020"]
+ODD_DATES = [None, *SHORT_DATES, "2020-02-30", "07/01/2020", "2020-07-01 10:00", " 2020-07-01", "?"]
 ODD_TIMES = [None, "", "912", "5", "09:12", "2460", "2400", "01200", "-100"]
 DAYS = [
     first + timedelta(days=later)
@@ -124,7 +125,8 @@ def _perimeters() -> list[dict]:
 
 
 def _requests(draw: random.Random) -> list[dict]:
-    odd_dates = [None, "2/27/2016", "02/30/2016", "2016-02-27", "02/27-2016", "02/27/2016\n", "01/01/0001", "12/31/9999"]
+    unreadable = [None, "2/27/2016", "02/30/2016", "2016-02-27", "02/27-2016", "02/27/2016\n"]
+    odd_dates = [*unreadable, "01/01/0001", "12/31/9999"]
     odd_names = [None, "quillmarrow", "Quillmarrow ", "x' OR '1'='1"]
 
     def typed() -> object:

@@ -21,7 +21,8 @@ def _shape(rings: Sequence[Sequence] | None) -> bytes:
         return struct.pack("<i", 0)
     *starts, count = accumulate(map(len, rings), initial=0)
     vertices = b"".join(struct.pack("<2d", *vertex) for ring in rings for vertex in ring)
-    return struct.pack("<i", 5) + _box(rings) + struct.pack(f"<{2 + len(rings)}i", len(rings), count, *starts) + vertices
+    parts = struct.pack(f"<{2 + len(rings)}i", len(rings), count, *starts)
+    return struct.pack("<i", 5) + _box(rings) + parts + vertices
 
 
 def layer_members(
@@ -34,7 +35,9 @@ def layer_members(
         index += struct.pack(">2i", 50 + len(shapes) // 2, len(content) // 2)
         shapes += struct.pack(">2i", number, len(content) // 2) + content
     extent = struct.pack("<2i", 1000, 5) + _box([ring for record in records for ring in record["geometry"] or []])
-    shp, shx = (struct.pack(">i20xi", 9994, 50 + len(body) // 2) + extent + bytes(32) + body for body in (shapes, index))
+    shp, shx = (
+        struct.pack(">i20xi", 9994, 50 + len(body) // 2) + extent + bytes(32) + body for body in (shapes, index)
+    )
 
     table = struct.pack("<4BIHH20x", 3, 124, 1, 1, len(records), 33 + 32 * len(fields), 1 + FIELD_WIDTH * len(fields))
     table += b"".join(struct.pack("<11sc4xB15x", name.upper().encode(), b"C", FIELD_WIDTH) for name in fields) + b"\r"

@@ -38,7 +38,8 @@ def shapes_of(layer):
 
 
 def kept_by_douglas_peucker(line):
-    gap, place = max(((distance_to_edge(line[n], line[0], line[-1]), n) for n in range(1, len(line) - 1)), default=(0, 0))
+    gaps = ((distance_to_edge(line[n], line[0], line[-1]), n) for n in range(1, len(line) - 1))
+    gap, place = max(gaps, default=(0, 0))
     if gap <= TOLERANCE:
         return 2
     return kept_by_douglas_peucker(line[: place + 1]) + kept_by_douglas_peucker(line[place:]) - 1

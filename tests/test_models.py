@@ -98,7 +98,8 @@ def test_held_out_groups_do_not_influence_the_model(spark, tables):
 
 
 def test_tuning_in_one_pass_agrees_with_sparks_cross_validator(spark, few_tables):
-    grid = {**tuning.GRID, "l1_share": (0.0, 0.8), "penalty": (2.0,), "max_iterations": (9999,), "stop_tolerance": (1e-13,)}
+    converged = {"max_iterations": (9999,), "stop_tolerance": (1e-13,)}
+    grid = {**tuning.GRID, "l1_share": (0.0, 0.8), "penalty": (2.0,), **converged}
     table = archive_features(spark, few_tables)
     dealt = table.rows.withColumn("fold", splits.fold_of(0))
     moments = table.design.moments_by(dealt, "fold")

@@ -120,7 +120,7 @@ def test_containment_in_sql(spark, tmp_path):
     found = run_statement(
         spark,
         write_tables(tmp_path, detections=rows, counties=awkward.COUNTIES),
-        "SELECT x, y, geoid FROM detections JOIN counties ON county = geoid WHERE st_contains(geometry, st_point(x, y))",
+        "SELECT x, y, geoid FROM detections JOIN counties ON county = geoid AND st_contains(geometry, st_point(x, y))",
     )
     inside = [(*point, shape["geoid"]) for point, shape in cases if placement(point, shape["geometry"]) == "inside"]
     assert_same_rows(found, inside)
