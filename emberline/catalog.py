@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from emberline.archive import editions, ingest, repair, revisions, store
-from emberline.fires import events, fronts, perimeters, spread
+from emberline.fires import events, fronts, perimeters, returns, spread
 from emberline.maps import counties, heat, layers, tiles
 from emberline.models import (
     diagnostics,
+    drift,
     estimators,
     features,
     fire_power,
@@ -30,6 +31,7 @@ BATCH_JOBS = (
     boundaries.read_boundary_files,
     feed_quality.quarantine_raw_detections,
     feed_quality.raw_column_profile,
+    feed_quality.delivery_delays,
     tagging.unmatched_detections,
     tagging.nearest_county,
     tagging.audit_county_tags,
@@ -75,6 +77,8 @@ BATCH_JOBS = (
     perimeters.validate_perimeters,
     perimeters.perimeter_intensity,
     perimeters.perimeter_county_overlay,
+    perimeters.fire_event_perimeters,
+    returns.fire_return_intervals,
     features.county_month_features,
     estimators.scaled_features,
     splits.train_test_folds,
@@ -89,6 +93,7 @@ BATCH_JOBS = (
     scoring.save_intensity_model,
     scoring.apply_intensity_model,
     scoring.score_raw_deliveries,
+    drift.feature_drift,
     fire_power.detection_intensity_model,
     severity.severe_month_classifier,
     forecast.forecast_next_month,

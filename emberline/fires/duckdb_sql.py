@@ -11,7 +11,7 @@ def _around(points: str) -> str:
                 FROM {points}, range(-1, 2) across(east), range(-1, 2) up(north))"""
 
 
-FIRE_EVENTS = f"""
+_IN_EVENTS = f"""(
 WITH RECURSIVE placed AS MATERIALIZED (
     SELECT *, dense_rank() OVER (ORDER BY acq_date, cell_x, cell_y) AS node FROM (SELECT *, {cells(128)} FROM {DATED})),
 nodes AS (SELECT DISTINCT node, acq_date, cell_x, cell_y FROM placed),
@@ -21,10 +21,39 @@ links AS MATERIALIZED (
 reached(node, origin) AS (
     SELECT node, node FROM links GROUP BY node HAVING min(other) = node
     UNION SELECT other, origin FROM reached JOIN links USING (node) WHERE origin < other)
-SELECT min(acq_date) AS start_date, arg_min(cell_x, node) AS origin_x, arg_min(cell_y, node) AS origin_y,
+SELECT * FROM placed JOIN (SELECT node, min(origin) AS event FROM reached GROUP BY node) USING (node))"""
+
+_EVENT_NAME = "min(acq_date) AS start_date, arg_min(cell_x, node) AS origin_x, arg_min(cell_y, node) AS origin_y"
+
+FIRE_EVENTS = f"""
+SELECT {_EVENT_NAME},
        max(acq_date) AS end_date, count(DISTINCT (cell_x, cell_y)) AS cells, count(DISTINCT county)::INT AS counties,
        count(*) AS detections, {TOTAL_FRP} AS total_frp
-FROM placed JOIN (SELECT node, min(origin) AS event FROM reached GROUP BY node) USING (node) GROUP BY event
+FROM {_IN_EVENTS} GROUP BY event
+"""
+
+FIRE_EVENT_PERIMETERS = f"""
+WITH seen AS MATERIALIZED {_IN_EVENTS},
+best AS (
+    SELECT event, perimeter_id, count(*) AS mapped, count(*) OVER (PARTITION BY event) AS perimeters
+    FROM seen JOIN {placements("detections", "fire_perimeters", "perimeter_id")} USING (x, y)
+    JOIN fire_perimeters USING (perimeter_id)
+    WHERE inside AND acq_date >= coalesce(start_date, acq_date) AND acq_date <= coalesce(end_date, acq_date)
+    GROUP BY event, perimeter_id
+    QUALIFY row_number() OVER (PARTITION BY event ORDER BY mapped DESC, perimeter_id) = 1)
+SELECT fire.* EXCLUDE (event), coalesce(perimeters, 0) AS perimeters, perimeter_id,
+       coalesce(mapped, 0) / detections AS mapped_share
+FROM (SELECT event, {_EVENT_NAME}, count(*) AS detections, {TOTAL_FRP} AS total_frp FROM seen GROUP BY event) fire
+LEFT JOIN best USING (event)
+"""
+
+FIRE_RETURN_INTERVALS = f"""
+SELECT county, count(DISTINCT (cell_x, cell_y)) AS burned_cells,
+       count(DISTINCT (cell_x, cell_y)) FILTER (gap > 180) AS reburned_cells, count(*) FILTER (gap > 180) AS returns,
+       avg(gap) FILTER (gap > 180) AS mean_return_days, min(gap) FILTER (gap > 180)::INT AS shortest_return_days
+FROM (SELECT *, acq_date - lag(acq_date) OVER (PARTITION BY county, cell_x, cell_y ORDER BY acq_date) AS gap
+      FROM (SELECT county, acq_date, {cells(128)} FROM {DATED}))
+GROUP BY county
 """
 
 NEXT_DAY_SPREAD = f"""

@@ -14,6 +14,7 @@ from emberline.sources.tables import read_table
 
 CELLS_PER_DEGREE = 128
 GAP_DAYS = 2
+EVENT_KEY = ("start_date", "origin_x", "origin_y")
 # Links are kept together in blocks of 2**5 by 2**5 cells, within which most fires begin and end.
 _BLOCK_BITS = 5
 
@@ -55,24 +56,24 @@ def event_name(component: str) -> list[Column]:
 
 
 def with_events(detections: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
-    """The detections that have a valid date, each with the name of its event."""
+    """The detections that have a valid date, each with its ``event``, which ``event_name`` spells out."""
     rows = dated(detections).withColumn("node", cell_day())
     events = Lookup(link_cell_days(rows.select("node").distinct(), gap_days))
-    return events.join(rows, ["node"]).select(*detections.columns, *event_name("component"))
+    return events.join(rows, ["node"]).select(*detections.columns, F.col("component").alias("event"))
 
 
 def fire_events(spark: SparkSession, tables: str, output: str | None = None, gap_days: int = GAP_DAYS) -> DataFrame:
     """Write each dated detection with the fire that it belongs to, and summarise every fire."""
-    labelled = with_events(read_table(spark, tables, "detections"), gap_days)
+    detections = read_table(spark, tables, "detections")
+    labelled = with_events(detections, gap_days).select(*detections.columns, *event_name("event"))
     stored = write_parquet(labelled, output_folder(spark, output, "fire-events"))
-    event = ["start_date", "origin_x", "origin_y"]
     # Two distinct counts in one aggregate would triple the rows, so cells and counties are counted apart.
-    cells = stored.select(*event, cell_id(F.lit(0), CELLS_PER_DEGREE)).distinct().groupBy(*event).count()
+    cells = stored.select(*EVENT_KEY, cell_id(F.lit(0), CELLS_PER_DEGREE)).distinct().groupBy(*EVENT_KEY).count()
     return (
-        stored.groupBy(*event, "county")
+        stored.groupBy(*EVENT_KEY, "county")
         .agg(F.max("acq_date").alias("end_date"), *tally_columns())
-        .groupBy(*event)
+        .groupBy(*EVENT_KEY)
         .agg(F.max("end_date").alias("end_date"), F.count("county").cast("int").alias("counties"), *tally_sums())
-        .join(cells.withColumnRenamed("count", "cells"), event)
-        .select(*event, "end_date", "cells", "counties", "detections", "total_frp")
+        .join(cells.withColumnRenamed("count", "cells"), list(EVENT_KEY))
+        .select(*EVENT_KEY, "end_date", "cells", "counties", "detections", "total_frp")
     )

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.detections import dated
+from emberline.detections import dated, tally
+from emberline.fires.events import event_name, with_events
 from emberline.fires.zonal import totals_within
 from emberline.functions import geometry
 from emberline.operators.overlay import overlay
@@ -43,6 +44,26 @@ def perimeter_intensity(spark: SparkSession, tables: str) -> DataFrame:
     return totals.fillna(0, ["detections", "total_frp"])
 
 
+def fire_event_perimeters(spark: SparkSession, tables: str) -> DataFrame:
+    """Match each fire seen from orbit to the mapped perimeter that holds most of it; null marks an unmapped fire.
+
+    ``perimeters`` counts all that hold any of its detections, and ties go to the smallest id.
+    """
+    seen = materialize(with_events(read_table(spark, tables, "detections").select("x", "y", "acq_date", "frp")))
+    matches = (
+        totals_within(read_table(spark, tables, "fire_perimeters"), "perimeter_id", seen, by=["event"])
+        .groupBy("event")
+        .agg(
+            F.count("*").alias("perimeters"),
+            F.min_by("perimeter_id", F.struct(-F.col("detections"), "perimeter_id")).alias("perimeter_id"),
+            F.max("detections").alias("mapped"),
+        )
+    )
+    fires = tally(seen, "event").join(matches, "event", "left").fillna(0, ["perimeters", "mapped"])
+    mapped_share = (F.col("mapped") / F.col("detections")).alias("mapped_share")
+    return fires.select(*event_name("event"), "detections", "total_frp", "perimeters", "perimeter_id", mapped_share)
+
+
 def perimeter_county_overlay(spark: SparkSession, tables: str, min_share: float = 0.0001) -> DataFrame:
     """Each sound perimeter's area split among the counties that it covers; shares below ``min_share`` are slivers."""
     perimeters = read_table(spark, tables, "fire_perimeters").select("perimeter_id", "geometry")

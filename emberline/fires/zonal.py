@@ -8,6 +8,7 @@ their interior cells take the cell's daily totals whole, and only their border c
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ def _in_slots(pieces: DataFrame) -> DataFrame:
     return slots.withColumn("slot", F.pmod("slot", F.lit(_SLOTS)))
 
 
-def _placed(detections: DataFrame, levels: list[int]) -> DataFrame:
+def _placed(detections: DataFrame, by: Sequence[str], levels: list[int]) -> DataFrame:
     return detections.select(
+        *by,
         "x",
         "y",
         "acq_date",
@@ -52,10 +54,10 @@ def _placed(detections: DataFrame, levels: list[int]) -> DataFrame:
     )
 
 
-def _totals(candidates: DataFrame, key: str) -> DataFrame:
+def _totals(candidates: DataFrame, *keys: str) -> DataFrame:
     return (
         candidates.where(f"acq_date BETWEEN start_date AND end_date AND {placement_sql()} = {INSIDE}")
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(*tally_sums(), F.min("acq_date").alias("first_seen"), F.max("acq_date").alias("last_seen"))
     )
 
@@ -75,11 +77,11 @@ def _crowded_polygons(pieces: DataFrame, key: str, points: DataFrame) -> Lookup
     return crowded if crowded.count else None
 
 
-def _summed_up_candidates(pieces: DataFrame, points: DataFrame) -> DataFrame:
+def _summed_up_candidates(pieces: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pieces with edges joined to the distinct positions of their cell, and the others to its daily totals."""
     pieces = Lookup(pieces.withColumn("is_whole", F.size("edges") == 0))
     points = Lookup(pieces.rows.select(*_PLACE).distinct()).join(points, _PLACE, "left_semi")
-    by_cell = [*_PLACE, "acq_date"]
+    by_cell = [*by, *_PLACE, "acq_date"]
     probes = points.groupingSets([[*by_cell, "x", "y"], by_cell], *by_cell, "x", "y").agg(*tally_sums())
     return pieces.join(materialize(probes.withColumn("is_whole", F.col("x").isNull())), [*_PLACE, "is_whole"])
 
@@ -88,24 +90,26 @@ def _open_ended(name: str, far_off: str) -> Column:
     return F.coalesce(name, F.lit(far_off).cast("date")).alias(name)
 
 
-def totals_within(polygons: DataFrame, key: str, detections: DataFrame) -> DataFrame:
+def totals_within(polygons: DataFrame, key: str, detections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``detections``, ``total_frp``, ``first_seen`` and ``last_seen`` of each polygon that has dated detections.
 
     A detection must lie strictly inside, from ``start_date`` to ``end_date``; a null date leaves that end open.
+    ``by`` names columns of the detections by which to divide the totals.
     """
     ends = (_open_ended("start_date", "0000-01-01"), _open_ended("end_date", "9999-12-31"))
     timed = polygons.select(key, "geometry", *ends).where("start_date <= end_date")
     keys = [key, "start_date", "end_date"]
     grid = PolygonGrid(timed, keys)
-    pieces, points = Lookup(_in_slots(grid.pieces())), _placed(detections, grid.levels())
+    pieces, points = Lookup(_in_slots(grid.pieces())), _placed(detections, by, grid.levels())
     crowded = _crowded_polygons(pieces.rows, key, points)
     if crowded is None:
-        return _totals(pieces.join(points, _PLACE), key)
+        return _totals(pieces.join(points, _PLACE), key, *by)
 
     # Each finer level halves the tests and quadruples the pieces.
     balance = math.log2(crowded.measures["tests"] / (crowded.measures["pieces"] * _TESTS_PER_PIECE)) / 3
     finer = min(max(round(balance), 0), _MAX_FINER)
     fine_grid = PolygonGrid(crowded.join(timed, [key], "left_semi"), keys)
-    summed_up = _summed_up_candidates(_in_slots(fine_grid.pieces(finer)), _placed(detections, fine_grid.levels(finer)))
+    fine_points = _placed(detections, by, fine_grid.levels(finer))
+    summed_up = _summed_up_candidates(_in_slots(fine_grid.pieces(finer)), fine_points, by)
     direct = Lookup(crowded.join(pieces.rows, [key], "left_anti")).join(points, _PLACE)
-    return _totals(direct, key).unionByName(_totals(summed_up, key))
+    return _totals(direct, key, *by).unionByName(_totals(summed_up, key, *by))

@@ -42,6 +42,16 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, as_column(value))
 
 
+def coarse(value: ColumnOrName) -> Column:
+    """The nearest number with ten significant bits, so that any column has few enough values to count them all.
+
+    This is Veltkamp's splitting: adding a large multiple and taking it off again loses the low bits.
+    """
+    value = as_column(value)
+    multiple = value * float(2**43 + 1)
+    return F.nanvl(multiple - (multiple - value), value)
+
+
 def finite_sum(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the finite values, 0 if there are none."""
     return F.coalesce(F.sum(finite(value)), F.lit(0.0))

@@ -120,6 +120,7 @@ def burning_regions(spark: SparkSession, tables: str) -> DataFrame:
         .select("year_month", F.col("node").alias("a"), F.concat("year_month", "b").alias("b"))
         .join(burning.select(F.col("node").alias("b")), "b", "left_semi")
         .repartition("year_month")
+        .sortWithinPartitions("a", "b")
     )
     region = Window.partitionBy("year_month", "region")
     return (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from emberline.detections import LAST_YEAR, measured
 from emberline.functions.dates import DateRange
-from emberline.functions.values import all_finite, root_mean_square
+from emberline.functions.values import all_finite, coarse, root_mean_square
 from emberline.models.moments import LEAST_SQUARES, Design, LinearModel
 from emberline.sources.storage import output_folder, require_absent
 from emberline.sources.tables import ATTRIBUTES, DETECTION_KEY, read_table
@@ -46,14 +46,12 @@ def examples(detections: DataFrame, span: DateRange) -> DataFrame:
 def find_knots(training: DataFrame) -> Knots:
     """The distinct quantiles of each attribute.
 
-    Values are first cut to ten significant bits and counted. That bounds the table behind an exact percentile,
-    which, unlike a sketch, gives the same knots however the rows are partitioned.
+    Values are first made coarse and counted. That bounds the table behind an exact percentile, which,
+    unlike a sketch, gives the same knots however the rows are partitioned.
     """
     shares = [TAIL_SHARE, *(step / SEGMENTS for step in range(1, SEGMENTS)), 1 - TAIL_SHARE]
-    # Veltkamp's splitting: what is left of a double after adding and taking off a much larger multiple of it.
-    multiple = F.col("value") * float(2**43 + 1)
-    coarse = F.nanvl(multiple - (multiple - F.col("value")), F.col("value"))
-    counts = training.unpivot([], list(ATTRIBUTES), "name", "value").groupBy("name", coarse.alias("value")).count()
+    values = training.unpivot([], list(ATTRIBUTES), "name", "value")
+    counts = values.groupBy("name", coarse("value").alias("value")).count()
     quantiles = dict(counts.groupBy("name").agg(F.percentile("value", shares, F.col("count"))).collect())
     if not quantiles:
         raise ValueError("there are no usable detections to learn from")

@@ -36,8 +36,10 @@ class BoxTrees:
 
             splits = size > _LEAF_POINTS
             moved = np.flatnonzero(splits[box])
-            along_longer_side = members[np.argmax(high - low, axis=0)[box[moved]], moved]
-            self.order[slots[moved]] = self.order[slots[moved]][np.lexsort((along_longer_side, box[moved]))]
+            box, slots = box[moved], slots[moved]
+            longer = np.argmax(high - low, axis=0)[box]
+            along = (members[longer, moved] - low[longer, box]) / (2 * (high - low)[longer, box] + 1e-300)
+            self.order[slots] = self.order[slots][np.argsort(box + along)]
             start, size = start[splits], size[splits]
             half = (size + _LEAF_POINTS) // (2 * _LEAF_POINTS) * _LEAF_POINTS
             start, size = np.ravel([start, start + half], "F"), np.ravel([half, size - half], "F")

@@ -48,6 +48,8 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     The result does not depend on how the links are partitioned, but keeping neighbours together leaves
     few bridges. No component is ever gathered in one place, and a long chain costs no more passes than a
     short one. A node without neighbours needs a link to itself.
+
+    The links must be stored or sorted, so that a task that is run again cuts the same chunks.
     """
     chunk_rows = rows_per_task(links.sparkSession)
     # A node has at most one partial component per chunk, however many links it has.
@@ -66,7 +68,7 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     if chunks == 1:
         merged = _merge_in_chunks(bridges, chunk_rows)
     else:
-        merged = connected_components(bridges.sortWithinPartitions(meeting_point), depth + 1)
+        merged = connected_components(bridges.sortWithinPartitions(meeting_point, "a", "b"), depth + 1)
     roots = partial.select("node", F.array_min("roots").alias("root"))
     return (
         Lookup(merged.withColumnRenamed("node", "root"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from emberline.functions.arrays import in_chunks
 from emberline.operators.box_tree import BoxSearch, BoxTrees
 from emberline.operators.joins import Lookup, probe_fraction
-from emberline.session import rows_per_task
+from emberline.session import SHUFFLE_PARTITIONS, rows_per_task
 from emberline.sources.storage import materialize_measuring
 from emberline.sources.tables import ddl
 
@@ -35,8 +35,8 @@ class Points(NamedTuple):
     rows: pa.Table
     groups: np.ndarray
 
-    def where(self, flag: str) -> Points:
-        return Points(self.rows.filter(self.rows[flag]), self.groups[self.rows[flag].to_numpy()])
+    def where(self, kept: np.ndarray) -> Points:
+        return Points(self.rows.filter(kept), self.groups[kept])
 
     def trees(self) -> BoxTrees:
         return BoxTrees(np.stack([self.rows["x"].to_numpy(), self.rows["y"].to_numpy()]), self.groups)
@@ -129,10 +129,16 @@ class NeighbourSearch:
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for points in _whole_groups(batches, group):
-                yield from answer(points.where("is_query"), points.where("is_target")).to_batches()
-
+                queries = points.where(points.rows["is_query"].to_numpy())
+                targets = points.where(points.rows["is_target"].to_numpy() & np.isin(points.groups, queries.groups))
+                yield from answer(queries, targets).to_batches()
+
+        # The parts of a split tile take far longer than their bytes suggest, so Spark must not merge their tasks.
+        spark = self._rows.sparkSession
+        tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), 4 * spark.sparkContext.defaultParallelism)
+        spread = self._rows.repartition(tasks, *group) if self._is_split else self._rows.repartition(*group)
         # The hash in front lets the sort tell nearly all groups apart by one number.
-        return self._rows.repartition(*group).sortWithinPartitions(F.hash(*group), *group).mapInArrow(search, schema)
+        return spread.sortWithinPartitions(F.hash(*group), *group).mapInArrow(search, schema)
 
     def _schema(self, *names: str) -> str:
         return ddl(dict(self.points.select(*self._query, *names).dtypes))

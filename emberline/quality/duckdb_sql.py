@@ -37,6 +37,15 @@ SELECT strftime({RECEIVED_ON}, '%Y-%m') AS received_month, column_name, count(*)
 FROM ({_ALL_VALUES}) GROUP BY ALL
 """
 
+DELIVERY_DELAYS = f"""
+SELECT strftime(arrival, '%Y-%m') AS received_month, satellite, count(*) AS row_count,
+       count(*) FILTER (delay IS NULL OR delay < 0) AS misdated,
+       count(*) FILTER (delay > 7) AS late, count(*) FILTER (delay > 60) AS too_late,
+       quantile_disc(delay, 0.5) FILTER (delay >= 0)::INT AS median_days,
+       quantile_disc(delay, 0.99) FILTER (delay >= 0)::INT AS p99_days
+FROM (SELECT satellite, {RECEIVED_ON} AS arrival, arrival - {VALID_DATE} AS delay FROM raw_detections) GROUP BY ALL
+"""
+
 _RAW_POSITIONS = f"""(
     SELECT x, y, bool_or(inside) AS inside, bool_or(on_border) AS on_border
     FROM {placements(CLEANED, "counties", "geoid")} GROUP BY ALL)"""

@@ -6,7 +6,7 @@ import logging
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.detections import numeric_text
@@ -17,11 +17,19 @@ from emberline.sources.tables import ATTRIBUTES, DETECTION_KEY, NUMERIC_FIELDS,
 
 log = logging.getLogger(__name__)
 
+# A row is late if it arrives more days than the first of these after its observation, and too late after the second.
+TIMELY_DAYS, LATEST_DAYS = 7, 60
+
 
 def is_on_earth(x: Column, y: Column) -> Column:
     return F.coalesce((F.abs(x) <= 180) & (F.abs(y) <= 90), F.lit(False))
 
 
+def delay_days() -> Column:
+    """The days from a raw row's valid date to its arrival; null without such a date."""
+    return F.datediff(utc_date("received_at"), valid_date("acq_date"))
+
+
 def fault_reasons() -> Column:
     """A raw row's faults, joined by commas; empty text if it has none."""
     faults = {
@@ -76,3 +84,35 @@ def raw_column_profile(spark: SparkSession, tables: str) -> DataFrame:
         .agg(F.expr(f"array({', '.join(profiles)}) AS profiles"))
         .select(year_month("month").alias("received_month"), F.inline("profiles"))
     )
+
+
+def delivery_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """How long each satellite's rows took to arrive, per month, and how many of them the streams set aside.
+
+    The exact median and 99th percentile come from the number of rows per day of delay.
+    """
+    feed, delay = Window.partitionBy("month", "satellite"), F.col("delay")
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when((delay >= 0) & (F.col("so_far") * 100 >= F.col("whole") * percent), delay))
+
+    return (
+        read_table(spark, tables, "raw_detections")
+        .groupBy(F.trunc(utc_date("received_at"), "month").alias("month"), "satellite", delay_days().alias("delay"))
+        .count()
+        .withColumns({"so_far": rows(delay >= 0).over(feed.orderBy(delay)), "whole": rows(delay >= 0).over(feed)})
+        .groupBy("month", "satellite")
+        .agg(
+            F.sum("count").alias("row_count"),
+            rows(delay.isNull() | (delay < 0)).alias("misdated"),
+            rows(delay > TIMELY_DAYS).alias("late"),
+            rows(delay > LATEST_DAYS).alias("too_late"),
+            percentile(50).alias("median_days"),
+            percentile(99).alias("p99_days"),
+        )
+        .withColumn("month", year_month("month"))
+        .withColumnRenamed("month", "received_month")
+    )

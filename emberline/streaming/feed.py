@@ -23,7 +23,7 @@ from emberline.functions.grid import cell_columns
 from emberline.functions.values import number
 from emberline.operators.containment import RegionIndex
 from emberline.plans.prepare import prepare
-from emberline.quality.feed import is_on_earth
+from emberline.quality.feed import LATEST_DAYS, TIMELY_DAYS, delay_days, is_on_earth
 from emberline.sources.boundaries import read_counties
 from emberline.sources.storage import complete_folders, exists, publishing
 from emberline.sources.tables import DETECTION_KEY, DETECTIONS, TABLES, ddl, small_table
@@ -37,8 +37,7 @@ _ROWS_PER_CHUNK = 1_000_000
 
 def is_timely(max_delay_days: int) -> Column:
     """Whether a raw row has a valid date and arrived at most so many days after it. Never null."""
-    delay = F.datediff(utc_date("received_at"), valid_date("acq_date"))
-    return F.coalesce(delay.between(0, max_delay_days), F.lit(False))
+    return F.coalesce(delay_days().between(0, max_delay_days), F.lit(False))
 
 
 def _timely_by_day(raw: DataFrame, max_delay_days: int) -> DataFrame:
@@ -72,7 +71,7 @@ class CountyDailyIntensity(CountyStreamJob):
 
     source = "raw_detections"
     forgets = True
-    max_delay_days: int = 7
+    max_delay_days: int = TIMELY_DAYS
 
     @property
     def table(self) -> VersionedTable:
@@ -106,7 +105,7 @@ class DistinctDetections(StreamJob):
 
     source = "raw_detections"
     forgets = True
-    max_delay_days: int = 60
+    max_delay_days: int = LATEST_DAYS
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
         def store(new: DataFrame, batch: int) -> bool:
@@ -152,7 +151,7 @@ class ConfirmedCells(StreamJob):
     forgets = True
     satellite_a: str = "KA"
     satellite_b: str = "KB"
-    max_delay_days: int = 7
+    max_delay_days: int = TIMELY_DAYS
     within_minutes: int = 60
 
     def _sightings(self, raw: DataFrame, satellite: str) -> DataFrame:

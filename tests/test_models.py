@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.duckdb_sql import IN_COUNTIES, MEASURED, PREPARED, all_finite, complete_groups
 from emberline.models import diagnostics, estimators, splits, tuning
+from emberline.models.drift import feature_drift
 from emberline.models.features import GROUP_KEY, LABEL, IncompleteGroupsError, archive_features
 from emberline.models.fire_power import detection_intensity_model
 from emberline.models.forecast import forecast_next_month
@@ -22,7 +23,7 @@ from emberline.models.severity import severe_month_classifier
 from emberline.plans.prediction import predict, predict_fire_intensity
 from emberline.sources.tables import ATTRIBUTES, read_table
 from tests import awkward
-from tests.support import assert_same_rows, detection, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, detection, instant, raw_detection, rows_of, run_sql, write_tables
 
 FEATURES, KEY = list(ATTRIBUTES), list(GROUP_KEY)
 
@@ -196,6 +197,26 @@ def test_the_saved_model_scores_new_deliveries(spark, tables, groups):
     assert scored.prediction.to_numpy() == pytest.approx(fitted(groups, new), abs=1e-5)
 
 
+def test_drift_shows_in_the_shifted_column_and_year_only(spark, tmp_path):
+    archive = [detection(elev_mean=float(n)) for n in range(1, 101)]
+    same = [raw_detection(elev_mean=str(n), received_at=instant("2020-12-31 23:59")) for n in range(1, 101)]
+    heights = [*map(str, range(51, 141)), *["NaN", None] * 5]
+    higher = [raw_detection(elev_mean=text, received_at=instant("2021-01-01")) for text in heights]
+    drift = feature_drift(spark, write_tables(tmp_path, detections=archive, raw_detections=same + higher))
+
+    expected, found = ((np.array(bins) + 0.5) / 105.5 for bins in ([0, *[10] * 10], [10, *[0] * 5, *[10] * 4, 50]))
+    psi = float((found - expected) @ np.log(found / expected))
+    assert_same_rows(drift.where("psi != 0"), [(2021, "elev_mean", 100, 0.1, psi, "major")])
+    assert drift.where("shift = 'none'").count() == 17
+
+
+def test_the_fire_power_model_copes_with_constant_and_wild_attributes(spark, tmp_path):
+    rows = [detection(slp_mean=float(n % 40), frp=math.expm1(abs(n % 40 - 20) / 10)) for n in range(4000)]
+    rows += [detection(acq_date="2021-07-01", x=x, slp_mean=x) for x in (-1e300, 0.0, 10.0, 30.0)]
+    scored = detection_intensity_model(spark, write_tables(tmp_path, detections=rows)).toPandas().sort_values("x")
+    assert scored.prediction.to_numpy() == pytest.approx([2, 2, 1, 1], abs=0.02)
+
+
 def test_the_fire_power_model_beats_a_linear_one_on_the_next_year(spark, tables, tmp_path):
     usable = f"SELECT *, ln(1 + frp) AS log_frp, year(acq_date) AS year FROM {MEASURED} WHERE frp >= 0"
     rows = run_sql(f"{usable} AND {all_finite(*ATTRIBUTES)}", tables).to_pandas()
