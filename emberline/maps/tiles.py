@@ -21,6 +21,7 @@ from emberline.functions.dates import DateRange
 from emberline.maps.counties import density_classes
 from emberline.maps.heat import MAP_CLASSES
 from emberline.maps.tile_format import EXTENT, MARGIN, POINT, POLYGON, draw_point, draw_polygon, encode_layer
+from emberline.session import task_count
 from emberline.sources.storage import output_folder, write_parquet
 from emberline.sources.tables import read_table
 
@@ -108,7 +109,7 @@ def county_tiles(counties: DataFrame, properties: list[str], min_zoom: int, max_
             yield batch.drop_columns("geometry").append_column("drawing", pa.array(drawings, pa.binary()))
 
     pieces = (
-        counties.repartition(counties.sparkSession.sparkContext.defaultParallelism, "geoid")
+        counties.repartition(task_count(counties.sparkSession), "geoid")
         .withColumns(geometry.bounds())
         .selectExpr("*", f"explode(sequence({min_zoom}, {max_zoom})) AS zoom")
         .selectExpr("*", f"{tiles(_world_x('west'), _world_x('east'))} AS tile_x")
@@ -139,8 +140,11 @@ def detection_tiles(detections: DataFrame, min_zoom: int, max_zoom: int) -> Data
     )
     centre = (F.expr(f"bin_{axis} % {1 << BIN_BITS} * {bin_side} + {bin_side // 2} AS {axis}") for axis in "xy")
     layer = _layer("detections", POINT, F.struct(*centre, "detections", "total_frp"))
-    return bins.groupBy("zoom", *(F.shiftright(f"bin_{axis}", BIN_BITS).alias(f"tile_{axis}") for axis in "xy")).agg(
-        F.count("*").alias("points"), layer.alias("point_layer"), *tally_sums()
+    return (
+        bins.withColumns({f"tile_{axis}": F.shiftright(f"bin_{axis}", BIN_BITS) for axis in "xy"})
+        .repartition(task_count(bins.sparkSession), *TILE)
+        .groupBy(*TILE)
+        .agg(F.count("*").alias("points"), layer.alias("point_layer"), *tally_sums())
     )
 
 

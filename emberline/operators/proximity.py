@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from emberline.functions.arrays import in_chunks
 from emberline.operators.box_tree import BoxSearch, BoxTrees
 from emberline.operators.joins import Lookup, probe_fraction
-from emberline.session import SHUFFLE_PARTITIONS, rows_per_task
+from emberline.session import rows_per_task, task_count
 from emberline.sources.storage import materialize_measuring
 from emberline.sources.tables import ddl
 
@@ -134,8 +134,7 @@ class NeighbourSearch:
                 yield from answer(queries, targets).to_batches()
 
         # The parts of a split tile take far longer than their bytes suggest, so Spark must not merge their tasks.
-        spark = self._rows.sparkSession
-        tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), 4 * spark.sparkContext.defaultParallelism)
+        tasks = 4 * task_count(self._rows.sparkSession)
         spread = self._rows.repartition(tasks, *group) if self._is_split else self._rows.repartition(*group)
         # The hash in front lets the sort tell nearly all groups apart by one number.
         return spread.sortWithinPartitions(F.hash(*group), *group).mapInArrow(search, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.joins import Lookup
 from emberline.operators.ranks import cumulate
-from emberline.session import rows_per_task
+from emberline.session import rows_per_task, task_count
 from emberline.sources.storage import materialize_measuring
 
 
@@ -19,7 +19,7 @@ def _numbered_copies(distinct: DataFrame) -> DataFrame:
     distinct, seen = materialize_measuring(distinct, most=F.max("_copies"))
     runs = distinct.selectExpr("*", f"explode(sequence(0L, _copies - 1, {step}L)) AS _first")
     if (seen["most"] or 0) > step:
-        runs = runs.repartition(distinct.sparkSession.sparkContext.defaultParallelism, *runs.columns)
+        runs = runs.repartition(task_count(distinct.sparkSession), *runs.columns)
     return runs.selectExpr("*", f"explode(sequence(_first, least(_first + {step}, _copies) - 1)) AS _copy")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emberline.detections import FIRST_YEAR, LAST_YEAR, dated, measured, tally
 from emberline.functions.dates import DateRange
 from emberline.functions.values import comparable
+from emberline.session import task_count
 from emberline.sources.delimited import write_report
 from emberline.sources.storage import output_folder
 from emberline.sources.tables import read_table
@@ -42,7 +43,7 @@ def monthly_grid(detections: DataFrame, counties: DataFrame, first_year: int, la
     return (
         counties.select("geoid", "statefp")
         .join(totals, "geoid", "left")
-        .repartition("geoid")
+        .repartition(task_count(counties.sparkSession), "geoid")
         .selectExpr("*", f"explode(sequence({first_year}, {last_year})) AS year")
         .selectExpr("*", "explode(sequence(1, 12)) AS month")
         .selectExpr(
@@ -72,7 +73,7 @@ def all_county_monthly_series(
     """A gap-free monthly series for every county, written as CSV with one folder per state."""
     detections, counties = read_table(spark, tables, "detections"), read_table(spark, tables, "counties")
     series = monthly_grid(detections, counties, first_year, last_year).drop("year", "month")
-    ordered = series.repartition("statefp").sortWithinPartitions("statefp", "geoid", "year_month")
+    ordered = series.repartition(task_count(spark), "statefp").sortWithinPartitions("statefp", "geoid", "year_month")
     return write_report(ordered, output_folder(spark, output, "monthly-series"), "statefp").drop("statefp")
 
 

@@ -39,6 +39,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions or, if it names none, its cores.
+
+    This is for steps whose work is far larger than their input, which Spark would merge into a single task.
+    """
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberline.session import SHUFFLE_PARTITIONS, settings
+from emberline.session import SHUFFLE_PARTITIONS, settings, task_count
 from emberline.sources.storage import exists, is_file, output_folder, qualified, total_bytes
 from emberline.sources.tables import TABLES, Columns, ddl, read_table, table_path
 
@@ -92,8 +92,7 @@ class StreamJob(ABC):
         """
         writers = self.writers(self._arriving())
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        partitions = self.spark.conf.get(SHUFFLE_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
-        with settings(self.spark, {SHUFFLE_PARTITIONS: partitions}):
+        with settings(self.spark, {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in writers.items()
