@@ -32,7 +32,7 @@ def range_sums(ranges: DataFrame, daily: DataFrame, on: Sequence[str], values: S
         .agg(*sums)
     )
     # On each level the blocks from _low up to before _high lie wholly within the range. Those at either end
-    # that do not pair up into a block of the next level are the ones to take.
+    # that do not pair up into a block of the next level are the ones to take. Level 0 keeps empty ranges too.
     needed = (
         ranges.selectExpr("*", levels)
         .selectExpr(
@@ -44,9 +44,10 @@ def range_sums(ranges: DataFrame, daily: DataFrame, on: Sequence[str], values: S
         .selectExpr(
             *ranges.columns,
             "_level",
-            """explode_outer(array_compact(array(
+            """explode(array(
                    CASE WHEN start <= end AND _low < _high AND _low % 2 = 1 THEN _low END,
-                   CASE WHEN start <= end AND _low < _high AND _high % 2 = 1 THEN _high - 1 END))) AS _block""",
+                   CASE WHEN start <= end AND _low < _high AND _high % 2 = 1 THEN _high - 1 END)) AS _block""",
         )
+        .where("_level = 0 OR _block IS NOT NULL")
     )
     return Lookup(blocks).join(needed, [*on, "_level", "_block"], "left").groupBy(*ranges.columns).agg(*sums)

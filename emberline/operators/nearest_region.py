@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions import geometry
 from emberline.operators.joins import Lookup
+from emberline.session import task_count
 
 _CELLS_PER_BLOCK = 8
 
@@ -31,7 +32,8 @@ def nearest_region(points: DataFrame, regions: DataFrame, key: str, reach: float
     placed = points.where("greatest(abs(x), abs(y)) < 1e12").selectExpr(
         "x", "y", *(f"floor({axis} * {cells_per_unit!r}D) AS cell_{axis}" for axis in "xy")
     )
-    cells = placed.select("cell_x", "cell_y").distinct()
+    tasks = task_count(points.sparkSession)
+    cells = placed.select("cell_x", "cell_y").distinct().repartition(tasks, "cell_x", "cell_y")
     for axis in "xy":
         block = f"floor(cell_{axis} / {_CELLS_PER_BLOCK})"
         cells = cells.selectExpr("*", f"explode(sequence({block} - 1, {block} + 1)) AS block_{axis}")
@@ -47,7 +49,7 @@ def nearest_region(points: DataFrame, regions: DataFrame, key: str, reach: float
     )
     return (
         Lookup(short_lists)
-        .join(placed, ["cell_x", "cell_y"])
+        .join(placed.repartition(tasks, "x", "y"), ["cell_x", "cell_y"], keys_from=placed)
         .groupBy("x", "y", key)
         .agg(F.min(geometry.distance_to_edge("x", "y")).alias("distance"))
         .withColumn("least", F.min("distance").over(Window.partitionBy("x", "y")))
