@@ -106,17 +106,20 @@ def refresh_totals(
     anew instead of adjusted, so a refresh may be repeated at will. A detection may be counted where the
     archive has it or wherever an earlier upsert moved it, and all those totals are touched.
     """
-    archive = archive.select(*DETECTION_KEY, "frp", "county")
+    # The span of the revised months reaches the scans, which skip the rest of the archive.
+    months = dated(revisions if new is None else new).agg(year_month(F.min("acq_date")), year_month(F.max("acq_date")))
+    first, last = months.first()
+    if first is None:
+        return 0
+    in_span = F.col("acq_date").between(f"{first}-01", f"{last}-31")
+    archive = archive.where(in_span).select(*DETECTION_KEY, "frp", "county")
     upserts = revisions.where(F.col("op") == UPSERT).select(*archive.columns)
     merge = Merge(revisions)
     versions = (merge if new is None else Merge(new)).affected(archive.unionByName(upserts))
     touched = Lookup(_by_month(versions).drop("frp").distinct())
     if not touched.count:
         return 0
-    # The span of the touched months reaches the scan, which skips the rest of the archive.
-    first, last = touched.rows.agg(year_month(F.min("month")), year_month(F.max("month"))).first()
-    revised = merge.apply(archive).where(F.col("acq_date").between(f"{first}-01", f"{last}-31"))
-    fresh = tally(touched.join(_by_month(revised), ["county", "month"], "left_semi"), "county", "month")
+    fresh = tally(touched.join(_by_month(merge.apply(archive)), ["county", "month"], "left_semi"), "county", "month")
     changes = materialize(_named_months(touched.rows.join(fresh, ["county", "month"], "left")))
     totals.upsert(changes.where("detections IS NOT NULL"), removed_keys=changes.where("detections IS NULL"))
     log.info("Refreshed %d county-month totals", touched.count)

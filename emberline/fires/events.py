@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.detections import dated, tally_columns, tally_sums
-from emberline.functions.grid import cell_id, column_of, period_of, row_of
+from emberline.functions.grid import cell_id, cell_step, column_of, period_of, row_of
 from emberline.operators.components import connected_components
 from emberline.operators.joins import Lookup
 from emberline.sources.storage import output_folder, write_parquet
@@ -25,25 +25,27 @@ def cell_day() -> Column:
 
 
 def at_corners(nodes: DataFrame) -> DataFrame:
-    """Each cell-day ``node`` once per corner of its cell. Two cells touch exactly if they share a corner."""
-    columns = nodes.withColumn("corner_x", F.explode(F.array(column_of("node"), column_of("node") + 1)))
-    return columns.withColumn("corner_y", F.explode(F.array(row_of("node"), row_of("node") + 1)))
+    """Each cell-day ``node`` once per ``corner`` of its cell. Two cells touch exactly if they share a corner."""
+    cell = F.pmod("node", F.lit(cell_step(0, 0, periods=1)))
+    corners = (cell + cell_step(east, north) for east in (0, 1) for north in (0, 1))
+    return nodes.withColumn("corner", F.explode(F.array(*corners)))
 
 
 def link_cell_days(nodes: DataFrame, gap_days: int) -> DataFrame:
-    """Each distinct cell-day ``node`` with its ``component`` of touching cells at most ``gap_days`` apart.
+    """The ``component`` of each distinct cell-day ``node`` that touches another at most ``gap_days`` apart.
 
     Linking each cell-day to the one before it at each of its corners connects the same sets as linking all
     close pairs would, with four links per node and without a join. A corner has at most four rows per day.
     """
-    block = F.hash(F.shiftright("corner_x", _BLOCK_BITS), F.shiftright("corner_y", _BLOCK_BITS))
-    corners = at_corners(nodes).withColumn("block", block).repartition("block")
-    earlier = F.lag("node").over(Window.partitionBy("block", "corner_x", "corner_y").orderBy("node"))
-    is_close = period_of("node") - period_of("earlier") <= gap_days
-    links = corners.withColumn("earlier", earlier).select(
-        F.col("node").alias("a"), F.when(is_close, F.col("earlier")).otherwise(F.col("node")).alias("b")
+    block = F.hash(*(F.shiftright(axis("corner"), _BLOCK_BITS) for axis in (column_of, row_of)))
+    return connected_components(
+        at_corners(nodes)
+        .withColumn("block", block)
+        .repartition("block")
+        .withColumn("earlier", F.lag("node").over(Window.partitionBy("corner", "block").orderBy("node")))
+        .where(period_of("node") - period_of("earlier") <= gap_days)
+        .selectExpr("node AS a", "earlier AS b")
     )
-    return connected_components(links)
 
 
 def event_name(component: str) -> list[Column]:
@@ -59,7 +61,8 @@ def with_events(detections: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     """The detections that have a valid date, each with its ``event``, which ``event_name`` spells out."""
     rows = dated(detections).withColumn("node", cell_day())
     events = Lookup(link_cell_days(rows.select("node").distinct(), gap_days))
-    return events.join(rows, ["node"]).select(*detections.columns, F.col("component").alias("event"))
+    event = F.coalesce("component", "node").alias("event")
+    return events.join(rows, ["node"], "left").select(*detections.columns, event)
 
 
 def fire_events(spark: SparkSession, tables: str, output: str | None = None, gap_days: int = GAP_DAYS) -> DataFrame:

@@ -11,6 +11,7 @@ Everything is derived from rows per cell, side or front, so even a huge fire is
 
 from __future__ import annotations
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,12 +65,13 @@ def burning_cells(detections: DataFrame, gap_days: int) -> DataFrame:
 
     fires, fronts = side_by_side(nodes.sparkSession, lambda: linked("fire", gap_days), lambda: linked("front", 0))
     place = {"day": period_of("node"), "cell_x": column_of("node"), "cell_y": row_of("node")}
-    return nodes.join(fires, "node").join(fronts, "node").withColumns(place)
+    alone = {name: F.coalesce(name, "node") for name in ("fire", "front")}
+    return nodes.join(fires, "node", "left").join(fronts, "node", "left").withColumns({**alone, **place})
 
 
 def front_lineage(cells: DataFrame, gap_days: int) -> DataFrame:
     """One row per ``front`` and ``parent``. All cells that burn at a corner on one day are of one front."""
-    at_corner = Window.partitionBy("corner_x", "corner_y").orderBy("day")
+    at_corner = Window.partitionBy("corner").orderBy("day")
     return (
         at_corners(cells.select("node", "fire", "front", "day"))
         .withColumn("parent", F.lag("front").over(at_corner))
@@ -115,6 +117,14 @@ def outline_sides(cells: DataFrame) -> DataFrame:
     )
 
 
+def outline_on(outline: DataFrame, day: date) -> DataFrame:
+    """The stored sides that make up each fire's outline at the end of a day, and whether each ``is_active`` then."""
+    number = F.unix_date(F.lit(day))
+    sides = outline.where((F.col("from_day") <= number) & F.coalesce(F.col("until_day") > number, F.lit(True)))
+    is_active = F.array_contains("active_days", number).alias("is_active")
+    return sides.select(*event_name("fire"), "x1", "y1", "x2", "y2", is_active)
+
+
 def _octagon() -> Column:
     corners = [f"struct(({x}) / {CELLS_PER_DEGREE} AS x, ({y}) / {CELLS_PER_DEGREE} AS y)" for x, y in _OCTAGON]
     return F.expr(f"array(array({', '.join(corners)}, {corners[0]}))")
@@ -182,7 +192,8 @@ def fire_front_history(
 ) -> DataFrame:
     """Each fire's growth, fronts, mergers and splits per day, with an eight-sided ``hull`` of its burned ground.
 
-    The cells of every front, the lineage of the fronts and the exact outlines are written under ``output``.
+    The cells of every front, the lineage of the fronts and the exact outlines are written under ``output``;
+    ``outline_on`` draws any day from the latter.
     """
     output = output_folder(spark, output, "fire-fronts")
     cells = write_parquet(burning_cells(read_table(spark, tables, "detections"), gap_days), f"{output}/cells")

@@ -123,7 +123,8 @@ class StreamJob(ABC):
     def _arriving(self) -> DataFrame:
         if not exists(self.spark, self.inbox):
             raise FileNotFoundError(f"the inbox {self.inbox} does not exist")
-        reader = self.spark.readStream.schema(ddl(TABLES[self.source]))
+        # By default Spark would silently skip a file that is a week older than the newest.
+        reader = self.spark.readStream.schema(ddl(TABLES[self.source])).option("maxFileAge", "36500d")
         if self.forgets and self._has_unordered_backlog():
             log.warning("The files in %s are not in order of arrival, so they are taken in one batch", self.inbox)
         else:

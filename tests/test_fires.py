@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
 from emberline.fires import duckdb_sql, events, perimeters, spread
-from emberline.fires.fronts import fire_front_history
+from emberline.fires.fronts import fire_front_history, outline_on
 from emberline.session import ROWS_PER_TASK, settings
 from tests.support import assert_same_rows, box, county, detection, plan_of, ring, rows_of, run_sql, write_tables
 
@@ -34,7 +35,7 @@ def test_events_link_touching_cells_at_most_two_days_apart(spark, tmp_path):
 
 def test_a_fire_is_followed_as_its_fronts_merge_and_split(spark, tmp_path):
     tables = write_tables(tmp_path, detections=fire(".#.#.", ".###.", "#...#"))
-    history = fire_front_history(spark, tables)
+    history = fire_front_history(spark, tables, f"{tmp_path}/out")
     assert_same_rows(
         history.selectExpr("day(acq_date)", "new_cells", "burned_cells", "fronts", "ignitions", "merges", "splits"),
         [(1, 2, 2, 2, 2, 0, 0), (2, 1, 3, 1, 0, 1, 0), (3, 2, 5, 2, 0, 0, 1)],
@@ -44,6 +45,13 @@ def test_a_fire_is_followed_as_its_fronts_merge_and_split(spark, tmp_path):
     (((hull,),),) = rows_of(history.where("burned_cells = 5").select("hull"))
     assert {(vertex["x"], vertex["y"]) for vertex in hull} == set(box(0, 0, 5 * CELL, CELL))
 
+    outline = spark.read.parquet(f"{tmp_path}/out/outline")
+    first, last = (outline_on(outline, date(2020, 7, day)) for day in (1, 3))
+    squares = (box(column * CELL, 0, (column + 1) * CELL, CELL) for column in (1, 3))
+    sides = [(*tail, *head, True) for square in squares for tail, head in pairwise(square)]
+    assert_same_rows(first.drop(*events.EVENT_KEY), sides)
+    assert_same_rows(last.groupBy("is_active").count(), [(True, 6), (False, 6)])
+
 
 def test_outlines_and_fronts_equal_counting_cell_sides(spark, awkward_tables, tmp_path):
     events.fire_events(spark, awkward_tables, f"{tmp_path}/events")

@@ -71,10 +71,12 @@ def test_catching_up_on_the_sample_tables(spark, few_tables, job_class):
         assert_same_rows(job_class.catch_up(spark, few_tables), run_sql(STATEMENTS[job_class], few_tables))
 
 
-def test_catching_up_again_takes_only_new_files(spark, tmp_path):
+def test_catching_up_again_takes_the_unseen_files_however_old(spark, tmp_path):
     for day in (1, 2):
         rows = [detection(acq_date=f"2020-07-0{day}")]
-        write_rows(tmp_path / "detections.parquet" / f"{day}.parquet", "detections", rows)
+        path = tmp_path / "detections.parquet" / f"{day}.parquet"
+        write_rows(path, "detections", rows)
+        os.utime(path, (instant(f"{2022 - day}-01-01").timestamp(),) * 2)
         episodes = tagged.stream_burning_episodes(spark, str(tmp_path), f"{tmp_path}/output")
         assert_same_rows(episodes.select("end_date", "detections"), [(date(2020, 7, day), day)])
 
