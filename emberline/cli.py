@@ -112,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     for number, task in TASKS.items():
         _add_command(commands, [str(number), task.name], task.run, _run_task)
 
-    chain = _add_command(commands, ["all"], Settings, _run_all, "Run the tasks in order, resuming after a stop.")
+    chain = _add_command(commands, ["all"], Settings, _run_all, "Run all five tasks, resuming after a stop.")
     chain.add_argument("--tasks", type=int, nargs="+", choices=TASKS, default=list(TASKS), help="the tasks to finish")
 
     jobs = commands.add_parser("job", help="Run another batch job.").add_subparsers(required=True, metavar="JOB")

@@ -9,7 +9,8 @@ from emberline.models.estimators import intensity_pipeline
 from emberline.models.features import GROUP_KEY, LABEL, archive_features, feature_table, monthly_features
 from emberline.operators.containment import RegionIndex
 from emberline.plans.prepare import prepare
-from emberline.sources.storage import output_folder, require_absent, write_parquet
+from emberline.session import side_by_side
+from emberline.sources.storage import exists, output_folder, require_absent, write_parquet
 from emberline.sources.tables import read_table
 
 
@@ -24,9 +25,15 @@ def save_intensity_model(spark: SparkSession, tables: str, model: str) -> None:
 
 def apply_intensity_model(spark: SparkSession, tables: str, model: str, output: str | None = None) -> DataFrame:
     """Prepare the raw deliveries and write the saved model's prediction for each of their county-months."""
-    fitted = PipelineModel.load(model)
-    prepared = prepare(read_table(spark, tables, "raw_detections"), RegionIndex(read_table(spark, tables, "counties")))
-    scored = fitted.transform(feature_table(monthly_features(prepared)).rows)
+    if not exists(spark, model):
+        raise FileNotFoundError(f"no saved model at {model}")
+    raw, counties = read_table(spark, tables, "raw_detections"), read_table(spark, tables, "counties")
+    fitted, groups = side_by_side(
+        spark,
+        lambda: PipelineModel.read().session(spark).load(model),
+        lambda: feature_table(monthly_features(prepare(raw, RegionIndex(counties)))),
+    )
+    scored = fitted.transform(groups.rows)
     return write_parquet(scored.select(*GROUP_KEY, LABEL, "prediction"), output_folder(spark, output, "predictions"))
 
 

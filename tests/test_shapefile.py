@@ -82,6 +82,15 @@ def test_odd_values_survive_a_round_trip(spark, tmp_path):
     assert_same_rows(write_shapefile(table, f"{tmp_path}/odd [name] 100%", "a/b"), rows)
 
 
+def test_a_layer_brings_its_own_columns(spark, tmp_path):
+    rows = [("06001", 7, 0.5, [box(0, 0, 1, 1)])]
+    table = small_table(spark, rows, f"geoid string, fires bigint, share double, geometry {GEOMETRY}")
+    write_shapefile(table, f"{tmp_path}/out", "layer", zipped=True)
+    layer = read_shapefile(spark, f"{tmp_path}/out/layer.zip")
+    assert layer.dtypes == table.dtypes
+    assert_same_rows(layer, rows)
+
+
 @pytest.mark.parametrize("is_zipped", [False, True])
 def test_a_large_layer_is_read_in_parallel_ranges(spark, tables, tmp_path, is_zipped):
     counties = read_table(spark, tables, "counties")

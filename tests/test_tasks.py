@@ -156,6 +156,10 @@ def test_a_stopped_run_resumes_without_trusting_unfinished_output(spark, feed, c
     other = runner.run_tasks(spark, replace(settings, county="Peñón"), [runner.MONTHLY, runner.RANK])
     assert [task for task in other if other[task] != outputs[task]] == [runner.MONTHLY]
 
+    with open(feed, "a") as grown:
+        grown.write("\n")
+    assert runner.run_tasks(spark, settings, [runner.PREPARE])[runner.PREPARE] != outputs[runner.PREPARE]
+
 
 @pytest.mark.parametrize(
     "arguments",
