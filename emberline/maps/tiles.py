@@ -6,6 +6,7 @@ Every detection thus counts at every zoom, and yet no tile grows with the archiv
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from datetime import date
 
@@ -22,10 +23,16 @@ from emberline.maps.counties import density_classes
 from emberline.maps.heat import MAP_CLASSES
 from emberline.maps.tile_format import EXTENT, MARGIN, POINT, POLYGON, draw_point, draw_polygon, encode_layer
 from emberline.session import task_count
-from emberline.sources.storage import output_folder, write_parquet
+from emberline.sources.files import put_files, write_files
+from emberline.sources.storage import mark_complete, output_folder, qualified, require_absent, write_parquet
 from emberline.sources.tables import read_table
 
 TILE = ("zoom", "tile_x", "tile_y")
+# The properties of each layer's features, with their TileJSON types.
+LAYERS = {
+    "counties": {"geoid": "String", "name": "String", "total_frp": "Number", "map_class": "Number"},
+    "detections": {"detections": "Number", "total_frp": "Number"},
+}
 # A tile has 2**6 by 2**6 bins of detections.
 BIN_BITS = 6
 # Web Mercator ends at this latitude, which makes the world a square.
@@ -148,6 +155,13 @@ def detection_tiles(detections: DataFrame, min_zoom: int, max_zoom: int) -> Data
     )
 
 
+def _description(min_zoom: int, max_zoom: int) -> bytes:
+    """The TileJSON document by which a map client finds the tiles and their layers."""
+    layers = [{"id": name, "fields": fields} for name, fields in LAYERS.items()]
+    zooms = {"minzoom": min_zoom, "maxzoom": max_zoom}
+    return json.dumps({"tilejson": "3.0.0", "tiles": ["{z}/{x}/{y}.mvt"], **zooms, "vector_layers": layers}).encode()
+
+
 def export_map_tiles(
     spark: SparkSession,
     tables: str,
@@ -157,13 +171,19 @@ def export_map_tiles(
     start: date = date(FIRST_YEAR, 1, 1),
     end: date = date(LAST_YEAR, 12, 31),
 ) -> DataFrame:
-    """Cut the classified county map and the detections into vector tiles, stored as Parquet by zoom."""
+    """Cut the classified county map and the detections into vector tiles for a zoomable map.
+
+    ``output`` gets the returned ``table`` of tiles and, ready to be served, ``tiles/Z/X/Y.mvt`` with their
+    description in ``tiles/tiles.json``.
+    """
     if not 0 <= min_zoom <= max_zoom <= 30 - BIN_BITS:
         raise ValueError(f"zooms must ascend from 0 to at most {30 - BIN_BITS}, not run from {min_zoom} to {max_zoom}")
+    output = output_folder(spark, output, "tiles")
+    require_absent(spark, output)
     span, detections = DateRange(start, end), read_table(spark, tables, "detections")
     classed = density_classes(detections, read_table(spark, tables, "counties"), span, MAP_CLASSES)
     tiles = (
-        county_tiles(classed, ["geoid", "name", "total_frp", "map_class"], min_zoom, max_zoom)
+        county_tiles(classed, list(LAYERS["counties"]), min_zoom, max_zoom)
         .join(detection_tiles(dated(detections, span), min_zoom, max_zoom), list(TILE), "full")
         .selectExpr(
             *TILE,
@@ -171,4 +191,8 @@ def export_map_tiles(
             "concat(coalesce(county_layer, X''), coalesce(point_layer, X'')) AS tile",
         )
     )
-    return write_parquet(tiles, output_folder(spark, output, "tiles"), "zoom")
+    stored = write_parquet(tiles, f"{output}/table", "zoom")
+    write_files(stored, f"{output}/tiles", F.format_string("%d/%d/%d.mvt", *TILE), "tile")
+    put_files(qualified(spark, output), {"tiles/tiles.json": _description(min_zoom, max_zoom)})
+    mark_complete(spark, output)
+    return stored

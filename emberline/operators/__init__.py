@@ -1 +1 @@
-"""Distributed building blocks that Spark lacks. Each takes and returns DataFrames and knows no table or path."""
+"""Distributed building blocks that Spark lacks. They work on DataFrames and know no table or path."""

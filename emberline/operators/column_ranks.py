@@ -25,6 +25,8 @@ from emberline.sources.storage import materialize
 # What one block has in one slice: its distinct values, their numbers of copies, and the places of those rows.
 _PIECE = "block bigint, column bigint, slice bigint, values array<double>, copies array<int>, places array<int>"
 _PIECE_ORDER = [("column", "ascending"), ("slice", "ascending")]
+# Every task gets the bounds of all slices, so beyond this number the slices grow instead.
+_MAX_SLICES, _MAX_PROBE_ROWS = 1 << 16, 1 << 20
 
 
 def _cut(block: int, column: int, values: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
@@ -50,13 +52,18 @@ def _rank_slice(pieces: pa.Table) -> pa.Table:
     return pieces.select(["block", "column", "slice"]).append_column("ranks", as_lists(pa.array(ranks[code]), sizes))
 
 
+def _slice_bounds(rows: DataFrame, count: int, slices: int) -> list[np.ndarray]:
+    """Each column's quantiles in a random probe of bounded size. They only steer the partitioning."""
+    fraction = min(probe_fraction(count // slices + 1), _MAX_PROBE_ROWS / (count + 1))
+    probe = rows.sample(fraction, seed=0).toArrow()
+    places = np.arange(1, slices) * probe.num_rows // slices
+    return [np.unique(np.sort(column.to_numpy())[places[places > 0]]) for column in probe.columns]
+
+
 def _pieces(rows: DataFrame, count: int) -> DataFrame:
-    spark = rows.sparkSession
-    block_rows = max(rows_per_task(spark) // 2, 1)
-    slices = max(math.ceil(count / block_rows), 2)
-    sample = rows.sample(probe_fraction(count // slices + 1), seed=0)
-    bounds = sample.approxQuantile(rows.columns, [place / slices for place in range(1, slices)], 0.1 / slices)
-    bounds = list(map(np.array, bounds))
+    block_rows = max(rows_per_task(rows.sparkSession) // 2, 1)
+    slices = min(math.ceil(count / block_rows), _MAX_SLICES)
+    bounds = _slice_bounds(rows, count, slices) if slices > 1 else [np.empty(0)] * len(rows.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(in_chunks(batches, block_rows), TaskContext.get().partitionId() << 32):

@@ -8,6 +8,7 @@ trees stand in for the pairs that a join would form.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ from emberline.sources.tables import ddl
 
 # The side of a tile, and of the smaller tiles within a crowded one, in reaches.
 _TILE_SIDE, _SMALL_TILE_SIDE = 16, 2
+# The most queries and targets in one group, as shares of a task's rows. A query is by far the more work.
+_TASK_SHARES = {"query": 1 / 16, "target": 1 / 2}
 _ROWS_PER_CHUNK = 50_000
 
 
@@ -57,6 +60,63 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield Points(table, np.zeros(table.num_rows, int))
 
 
+def _in_tiles(points: DataFrame, tile: Sequence[str], side: float, reach: float, applies: Column) -> DataFrame:
+    """Adds the two ``tile`` columns. A target is copied to the tiles within its reach, but asks only in its own."""
+    margin = F.when(F.col("is_target"), reach * (1 + 1e-6)).otherwise(0.0)
+    for axis, name in zip("xy", tile):
+        first, own, last = (
+            F.when(applies, F.floor((F.col(axis) + shift) / side)).otherwise(0) for shift in (-margin, 0, margin)
+        )
+        copies = points.withColumn(name, F.explode(F.sequence(first, last)))
+        points = copies.withColumn("is_query", F.col("is_query") & (F.col(name) == own))
+    return points
+
+
+def _crowded_tiles(points: DataFrame, group: Sequence[str]) -> Lookup:
+    """The tiles that would overfill a task, with the ``_parts`` that their queries and their targets need.
+
+    A thin random probe finds them. It only steers the partitioning; every point is searched either way.
+    """
+    limits = {role: math.ceil(rows_per_task(points.sparkSession) * share) for role, share in _TASK_SHARES.items()}
+    fraction = probe_fraction(min(limits.values()))
+    parts = (
+        F.greatest(F.ceil(F.count_if(f"is_{role}") / (fraction * limit)), F.lit(1)).alias(role)
+        for role, limit in limits.items()
+    )
+    tiles = points.sample(fraction, seed=0).groupBy(*group).agg(F.struct(*parts).alias("_parts"))
+    return Lookup(tiles.where("_parts.query * _parts.target > 1"))
+
+
+def _in_parts(points: DataFrame) -> DataFrame:
+    """Adds ``_part``, a cell in a grid of ``_parts``. A query fills a column and a target a row, so they meet once."""
+    columns, rows = "coalesce(_parts.query, 1)", "coalesce(_parts.target, 1)"
+    as_query = f"sequence(_column, {columns} * {rows} - 1, {columns})"
+    as_target = f"sequence(_row * {columns}, (_row + 1) * {columns} - 1)"
+    parts = f"array_union(if(is_query, {as_query}, array()), if(is_target, {as_target}, array()))"
+    return (
+        points.selectExpr("*", f"pmod(hash(x, y), {columns}) AS _column", f"pmod(hash(y, x), {rows}) AS _row")
+        .selectExpr("*", f"explode(if(_parts IS NULL, array(0L), {parts})) AS _part")
+        .withColumn("is_query", F.expr(f"is_query AND _part % {columns} = _column"))
+        .withColumn("is_target", F.expr(f"is_target AND _part div {columns} = _row"))
+        .drop("_parts", "_column", "_row")
+    )
+
+
+def _in_groups(points: DataFrame, count: int, reach: float, on: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The points dealt into groups that each fit a task, and the columns that name a group."""
+    tile, small_tile = ["_tile_x", "_tile_y"], ["_small_x", "_small_y"]
+    rows, group = _in_tiles(points, tile, _TILE_SIDE * reach, reach, F.lit(True)), [*on, *tile]
+    if count <= rows_per_task(points.sparkSession) // 2 or not (crowded := _crowded_tiles(rows, group)).count:
+        return rows, group
+
+    rows, is_crowded = crowded.join(rows, group, "left"), F.col("_parts").isNotNull()
+    rows = _in_tiles(rows, small_tile, _SMALL_TILE_SIDE * reach, reach, is_crowded).drop("_parts")
+    group = [*group, *small_tile]
+    if not (crowded := _crowded_tiles(rows, group)).count:
+        return rows, group
+    return _in_parts(crowded.join(rows, group, "left")), [*group, "_part"]
+
+
 class NeighbourSearch:
     """Finds, for the points marked ``is_query``, those marked ``is_target`` within ``reach``. A point may be both.
 
@@ -69,59 +129,9 @@ class NeighbourSearch:
             raise ValueError(f"the reach must be positive, not {reach}")
         self.points, seen = materialize_measuring(points, count=F.count("*"))
         self._reach, self._query = reach, [*on, "x", "y"]
-        self._limit = max(rows_per_task(points.sparkSession), 16)
-        self._rows, self._group = self.points, list(on)
-        # Whether the targets of some tile were split, which leaves its queries with several partial answers.
-        self._is_split = False
-
-        self._cut("_tile", _TILE_SIDE, F.lit(True))
-        if seen["count"] > self._limit // 2 and (crowded := self._crowded()) is not None:
-            self._rows = crowded
-            self._cut("_small_tile", _SMALL_TILE_SIDE, F.col("_parts").isNotNull())
-            self._rows = self._rows.drop("_parts")
-            if (crowded := self._crowded()) is not None:
-                self._split(crowded)
-
-    def _cut(self, name: str, reaches: int, applies: Column) -> None:
-        side, margin = reaches * self._reach, F.when(F.col("is_target"), self._reach * (1 + 1e-6)).otherwise(0.0)
-        for axis in "xy":
-            first, own, last = (
-                F.when(applies, F.floor((F.col(axis) + shift) / side)).otherwise(0) for shift in (-margin, 0, margin)
-            )
-            tiled = self._rows.withColumn(f"{name}_{axis}", F.explode(F.sequence(first, last)))
-            self._rows = tiled.withColumn("is_query", F.col("is_query") & (F.col(f"{name}_{axis}") == own))
-            self._group.append(f"{name}_{axis}")
-
-    def _crowded(self) -> DataFrame | None:
-        """The rows, with the ``_parts`` that their tile needs if it is crowded; None if no tile is.
-
-        A thin random probe finds such tiles. It only steers the partitioning; every point is searched either way.
-        """
-        limits = {"query": self._limit // 16, "target": self._limit // 2}
-        fraction = probe_fraction(limits["query"])
-        parts = (
-            F.greatest(F.ceil(F.count_if(f"is_{role}") / (fraction * limit)), F.lit(1)).alias(role)
-            for role, limit in limits.items()
-        )
-        tiles = self._rows.sample(fraction, seed=0).groupBy(*self._group).agg(F.struct(*parts).alias("_parts"))
-        crowded = Lookup(tiles.where("_parts.query * _parts.target > 1"))
-        return crowded.join(self._rows, self._group, "left") if crowded.count else None
-
-    def _split(self, crowded: DataFrame) -> None:
-        """Every query of a tile meets every target of the tile in exactly one part."""
-        queries, targets = "coalesce(_parts.query, 1)", "coalesce(_parts.target, 1)"
-        as_query = f"sequence(_column, {queries} * {targets} - 1, {queries})"
-        as_target = f"sequence(_row * {queries}, (_row + 1) * {queries} - 1)"
-        parts = f"array_union(if(is_query, {as_query}, array()), if(is_target, {as_target}, array()))"
-        self._rows = (
-            crowded.selectExpr("*", f"pmod(hash(x, y), {queries}) AS _column", f"pmod(hash(y, x), {targets}) AS _row")
-            .selectExpr("*", f"explode(if(_parts IS NULL, array(0L), {parts})) AS _part")
-            .withColumn("is_query", F.expr(f"is_query AND _part % {queries} = _column"))
-            .withColumn("is_target", F.expr(f"is_target AND _part div {queries} = _row"))
-            .drop("_parts", "_column", "_row")
-        )
-        self._group.append("_part")
-        self._is_split = True
+        self._rows, self._group = _in_groups(self.points, seen["count"], reach, on)
+        # A query in a split tile gets several partial answers.
+        self._is_split = "_part" in self._group
 
     def apply(self, answer: Callable[[Points, Points], pa.Table], schema: str) -> DataFrame:
         """The rows that ``answer`` makes of the queries and the targets of some whole groups at a time."""

@@ -44,6 +44,9 @@ TABLES: Mapping[str, Columns] = {
     },
 }
 
+# Columns that no job needs, but that a stream keeps in the rows it sets aside.
+OPTIONAL_COLUMNS: Mapping[str, Columns] = {"raw_detections": {"confidence": "string", "remarks": "string"}}
+
 _LOSSLESS_CASTS = {("int", "bigint"), ("float", "double")}
 
 

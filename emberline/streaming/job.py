@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.session import SHUFFLE_PARTITIONS, settings, task_count
 from emberline.sources.storage import exists, is_file, output_folder, qualified, total_bytes
-from emberline.sources.tables import TABLES, Columns, ddl, read_table, table_path
+from emberline.sources.tables import OPTIONAL_COLUMNS, TABLES, Columns, ddl, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -123,8 +123,9 @@ class StreamJob(ABC):
     def _arriving(self) -> DataFrame:
         if not exists(self.spark, self.inbox):
             raise FileNotFoundError(f"the inbox {self.inbox} does not exist")
+        schema = ddl({**TABLES[self.source], **OPTIONAL_COLUMNS.get(self.source, {})})
         # By default Spark would silently skip a file that is a week older than the newest.
-        reader = self.spark.readStream.schema(ddl(TABLES[self.source])).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if self.forgets and self._has_unordered_backlog():
             log.warning("The files in %s are not in order of arrival, so they are taken in one batch", self.inbox)
         else:

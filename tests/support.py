@@ -21,7 +21,7 @@ from emberline.sources.tables import ATTRIBUTES, GEOMETRY, TABLES
 Point = tuple[float, float]
 Ring = list[Point]
 
-_ARROW_TYPES = {
+ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "bigint": pa.int64(),
@@ -66,7 +66,7 @@ def revision(revision_id: int, op: str, issued: str = "2021-01-01", **values: An
 
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Rows as a Parquet file with the columns of ``table``. What a row lacks is null."""
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 

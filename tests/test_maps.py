@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
 
@@ -113,8 +114,12 @@ def test_every_detection_is_in_the_tiles_of_every_zoom(spark, awkward_tables):
 def test_tiles_show_a_county_exactly_where_it_lies(spark, tmp_path):
     shape = [box(14, 40, 15, 41), ring((0, 30), (2, 45), (12, 44), (9, 31)), box(4, 35, 7, 39)[::-1]]
     tables = write_tables(tmp_path, counties=[county("06001", *shape)], detections=[detection(x=3.0, y=40.0)])
-    exported = export_map_tiles(spark, tables, min_zoom=6, max_zoom=6).select("tile_x", "tile_y", "tile")
-    tiles = {(x, y): decode_tile(tile) for x, y, tile in rows_of(exported)}
+    exported = export_map_tiles(spark, tables, f"{tmp_path}/out", min_zoom=6, max_zoom=6)
+    files = {(int(path.parent.name), int(path.stem)): path.read_bytes() for path in tmp_path.glob("out/tiles/6/*/*")}
+    assert files == {(x, y): tile for x, y, tile in rows_of(exported.select("tile_x", "tile_y", "tile"))}
+    assert json.loads((tmp_path / "out/tiles/tiles.json").read_text())["maxzoom"] == 6
+
+    tiles = {place: decode_tile(tile) for place, tile in files.items()}
     for x, y in np.random.default_rng(1).uniform((-1, 29), (16, 46), (400, 2)):
         column, row = 64 * (x + 180) / 360, 32 - 32 * math.log(math.tan(math.radians(45 + y / 2))) / math.pi
         features = tiles.get((int(column), int(row)), {}).get("counties", [])
