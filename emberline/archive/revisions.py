@@ -65,6 +65,7 @@ class Merge:
         return self._keys.join(_keyed(rows), ["_key"], "left_semi").select(*rows.columns)
 
     def counts(self, archive: DataFrame) -> MergeCounts:
+        """How many keys ``apply`` inserts into this archive, updates and deletes."""
         present = self._keys.join(_keyed(archive).select("_key"), ["_key"]).distinct()
         updated, deleted = present.agg(F.count_if("_is_upsert"), F.count_if(~F.col("_is_upsert"))).first()
         return MergeCounts(self._keys.rows.where("_is_upsert").count() - updated, updated, deleted)
@@ -80,6 +81,7 @@ def merge_detection_revisions(spark: SparkSession, tables: str, output: str | No
 
 
 def totals_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored county-month totals at ``path``."""
     columns = {"county": "string", "year_month": "string", "detections": "bigint", "total_frp": "double"}
     return VersionedTable(spark, path, columns, TOTALS_KEY)
 
@@ -94,6 +96,7 @@ def _named_months(rows: DataFrame) -> DataFrame:
 
 
 def monthly_tally(detections: DataFrame) -> DataFrame:
+    """The rows of the totals table, worked out from all the detections."""
     return _named_months(tally(_by_month(detections), "county", "month"))
 
 

@@ -107,6 +107,7 @@ def _add_job(commands: Any, name: str, function: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The command line, with one command for each task, batch job and stream."""
     parser = argparse.ArgumentParser(prog="emberline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for number, task in TASKS.items():

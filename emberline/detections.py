@@ -43,6 +43,7 @@ def tally(detections: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def tally_columns() -> list[Column]:
+    """The aggregates of a ``tally``: the number of rows, and the sum of their finite power."""
     return [F.count("*").alias("detections"), finite_sum("frp").alias("total_frp")]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.detections import dated, tally_columns, tally_sums
-from emberline.functions.grid import cell_id, cell_step, column_of, period_of, row_of
+from emberline.functions.grid import CELLS_PER_PERIOD, cell_id, cell_step, column_of, period_of, row_of
 from emberline.operators.components import connected_components
 from emberline.operators.joins import Lookup
 from emberline.sources.storage import output_folder, write_parquet
@@ -26,7 +26,7 @@ def cell_day() -> Column:
 
 def at_corners(nodes: DataFrame) -> DataFrame:
     """Each cell-day ``node`` once per ``corner`` of its cell. Two cells touch exactly if they share a corner."""
-    cell = F.pmod("node", F.lit(cell_step(0, 0, periods=1)))
+    cell = F.pmod("node", F.lit(CELLS_PER_PERIOD))
     corners = (cell + cell_step(east, north) for east in (0, 1) for north in (0, 1))
     return nodes.withColumn("corner", F.explode(F.array(*corners)))
 

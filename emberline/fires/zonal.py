@@ -36,12 +36,14 @@ def _slot_sql(day: str) -> str:
 
 
 def _in_slots(pieces: DataFrame) -> DataFrame:
+    """Each piece once per ``slot`` that its dates reach."""
     first, last = _slot_sql("start_date"), _slot_sql("end_date")
     slots = pieces.selectExpr("*", f"explode(sequence({first}, least({last}, {first} + {_SLOTS - 1}))) AS slot")
     return slots.withColumn("slot", F.pmod("slot", F.lit(_SLOTS)))
 
 
 def _placed(detections: DataFrame, by: Sequence[str], levels: list[int]) -> DataFrame:
+    """Each detection as a tally of one, with its ``slot`` and its ``cell`` on each level."""
     return detections.select(
         *by,
         "x",
@@ -55,6 +57,7 @@ def _placed(detections: DataFrame, by: Sequence[str], levels: list[int]) -> Data
 
 
 def _totals(candidates: DataFrame, *keys: str) -> DataFrame:
+    """The sums over the pairs of a piece and a tally in which the piece holds the tally's day and position."""
     return (
         candidates.where(f"acq_date BETWEEN start_date AND end_date AND {placement_sql()} = {INSIDE}")
         .groupBy(*keys)
@@ -79,11 +82,11 @@ def _crowded_polygons(pieces: DataFrame, key: str, points: DataFrame) -> Lookup
 
 def _summed_up_candidates(pieces: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pieces with edges joined to the distinct positions of their cell, and the others to its daily totals."""
-    pieces = Lookup(pieces.withColumn("is_whole", F.size("edges") == 0))
-    points = Lookup(pieces.rows.select(*_PLACE).distinct()).join(points, _PLACE, "left_semi")
+    stored = Lookup(pieces.withColumn("is_whole", F.size("edges") == 0))
+    covered = Lookup(stored.rows.select(*_PLACE).distinct()).join(points, _PLACE, "left_semi")
     by_cell = [*by, *_PLACE, "acq_date"]
-    probes = points.groupingSets([[*by_cell, "x", "y"], by_cell], *by_cell, "x", "y").agg(*tally_sums())
-    return pieces.join(materialize(probes.withColumn("is_whole", F.col("x").isNull())), [*_PLACE, "is_whole"])
+    tallies = covered.groupingSets([[*by_cell, "x", "y"], by_cell], *by_cell, "x", "y").agg(*tally_sums())
+    return stored.join(materialize(tallies.withColumn("is_whole", F.col("x").isNull())), [*_PLACE, "is_whole"])
 
 
 def _open_ended(name: str, far_off: str) -> Column:

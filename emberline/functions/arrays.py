@@ -44,6 +44,7 @@ class Rings(NamedTuple):
 
     @classmethod
     def from_arrow(cls, geometries: pa.Array) -> Rings:
+        """A null geometry becomes one without rings."""
         rings = geometries.flatten()
         x, y = rings.flatten().flatten()
         return cls(
@@ -54,6 +55,7 @@ class Rings(NamedTuple):
         )
 
     def to_arrow(self, missing: list[bool] | None = None) -> pa.Array:
+        """The column again, with null for the geometries marked ``missing``."""
         vertices = pa.StructArray.from_arrays([pa.array(self.x), pa.array(self.y)], names=["x", "y"])
         return as_lists(as_lists(vertices, self.vertices_per_ring), self.rings_per_shape, missing)
 

@@ -56,6 +56,7 @@ def year_month(day: ColumnOrName) -> Column:
 
 
 def utc_date(instant: ColumnOrName) -> Column:
+    """The day in UTC on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -88,6 +89,7 @@ class DateRange:
 
     @classmethod
     def parse(cls, start: str | None, end: str | None) -> DateRange:
+        """The range between two dates written month first."""
         return cls(parse_month_first(start), parse_month_first(end))
 
     @classmethod

@@ -12,9 +12,12 @@ _AXIS_MIDDLE = 1 << (_AXIS_BITS - 1)
 
 # The finest grid whose cells, with their neighbours, fit a packed cell id.
 MAX_CELLS_PER_DEGREE = _AXIS_MIDDLE // 181
+# A cell id modulo this is the cell without its period.
+CELLS_PER_PERIOD = 1 << 2 * _AXIS_BITS
 
 
 def cell_index(coordinate: ColumnOrName, per_degree: float) -> Column:
+    """A coordinate's column or row; negative ones count downwards from -1."""
     return F.floor(as_column(coordinate) * per_degree).cast("int")
 
 
@@ -35,19 +38,23 @@ def cell_id(period: ColumnOrName, per_degree: float) -> Column:
     return F.shiftleft(as_column(period).cast("bigint"), 2 * _AXIS_BITS) + F.shiftleft(column, _AXIS_BITS) + row
 
 
-def cell_step(east: int, north: int, periods: int = 0) -> int:
-    return (periods << 2 * _AXIS_BITS) + (east << _AXIS_BITS) + north
+def cell_step(east: int, north: int) -> int:
+    """What to add to a ``cell_id`` to move by so many cells."""
+    return (east << _AXIS_BITS) + north
 
 
 def period_of(cell: ColumnOrName) -> Column:
+    """The day number or year in a ``cell_id``."""
     return F.shiftright(cell, 2 * _AXIS_BITS).cast("int")
 
 
 def column_of(cell: ColumnOrName) -> Column:
+    """The ``cell_x`` in a ``cell_id``."""
     return row_of(F.shiftright(cell, _AXIS_BITS))
 
 
 def row_of(cell: ColumnOrName) -> Column:
+    """The ``cell_y`` in a ``cell_id``."""
     return (as_column(cell).bitwiseAND((1 << _AXIS_BITS) - 1) - _AXIS_MIDDLE).cast("int")
 
 

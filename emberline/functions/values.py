@@ -34,6 +34,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def all_finite(*names: str) -> Column:
+    """Whether every one of the columns is finite; never null."""
     return F.expr(" AND ".join(f"coalesce(abs(`{name}`) < double('Infinity'), false)" for name in names))
 
 
@@ -58,6 +59,7 @@ def finite_sum(value: ColumnOrName) -> Column:
 
 
 def root_mean_square(error: Column) -> Column:
+    """Aggregate: the RMSE, given each row's error."""
     return F.sqrt(F.avg(error * error))
 
 

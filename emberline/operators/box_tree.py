@@ -51,6 +51,10 @@ class BoxTrees:
         self.first_child = np.where(splits, len(self.groups) + 2 * starts_of(splits), np.arange(len(splits)))
         self._in_order = points.take(self.order, axis=1)
 
+    def representatives(self) -> np.ndarray:
+        """The number of one point from each group."""
+        return self.order[self.start[: len(self.groups)]]
+
     def contents(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number, x and y of the leaves' points, one column per leaf. In unused places x is NaN."""
         place, size = np.arange(_LEAF_POINTS)[:, None], self.size[leaves]

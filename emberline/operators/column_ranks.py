@@ -30,6 +30,7 @@ _MAX_SLICES, _MAX_PROBE_ROWS = 1 << 16, 1 << 20
 
 
 def _cut(block: int, column: int, values: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    """One column of one block, cut into a piece per slice."""
     distinct, copies = np.unique(values, return_counts=True)
     slices, first, sizes = np.unique(np.searchsorted(bounds, distinct), return_index=True, return_counts=True)
     return pa.record_batch(
@@ -45,6 +46,7 @@ def _cut(block: int, column: int, values: np.ndarray, bounds: np.ndarray) -> pa.
 
 
 def _rank_slice(pieces: pa.Table) -> pa.Table:
+    """The ranks of each piece's distinct values, given the rows ``before`` the slice."""
     _, code = np.unique(flat(pieces["values"]), return_inverse=True)
     copies = np.bincount(code, flat(pieces["copies"]))
     ranks = pieces["before"][0].as_py() + np.cumsum(copies) - (copies - 1) / 2

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.grid import cell_id, cell_step, period_of
+from emberline.functions.grid import CELLS_PER_PERIOD, cell_id, cell_step, period_of
 from emberline.operators.box_tree import BoxSearch
 from emberline.operators.components import connected_components
 from emberline.operators.joins import Lookup
@@ -25,13 +25,12 @@ from emberline.sources.storage import materialize
 # each other, and near points are at most two cells apart.
 _CELL_SHARE = 0.7
 _NEARBY = np.array([cell_step(east, north) for east, north in product(range(-2, 3), repeat=2)])
-_CELLS_PER_PERIOD = cell_step(0, 0, periods=1)
 _CONTACTS = "x double, y double, cell bigint, is_core boolean, reached bigint"
 
 
 def _cells_by_group(points: Points) -> np.ndarray:
     """Cell ids with the group in place of the period, which is the same throughout a group."""
-    return points.groups * _CELLS_PER_PERIOD + points.rows["cell"].to_numpy() % _CELLS_PER_PERIOD
+    return points.groups * CELLS_PER_PERIOD + points.rows["cell"].to_numpy() % CELLS_PER_PERIOD
 
 
 def _contacts(queries: Points, cores: Points, reach: float) -> pa.Table:
@@ -39,7 +38,7 @@ def _contacts(queries: Points, cores: Points, reach: float) -> pa.Table:
     cells, is_core = _cells_by_group(queries), queries.rows["is_core"].to_numpy()
     askers = Points(queries.rows, np.where(is_core, cells, -1 - np.arange(len(cells)))).trees()
     asked = Points(cores.rows, _cells_by_group(cores)).trees()
-    speaker = askers.order[askers.start[: len(askers.groups)]]
+    speaker = askers.representatives()
 
     nearby = _NEARBY[:, None] + cells[speaker]
     found = np.searchsorted(asked.groups, nearby)
@@ -48,7 +47,7 @@ def _contacts(queries: Points, cores: Points, reach: float) -> pa.Table:
     step, asker = np.nonzero(is_wanted & (np.append(asked.groups, -1)[found] == nearby))
     target = found[step, asker]
     touches = BoxSearch(askers, asked, reach, (asker, target)).touching()
-    reached = cores.rows["cell"].take(asked.order[asked.start[target[touches]]])
+    reached = cores.rows["cell"].take(asked.representatives()[target[touches]])
     asking = queries.rows.select(["x", "y", "cell", "is_core"]).take(speaker[asker[touches]])
     return asking.append_column("reached", reached)
 

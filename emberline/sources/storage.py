@@ -44,6 +44,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
     file_system, hadoop_path = _on_file_system(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
 
@@ -61,6 +62,7 @@ def find(spark: SparkSession, path: str, pattern: str = "") -> list[Entry]:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the marker that Spark's own writers leave, and that ``complete_folders`` looks for."""
     file_system, marker = _on_file_system(spark, f"{folder}/{COMPLETE_MARKER}")
     file_system.create(marker).close()
 

@@ -55,6 +55,7 @@ class SchemaError(ValueError):
 
 
 def ddl(columns: Columns) -> str:
+    """The columns as a schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 

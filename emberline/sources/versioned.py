@@ -40,6 +40,7 @@ class VersionedTable:
     changes_per_snapshot: int = 32
 
     def read(self) -> DataFrame:
+        """The table's current rows."""
         return self._resolve(self.versions())
 
     def versions(self) -> list[Version]:
