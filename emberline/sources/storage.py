@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -76,7 +76,7 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
-def require_replaceable(spark: SparkSession, output: str, *inputs: str) -> None:
+def require_replaceable(spark: SparkSession, output: str, partition_by: str, inputs: Iterable[str]) -> None:
     """Refuse to replace an ``output`` that holds one of the ``inputs``, or anything but an earlier Parquet result."""
     folder = qualified(spark, output).rstrip("/")
     for path in inputs:
@@ -84,7 +84,8 @@ def require_replaceable(spark: SparkSession, output: str, *inputs: str) -> None:
             raise ValueError(f"the output {output} would replace the input {path}")
     file_system, hadoop_path = _on_file_system(spark, output)
     for status in file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ():
-        if not _WRITTEN_BY_SPARK.fullmatch(status.getPath().toString().removeprefix(f"{folder}/")):
+        name = status.getPath().toString().removeprefix(f"{folder}/")
+        if not (name.startswith(f"{partition_by}=") or _WRITTEN_BY_SPARK.fullmatch(name)):
             raise FileExistsError(f"the output {output} is no earlier result: it holds {status.getPath().getName()}")
 
 

@@ -6,9 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emberline.functions.dates import DateRange
+
 Columns = Mapping[str, str]
 
 POINT = "struct<x:double,y:double>"
@@ -21,6 +24,8 @@ FIELDS = ("x", "y", "acq_date", "frp", "acq_time", *ATTRIBUTES)
 NUMERIC_FIELDS = ("x", "y", "frp", *ATTRIBUTES)
 # What names a detection. Copies share it.
 DETECTION_KEY = ("x", "y", "acq_date", "acq_time")
+# The prepared table has one folder for each value of this column, with 0 for rows that lack a valid date.
+YEAR_FOLDER = "acq_year"
 
 RAW_FIELDS: Columns = dict.fromkeys(FIELDS, "string")
 DETECTIONS: Columns = {**RAW_FIELDS, **dict.fromkeys(NUMERIC_FIELDS, "double"), "county": "string"}
@@ -88,9 +93,12 @@ def read_table(spark: SparkSession, tables: str, name: str, keep_others: bool =
     return conform(spark.read.parquet(path), TABLES[name], path, keep_others)
 
 
-def read_detections(spark: SparkSession, path: str) -> DataFrame:
-    """Prepared detections from Parquet."""
-    return conform(spark.read.parquet(path), DETECTIONS, path)
+def read_detections(spark: SparkSession, path: str, span: DateRange | None = None) -> DataFrame:
+    """Prepared detections from Parquet. If they lie in one folder per year, those outside ``span`` stay unread."""
+    rows = spark.read.parquet(path)
+    if span and YEAR_FOLDER in rows.columns:
+        rows = rows.where(F.col(YEAR_FOLDER).between(span.start.year, span.end.year))
+    return conform(rows, DETECTIONS, path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

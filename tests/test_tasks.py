@@ -12,7 +12,7 @@ from emberline.catalog import BATCH_JOBS, STREAM_JOBS
 from emberline.plans import runner
 from emberline.plans.choropleth import run_choropleth
 from emberline.plans.monthly import run_monthly
-from emberline.plans.prepare import run_prepare
+from emberline.plans.prepare import run_prepare, write_prepared
 from emberline.plans.ranking import run_ranking
 from emberline.sources.tables import ATTRIBUTES, DETECTIONS, FIELDS
 from tests.layers import layer_members, zipped
@@ -85,6 +85,18 @@ def test_preparation_cleans_tags_and_replaces_its_output(spark, feed, counties,
     )
 
 
+def test_a_report_reads_only_its_own_years_of_the_prepared_table(spark, archive, counties, tmp_path):
+    rows, path = spark.read.parquet(archive), f"{tmp_path}/prepared"
+    assert_same_rows(write_prepared(rows, path), rows)
+    # The files of other years are deliberately spoiled, so reading them would fail.
+    for file in tmp_path.glob("prepared/acq_year=2021/*.parquet"):
+        file.write_bytes(b"spoiled")
+    assert run_ranking(spark, path, counties, "01-01-2020", "12-31-2020", f"{tmp_path}/ranking").count() == 4
+
+    write_prepared(rows.where("x > 1000"), path)
+    assert run_ranking(spark, path, counties, "01-01-2020", "12-31-2021", f"{tmp_path}/empty").isEmpty()
+
+
 def test_preparation_never_replaces_its_own_input(spark, feed, counties, tmp_path):
     with pytest.raises(ValueError, match="would replace the input"):
         run_prepare(spark, feed, counties, str(tmp_path))
