@@ -62,8 +62,11 @@ def _log_entries(deliveries: DataFrame, stored: DataFrame, run: int) -> DataFram
     )
 
 
-def ingest(raw: DataFrame, counties: RegionIndex, store: str) -> int:
-    """Prepare and append the deliveries in ``raw`` that the store lacks. Returns their number."""
+def ingest(raw: DataFrame, counties: RegionIndex, store: str, run: int | None = None) -> int:
+    """Prepare and append the deliveries in ``raw`` that the store lacks. Returns their number.
+
+    ``run`` is the number under which they are logged, by default the one after the last that loaded any.
+    """
     spark = raw.sparkSession
     offered = raw.groupBy("delivery_id").agg(F.count("*").alias("rows_read"))
     new = Lookup(
@@ -78,7 +81,8 @@ def ingest(raw: DataFrame, counties: RegionIndex, store: str) -> int:
     in_range = raw.where(F.col("delivery_id").between(new.measures["first"], new.measures["last"]))
     rows = new.join(in_range, ["delivery_id"], "left_semi")
 
-    run = 1 + max((int(folder.rpartition("=")[2]) for folder in _runs(spark, store)), default=0)
+    if run is None:
+        run = 1 + max((int(folder.rpartition("=")[2]) for folder in _runs(spark, store)), default=0)
     with publishing(spark, f"{store}/prepared/loaded_in_run={run}") as folder:
         stored = write_parquet(_tagged(rows, counties), folder)
         _log_entries(new.rows, stored, run).write.parquet(f"{folder}/{LOG_FOLDER}")

@@ -12,6 +12,7 @@ from emberline.models import (
     features,
     fire_power,
     forecast,
+    intervals,
     regimes,
     scoring,
     severity,
@@ -69,6 +70,7 @@ BATCH_JOBS = (
     heat.heatmap_pyramid,
     heat.natural_break_classes,
     heat.persistent_heat_sources,
+    heat.net_county_intensity,
     tiles.export_map_tiles,
     events.fire_events,
     fronts.fire_front_history,
@@ -90,6 +92,7 @@ BATCH_JOBS = (
     diagnostics.residual_choropleth,
     diagnostics.yearly_backtest,
     diagnostics.state_intensity_models,
+    intervals.intensity_prediction_intervals,
     scoring.save_intensity_model,
     scoring.apply_intensity_model,
     scoring.score_raw_deliveries,

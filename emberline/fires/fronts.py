@@ -161,6 +161,7 @@ def daily_summary(history: FireHistory) -> DataFrame:
             *(F.expr(f"count_if(fact = '{fact}') AS {fact}") for fact in ("active_cells", *counted)),
             *(F.max(direction).alias(direction) for direction in _REACHES),
         )
+        .withColumn("active_hull", _octagon())
         .withColumns(
             {
                 "burned_cells": F.sum("new_cells").over(so_far),
@@ -183,6 +184,7 @@ def daily_summary(history: FireHistory) -> DataFrame:
             (F.col("active_sides") / CELLS_PER_DEGREE).alias("front_length"),
             (F.col("sides") / CELLS_PER_DEGREE).alias("outline_length"),
             _octagon().alias("hull"),
+            "active_hull",
         )
     )
 
@@ -190,8 +192,9 @@ def daily_summary(history: FireHistory) -> DataFrame:
 def fire_front_history(
     spark: SparkSession, tables: str, output: str | None = None, gap_days: int = GAP_DAYS
 ) -> DataFrame:
-    """Each fire's growth, fronts, mergers and splits per day, with an eight-sided ``hull`` of its burned ground.
+    """Each fire's growth, fronts, mergers and splits per day.
 
+    ``hull`` is an octagon around the ground burned so far, and ``active_hull`` one around what burns that day.
     The cells of every front, the lineage of the fronts and the exact outlines are written under ``output``;
     ``outline_on`` draws any day from the latter.
     """

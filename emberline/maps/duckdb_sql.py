@@ -25,6 +25,17 @@ SELECT {cells(128)}, count(DISTINCT month(acq_date))::INT AS months, count(DISTI
 FROM {DATED} GROUP BY ALL HAVING months >= 6
 """
 
+NET_COUNTY_INTENSITY = f"""
+SELECT county, year(acq_date)::INT AS year, sum(frp) AS total_frp,
+       coalesce(sum(frp) FILTER (copy > 1), 0) AS repeated_frp,
+       coalesce(sum(frp) FILTER (copy = 1 AND months IS NOT NULL), 0) AS heat_source_frp,
+       coalesce(sum(frp) FILTER (copy = 1 AND months IS NULL), 0) AS wildfire_frp
+FROM (SELECT *, {cells(128)},
+             row_number() OVER (PARTITION BY county, x, y, acq_date, acq_time ORDER BY frp DESC) AS copy
+      FROM {MEASURED})
+LEFT JOIN ({PERSISTENT_HEAT_SOURCES}) USING (cell_x, cell_y) GROUP BY ALL
+"""
+
 INTENSITY_DENSITY_CLASSES = f"""
 WITH densities AS (
     SELECT geoid, area, coalesce(total, 0) AS total_frp, total_frp / area AS density, round(density, 6) AS level

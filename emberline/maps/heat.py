@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.detections import dated, tally, tally_columns, tally_sums
+from emberline.detections import dated, measured, tally, tally_columns, tally_sums
 from emberline.functions.grid import cell_columns
 from emberline.functions.values import comparable, finite, is_finite
 from emberline.operators.breaks import natural_breaks
 from emberline.operators.joins import Lookup
 from emberline.sources.storage import materialize, output_folder, write_parquet
-from emberline.sources.tables import read_table
+from emberline.sources.tables import DETECTION_KEY, read_table
 
 MAP_CLASSES = 5
+# A standing heat source is a cell of this grid that is hot in this many months of the year.
+SOURCE_CELLS_PER_DEGREE, SOURCE_MONTHS = 128, 6
 
 
 def heatmap_pyramid(spark: SparkSession, tables: str, output: str | None = None, max_zoom: int = 7) -> DataFrame:
@@ -49,11 +51,9 @@ def natural_break_classes(
     return means.join(classed, ["map_class"]).select("cell_x", "cell_y", "total_frp", "map_class", "class_mean")
 
 
-def persistent_heat_sources(
-    spark: SparkSession, tables: str, min_months: int = 6, cells_per_degree: int = 128
-) -> DataFrame:
-    """The cells that are hot in many different months of the year, as flares and furnaces are and wildfires are not."""
-    daily = tally(dated(read_table(spark, tables, "detections")), *cell_columns(cells_per_degree), "acq_date")
+def heat_sources(detections: DataFrame, min_months: int, cells_per_degree: int) -> DataFrame:
+    """The cells with dated detections in at least ``min_months`` months of the year, and their totals."""
+    daily = tally(dated(detections), *cell_columns(cells_per_degree), "acq_date")
     return (
         daily.groupBy("cell_x", "cell_y")
         .agg(
@@ -65,3 +65,32 @@ def persistent_heat_sources(
         )
         .where(F.col("months") >= min_months)
     )
+
+
+def persistent_heat_sources(
+    spark: SparkSession, tables: str, min_months: int = SOURCE_MONTHS, cells_per_degree: int = SOURCE_CELLS_PER_DEGREE
+) -> DataFrame:
+    """The cells that are hot in many different months of the year, as flares and furnaces are and wildfires are not."""
+    return heat_sources(read_table(spark, tables, "detections"), min_months, cells_per_degree)
+
+
+def net_county_intensity(spark: SparkSession, tables: str, min_months: int = SOURCE_MONTHS) -> DataFrame:
+    """Each county's yearly intensity, and what is left as wildfire without resent rows and standing heat sources.
+
+    Copies of a detection within a county count once, with their greatest power.
+    """
+    detections, cell = read_table(spark, tables, "detections"), ["cell_x", "cell_y"]
+    sources = Lookup(heat_sources(detections, min_months, SOURCE_CELLS_PER_DEGREE).select(*cell, "months"))
+    placed = measured(detections).select("county", *DETECTION_KEY, "frp", *cell_columns(SOURCE_CELLS_PER_DEGREE))
+    return (
+        sources.join(placed, cell, "left")
+        .groupBy("county", *DETECTION_KEY, F.col("months").isNotNull().alias("is_source"))
+        .agg(F.sum("frp").alias("as_stored"), F.max("frp").alias("once"))
+        .groupBy("county", F.year("acq_date").alias("year"))
+        .agg(
+            F.expr("sum(as_stored) AS total_frp"),
+            F.expr("sum(as_stored - once) AS repeated_frp"),
+            F.expr("sum(if(is_source, once, 0D)) AS heat_source_frp"),
+            F.expr("sum(if(is_source, 0D, once)) AS wildfire_frp"),
+        )
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.values import all_finite
+from emberline.models.moments import varies
 from emberline.models.splits import DEFAULT_SEED
 from emberline.session import side_by_side
 from emberline.sources.storage import materialize
@@ -31,7 +32,7 @@ def _profiles(detections: DataFrame, counties: DataFrame) -> tuple[DataFrame, in
     )
     spread = means.agg(*(F.array(F.avg(name), F.stddev_samp(name)) for name in ATTRIBUTES)).first()
     standard = {
-        name: (F.col(name) - mean) / deviation if deviation and deviation > 1e-12 * abs(mean) else F.lit(0.0)
+        name: (F.col(name) - mean) / deviation if deviation and varies(deviation, mean) else F.lit(0.0)
         for name, (mean, deviation) in zip(ATTRIBUTES, spread)
     }
     profiles = means.withColumns(standard).withColumn("features", array_to_vector(F.array(*ATTRIBUTES)))

@@ -44,6 +44,8 @@ def test_a_fire_is_followed_as_its_fronts_merge_and_split(spark, tmp_path):
     assert_same_rows(lengths, [(1, 8, 8), (2, 8, 8), (3, 6, 12)])
     (((hull,),),) = rows_of(history.where("burned_cells = 5").select("hull"))
     assert {(vertex["x"], vertex["y"]) for vertex in hull} == set(box(0, 0, 5 * CELL, CELL))
+    (((active_hull,),),) = rows_of(history.where("burned_cells = 3").select("active_hull"))
+    assert {(vertex["x"], vertex["y"]) for vertex in active_hull} == set(box(CELL, 0, 4 * CELL, CELL))
 
     outline = spark.read.parquet(f"{tmp_path}/out/outline")
     first, last = (outline_on(outline, date(2020, 7, day)) for day in (1, 3))
@@ -67,9 +69,12 @@ def test_outlines_and_fronts_equal_counting_cell_sides(spark, awkward_tables, tm
     for fire_day in {cell[:4] for cell in cells}:
         burned = {cell[4:] for cell in cells if cell[:3] == fire_day[:3] and cell[3] <= fire_day[3]}
         active = {cell[4:] for cell in cells if cell[:4] == fire_day}
-        expected.append((*fire_day, len(active), len(burned), open_length(active, burned), open_length(burned, burned)))
+        lengths = (open_length(own, burned) for own in (active, burned))
+        wests = (min(own)[0] * CELL for own in (active, burned))
+        expected.append((*fire_day, len(active), len(burned), *lengths, *wests))
     measures = ["active_cells", "burned_cells", "front_length", "outline_length"]
-    assert_same_rows(fire_front_history(spark, awkward_tables).select(*name, "acq_date", *measures), expected)
+    measures += [f"array_min({hull}[0].x)" for hull in ("active_hull", "hull")]
+    assert_same_rows(fire_front_history(spark, awkward_tables).selectExpr(*name, "acq_date", *measures), expected)
 
 
 @pytest.mark.parametrize("either_size", ["cramped"], indirect=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from emberline.models.drift import feature_drift
 from emberline.models.features import GROUP_KEY, LABEL, IncompleteGroupsError, archive_features
 from emberline.models.fire_power import detection_intensity_model
 from emberline.models.forecast import forecast_next_month
+from emberline.models.intervals import error_bounds, intensity_prediction_intervals
 from emberline.models.regimes import county_fire_regimes
 from emberline.models.scoring import score_raw_deliveries
 from emberline.models.severity import severe_month_classifier
@@ -197,6 +199,24 @@ def test_the_saved_model_scores_new_deliveries(spark, tables, groups):
     assert scored.prediction.to_numpy() == pytest.approx(fitted(groups, new), abs=1e-5)
 
 
+@pytest.mark.parametrize("coverage", [0.5, 0.9])
+def test_prediction_intervals_hold_their_share_of_held_out_groups(spark, tables, coverage):
+    rows = intensity_prediction_intervals(spark, tables, coverage).toPandas()
+    assert rows[LABEL].between(rows.lower, rows.upper).mean() == pytest.approx(coverage, abs=1.5 / math.sqrt(len(rows)))
+    assert rows.prediction.between(rows.lower, rows.upper).all()
+
+
+@pytest.mark.parametrize(("count", "bounds"), [(18, (-math.inf, math.inf)), (19, (1, 19)), (99, (5, 95))])
+def test_error_bounds_are_order_statistics_with_room_for_one_more(spark, count, bounds):
+    assert error_bounds(spark.range(count).selectExpr("id + 1D AS error"), Fraction(9, 10)) == bounds
+
+
+def test_a_feature_that_varies_by_arithmetic_noise_alone_scales_to_zero(spark, tmp_path):
+    rows = [detection(county=str(n), ch_mean=0.1, temp_max=float(n)) for n in (1, 3, 5) for _ in range(n)]
+    scaled = estimators.scaled_features(spark, write_tables(tmp_path, detections=rows))
+    assert_same_rows(scaled.select("features"), [([*[0.0] * 7, n / 2],) for n in (1, 3, 5)])
+
+
 def test_drift_shows_in_the_shifted_column_and_year_only(spark, tmp_path):
     archive = [detection(elev_mean=float(n)) for n in range(1, 101)]
     same = [raw_detection(elev_mean=str(n), received_at=instant("2020-12-31 23:59")) for n in range(1, 101)]
@@ -292,6 +312,7 @@ def test_fewer_profiles_than_regimes(spark, tmp_path):
         diagnostics.residual_choropleth,
         diagnostics.yearly_backtest,
         diagnostics.state_intensity_models,
+        intensity_prediction_intervals,
         county_fire_regimes,
     ],
 )
