@@ -88,8 +88,9 @@ def test_rings_smaller_than_the_tolerance_stay_rings_of_the_same_direction(spark
     check_thinned(spark, write_tables(tmp_path, counties=layer))
 
 
-def test_natural_classes_rise_with_intensity_and_are_nearly_the_best(spark, tables):
-    cells = natural_break_classes(spark, tables).toPandas().sort_values("total_frp")
+@pytest.mark.parametrize("source", ["tables", "awkward_tables"])
+def test_natural_classes_rise_with_intensity_and_are_nearly_the_best(spark, request, source):
+    cells = natural_break_classes(spark, request.getfixturevalue(source)).toPandas().sort_values("total_frp")
     assert cells.map_class.is_monotonic_increasing
     assert set(cells.map_class) == {1, 2, 3, 4, 5}
     assert np.allclose(cells.class_mean, cells.groupby("map_class").total_frp.transform("mean"))

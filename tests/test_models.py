@@ -24,7 +24,7 @@ from emberline.models.scoring import score_raw_deliveries
 from emberline.models.severity import severe_month_classifier
 from emberline.plans.prediction import predict, predict_fire_intensity
 from emberline.sources.tables import ATTRIBUTES, read_table
-from tests import awkward
+from tests import awkward, seasons
 from tests.support import assert_same_rows, detection, instant, raw_detection, rows_of, run_sql, write_tables
 
 FEATURES, KEY = list(ATTRIBUTES), list(GROUP_KEY)
@@ -56,6 +56,12 @@ def with_changed_detections(spark, tables, folder, change):
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=["sample", "built"])
+def tables(request, tables, tmp_path_factory):
+    """The sample tables, and then small ones with odd rows and a dominant county."""
+    return tables if request.param == "sample" else write_tables(tmp_path_factory.mktemp("seasons"), **seasons.tables())
+
+
 @pytest.fixture(scope="module")
 def groups(tables):
     return run_sql(f"SELECT * FROM {complete_groups('detections')} LEFT {IN_COUNTIES}", tables).to_pandas()
