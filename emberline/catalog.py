@@ -1,4 +1,4 @@
-"""The jobs that the command line offers besides the five numbered tasks."""
+"""The jobs that the command line offers besides the five numbered tasks, and what their options mean."""
 
 from __future__ import annotations
 
@@ -121,3 +121,57 @@ STREAM_JOBS = {
     "intensity_alerts": tagged.IntensityAlerts,
     "latest_revisions": tagged.LatestRevisions,
 }
+
+# Every parameter of a task, job or stream becomes an option, and needs an entry here.
+OPTION_HELP = {
+    "bytes_per_batch": "the most input that one batch takes from a backlog",
+    "cells_per_degree": "how fine the grid is",
+    "classes": "the number of colour classes",
+    "counties": "the county layer: a shapefile, zipped or not, or Parquet",
+    "county": "the county's exact name",
+    "coverage": "the chance with which an interval holds the true value",
+    "detections": "the detections: tab-separated files for the preparation, its Parquet output for other tasks",
+    "east": "the window's greatest longitude",
+    "end": "the last day to include",
+    "first_year": "the first year to include",
+    "gap_days": "how many days apart two detections may be and still belong together",
+    "inbox": "the folder in which Parquet files arrive",
+    "last_year": "the last year to include",
+    "map_end": "the choropleth's last day",
+    "map_start": "the choropleth's first day",
+    "max_delay_days": "how many days after its observation a row may arrive",
+    "max_zoom": "the finest zoom level",
+    "min_groups": "the fewest county-months that a model is fitted on",
+    "min_months": "in how many months of the year a standing heat source is hot",
+    "min_points": "how many points within reach make a core point",
+    "min_share": "the least share of a perimeter that is reported",
+    "min_zoom": "the coarsest zoom level",
+    "mllib": "tune with Spark's CrossValidator, one fit at a time",
+    "model": "the folder of the saved model",
+    "multiline": "allow line breaks within quoted values",
+    "north": "the window's greatest latitude",
+    "output": "the folder to write to",
+    "places": "how many places each ranking has",
+    "quiet_days": "the days without a detection after which a fire counts as a new one",
+    "rank_end": "the ranking's last day",
+    "rank_start": "the ranking's first day",
+    "reach": "how far to search, in degrees",
+    "regimes": "the number of clusters",
+    "satellite_a": "the name of one satellite",
+    "satellite_b": "the name of the other satellite",
+    "seed": "the seed of the random choices",
+    "share": "a share of all rows, from 0 to 1",
+    "show_best": "report the winning parameters",
+    "south": "the window's least latitude",
+    "start": "the first day to include",
+    "state": "the state's two-digit code",
+    "statement": "the SQL to run",
+    "strict": "fail on incomplete groups instead of dropping them",
+    "tables": "the folder that holds one NAME.parquet per table",
+    "test_year": "the year to score; the model learns from the earlier ones",
+    "thresholds": "the yearly totals at which to raise an alert",
+    "tolerance": "how far an outline may move, in degrees",
+    "west": "the window's least longitude",
+    "within_minutes": "how far apart the two sightings may be",
+    "year": "the year whose months are forecast",
+}

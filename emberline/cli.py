@@ -13,26 +13,12 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from emberline.catalog import BATCH_JOBS, STREAM_JOBS
+from emberline.catalog import BATCH_JOBS, OPTION_HELP, STREAM_JOBS
 from emberline.functions.dates import parse_month_first
 from emberline.plans.runner import TASKS, Settings, delivered, run_tasks
 from emberline.session import get_session
 from emberline.sql import run_statement
 
-_HELP = {
-    "detections": "the detections: tab-separated files for the preparation, its Parquet output for other tasks",
-    "counties": "the county layer: a shapefile, zipped or not, or Parquet",
-    "tables": "the folder that holds one NAME.parquet per table",
-    "output": "the folder to write to",
-    "inbox": "the folder in which Parquet files arrive",
-    "county": "the county's exact name",
-    "state": "the state's two-digit code",
-    "multiline": "allow line breaks within quoted values",
-    "mllib": "tune with Spark's CrossValidator, one fit at a time",
-    "show_best": "report the winning parameters",
-    "strict": "fail on incomplete groups instead of dropping them",
-}
-
 
 def _month_first(text: str) -> str:
     try:
@@ -71,7 +57,7 @@ def _add_command(
             f"--{name.replace('_', '-')}",
             required=required,
             default=argparse.SUPPRESS,
-            help=(_HELP.get(name, "") + shown).strip(),
+            help=OPTION_HELP[name] + shown,
             **_reading(parameter),
         )
     return command

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,11 @@ def get_session(values: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("emberline").config(map={**SESSION_DEFAULTS, **(values or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))

@@ -11,6 +11,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from emberline.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -109,7 +111,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="emberline-")
     if context.getCheckpointDir() is None:

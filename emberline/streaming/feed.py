@@ -143,8 +143,8 @@ class DistinctDetections(StreamJob):
 class ConfirmedCells(StreamJob):
     """Confirm fires by matching the two satellites: the same cell seen by both within an hour.
 
-    Each side is first reduced to its distinct cells and minutes. The hour is part of the join key, so a cell
-    that is always hot is compared only with its sightings of the neighbouring hours.
+    Each side is first reduced to its distinct cells and minutes. A period of a few hours is part of the join
+    key, so a cell that is always hot is compared only with its sightings of about the same time.
     """
 
     source = "raw_detections"
@@ -166,12 +166,15 @@ class ConfirmedCells(StreamJob):
             sightings.mapInArrow(_without_copies, sightings.schema)
             .withWatermark("seen", f"{self.max_delay_days + 1} days")
             .dropDuplicates()
-            .withColumn("period", F.floor(F.unix_seconds("seen") / (60 * max(self.within_minutes, 1))))
         )
 
+    def _period(self, minutes_later: int) -> Column:
+        return F.floor((F.unix_seconds("seen") / 60 + minutes_later) / max(4 * self.within_minutes, 1))
+
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
-        a, b = (self._sightings(arriving, satellite) for satellite in (self.satellite_a, self.satellite_b))
-        b = b.withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
+        reached = F.sequence(self._period(-self.within_minutes), self._period(self.within_minutes))
+        a = self._sightings(arriving, self.satellite_a).withColumn("period", self._period(0))
+        b = self._sightings(arriving, self.satellite_b).withColumn("period", F.explode(reached))
         margin = f"INTERVAL {self.within_minutes} MINUTES"
         matches = f"""a.cell_x = b.cell_x AND a.cell_y = b.cell_y AND a.period = b.period
                       AND b.seen >= a.seen - {margin} AND b.seen <= a.seen + {margin}"""

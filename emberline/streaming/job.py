@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberline.session import SHUFFLE_PARTITIONS, settings, task_count
+from emberline.session import SHUFFLE_PARTITIONS, is_local, settings, task_count
 from emberline.sources.storage import exists, is_file, output_folder, qualified, total_bytes
 from emberline.sources.tables import OPTIONAL_COLUMNS, TABLES, Columns, ddl, read_table, table_path
 
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 BYTES_PER_BATCH = 64 << 30
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class OutOfOrderError(ValueError):
     """Files reached the inbox so far out of order that some of their rows found their state already dropped."""
@@ -40,6 +43,14 @@ def store_batches(rows: DataFrame, mode: str, store: Callable[[DataFrame, int],
     return rows.writeStream.outputMode(mode).foreachBatch(handle)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Unless the session says otherwise: one state partition per core and, on a cluster, state outside the heap."""
+    chosen = {SHUFFLE_PARTITIONS: str(task_count(spark))}
+    if not is_local(spark):
+        chosen[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ON_DISK)
+    return chosen
+
+
 def _require_nothing_dropped(query: StreamingQuery) -> None:
     for progress in query.recentProgress:
         if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
@@ -86,13 +97,10 @@ class StreamJob(ABC):
         return job.result()
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        """Start processing, ``every`` so often (such as ``"1 minute"``), or else only what has already arrived.
-
-        State is never coalesced, so a session that names no number of shuffle partitions gets one per core.
-        """
+        """Start processing, ``every`` so often (such as ``"1 minute"``), or else only what has already arrived."""
         writers = self.writers(self._arriving())
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with settings(self.spark, {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
+        with settings(self.spark, _state_settings(self.spark)):
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in writers.items()

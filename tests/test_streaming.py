@@ -81,6 +81,15 @@ def test_catching_up_again_takes_the_unseen_files_however_old(spark, tmp_path):
         assert_same_rows(episodes.select("end_date", "detections"), [(date(2020, 7, day), day)])
 
 
+def test_on_a_cluster_state_is_kept_on_disk(tmp_path, job_of, deliver, monkeypatch):
+    monkeypatch.setattr("emberline.streaming.job.is_local", lambda _: False)
+    job = job_of(feed.DistinctDetections)
+    for _ in range(2):
+        deliver(job, [raw_detection()])
+    assert job.result().count() == 1
+    assert "RocksDB" in (tmp_path / "output/checkpoints/distinct/offsets/0").read_text()
+
+
 def received_in(*years):
     """One file per year, each with one timely row."""
     return ([raw_detection(acq_date=f"{year}-07-01", received_at=instant(f"{year}-07-02"))] for year in years)
@@ -106,6 +115,14 @@ def test_a_job_without_rows_has_an_empty_table(job_of, deliver, job_class):
     assert job.result().isEmpty()
 
 
+def state_after_running(job):
+    """The number of rows that each of the job's stateful steps holds once the inbox is worked off."""
+    queries = job.start()
+    for query in queries:
+        query.awaitTermination()
+    return [state["numRowsTotal"] for query in queries for state in query.lastProgress["stateOperators"]]
+
+
 @pytest.mark.parametrize("job_class", [feed.CountyDailyIntensity, feed.DistinctDetections])
 def test_late_rows_are_set_aside_and_old_state_is_dropped(spark, tmp_path, job_of, deliver, job_class):
     job, place = job_of(job_class), {"x": "-122.6", "y": "35.6"}
@@ -113,10 +130,7 @@ def test_late_rows_are_set_aside_and_old_state_is_dropped(spark, tmp_path, job_o
     next_year = instant("2021-07-02")
     rows = [raw_detection(**place, acq_date=day, received_at=next_year) for day in ("2021-07-01", "2020-07-01", None)]
     write_rows(tmp_path / "inbox" / "later.parquet", job.source, rows)
-    queries = job.start()
-    for query in queries:
-        query.awaitTermination()
-    assert [state["numRowsTotal"] for query in queries for state in query.lastProgress["stateOperators"]] == [1]
+    assert state_after_running(job) == [1]
     assert job.result().count() == 2
     assert_same_rows(spark.read.parquet(f"{job.output}/set_aside").select("acq_date"), [("2020-07-01",), (None,)])
 
@@ -130,6 +144,14 @@ def test_a_sighting_waits_a_week_for_its_confirmation(job_of, deliver):
     assert_same_rows(job.result(), [(64, 64, instant("2020-07-02 00:30"), instant("2020-07-01 23:30"))])
 
 
+def test_sightings_that_can_no_longer_match_are_forgotten(tmp_path, job_of, deliver):
+    job = job_of(feed.ConfirmedCells)
+    deliver(job, [raw_detection(x=str(x), satellite=name) for x in range(3) for name in ("KA", "KB")])
+    write_rows(tmp_path / "inbox" / "later.parquet", job.source, *received_in(2021))
+    assert sorted(state_after_running(job)) == [0, 1, 1]
+    assert job.result().count() == 3
+
+
 def test_a_late_row_joins_two_episodes(job_of, deliver):
     job = job_of(tagged.BurningEpisodes)
     deliver(job, [detection(acq_date="2020-07-01"), detection(acq_date="2020-07-05")])

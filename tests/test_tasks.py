@@ -206,6 +206,15 @@ def test_a_task_runs_by_number_or_name(spark, archive, counties, tmp_path, capsy
     assert "already exists" in capsys.readouterr().err
 
 
+def test_a_stream_runs_from_the_command_line(spark, tmp_path, capsys):
+    command = f"stream intensity_alerts --inbox {tmp_path}/inbox --output {tmp_path}/out --thresholds 77 999".split()
+    assert cli.main(command) == 1
+    assert "does not exist" in capsys.readouterr().err
+    write_rows(tmp_path / "inbox/first.parquet", "detections", [detection(frp=80.0)])
+    assert cli.main(command) == 0
+    assert "77|2020-07-01|" in capsys.readouterr().out
+
+
 def test_a_job_takes_its_parameters_as_options(spark, awkward_tables, tmp_path):
     command = f"job persistent_heat_sources --tables {awkward_tables} --min-months 7 --save {tmp_path}/out"
     assert cli.main(command.split()) == 0
