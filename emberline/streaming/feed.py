@@ -155,17 +155,24 @@ class ConfirmedCells(StreamJob):
     within_minutes: int = 60
 
     def _sightings(self, raw: DataFrame, satellite: str) -> DataFrame:
+        """One satellite's distinct cells and minutes.
+
+        The other rows pass the watermark too, without a cell, so that it moves on while this satellite is silent.
+        """
         seen = utc_instant(valid_date("acq_date"), minute_of_day("acq_time"))
+        position = (F.when(F.col("satellite") == satellite, number(axis)).alias(axis) for axis in "xy")
         sightings = (
-            raw.where((F.col("satellite") == satellite) & is_timely(self.max_delay_days))
-            .select(number("x").alias("x"), number("y").alias("y"), seen.alias("seen"))
-            .where(is_on_earth(F.col("x"), F.col("y")) & F.col("seen").isNotNull())
+            raw.where(is_timely(self.max_delay_days))
+            .select(*position, seen.alias("seen"))
+            .withColumns({axis: F.when(is_on_earth(F.col("x"), F.col("y")), F.col(axis)) for axis in "xy"})
             .select(*cell_columns(CELLS_PER_DEGREE), "seen")
         )
         return (
             sightings.mapInArrow(_without_copies, sightings.schema)
+            .where(F.col("seen").isNotNull())
             .withWatermark("seen", f"{self.max_delay_days + 1} days")
             .dropDuplicates()
+            .where(F.col("cell_x").isNotNull())
         )
 
     def _period(self, minutes_later: int) -> Column:

@@ -148,7 +148,8 @@ def test_sightings_that_can_no_longer_match_are_forgotten(tmp_path, job_of, deli
     job = job_of(feed.ConfirmedCells)
     deliver(job, [raw_detection(x=str(x), satellite=name) for x in range(3) for name in ("KA", "KB")])
     write_rows(tmp_path / "inbox" / "later.parquet", job.source, *received_in(2021))
-    assert sorted(state_after_running(job)) == [0, 1, 1]
+    # Only one satellite has reported since. The join and both of its inputs hold that one row and nothing older.
+    assert state_after_running(job) == [1, 1, 1]
     assert job.result().count() == 3
 
 
