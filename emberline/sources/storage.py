@@ -124,10 +124,15 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return output or f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def _detached(rows: DataFrame) -> DataFrame:
+    """The rows, ready for a checkpoint, under new column identities so that they can be joined to their source."""
+    shared_folder(rows.sparkSession)
+    return rows.toDF(*rows.columns)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, which outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _detached(rows).checkpoint()
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -137,8 +142,8 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     the session unserializable, which breaks every ``pyspark.ml`` model that carries a training summary.
     """
     name = unique_name("measures")
-    observed = rows.observe(name, *(measure.alias(label) for label, measure in measures.items()))
-    stored = materialize(observed)
+    observed = _detached(rows).observe(name, *(measure.alias(label) for label, measure in measures.items()))
+    stored = observed.checkpoint()
     values = observed._jdf.queryExecution().observedMetrics().apply(name)
     return stored, {label: values.get(place) for place, label in enumerate(measures)}
 

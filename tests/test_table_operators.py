@@ -50,6 +50,13 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(sizes) < 6_000
 
 
+def test_a_salted_join_needs_no_adaptive_execution(spark):
+    large = spark.range(3000).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "id")
+    with settings(spark, {BROADCAST_BYTES: "0", ROWS_PER_TASK: "100", "spark.sql.adaptive.enabled": "false"}):
+        sizes = large.groupBy("key").count()
+        assert_same_rows(Lookup(sizes).join(large, ["key"]), large.join(sizes, "key"))
+
+
 def test_components_of_long_chains_stars_and_random_links(spark, either_size):
     draw = random.Random(1)
     chain = draw.sample(range(600), 600)
