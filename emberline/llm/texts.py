@@ -122,8 +122,9 @@ def per_text(
         blocks = (compute(Texts.from_arrow(values[rows])) for rows in block_ranges(values, block_bytes))
         return pa.chunked_array([block.cast(arrow_type) for block in blocks], arrow_type).combine_chunks()
 
+    content = (F.col(text) if isinstance(text, str) else text).cast("binary")
     # Declared non-deterministic only so that Spark does not compute it a second time for a filter on its result.
-    return F.arrow_udf(in_blocks, data_type).asNondeterministic()(F.coalesce(text, F.lit("")).cast("binary"))
+    return F.arrow_udf(in_blocks, data_type).asNondeterministic()(F.coalesce(content, F.lit(b"")))
 
 
 def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
