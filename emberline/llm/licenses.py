@@ -16,7 +16,8 @@ from emberline.llm.license_rules import DEFAULT_RULEBOOK, FAMILIES, OTHER_SENTEN
 LICENSE_COLUMNS = ("license", "family", "licenses", "sentence_ids")
 
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[#*;%>/!]++|--++|<!--)"
-_SENTENCE_END = r"""(?<=[.!?])["')]*+\s|\n[ \t\r]*+\n"""
+# A full stop, unless it shortens "version" or "number", or an empty line.
+_SENTENCE_END = r"""[.!?](?<!\b(?:v|ver|no)\.)["')]*+\s|\n[ \t\r]*+\n"""
 # Everything but letters, digits and the dot inside a version number.
 _NOISE = r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++"
 
