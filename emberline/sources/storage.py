@@ -151,4 +151,5 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
 def write_parquet(rows: DataFrame, path: str, *partition_by: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows and return them as stored, so that later steps do not compute them again."""
     rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
