@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.detections import tally
 from emberline.operators.containment import RegionIndex
+from emberline.session import side_by_side
 from emberline.sources.boundaries import read_edition
 from emberline.sources.storage import materialize, output_folder, write_parquet
-from emberline.sources.tables import read_table
+from emberline.sources.tables import COUNTIES, COUNTY_ATTRIBUTES, read_table
 
 
 def compare_edition(counties: DataFrame, records: DataFrame) -> DataFrame:
     """One row per geoid with its ``old`` and ``new`` record, either of which may be null, and the ``change``.
 
     Of a geoid's records the last one in the greatest file name counts, and a null shape keeps the old one.
-    A state that the edition has no record for is taken to be unchanged, not abolished.
+    A state that the edition has no record for is taken to be unchanged, not abolished. Every further column of the
+    county table is carried through, with the edition's value where that has one.
     """
     records = records.where(F.col("geoid").isNotNull())
-    record = F.struct("name", "statefp", "geometry")
+    columns = [name for name in counties.columns if name != "geoid"]
+    record = F.struct(*(name for name in columns if name in records.columns))
     edition = records.groupBy("geoid").agg(F.max_by(record, F.struct("file_name", "record_no")).alias("sent"))
+
+    def merged(name: str) -> str:
+        if name not in records.columns:
+            return f"old.`{name}`"
+        return f"sent.`{name}`" if name in COUNTY_ATTRIBUTES else f"coalesce(sent.`{name}`, old.`{name}`) AS `{name}`"
+
     covered = records.select("statefp", F.lit(True).alias("covered")).distinct()
     return (
         counties.join(covered, "statefp", "left")
-        .select("geoid", "covered", record.alias("old"))
+        .select("geoid", "covered", F.struct(*columns).alias("old"))
         .join(edition, "geoid", "full")
         .selectExpr(
             "geoid",
             "old",
-            """CASE WHEN sent IS NOT NULL
-                    THEN struct(sent.name, sent.statefp, coalesce(sent.geometry, old.geometry) AS geometry)
-                    WHEN covered IS NULL THEN old END AS new""",
+            f"""CASE WHEN sent IS NOT NULL THEN struct({", ".join(map(merged, columns))})
+                     WHEN covered IS NULL THEN old END AS new""",
         )
         .selectExpr("*", "old.geometry != new.geometry AS redrawn")
         .selectExpr(
@@ -43,13 +53,22 @@ def compare_edition(counties: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def merge_boundary_edition(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write the county table of the new edition and a history of the rows it replaces; report every change."""
+    """Write the county table of the new edition and a history of the rows it replaces; report every change.
+
+    A county that is added without a shape cannot be part of the table, and is written to ``shapeless`` instead.
+    """
     output = output_folder(spark, output, "county-edition")
-    records = read_edition(read_table(spark, tables, "boundary_files"), f"{output}/unreadable")
-    changes = materialize(compare_edition(read_table(spark, tables, "counties"), records))
-    replaced = changes.where(F.col("change").isin("changed", "removed"))
-    write_parquet(replaced.select("geoid", "old.*", "change"), f"{output}/history")
-    write_parquet(changes.where("new IS NOT NULL").select("geoid", "new.*"), f"{output}/counties")
+    counties = read_table(spark, tables, "counties", keep_others=True)
+    further = (name for name, kind in counties.dtypes if kind == "string" and name not in COUNTIES)
+    records = read_edition(read_table(spark, tables, "boundary_files"), f"{output}/unreadable", *further)
+    changes = materialize(compare_edition(counties, records))
+    current = changes.where("new IS NOT NULL").select("geoid", "new.*")
+    results = {
+        "history": changes.where(F.col("change").isin("changed", "removed")).select("geoid", "old.*", "change"),
+        "counties": current.where("geometry IS NOT NULL"),
+        "shapeless": current.where("geometry IS NULL"),
+    }
+    side_by_side(spark, *(partial(write_parquet, rows, f"{output}/{name}") for name, rows in results.items()))
     return changes.selectExpr("geoid", "change", "old.name AS old_name", "new.name AS new_name", "redrawn")
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.detections import dated, tally
 from emberline.functions.dates import year_month
+from emberline.functions.values import finite_sum
 from emberline.operators.joins import Lookup
-from emberline.session import side_by_side
-from emberline.sources.storage import materialize, output_folder
+from emberline.sources.storage import materialize_measuring, output_folder
 from emberline.sources.tables import DETECTION_KEY, DETECTIONS, read_table
 from emberline.sources.versioned import VersionedTable
 
@@ -37,6 +38,10 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_key", F.struct(*DETECTION_KEY))
 
 
+def _is_upsert() -> Column:
+    return F.col("op") == UPSERT
+
+
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The winning upsert or retraction of each detection. Other operations are ignored."""
     rest = F.struct(*(name for name in revisions.columns if name not in DETECTION_KEY))
@@ -52,31 +57,37 @@ class Merge:
     """A set of revisions, ready to be applied. The archive is not shuffled unless their keys outgrow a broadcast."""
 
     def __init__(self, revisions: DataFrame):
-        self._winners = materialize(latest_revisions(revisions))
-        self._keys = Lookup(_keyed(self._winners).select("_key", (F.col("op") == UPSERT).alias("_is_upsert")))
+        self._winners, seen = materialize_measuring(latest_revisions(revisions), upserts=F.count_if(_is_upsert()))
+        self._upserts = seen["upserts"]
+        self._keys = Lookup(_keyed(self._winners).select("_key", _is_upsert().alias("_is_upsert")))
+
+    def marked(self, archive: DataFrame) -> DataFrame:
+        """The archive and the winning upserts, with whether each row is ``_revised`` and whether it is ``_replaced``."""
+        joined = self._keys.join(_keyed(archive), ["_key"], "left")
+        is_revised = F.col("_is_upsert").isNotNull()
+        old = joined.select(*archive.columns, is_revised.alias("_revised"), is_revised.alias("_replaced"))
+        return old.union(self._winners.where(_is_upsert()).select(*archive.columns, F.lit(True), F.lit(False)))
 
     def apply(self, archive: DataFrame) -> DataFrame:
         """The archive without the rows of revised keys, plus the winning upserts, in the archive's own columns."""
-        untouched = self._keys.join(_keyed(archive), ["_key"], "left_anti").select(*archive.columns)
-        return untouched.unionByName(self._winners.where(F.col("op") == UPSERT).select(*archive.columns))
+        return self.marked(archive).where("NOT _replaced").select(*archive.columns)
 
-    def affected(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is revised."""
-        return self._keys.join(_keyed(rows), ["_key"], "left_semi").select(*rows.columns)
-
-    def counts(self, archive: DataFrame) -> MergeCounts:
-        """How many keys ``apply`` inserts into this archive, updates and deletes."""
-        present = self._keys.join(_keyed(archive).select("_key"), ["_key"]).distinct()
+    def counts(self, replaced: DataFrame) -> MergeCounts:
+        """How many keys are inserted, updated and deleted, given the archive or just its ``replaced`` rows."""
+        present = self._keys.join(_keyed(replaced).select("_key").distinct(), ["_key"])
         updated, deleted = present.agg(F.count_if("_is_upsert"), F.count_if(~F.col("_is_upsert"))).first()
-        return MergeCounts(self._keys.rows.where("_is_upsert").count() - updated, updated, deleted)
+        return MergeCounts(self._upserts - updated, updated, deleted)
 
 
 def merge_detection_revisions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Merge the revisions into the archive. The result becomes a new version of the table at ``output``."""
+    """Merge the revisions into the archive. The result becomes a new version of the table at ``output``.
+
+    The archive is joined once. The rows that the merge replaces are kept as the table's history, and counted there.
+    """
     archive, merge = read_table(spark, tables, "detections"), Merge(read_table(spark, tables, "detection_revisions"))
     merged = VersionedTable(spark, output_folder(spark, output, "merged-archive"), DETECTIONS)
-    _, counts = side_by_side(spark, lambda: merged.replace(merge.apply(archive)), lambda: merge.counts(archive))
-    log.info("Inserted %d keys, updated %d and deleted %d", *counts)
+    merged.replace(merge.marked(archive), taken_out=F.col("_replaced"))
+    log.info("Inserted %d keys, updated %d and deleted %d", *merge.counts(merged.history()))
     return merged.read()
 
 
@@ -87,8 +98,7 @@ def totals_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def _by_month(detections: DataFrame) -> DataFrame:
-    counted = dated(detections).where(F.col("county").isNotNull())
-    return counted.select("county", F.trunc("acq_date", "month").alias("month"), "frp")
+    return dated(detections).where(F.col("county").isNotNull()).withColumn("month", F.trunc("acq_date", "month"))
 
 
 def _named_months(rows: DataFrame) -> DataFrame:
@@ -100,40 +110,52 @@ def monthly_tally(detections: DataFrame) -> DataFrame:
     return _named_months(tally(_by_month(detections), "county", "month"))
 
 
-def refresh_totals(
-    totals: VersionedTable, archive: DataFrame, revisions: DataFrame, new: DataFrame | None = None
-) -> int:
-    """Recompute the totals that the ``new`` revisions touch, by default all of them. Returns how many that are.
+def _in_months(months: Sequence[str]) -> Column:
+    """Whether ``acq_date`` lies in one of the months, in a form that reaches the Parquet scan."""
+    if len(months) == 1:
+        return F.col("acq_date").between(f"{months[0]}-01", f"{months[0]}-31")
+    earlier, later = months[: len(months) // 2], months[len(months) // 2 :]
+    return ((F.col("acq_date") < later[0]) & _in_months(earlier)) | ((F.col("acq_date") > later[0]) & _in_months(later))
+
+
+def refresh_totals(totals: VersionedTable, archive: DataFrame, revisions: DataFrame, new: DataFrame) -> int:
+    """Recompute the totals that revisions touch in the months of the ``new`` ones. Returns how many that are.
 
-    ``revisions`` are all those so far, and ``archive`` is the table before any of them. Totals are worked out
-    anew instead of adjusted, so a refresh may be repeated at will. A detection may be counted where the
-    archive has it or wherever an earlier upsert moved it, and all those totals are touched.
+    ``revisions`` are all those so far, and ``archive`` is the table before any of them. It is joined once, and its
+    other months stay unread. Totals are worked out anew instead of adjusted, so a refresh may be repeated at will.
     """
-    # The span of the revised months reaches the scans, which skip the rest of the archive.
-    months = dated(revisions if new is None else new).agg(year_month(F.min("acq_date")), year_month(F.max("acq_date")))
-    first, last = months.first()
-    if first is None:
+    months = sorted(month for month, in dated(new).select(year_month("acq_date")).distinct().collect())
+    if not months:
         return 0
-    in_span = F.col("acq_date").between(f"{first}-01", f"{last}-31")
-    archive = archive.where(in_span).select(*DETECTION_KEY, "frp", "county")
-    upserts = revisions.where(F.col("op") == UPSERT).select(*archive.columns)
-    merge = Merge(revisions)
-    versions = (merge if new is None else Merge(new)).affected(archive.unionByName(upserts))
-    touched = Lookup(_by_month(versions).drop("frp").distinct())
-    if not touched.count:
-        return 0
-    fresh = tally(touched.join(_by_month(merge.apply(archive)), ["county", "month"], "left_semi"), "county", "month")
-    changes = materialize(_named_months(touched.rows.join(fresh, ["county", "month"], "left")))
-    totals.upsert(changes.where("detections IS NOT NULL"), removed_keys=changes.where("detections IS NULL"))
-    log.info("Refreshed %d county-month totals", touched.count)
-    return touched.count
+    wanted = _in_months(months)
+    revisions, archive = revisions.where(wanted), archive.where(wanted).select(*DETECTION_KEY, "frp", "county")
+    # An upsert that has lost by now may have been counted, in yet another county, by an earlier refresh.
+    former = revisions.where(_is_upsert()).select(*archive.columns, F.lit(True), F.lit(True))
+    remains = ~F.col("_replaced")
+    groups = (
+        _by_month(Merge(revisions).marked(archive).union(former))
+        .groupBy("county", "month")
+        .agg(
+            F.count_if(remains).alias("detections"),
+            finite_sum(F.when(remains, F.col("frp"))).alias("total_frp"),
+            F.bool_or("_revised").alias("touched"),
+        )
+    )
+    changes, seen = materialize_measuring(_named_months(groups.where("touched")), count=F.count("*"))
+    totals.upsert(changes, removed=F.col("detections") == 0)
+    log.info("Refreshed %d county-month totals", seen["count"])
+    return seen["count"]
 
 
 def refresh_monthly_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Update the county-month totals stored at ``output`` for the revisions, building them first if need be."""
-    archive = read_table(spark, tables, "detections")
-    totals = totals_table(spark, output_folder(spark, output, "monthly-totals"))
-    if not totals.versions():
+    """Update the county-month totals stored at ``output`` for the revisions that they lack, building them if need be."""
+    archive, revisions = read_table(spark, tables, "detections"), read_table(spark, tables, "detection_revisions")
+    output = output_folder(spark, output, "monthly-totals")
+    totals, applied = totals_table(spark, output), VersionedTable(spark, f"{output}/applied", {"revision_id": "bigint"})
+    if totals.manifest().version < 0:
         totals.replace(monthly_tally(archive))
-    refresh_totals(totals, archive, read_table(spark, tables, "detection_revisions"))
+    new = revisions.join(applied.read(), "revision_id", "left_anti")
+    # Recorded last, so that a stopped refresh finds the same revisions new again.
+    if refresh_totals(totals, archive, revisions, new):
+        applied.append(new)
     return totals.read()

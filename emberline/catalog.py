@@ -19,14 +19,15 @@ from emberline.models import (
     splits,
     tuning,
 )
-from emberline.plans import prediction, ranking
+from emberline.models.spread import predict_fire_spread
+from emberline.plans import prediction, ranking, sql_totals
 from emberline.quality import feed as feed_quality
 from emberline.quality import tagging
 from emberline.reports import conditions, requests, series, summaries, totals
 from emberline.sources import boundaries, delimited
 from emberline.streaming import feed, tagged
 
-# Each takes the session and the folder of tables, and returns its result.
+# Each takes the session and the paths of its inputs, and returns its result.
 BATCH_JOBS = (
     delimited.read_detection_files,
     boundaries.read_boundary_files,
@@ -46,6 +47,7 @@ BATCH_JOBS = (
     repair.fill_missing_weather,
     repair.sample_detections,
     ranking.ranked_county_intensity,
+    sql_totals.sql_county_totals,
     requests.answer_report_requests,
     series.all_county_monthly_series,
     series.rolling_county_intensity,
@@ -79,6 +81,7 @@ BATCH_JOBS = (
     perimeters.validate_perimeters,
     perimeters.perimeter_intensity,
     perimeters.perimeter_county_overlay,
+    perimeters.county_burned_area,
     perimeters.fire_event_perimeters,
     returns.fire_return_intervals,
     features.county_month_features,
@@ -100,6 +103,7 @@ BATCH_JOBS = (
     fire_power.detection_intensity_model,
     severity.severe_month_classifier,
     forecast.forecast_next_month,
+    predict_fire_spread,
     regimes.county_fire_regimes,
     feed.stream_prepare_detections,
     feed.stream_county_daily_intensity,

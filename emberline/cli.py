@@ -38,7 +38,7 @@ def _reading(parameter: inspect.Parameter) -> dict[str, Any]:
         "float": {"type": float},
         "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
         "tuple[int, ...]": {"type": int, "nargs": "+"},
-    }.get(parameter.annotation, {})
+    }.get(parameter.annotation.removesuffix(" | None"), {})
 
 
 def _add_command(

@@ -130,35 +130,39 @@ def _octagon() -> Column:
     return F.expr(f"array(array({', '.join(corners)}, {corners[0]}))")
 
 
-def daily_summary(history: FireHistory) -> DataFrame:
-    """One row per fire and day on which it burns. Lengths are in degrees."""
-    cells, lineage, outline = history
-    fire_day = ("fire", "day")
-    counted = {
-        "fronts": cells.where("node = front"),
-        "new_cells": cells.groupBy("fire", "cell_x", "cell_y").agg(F.min("day").alias("day")),
-        "descended": lineage.select(*fire_day, "front").distinct(),
-        "merges": lineage.groupBy(*fire_day, "front").count().where("count > 1"),
-        "splits": lineage.groupBy(*fire_day, "parent").count().where("count > 1"),
-        "sides_gained": outline.withColumnRenamed("from_day", "day"),
-        "sides_lost": outline.withColumnRenamed("until_day", "day").where("day IS NOT NULL"),
-        "active_sides": outline.withColumn("day", F.explode("active_days")),
-    }
-    facts = cells.selectExpr(
-        *fire_day,
-        "'active_cells' AS fact",
-        "detections",
-        "total_frp",
+def _cell_facts(cells: DataFrame) -> DataFrame:
+    first_day = F.min("day").over(Window.partitionBy("fire", "cell_x", "cell_y"))
+    return cells.withColumn("new_cells", F.col("day") == first_day).selectExpr(
+        *("fire", "day", "detections", "total_frp", "true AS active_cells", "node = front AS fronts", "new_cells"),
         *(f"{reach} AS {direction}" for direction, reach in _REACHES.items()),
     )
-    for fact, rows in counted.items():
-        facts = facts.unionByName(rows.select(*fire_day, F.lit(fact).alias("fact")), allowMissingColumns=True)
+
+
+def _lineage_facts(lineage: DataFrame) -> DataFrame:
+    ends = lineage.selectExpr("fire", "day", "stack(2, true, front, false, parent) AS (descended, front)")
+    return ends.groupBy(*ends.columns).count().selectExpr(
+        "fire", "day", "descended", "descended AND count > 1 AS merges", "NOT descended AND count > 1 AS splits"
+    )
+
+
+def _outline_facts(outline: DataFrame) -> DataFrame:
+    days = outline.selectExpr("fire", "posexplode(concat(array(from_day, until_day), active_days)) AS (kind, day)")
+    return days.where("day IS NOT NULL").selectExpr(
+        "fire", "day", "kind = 0 AS sides_gained", "kind = 1 AS sides_lost", "kind > 1 AS active_sides"
+    )
+
+
+def daily_summary(history: FireHistory) -> DataFrame:
+    """One row per fire and day on which it burns, from one pass over each table. Lengths are in degrees."""
+    facts = _cell_facts(history.cells)
+    for more in (_lineage_facts(history.lineage), _outline_facts(history.outline)):
+        facts = facts.unionByName(more, allowMissingColumns=True)
     so_far = Window.partitionBy("fire").orderBy("day")
     return (
-        facts.groupBy(*fire_day)
+        facts.groupBy("fire", "day")
         .agg(
             *tally_sums(),
-            *(F.expr(f"count_if(fact = '{fact}') AS {fact}") for fact in ("active_cells", *counted)),
+            *(F.count_if(fact).alias(fact) for fact, kind in facts.dtypes if kind == "boolean"),
             *(F.max(direction).alias(direction) for direction in _REACHES),
         )
         .withColumn("active_hull", _octagon())

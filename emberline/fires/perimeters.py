@@ -11,6 +11,7 @@ from emberline.detections import dated, tally
 from emberline.fires.events import event_name, with_events
 from emberline.fires.zonal import totals_within
 from emberline.functions import geometry
+from emberline.operators.coverage import covered_area
 from emberline.operators.overlay import overlay
 from emberline.operators.topology import OK, with_status
 from emberline.sources.storage import materialize, materialize_measuring, output_folder, write_parquet
@@ -18,6 +19,9 @@ from emberline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# Less burned ground than this, in square degrees, is none.
+LEAST_AREA = 1e-9
+
 
 def validate_perimeters(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The ring count, vertex count and status of each perimeter. Faulty ones are written, whole, to ``output``."""
@@ -72,3 +76,20 @@ def perimeter_county_overlay(spark: SparkSession, tables: str, min_share: float
     log.info("Left out %d broken perimeters", seen["broken"])
     shared = overlay(checked.where(is_sound), "perimeter_id", read_table(spark, tables, "counties"), "geoid")
     return shared.where(F.col("share") >= min_share)
+
+
+def county_burned_area(spark: SparkSession, tables: str) -> DataFrame:
+    """The area and share of every county that sound perimeters cover in each year, with overlaps counted once."""
+    perimeters = read_table(spark, tables, "fire_perimeters").select(F.year("start_date").alias("year"), "geometry")
+    sound = materialize(with_status(perimeters).where(F.col("status") == OK))
+    counties = read_table(spark, tables, "counties")
+    years = F.lit([year for year, in sound.select("year").distinct().collect()]).cast("array<int>")
+    burned = covered_area(sound, "year", counties, "geoid").select("geoid", F.struct("year").alias("key"), "area")
+    burned_area = F.when(F.col("area") >= LEAST_AREA, F.least("area", "whole")).otherwise(0.0)
+    return (
+        counties.select("geoid", geometry.area().alias("whole"))
+        .withColumn("year", F.explode(years))
+        .withColumn("key", F.struct("year"))
+        .join(burned, ["geoid", "key"], "left")
+        .select("geoid", "year", burned_area.alias("burned_area"), (burned_area / F.col("whole")).alias("burned_share"))
+    )

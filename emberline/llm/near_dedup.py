@@ -15,27 +15,31 @@ from emberline.llm.lsh_forest import Forest, forest_neighbours
 from emberline.llm.rare_shingles import hub_pairs, open_pairs, rare_shingle_index
 from emberline.llm.shingles import set_summary, shingle_set
 from emberline.operators.components import connected_components
-from emberline.operators.joins import Lookup
+from emberline.operators.joins import Lookup, salted_join
 from emberline.sources.storage import materialize, materialize_measuring
 
+_PAIRS_PER_TASK = 2_000
+
 
 def _once(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _at_both_ends(pairs: DataFrame, of_nodes: Lookup, column: str) -> DataFrame:
-    """The pairs with a ``column`` of both their nodes, as ``of_a`` and ``of_b``."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, int]:
+    """The stored pairs whose full sets are similar, and their number. Sets are as large as texts: never broadcast."""
+    loaded = pairs
     for end in "ab":
-        pairs = of_nodes.join(pairs.withColumn("node", F.col(end)), ["node"], "left")
-        pairs = pairs.withColumnRenamed(column, f"of_{end}").drop("node")
-    return pairs
+        loaded = salted_join(loaded, sets.toDF(end, f"of_{end}"), [end], keys_from=pairs, key_rows=_PAIRS_PER_TASK)
+    similar = f"{100 + percent}L * size(array_intersect(of_a, of_b)) >= {percent}L * (size(of_a) + size(of_b))"
+    links, seen = materialize_measuring(loaded.where(similar).select("a", "b"), count=F.count("*"))
+    return links, seen["count"]
 
 
-def _confirmed(pairs: DataFrame, sets: Lookup, percent: int) -> tuple[DataFrame, int]:
-    """The pairs whose full sets are similar, and their number."""
-    similar = f"{100 + percent}L * size(array_intersect(of_a, of_b)) >= {percent}L * (size(of_a) + size(of_b))"
-    links, seen = materialize_measuring(_at_both_ends(pairs, sets, "shingles").where(similar)["a", "b"], n=F.count("*"))
-    return links, seen["n"]
+def _across_components(pairs: DataFrame, components: Lookup) -> DataFrame:
+    for end in "ab":
+        pairs = _with_component(pairs.withColumn("node", F.col(end)), components)
+        pairs = pairs.withColumnRenamed("component", f"of_{end}")
+    return pairs.where("of_a != of_b").select("a", "b")
 
 
 def _components(texts: DataFrame, nodes: DataFrame, forest: Forest, width: int, percent: int) -> Lookup:
@@ -43,19 +47,19 @@ def _components(texts: DataFrame, nodes: DataFrame, forest: Forest, width: int,
     found, seen = materialize_measuring(forest_neighbours(nodes, forest), crowded=F.count_if("crowded"))
     # Only now, and only for the nodes that have company, are the full sets kept.
     wanted = Lookup(nodes.select("node", "key").join(found.select("node").distinct(), "node"))
-    sets = Lookup(wanted.join(texts, ["key"]).select("node", shingle_set(width).alias("shingles")))
+    sets = materialize(wanted.join(texts, ["key"]).select("node", shingle_set(width).alias("shingles")))
 
     nearest = F.max(F.struct("shared", "nearest"))["nearest"].alias("b")
     likely = found.where(F.col("nearest").isNotNull()).groupBy(F.col("node").alias("a")).agg(nearest)
     if seen["crowded"]:
-        index = rare_shingle_index(sets.rows.join(found.where("crowded").select("node").distinct(), "node"), percent)
+        index = rare_shingle_index(sets.join(found.where("crowded").select("node").distinct(), "node"), percent)
         likely = likely.union(hub_pairs(index))
     likely = materialize(_once(likely))
     links, _ = _confirmed(likely, sets, percent)
     components = Lookup(connected_components(links))
 
     candidates = _once(found.select(F.col("node").alias("a"), F.explode("neighbours").alias("b")))
-    undecided = _at_both_ends(candidates, components, "component").where("nvl(of_a, a) != nvl(of_b, b)")["a", "b"]
+    undecided = _across_components(candidates, components)
     if seen["crowded"]:
         undecided = undecided.union(open_pairs(_with_component(index, components)))
     more_links, count = _confirmed(materialize(_once(undecided).join(likely, ["a", "b"], "left_anti")), sets, percent)

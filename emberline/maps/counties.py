@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emberline.detections import measured
 from emberline.functions import geometry
 from emberline.functions.dates import DateRange, year_month
+from emberline.functions.values import finite_sum
 from emberline.maps.heat import MAP_CLASSES
 from emberline.operators.components import connected_components
 from emberline.operators.simplify import simplify
@@ -18,9 +19,9 @@ from emberline.sources.storage import materialize
 from emberline.sources.tables import read_table
 
 
-def density_classes(detections: DataFrame, counties: DataFrame, span: DateRange, classes: int) -> DataFrame:
+def density_classes(detections: DataFrame, counties: DataFrame, classes: int) -> DataFrame:
     """The counties with ``area``, ``total_frp``, ``density`` and a quantile ``map_class``, which is 0 without fire."""
-    totals = measured(detections, span).groupBy(F.col("county").alias("geoid")).agg(F.sum("frp").alias("total_frp"))
+    totals = detections.groupBy(F.col("county").alias("geoid")).agg(finite_sum("frp").alias("total_frp"))
     level = F.round("density", 6)
     peers = Window.partitionBy(level > 0)
     quantile = F.floor(classes * (F.rank().over(peers.orderBy(level)) - 1) / F.count("*").over(peers)).cast("int")
@@ -42,7 +43,7 @@ def intensity_density_classes(
 ) -> DataFrame:
     """Intensity per square degree in quantile classes, so that a large county does not stand out for its size alone."""
     detections, counties = read_table(spark, tables, "detections"), read_table(spark, tables, "counties")
-    classed = density_classes(detections, counties, DateRange(start, end), classes)
+    classed = density_classes(measured(detections, DateRange(start, end)), counties, classes)
     return classed.select("geoid", "area", "total_frp", "density", "map_class")
 
 

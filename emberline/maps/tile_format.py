@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Tile coordinates run from 0 to EXTENT. Polygons are cut MARGIN outside it, so that no seam shows.
 EXTENT, MARGIN = 4096, 64
@@ -34,8 +36,8 @@ def _bytes_field(field: int, content: bytes) -> bytes:
     return _varints((field << 3 | 2, len(content))) + content
 
 
-def _zigzag(number: int) -> int:
-    return 2 * number if number >= 0 else -2 * number - 1
+def _zigzag(numbers: np.ndarray | int) -> np.ndarray | int:
+    return numbers << 1 ^ numbers >> 63
 
 
 def _value(value: str | int | float) -> bytes:
@@ -46,52 +48,93 @@ def _value(value: str | int | float) -> bytes:
     return _varints([3 << 3 | 1]) + struct.pack("<d", value)
 
 
-def _clip(ring: np.ndarray) -> np.ndarray:
-    """The part of a ring within the tile and its margin, cut side by side as Sutherland and Hodgman do."""
-    for axis in (0, 1):
-        for outward, limit in ((-1, -MARGIN), (1, EXTENT + MARGIN)):
-            excess = outward * (ring[:, axis] - limit)
-            if not (excess > 0).any():
-                continue
-            next_excess = np.roll(excess, -1)
-            crosses = (excess > 0) != (next_excess > 0)
-            share = np.divide(excess, excess - next_excess, out=np.zeros(len(ring)), where=crosses)
-            cuts = ring + share[:, None] * (np.roll(ring, -1, axis=0) - ring)
-            ring = np.stack([ring, cuts], axis=1)[np.column_stack([excess <= 0, crosses])]
+def _clip(ring: np.ndarray, axis: int, tile: int) -> np.ndarray:
+    """A ring's part in one column or row of tiles and its margins, measured from there; cut as Sutherland and Hodgman do."""
+    ring = ring - np.eye(2)[axis] * tile * EXTENT
+    for outward, limit in ((-1, -MARGIN), (1, EXTENT + MARGIN)):
+        excess = outward * (ring[:, axis] - limit)
+        if not (excess > 0).any():
+            continue
+        next_excess = np.roll(excess, -1)
+        crosses = (excess > 0) != (next_excess > 0)
+        share = np.divide(excess, excess - next_excess, out=np.zeros(len(ring)), where=crosses)
+        cuts = ring + share[:, None] * (np.roll(ring, -1, axis=0) - ring)
+        ring = np.stack([ring, cuts], axis=1)[np.column_stack([excess <= 0, crosses])]
     return ring
 
 
-def draw_polygon(rings: Iterable[np.ndarray]) -> bytes:
-    """Drawing commands for rings in tile coordinates, each outer ring before its holes; empty if none is visible."""
+def _draw_polygon(rings: Iterable[np.ndarray]) -> bytes:
+    """Drawing commands for rings in tile coordinates; empty if none is visible."""
     commands, cursor = [], np.zeros((1, 2), int)
     for ring in rings:
-        snapped = np.rint(_clip(ring)).astype(int)
+        snapped = np.rint(ring).astype(int)
         closed = np.concatenate([snapped, snapped[:1]])
         if closed[:-1, 0] @ closed[1:, 1] == closed[1:, 0] @ closed[:-1, 1]:
             continue
         corners = snapped[(closed[1:] != snapped).any(axis=1)]
-        steps = list(map(_zigzag, np.diff(corners, axis=0, prepend=cursor).ravel().tolist()))
+        steps = _zigzag(np.diff(corners, axis=0, prepend=cursor)).ravel().tolist()
         commands += [MOVE_TO | 1 << 3, *steps[:2], LINE_TO | len(corners) - 1 << 3, *steps[2:], CLOSE_PATH | 1 << 3]
         cursor = corners[-1:]
     return _varints(commands)
 
 
-def draw_point(x: int, y: int) -> bytes:
-    return _varints((MOVE_TO | 1 << 3, _zigzag(x), _zigzag(y)))
+def draw_tiles(rings: list[np.ndarray], columns: range, rows: range) -> Iterator[tuple[int, int, bytes]]:
+    """Column, row and drawing of each tile that shows some rings in pixels, each outer ring before its holes."""
+    for column in columns:
+        strip = [_clip(ring, 0, column) for ring in rings]
+        for row in rows:
+            if drawing := _draw_polygon(_clip(ring, 1, row) for ring in strip):
+                yield column, row, drawing
+
+
+def _layer(name: str, features: Iterable[bytes], keys: Iterable[str], values: Iterable[bytes]) -> bytes:
+    """A tile with one layer. The bytes of several layers, joined, are a tile with all of them."""
+    head = _number_field(15, 2), _bytes_field(1, name.encode())
+    keys = (_bytes_field(3, key.encode()) for key in keys)
+    return _bytes_field(3, b"".join([*head, *features, *keys, *values, _number_field(5, EXTENT)]))
 
 
-def encode_layer(name: str, kind: int, features: Iterable[tuple[bytes, Properties]]) -> bytes:
-    """A tile with one layer of drawn features. The bytes of several layers, joined, are a tile with all of them."""
+def polygon_layer(name: str, features: Iterable[tuple[bytes, Properties]]) -> bytes:
+    """A layer of drawn polygons with their properties."""
     keys: dict[str, int] = {}
     values: dict[bytes, int] = {}
-    parts = [_number_field(15, 2), _bytes_field(1, name.encode())]
+    encoded = []
     for drawing, properties in features:
         tags = []
         for key, value in properties.items():
             if value is not None:
                 tags += [keys.setdefault(key, len(keys)), values.setdefault(_value(value), len(values))]
-        feature = _bytes_field(2, _varints(tags)) + _number_field(3, kind) + _bytes_field(4, drawing)
-        parts.append(_bytes_field(2, feature))
-    parts += [_bytes_field(3, key.encode()) for key in keys]
-    parts += [_bytes_field(4, value) for value in values]
-    return _bytes_field(3, b"".join([*parts, _number_field(5, EXTENT)]))
+        feature = _bytes_field(2, _varints(tags)) + _number_field(3, POLYGON) + _bytes_field(4, drawing)
+        encoded.append(_bytes_field(2, feature))
+    return _layer(name, encoded, keys, (_bytes_field(4, value) for value in values))
+
+
+def _each_varint(numbers: np.ndarray) -> pa.Array:
+    groups = numbers.astype(np.int64)[:, None] >> np.arange(0, 63, 7)
+    used = (groups > 0) | (np.arange(9) == 0)
+    data = np.where(groups > 0x7F, groups | 0x80, groups).astype(np.uint8)[used]
+    offsets = np.append(0, np.cumsum(used.sum(axis=1))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _each_field(field: int, *contents: pa.Array | bytes) -> pa.Array:
+    """Like ``_bytes_field``, for every row of some arrays at once."""
+    content = pc.binary_join_element_wise(*contents, b"")
+    length = _each_varint(pc.binary_length(content).to_numpy())
+    return pc.binary_join_element_wise(_varints([field << 3 | 2]), length, content, b"")
+
+
+def point_layer(name: str, x: np.ndarray, y: np.ndarray, properties: Mapping[str, np.ndarray]) -> bytes:
+    """A layer of points in tile coordinates with integer or double properties, encoded a whole column at a time."""
+    tags, values = [], []
+    for key, column in enumerate(properties.values()):
+        distinct, place = np.unique(column, return_inverse=True)
+        tags += [_varints([key]), _each_varint(place + len(values))]
+        if distinct.dtype.kind == "f":
+            doubles = pa.array(distinct.astype("<f8")).view(pa.binary(8)).cast(pa.binary())
+            values += _each_field(4, _varints([3 << 3 | 1]), doubles).to_pylist()
+        else:
+            values += _each_field(4, _varints([6 << 3]), _each_varint(_zigzag(distinct))).to_pylist()
+    drawing = _each_field(4, _varints([MOVE_TO | 1 << 3]), *(_each_varint(_zigzag(np.int64(axis))) for axis in (x, y)))
+    features = _each_field(2, _each_field(2, *tags), _number_field(3, POINT), drawing)
+    return _layer(name, features.to_pylist(), properties, values)

@@ -9,19 +9,20 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from datetime import date
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.detections import FIRST_YEAR, LAST_YEAR, dated, tally, tally_sums
+from emberline.detections import dated, tally, tally_sums
 from emberline.functions import geometry
 from emberline.functions.arrays import Rings, expand
 from emberline.functions.dates import DateRange
 from emberline.maps.counties import density_classes
 from emberline.maps.heat import MAP_CLASSES
-from emberline.maps.tile_format import EXTENT, MARGIN, POINT, POLYGON, draw_point, draw_polygon, encode_layer
+from emberline.maps.tile_format import EXTENT, MARGIN, draw_tiles, point_layer, polygon_layer
 from emberline.session import task_count
 from emberline.sources.files import put_files, write_files
 from emberline.sources.storage import mark_complete, output_folder, qualified, require_absent, write_parquet
@@ -38,6 +39,9 @@ BIN_BITS = 6
 # Web Mercator ends at this latitude, which makes the world a square.
 MAX_LATITUDE = 85.0511287798
 
+_STRIP_COLUMNS = 64
+_TILES_PER_BATCH = 4096
+
 
 def _world_x(x: str) -> str:
     return f"(({x} + 180) / 360)"
@@ -84,52 +88,74 @@ def _nested(rings: list[np.ndarray]) -> list[np.ndarray]:
     return [rings[index] for index in sorted(range(len(rings)), key=place)]
 
 
-def _drawing(zoom: int, tile_x: int, tile_y: int, rings: list[np.ndarray]) -> bytes:
-    in_order = _nested([_projected(ring, zoom) for ring in rings])
-    return draw_polygon((ring * 2**zoom - (tile_x, tile_y)) * EXTENT for ring in in_order)
+def _in_pixels(rings: list[np.ndarray], zoom: int) -> list[np.ndarray]:
+    """A county's rings in the pixels of a zoom level, without the vertices that stay in the pixel of the one before."""
+    scaled = [ring * 2**zoom * EXTENT for ring in _nested([_projected(ring, zoom) for ring in rings])]
+    return [ring[np.diff(np.rint(ring), axis=0, prepend=-1).any(axis=1)] for ring in scaled]
+
+
+def _county_layer(features: Column) -> Column:
+    """Aggregate: a tile's counties, each with its ``drawing`` and properties, as one encoded layer."""
+
+    @F.arrow_udf("binary")
+    def encode(tiles: pa.Array) -> pa.Array:
+        drawn = ([(feature.pop("drawing"), feature) for feature in tile] for tile in tiles.to_pylist())
+        return pa.array([polygon_layer("counties", features) for features in drawn], pa.binary())
 
+    return encode(F.sort_array(F.collect_list(features)))
 
-def _layer(name: str, kind: int, features: Column) -> Column:
-    """Aggregate: a tile's features as one encoded layer. Polygons bring their ``drawing``, points ``x`` and ``y``."""
 
-    def drawn(feature: dict) -> tuple[bytes, dict]:
-        return (feature.pop("drawing") if kind == POLYGON else draw_point(feature.pop("x"), feature.pop("y"))), feature
+def _detection_layer(features: Column) -> Column:
+    """Aggregate: a tile's points, each with ``x``, ``y`` and its totals, as one encoded layer."""
 
     @F.arrow_udf("binary")
     def encode(tiles: pa.Array) -> pa.Array:
-        return pa.array([encode_layer(name, kind, map(drawn, tile.as_py())) for tile in tiles], pa.binary())
+        columns = ([field.to_numpy() for field in tile.values.flatten()] for tile in tiles)
+        layers = (point_layer("detections", x, y, dict(zip(LAYERS["detections"], totals))) for x, y, *totals in columns)
+        return pa.array(layers, pa.binary())
 
     return encode(F.sort_array(F.collect_list(features)))
 
 
 def county_tiles(counties: DataFrame, properties: list[str], min_zoom: int, max_zoom: int) -> DataFrame:
-    """Per tile, the number of visible ``counties`` and their encoded ``county_layer``."""
+    """Per tile, the number of visible ``counties`` and their encoded ``county_layer``.
+
+    A county is projected once per zoom, unless it spans so many columns of tiles that several tasks share it.
+    """
 
     def tiles(low: str, high: str) -> str:
-        ends = (_index(low, "pow(2, zoom)", -MARGIN / EXTENT), _index(high, "pow(2, zoom)", MARGIN / EXTENT))
-        return f"explode(sequence({', '.join(ends)}))"
+        return f"{_index(low, 'pow(2, zoom)', -MARGIN / EXTENT)}, {_index(high, 'pow(2, zoom)', MARGIN / EXTENT)}"
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shapes = Rings.from_arrow(batch["geometry"]).shapes()
-            drawings = list(map(_drawing, *(batch[name].to_pylist() for name in TILE), shapes))
-            yield batch.drop_columns("geometry").append_column("drawing", pa.array(drawings, pa.binary()))
-
-    pieces = (
-        counties.repartition(task_count(counties.sparkSession), "geoid")
-        .withColumns(geometry.bounds())
+            strips = zip(Rings.from_arrow(batch["geometry"]).shapes(), batch["strip"].to_pylist())
+            drawn = (
+                (row, zoom, *tile)
+                for row, (rings, (zoom, west, east, north, south)) in enumerate(strips)
+                for tile in draw_tiles(_in_pixels(rings, zoom), range(west, east + 1), range(north, south + 1))
+            )
+            while some := list(islice(drawn, _TILES_PER_BATCH)):
+                rows, *columns = zip(*some)
+                tile = [pa.array(column, pa.int32()) for column in columns[:-1]]
+                known = batch.select(properties).take(list(rows)).columns
+                yield pa.record_batch([*known, *tile, pa.array(columns[-1])], [*properties, *TILE, "drawing"])
+
+    strips = (
+        counties.withColumns(geometry.bounds())
         .selectExpr("*", f"explode(sequence({min_zoom}, {max_zoom})) AS zoom")
-        .selectExpr("*", f"{tiles(_world_x('west'), _world_x('east'))} AS tile_x")
-        .selectExpr("*", f"{tiles(_world_y('north'), _world_y('south'))} AS tile_y")
-        .select(*TILE, *properties, "geometry")
-    )
-    layer = _layer("counties", POLYGON, F.struct(*properties, "drawing"))
-    return (
-        pieces.mapInArrow(draw, pieces.drop("geometry").schema.add("drawing", "binary"))
-        .where(F.length("drawing") > 0)
-        .groupBy(*TILE)
-        .agg(F.count("*").alias("counties"), layer.alias("county_layer"))
+        .selectExpr("*", f"array({tiles(_world_x('west'), _world_x('east'))}) AS columns")
+        .selectExpr("*", f"explode(sequence(columns[0], columns[1], {_STRIP_COLUMNS})) AS first")
+        .selectExpr(
+            *properties,
+            "geometry",
+            f"""array(zoom, first, least(first + {_STRIP_COLUMNS - 1}, columns[1]),
+                      {tiles(_world_y("north"), _world_y("south"))}) AS strip""",
+        )
+        .repartition(task_count(counties.sparkSession), "geoid", "strip")
     )
+    schema = f"{counties.select(*properties).schema.toDDL()}, zoom int, tile_x int, tile_y int, drawing binary"
+    layer = _county_layer(F.struct(*properties, "drawing"))
+    return strips.mapInArrow(draw, schema).groupBy(*TILE).agg(F.count("*").alias("counties"), layer.alias("county_layer"))
 
 
 def detection_tiles(detections: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
@@ -146,7 +172,7 @@ def detection_tiles(detections: DataFrame, min_zoom: int, max_zoom: int) -> Data
         .agg(*tally_sums())
     )
     centre = (F.expr(f"bin_{axis} % {1 << BIN_BITS} * {bin_side} + {bin_side // 2} AS {axis}") for axis in "xy")
-    layer = _layer("detections", POINT, F.struct(*centre, "detections", "total_frp"))
+    layer = _detection_layer(F.struct(*centre, *LAYERS["detections"]))
     return (
         bins.withColumns({f"tile_{axis}": F.shiftright(f"bin_{axis}", BIN_BITS) for axis in "xy"})
         .repartition(task_count(bins.sparkSession), *TILE)
@@ -168,23 +194,25 @@ def export_map_tiles(
     output: str | None = None,
     min_zoom: int = 3,
     max_zoom: int = 7,
-    start: date = date(FIRST_YEAR, 1, 1),
-    end: date = date(LAST_YEAR, 12, 31),
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Cut the classified county map and the detections into vector tiles for a zoomable map.
 
     ``output`` gets the returned ``table`` of tiles and, ready to be served, ``tiles/Z/X/Y.mvt`` with their
-    description in ``tiles/tiles.json``.
+    description in ``tiles/tiles.json``. All detections are shown, undated ones too, unless ``start`` or ``end`` is given.
     """
     if not 0 <= min_zoom <= max_zoom <= 30 - BIN_BITS:
         raise ValueError(f"zooms must ascend from 0 to at most {30 - BIN_BITS}, not run from {min_zoom} to {max_zoom}")
     output = output_folder(spark, output, "tiles")
     require_absent(spark, output)
-    span, detections = DateRange(start, end), read_table(spark, tables, "detections")
-    classed = density_classes(detections, read_table(spark, tables, "counties"), span, MAP_CLASSES)
+    detections = read_table(spark, tables, "detections")
+    if start or end:
+        detections = dated(detections, DateRange(start or date.min, end or date.max))
+    classed = density_classes(detections, read_table(spark, tables, "counties"), MAP_CLASSES)
     tiles = (
         county_tiles(classed, list(LAYERS["counties"]), min_zoom, max_zoom)
-        .join(detection_tiles(dated(detections, span), min_zoom, max_zoom), list(TILE), "full")
+        .join(detection_tiles(detections, min_zoom, max_zoom), list(TILE), "full")
         .selectExpr(
             *TILE,
             *(f"coalesce({name}, 0) AS {name}" for name in ("counties", "points", "detections", "total_frp")),

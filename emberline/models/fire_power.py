@@ -96,8 +96,8 @@ def fit_curves(training: DataFrame, knots: Knots) -> tuple[PipelineModel, Linear
     hinges = [hinge for name, points in knots.items() for hinge in _hinges(name, points)]
     typical = {name: [float(np.median(points))] for name, points in knots.items()}
     centre = derive(pa.record_batch({**typical, LABEL: [0.0]})).ravel()
-    design = Design((*hinges, *ATTRIBUTES), LABEL, tuple(centre.tolist()))
-    moments = design.derived_moments(training.select(*ATTRIBUTES, LABEL), derive)
+    design = Design((*hinges, *ATTRIBUTES), LABEL)
+    moments = design.derived_moments(training.select(*ATTRIBUTES, LABEL), derive, centre)
     curves = moments.fit(LEAST_SQUARES._replace(penalty=SMOOTHING), without=ATTRIBUTES)
     return _as_pipeline(curves, knots), moments.fit(without=hinges)
 

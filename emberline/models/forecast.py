@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.detections import FIRST_YEAR, LAST_YEAR
+from emberline.detections import LAST_YEAR, measured
 from emberline.functions.values import root_mean_square
 from emberline.models.features import feature_table
 from emberline.reports.series import monthly_grid
@@ -49,16 +50,16 @@ def with_predictors(months: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_month(
-    spark: SparkSession, tables: str, year: int = LAST_YEAR, first_year: int = FIRST_YEAR
-) -> DataFrame:
+def forecast_next_month(spark: SparkSession, tables: str, year: int = LAST_YEAR) -> DataFrame:
     """Forecast every county and month of ``year`` from the months before it.
 
-    One regression over all counties, fitted on the earlier years, weighs the predictors.
+    One regression over all counties weighs the predictors. It is fitted on every earlier year that has detections.
     """
     detections = read_table(spark, tables, "detections").where(F.col("frp") >= 0)
-    months = with_predictors(monthly_grid(detections, read_table(spark, tables, "counties"), first_year, year))
-    table = feature_table(months.where(F.col("year") > first_year), features=PREDICTORS, label="level")
+    recorded = measured(detections).select(F.year("acq_date")).distinct().collect()
+    years = sorted({year - 1, year, *(earlier for earlier, in recorded if date.min.year <= earlier < year)})
+    months = with_predictors(monthly_grid(detections, read_table(spark, tables, "counties"), years))
+    table = feature_table(months.where(F.col("year") > years[0]), features=PREDICTORS, label="level")
     model = table.design.moments(table.rows.where(F.col("year") < year)).fit()
     level = F.greatest(model.prediction(), F.lit(0.0))
     scored = table.rows.where(F.col("year") == year)

@@ -61,14 +61,13 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     bridges = partial.selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a != b").distinct()
     bridges, seen = materialize_measuring(bridges, count=F.count("*"))
     chunks = math.ceil(seen["count"] / chunk_rows)
-    # Bridges that share their lower-hashed end meet in one task. The hash changes with every pass, so a
-    # steady share of the remaining nodes merges each time.
-    meeting_point = F.least(F.xxhash64("a", F.lit(depth)), F.xxhash64("b", F.lit(depth)))
-    bridges = bridges.repartitionByRange(chunks, meeting_point, "a", "b")
     if chunks == 1:
-        merged = _merge_in_chunks(bridges, chunk_rows)
+        merged = _merge_in_chunks(bridges.coalesce(1), chunk_rows)
     else:
-        merged = connected_components(bridges.sortWithinPartitions(meeting_point, "a", "b"), depth + 1)
+        # Bridges that share their lower-hashed end meet in one task. The hash changes with every pass, so a
+        # steady share of the remaining nodes merges each time.
+        order = F.least(F.xxhash64("a", F.lit(depth)), F.xxhash64("b", F.lit(depth))), "a", "b"
+        merged = connected_components(bridges.repartitionByRange(chunks, *order).sortWithinPartitions(*order), depth + 1)
     roots = partial.select("node", F.array_min("roots").alias("root"))
     return (
         Lookup(merged.withColumnRenamed("node", "root"))

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from emberline.session import broadcast_bytes, rows_per_task
+from emberline.session import broadcast_bytes, rows_per_task, task_count
 from emberline.sources.storage import materialize_measuring
 
 _WORD = 8
 # A key that fills one task shows up about this often in the probe for hot keys.
 _PROBE_HITS = 64
 _HOT_KEY_BYTES = 16 << 20
+_STREAM_SALTS = 32
 
 
 def _bytes_sql(value: str, kind: DataType, depth: int = 0) -> str | int:
@@ -56,35 +57,55 @@ class Lookup:
 
         ``keys_from`` may name a cheaper table with the same keys as ``large``, in which to look for hot ones.
         """
-        on = list(on)
         if self.is_small:
-            return large.join(F.broadcast(self.rows), on, how)
-        hot = None if large.isStreaming else _hot_keys(large if keys_from is None else keys_from, on)
+            return large.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(large, self.rows, on, how, keys_from)
+
+
+def salted_join(
+    large: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+    key_rows: int | None = None,
+) -> DataFrame:
+    """A shuffle join in which no task gets much over ``key_rows`` of one key of ``large``; fewer suit wide rows."""
+    on, spark = list(on), large.sparkSession
+    if large.isStreaming:
+        # A stream's keys cannot be probed in advance, so each of them is spread.
+        sides = [side.withColumn("_salts", F.lit(min(task_count(spark), _STREAM_SALTS))) for side in (large, other)]
+    else:
+        hot = _hot_keys(large if keys_from is None else keys_from, on, key_rows or rows_per_task(spark))
         if hot is None:
-            return large.join(self.rows.hint("merge"), on, how)
-        # Unlike a random number, this salt is the same when a lost task is run again. The partition number
-        # in it spreads even rows that are exact copies.
-        salt = F.pmod(F.xxhash64(*large.columns, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
-        every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
-        salted = large.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
-        copies = self.rows.join(hot, on, "left").withColumn("_salt", every_salt).drop("_salts")
-        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+            return large.join(other.hint("merge"), on, how)
+        sides = [_with_salts(side, hot, on) for side in (large, other)]
+    # Unlike a random number, this salt is the same when a lost task is run again. The partition number
+    # in it spreads even rows that are exact copies.
+    salted = sides[0].withColumn("_salt", F.pmod(F.xxhash64(*_hashable(large), F.spark_partition_id()), "_salts"))
+    copies = sides[1].withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
+    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def probe_fraction(limit: int) -> float:
-    """The share of rows that a random probe must draw to tell which keys have more than ``limit`` rows."""
-    return min(1.0, _PROBE_HITS / limit)
+def _hashable(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
 
 
-def _hot_keys(large: DataFrame, on: list[str]) -> DataFrame | None:
+def _with_salts(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+    """Adds each row's number of ``_salts``. A key that holds a null matches nothing, but would fill a task as well."""
+    keys = hot.select(*(F.col(name).alias(f"_hot{place}") for place, name in enumerate(on)), "_salts")
+    is_hot = [F.col(name).eqNullSafe(F.col(f"_hot{place}")) for place, name in enumerate(on)]
+    return rows.join(keys, is_hot, "left").select(*rows.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
+
+
+def _hot_keys(large: DataFrame, on: list[str], limit: int) -> DataFrame | None:
     """The keys that would overfill a task, with the number of ``_salts`` to spread each over.
 
     A thin random probe finds them. It only steers the partitioning; every row is joined either way.
     Should there be too many to broadcast, the bar for being hot is raised.
     """
-    limit = rows_per_task(large.sparkSession)
     while True:
-        fraction = probe_fraction(limit)
+        fraction = min(1.0, _PROBE_HITS / limit)
         salts = F.ceil(F.count("*") / (fraction * limit)).alias("_salts")
         hot = Lookup(large.select(*on).sample(fraction, seed=0).groupBy(*on).agg(salts).where("_salts > 1"))
         if hot.count == 0:

@@ -26,7 +26,7 @@ _SHAPES_PER_STEP = 512
 _BLOCKS_PER_DEGREE, _BANDS_PER_DEGREE = 1, 64
 
 
-def _signed_sides(geometries: pa.Array) -> tuple[pa.Array, pa.Array]:
+def signed_sides(geometries: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The signed, northward edges and the area of closed rings whose edges do not cross.
 
     Signs follow the even-odd rule, so they hold for any ring direction and for rings that touch or repeat.
@@ -69,7 +69,7 @@ def _with_sides(polygons: DataFrame, key: str) -> DataFrame:
         for batch in batches:
             for offset in range(0, batch.num_rows, _SHAPES_PER_STEP):
                 step = batch.slice(offset, _SHAPES_PER_STEP)
-                sides, area = _signed_sides(step["geometry"])
+                sides, area = signed_sides(step["geometry"])
                 yield step.drop_columns("geometry").append_column("sides", sides).append_column("whole", area)
 
     schema = boxed.drop("geometry").selectExpr("*", f"CAST(NULL AS {_SIDES}) AS sides", "double(NULL) AS whole").schema

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.joins import Lookup
+from emberline.session import side_by_side
 from emberline.sources.storage import materialize
 
 
@@ -44,3 +46,21 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def holds_position(position: Column) -> Column:
     """Whether a row of ``ranked_values`` is the value at an ascending position, counted from 1."""
     return (F.col("before") < position) & (position <= F.col("before") + F.col("copies"))
+
+
+def with_ranks(rows: DataFrame) -> DataFrame:
+    """Adds ``NAME_rank`` for each column, all of them finite doubles. Ties share their mean rank.
+
+    Values are counted before they are shuffled or ranked, and each column looks up its own ranks. One with few
+    different values, as most measurements have, therefore never moves the rows.
+    """
+    ranked = ranked_values(rows.unpivot([], rows.columns, "name", "value"), ["name"], "value")
+    ranks = materialize(ranked.selectExpr("name", "value", "before + (copies + 1) / 2 AS rank"))
+
+    def ranks_of(name: str) -> Lookup:
+        return Lookup(ranks.where(F.col("name") == name).drop("name").toDF(name, f"{name}_rank"))
+
+    original, names = rows, rows.columns
+    for name, lookup in zip(names, side_by_side(rows.sparkSession, *(partial(ranks_of, name) for name in names))):
+        rows = lookup.join(rows, [name], keys_from=original)
+    return rows.select(*names, *(f"{name}_rank" for name in names))

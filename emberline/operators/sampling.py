@@ -12,6 +12,9 @@ from emberline.operators.ranks import cumulate
 from emberline.session import rows_per_task, task_count
 from emberline.sources.storage import materialize_measuring
 
+# Winners with at most this many copies are sure to pass the filter of the fetching scan.
+_USUAL_COPIES = 4
+
 
 def _numbered_copies(distinct: DataFrame) -> DataFrame:
     """Each row as often as it has ``_copies``, told apart by ``_copy``. Many tasks unroll a row that has very many."""
@@ -23,27 +26,57 @@ def _numbered_copies(distinct: DataFrame) -> DataFrame:
     return runs.selectExpr("*", f"explode(sequence(_first, least(_first + {step}, _copies) - 1)) AS _copy")
 
 
+def _uniform(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
+
+
+def _winners(counted: DataFrame, stratum: str) -> DataFrame:
+    """The ``_digest`` of each drawn row and how many of its ``_copies`` are drawn.
+
+    Copies draw independent lots, but the lowest is drawn first, from the digest alone, and the others above it. A row
+    with few copies can thus win only if its digest is low, which a scan can tell without knowing about the copies.
+    """
+    lowest = -F.expm1(F.log1p(-_uniform(F.col("_digest.high"))) / F.col("_copies"))
+    above = F.when(F.col("_copy") > 0, _uniform(F.xxhash64("_digest", "_copy"))).otherwise(0.0)
+    hopeful = (
+        _numbered_copies(counted.withColumn("_lot", lowest).where("_lot <= _hope"))
+        .withColumn("_lot", F.col("_lot") + (1 - F.col("_lot")) * above)
+        .where("_lot <= _hope")
+    )
+    drawn = cumulate(hopeful.withColumn("_one", F.lit(1)), [stratum], ["_lot", "_digest"], "_one").where(
+        "if(total < _quota, raise_error('too few rows drew a low lot; use another seed'), before < _quota)"
+    )
+    return drawn.groupBy("_digest", "_hope").agg(F.count("*").alias("_copies"))
+
+
 def stratified_sample(rows: DataFrame, stratum: str, share: Fraction, seed: int) -> DataFrame:
     """From each stratum of n rows, ``share`` times n of them, rounded up, each with the ``weight`` it stands for.
 
     Every row draws a lot from its content, its copy number and the seed, and the lowest lots win. Only rows
     whose lot is low enough to have a chance are ranked; the margin makes a shortfall less likely than 1e-15,
-    and it would raise an error instead of passing unnoticed.
+    and it would raise an error instead of passing unnoticed. The draw is made on 128-bit digests, and the winners are
+    then fetched by a filtered scan, so the table's own columns are not shuffled.
     """
     quotas = Lookup(
         rows.groupBy(stratum)
         .agg(F.count("*").alias("_rows"))
         .selectExpr("*", f"(_rows * {share.numerator} + {share.denominator - 1}) div {share.denominator} AS _quota")
+        .selectExpr("*", "(_quota + 35 + sqrt(1225 + 70 * _quota)) / _rows AS _hope")
     )
+    # A hash skips nulls, so their places are hashed as well.
+    content = [*rows.columns, *map(F.isnull, rows.columns)]
+    digest = F.struct(*(F.xxhash64(F.lit(f"{half}:{seed}"), *content).alias(half) for half in ("high", "low")))
+    digested = rows.withColumn("_digest", digest)
+    counted = digested.groupBy(stratum, "_digest").agg(F.count("*").alias("_copies"))
 
-    def lot(copy: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, copy.cast("bigint")), 1)
-
-    highest_hopeful = F.expr("pow(2, 63) * (_quota + 35 + sqrt(1225 + 70 * _quota)) / _rows")
-    distinct = quotas.join(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), [stratum], keys_from=rows)
-    copies = _numbered_copies(distinct.where((F.col("_copies") > 1) | (lot(F.lit(0)) <= highest_hopeful)))
-    hopeful = copies.withColumn("_lot", lot(F.col("_copy"))).where(F.col("_lot") <= highest_hopeful)
-    drawn = cumulate(hopeful.withColumn("_one", F.lit(1)), [stratum], ["_lot"], "_one").where(
-        "if(total < _quota, raise_error('too few rows drew a low lot; use another seed'), before < _quota)"
-    )
-    return drawn.select(*rows.columns, F.expr("_rows / _quota AS weight"))
+    is_near = _uniform(F.col("_digest.high")) <= _USUAL_COPIES * F.col("_hope")
+    winners = _winners(quotas.join(counted, [stratum], keys_from=rows), stratum).withColumn("_near", is_near)
+    winners = Lookup(winners.drop("_hope"), far=F.count_if(~F.col("_near")))
+    candidates = quotas.join(digested, [stratum])
+    if winners.is_small:
+        fetched = winners.join(candidates, ["_digest"])
+    else:
+        fetched = winners.join(candidates.where(is_near), ["_digest"])
+        if winners.measures["far"]:
+            fetched = fetched.unionByName(Lookup(winners.rows.where("NOT _near")).join(candidates, ["_digest"]))
+    return _numbered_copies(fetched.distinct()).select(*rows.columns, F.expr("_rows / _quota AS weight"))

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.values import all_finite, is_finite
-from emberline.operators.column_ranks import with_ranks
-from emberline.operators.ranks import holds_position, ranked_values
+from emberline.operators.ranks import holds_position, ranked_values, with_ranks
 from emberline.sources.tables import ATTRIBUTES, read_table
 
 # The attribute behind each band, and the band's width.
@@ -53,7 +52,7 @@ def correlations(rows: DataFrame) -> DataFrame:
     # Held within the column's range, the mean of a constant column is that constant exactly.
     means = (F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in names)
     count, *centres = rows.agg(F.count("*"), *means).first()
-    centred = with_ranks(rows, count).selectExpr(
+    centred = with_ranks(rows).selectExpr(
         *(f"{name} - {centre or 0.0!r}D AS {name}" for name, centre in zip(names, centres)),
         *(f"{name}_rank - {(count + 1) / 2}D AS {name}_rank" for name in names),
     )

@@ -6,6 +6,7 @@ of detections.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,10 +33,10 @@ def monthly_totals(detections: DataFrame, first_year: int, last_year: int) -> Da
     return months.agg(F.sum("frp").alias("total_frp"))
 
 
-def monthly_grid(detections: DataFrame, counties: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def monthly_grid(detections: DataFrame, counties: DataFrame, years: Sequence[int]) -> DataFrame:
     """Every county and month of the years, with ``total_frp``, ``year_to_date`` and the total a ``year_before``."""
     totals = (
-        monthly_totals(detections, first_year, last_year)
+        monthly_totals(detections, min(years), max(years))
         .groupBy(F.col("county").alias("geoid"))
         .agg(F.expr("map_from_entries(collect_list(struct(year * 12 + month, total_frp))) AS totals"))
     )
@@ -44,7 +45,7 @@ def monthly_grid(detections: DataFrame, counties: DataFrame, first_year: int, la
         counties.select("geoid", "statefp")
         .join(totals, "geoid", "left")
         .repartition(task_count(counties.sparkSession), "geoid")
-        .selectExpr("*", f"explode(sequence({first_year}, {last_year})) AS year")
+        .withColumn("year", F.explode(F.lit(list(years))))
         .selectExpr("*", "explode(sequence(1, 12)) AS month")
         .selectExpr(
             "geoid",
@@ -72,7 +73,7 @@ def all_county_monthly_series(
 ) -> DataFrame:
     """A gap-free monthly series for every county, written as CSV with one folder per state."""
     detections, counties = read_table(spark, tables, "detections"), read_table(spark, tables, "counties")
-    series = monthly_grid(detections, counties, first_year, last_year).drop("year", "month")
+    series = monthly_grid(detections, counties, range(first_year, last_year + 1)).drop("year", "month")
     ordered = series.repartition(task_count(spark), "statefp").sortWithinPartitions("statefp", "geoid", "year_month")
     return write_report(ordered, output_folder(spark, output, "monthly-series"), "statefp").drop("statefp")
 

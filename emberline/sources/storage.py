@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +51,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def files_digest(spark: SparkSession, *paths: str) -> str:
+    """A digest of the path, length and modification time of every file at or below ``paths``. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"output folder {path} already exists")
@@ -69,6 +75,20 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.create(marker).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _on_file_system(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    with publishing(spark, path) as pending:
+        file_system, hadoop_path = _on_file_system(spark, pending)
+        with closing(file_system.create(hadoop_path)) as stream:
+            stream.write(bytearray(text.encode()))
+
+
 def complete_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
     """The folders in ``parent`` that match ``pattern`` and were written to the end."""
     return [entry.path.rpartition("/")[0] for entry in find(spark, parent, f"/{pattern}/{COMPLETE_MARKER}")]

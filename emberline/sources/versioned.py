@@ -2,34 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.sources.storage import complete_folders, find, unique_name
+from emberline.sources.storage import find, publish_text, qualified, read_text, total_bytes, unique_name
 from emberline.sources.tables import Columns, ddl, small_table
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+# The years under which rows without a day, and the rows that a replacement took out, are filed.
+_UNDATED, _HISTORY = 0, -1
+# A manifest's number is spelt as a path of this many pairs of digits, so that no folder has over a hundred entries.
+_MANIFEST_LEVELS = 5
 
 
-class Version(NamedTuple):
-    number: int
-    kind: str
+class Part(NamedTuple):
+    """A folder with rows of one year. Unless it ``overrides``, no earlier part has any of its keys."""
+
     folder: str
+    year: int
+    size: int
+    overrides: bool
+
+
+class Manifest(NamedTuple):
+    """A version of the table and its parts, oldest first. A table that was never written is at version -1."""
+
+    version: int
+    parts: list[Part]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table kept as numbered folders, each a whole snapshot or the changed rows only.
+    """A table kept as Parquet folders that are never rewritten, and a manifest that names the current ones.
 
-    A folder counts once Spark has marked it complete, and none is ever rewritten. A stopped write therefore
-    leaves the table as it was, and writing a version that already counts does nothing, which is what makes
-    a replayed streaming batch harmless. There must be only one writer at a time.
+    A write counts once its manifest is in place. A stopped write therefore leaves the table as it was, and writing a
+    version that already counts does nothing, which makes a replayed streaming batch harmless. There must be only one
+    writer at a time. Of the rows with one key, the greatest by the expressions ``newest_by`` wins, then the one
+    written last.
 
-    Of the rows with one key, the greatest by ``newest_by`` wins, then the one written last.
+    ``day`` is a SQL expression that gives a date from the key. Rows are filed by its year and sorted by it, so a read
+    of some days skips the rest, and a year that no write touches is left alone.
     """
 
     spark: SparkSession
@@ -37,75 +55,98 @@ class VersionedTable:
     columns: Columns
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
-    changes_per_snapshot: int = 32
-
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._resolve(self.versions())
+    day: str = "date(NULL)"
+    parts_per_year: int = 16
+
+    def manifest(self) -> Manifest:
+        path = self._last_below(f"{self.path}/manifests", _MANIFEST_LEVELS)
+        version, parts = json.loads(read_text(self.spark, path)) if path else (-1, [])
+        return Manifest(version, [Part(*part) for part in parts])
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The table's current rows, or those of some ``days``."""
+        parts = [part for part in self.manifest().parts if part.year != _HISTORY]
+        wanted = F.lit(True)
+        if days is not None:
+            years, wanted = {day.year for day in days}, F.col("_day").isin(list(days))
+            parts = [part for part in parts if part.year in years]
+        first = {part.year: part for part in reversed(parts)}
+        contested = {part.year for part in parts if part.overrides and part != first[part.year]}
+        rows = self._scan([part for part in parts if part.year not in contested]).where(wanted)
+        if contested:
+            rivals = self._scan([part for part in parts if part.year in contested]).where(wanted)
+            rows = rows.unionByName(self._winners(rivals))
+        return rows.where("NOT _removed").select(*self.columns)
 
-    def versions(self) -> list[Version]:
-        """The folders that make up the current table: the latest snapshot and the changes after it."""
-        current: list[Version] = []
-        for folder in complete_folders(self.spark, self.path):
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            current = [*(current if kind == CHANGES else []), Version(int(number), kind, folder)]
-        return current
+    def history(self) -> DataFrame:
+        """The rows that the last ``replace`` was told to take out."""
+        return self._scan([part for part in self.manifest().parts if part.year == _HISTORY]).select(*self.columns)
 
     def superseded(self) -> list[str]:
-        """Folders from before the latest snapshot, which housekeeping may remove once no reader needs them."""
-        oldest = [version.folder for version in self.versions()[:1]]
-        return [entry.path for entry in find(self.spark, self.path, "/*") if [entry.path] < oldest]
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Make ``rows`` the whole table. Returns whether the version was new."""
-        number = self._number(self.versions(), version)
-        if number is not None:
-            self._write(self._stamped(rows, number), number, SNAPSHOT)
-        return number is not None
-
-    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None, version: int | None = None) -> bool:
-        """Replace or add ``rows``, at most one per key, and delete ``removed_keys``. Only those are written.
-
-        After ``changes_per_snapshot`` updates the next one folds them into a snapshot, to keep reads short.
-        Returns whether the version was new.
-        """
-        current = self.versions()
-        number = self._number(current, version)
-        if number is None:
+        """Folders that are no longer current, which housekeeping may remove while nothing reads or writes them."""
+        current = {qualified(self.spark, f"{self.path}/{part.folder}") for part in self.manifest().parts}
+        return [entry.path for entry in find(self.spark, self.path, "/parts/*/_year=*") if entry.path not in current]
+
+    def replace(self, rows: DataFrame, version: int | None = None, taken_out: Column | None = None) -> bool:
+        """Make ``rows`` the whole table, but for those ``taken_out``. Returns whether the version was new."""
+        return self._commit(rows, version, taken_out, keep=False, overrides=False)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Add rows whose keys the table does not have. Returns whether the version was new."""
+        return self._commit(rows, version, None, keep=True, overrides=False)
+
+    def upsert(self, rows: DataFrame, version: int | None = None, removed: Column | None = None) -> bool:
+        """Replace or add ``rows``, one per key, or delete those ``removed``. Returns whether the version was new."""
+        return self._commit(rows, version, removed, keep=True, overrides=True)
+
+    def _commit(self, rows: DataFrame, version: int | None, removed: Column | None, keep: bool, overrides: bool) -> bool:
+        current = self.manifest()
+        version = current.version + 1 if version is None else version
+        if version <= current.version:
             return False
-        changes = self._stamped(rows, number)
-        if removed_keys is not None:
-            removals = removed_keys.select(*self.keys).withColumns({"_version": F.lit(number), "_removed": F.lit(True)})
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        if len(current) > self.changes_per_snapshot:
-            self._write(self._stamped(self._resolve(current, changes), number), number, SNAPSHOT)
-        else:
-            self._write(changes, number, CHANGES)
+        removed, year = F.lit(False) if removed is None else removed, F.greatest(F.year("_day"), F.lit(_UNDATED))
+        stamps = F.expr(self.day).alias("_day"), F.lit(version).cast("long").alias("_version"), removed.alias("_removed")
+        stamped = rows.select(*self.columns, *stamps)
+        written = self._write(stamped, year if keep else F.when(F.col("_removed"), _HISTORY).otherwise(year), overrides)
+        parts = reduce(self._compacted, (part.year for part in written), [*(current.parts if keep else []), *written])
+
+        digits = f"{version:0{2 * _MANIFEST_LEVELS}d}"
+        name = "/".join(digits[place : place + 2] for place in range(0, len(digits), 2))
+        publish_text(self.spark, f"{self.path}/manifests/{name}", json.dumps([version, parts]))
         return True
 
-    @staticmethod
-    def _number(current: list[Version], requested: int | None) -> int | None:
-        """The number to write under, or None if the requested version is already part of the table."""
-        following = current[-1].number + 1 if current else 0
-        if requested is None:
-            return following
-        return requested if requested >= following else None
-
-    def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{number}L AS _version", "false AS _removed")
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        rows.write.parquet(f"{self.path}/{unique_name(f'{number:012d}-{kind}')}")
-
-    def _resolve(self, versions: list[Version], pending: DataFrame | None = None) -> DataFrame:
-        if not versions:
-            return small_table(self.spark, [], ddl(self.columns))
-        reader = self.spark.read.schema(f"{ddl(self.columns)}, _version bigint, _removed boolean")
-        rows = reader.parquet(*(version.folder for version in versions))
-        if pending is not None:
-            rows = rows.unionByName(pending)
-        if pending is not None or len(versions) > 1:
-            values = F.struct(*(name for name in rows.columns if name not in self.keys))
-            newest = F.max_by(values, F.struct(*self.newest_by, "_version")).alias("_newest")
-            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
-        return rows.where("NOT _removed").select(*self.columns)
+    def _compacted(self, parts: list[Part], year: int) -> list[Part]:
+        """If a year has too many parts, its latest are merged. A large one joins in only once they rival its size."""
+        own = [part for part in parts if part.year == year]
+        if len(own) <= self.parts_per_year:
+            return parts
+        merged = [own.pop(), own.pop()]
+        while own and own[-1].size <= sum(part.size for part in merged):
+            merged.append(own.pop())
+        rows, overrides = self._scan(merged), any(part.overrides for part in merged)
+        written = self._write(self._winners(rows) if overrides else rows, F.lit(year), overrides)
+        return [*(part for part in parts if part not in merged), *written]
+
+    def _write(self, rows: DataFrame, year: Column, overrides: bool) -> list[Part]:
+        folder = f"parts/{unique_name('rows')}"
+        filed = rows.withColumn("_year", year).sortWithinPartitions("_year", "_day")
+        filed.write.parquet(f"{self.path}/{folder}", partitionBy="_year")
+        years = {int(e.path.rpartition("=")[2]): e.path for e in find(self.spark, f"{self.path}/{folder}", "/_year=*")}
+        return [Part(f"{folder}/_year={n}", n, total_bytes(self.spark, path), overrides) for n, path in years.items()]
+
+    def _scan(self, parts: list[Part]) -> DataFrame:
+        schema = f"{ddl(self.columns)}, _day date, _version bigint, _removed boolean"
+        folders = [f"{self.path}/{part.folder}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if parts else small_table(self.spark, [], schema)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        newest = F.max_by(values, F.struct(*map(F.expr, self.newest_by), "_version")).alias("_newest")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
+
+    def _last_below(self, folder: str, levels: int) -> str | None:
+        """The last path so many levels down. A stopped write may have left empty folders, which are passed over."""
+        if not levels:
+            return folder
+        found = (self._last_below(entry.path, levels - 1) for entry in reversed(find(self.spark, folder, "/[0-9][0-9]")))
+        return next(filter(None, found), None)

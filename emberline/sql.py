@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.detections import clean
 from emberline.functions.geometry import contains_sql
+from emberline.operators.containment import RegionIndex
+from emberline.sources.shapefile_source import register_shapefile_format
 from emberline.sources.storage import exists
 from emberline.sources.tables import GEOMETRY, POINT, TABLES, read_table, table_path
 
@@ -18,7 +21,7 @@ def register_functions(spark: SparkSession) -> None:
     """Define ``st_point(x, y)`` and ``st_contains(geometry, point)``, which Spark inlines into each statement.
 
     ``st_contains`` looks at every edge, so it suits a filter or the rest of a join on a key. As the only
-    condition of a join it would test every pair of rows; ``RegionIndex`` is the tool for that.
+    condition of a join it would test every pair of rows; the view ``tagged_detections`` is that join done by cells.
     """
     for signature, body in _FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
@@ -32,8 +35,21 @@ def register_tables(spark: SparkSession, tables: str) -> list[str]:
     return present
 
 
+def register_feed(raw: DataFrame, counties: DataFrame) -> None:
+    """Create or replace the views ``counties``, ``cleaned_detections`` and ``tagged_detections``.
+
+    The last has each cleaned row once for every ``county`` that has it strictly inside. It joins on grid cells, and a
+    statement's filters and columns reach the scan of the raw rows.
+    """
+    counties.createOrReplaceTempView("counties")
+    clean(raw).createOrReplaceTempView("cleaned_detections")
+    RegionIndex(counties).tag(clean(raw), "county").createOrReplaceTempView("tagged_detections")
+
+
 def run_statement(spark: SparkSession, tables: str, statement: str) -> DataFrame:
-    """Run a Spark SQL statement on the tables, with ``st_point`` and ``st_contains`` at hand."""
+    """Run a Spark SQL statement on the tables and the tagged feed, with the spatial functions and shapefiles at hand."""
     register_functions(spark)
-    register_tables(spark, tables)
+    register_shapefile_format(spark)
+    if {"raw_detections", "counties"} <= set(register_tables(spark, tables)):
+        register_feed(*(read_table(spark, tables, name, keep_others=True) for name in ("raw_detections", "counties")))
     return spark.sql(statement)

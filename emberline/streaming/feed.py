@@ -1,38 +1,39 @@
-"""Streaming jobs on the raw feed, whose files are expected in order of ``received_at``.
+"""Streaming jobs on the raw feed.
 
-Whether a row is too late is decided from the row itself, by the days between its observation and its
-arrival, and never by the watermark. The watermark is set just behind that limit and only frees state, so
-results do not depend on how rows fall into batches.
+Whether a row is too late is decided from the row itself, by the days between its observation and its arrival. These
+jobs hold no streaming state, so no watermark can drop a row. A batch instead looks up, in the job's stored table, just
+the days that its timely rows fall on. While files come in order those are the few open days, and whatever is older is
+never read again; a file that lands out of order merely opens its own days once more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberline.detections import tally
+from emberline.detections import tally, tally_sums
 from emberline.fires.events import CELLS_PER_DEGREE
-from emberline.functions.arrays import in_chunks
-from emberline.functions.dates import minute_of_day, utc_date, utc_instant, valid_date
+from emberline.functions.dates import SECONDS_PER_DAY, minute_of_day, utc_instant, valid_date
 from emberline.functions.grid import cell_columns
 from emberline.functions.values import number
 from emberline.operators.containment import RegionIndex
+from emberline.operators.joins import Lookup
 from emberline.plans.prepare import prepare
 from emberline.quality.feed import LATEST_DAYS, TIMELY_DAYS, delay_days, is_on_earth
 from emberline.sources.boundaries import read_counties
-from emberline.sources.storage import complete_folders, exists, publishing
-from emberline.sources.tables import DETECTION_KEY, DETECTIONS, TABLES, ddl, small_table
+from emberline.sources.storage import materialize, materialize_measuring
+from emberline.sources.tables import DETECTION_KEY, DETECTIONS, TABLES
 from emberline.sources.versioned import VersionedTable
 from emberline.streaming.job import CountyStreamJob, StreamJob, store_batches
 
 SET_ASIDE = "set_aside"
 
-_ROWS_PER_CHUNK = 1_000_000
+_CELL = ["cell_x", "cell_y"]
 
 
 def is_timely(max_delay_days: int) -> Column:
@@ -40,16 +41,14 @@ def is_timely(max_delay_days: int) -> Column:
     return F.coalesce(delay_days().between(0, max_delay_days), F.lit(False))
 
 
-def _timely_by_day(raw: DataFrame, max_delay_days: int) -> DataFrame:
-    """The timely rows with their ``day`` as event time. State for a day is dropped once no timely row can have it."""
-    timely = raw.where(is_timely(max_delay_days)).withColumn("day", utc_instant(valid_date("acq_date")))
-    return timely.withWatermark("day", f"{max_delay_days + 1} days")
+def _stored_around(table: VersionedTable, rows: DataFrame, margin_days: int = 0) -> DataFrame:
+    """The table's rows of the days on which a batch has ``rows``, and of so many days before and after those."""
+    days = [day for day, in rows.selectExpr(table.day).distinct().collect()]
+    return table.read({day + timedelta(shift) for day in days for shift in range(-margin_days, margin_days + 1)})
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drops copies within a task, which a stream's ``dropDuplicates`` would shuffle one and all."""
-    for chunk in in_chunks(batches, _ROWS_PER_CHUNK):
-        yield from chunk.group_by(chunk.column_names, use_threads=False).aggregate([]).to_batches()
+def _utc_day_sql(instant: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
 
 
 class PreparedDetections(CountyStreamJob):
@@ -70,23 +69,27 @@ class CountyDailyIntensity(CountyStreamJob):
     """Keep daily totals per county, closing each day after a week and setting later rows aside."""
 
     source = "raw_detections"
-    forgets = True
     max_delay_days: int = TIMELY_DAYS
 
     @property
     def table(self) -> VersionedTable:
         columns = {"geoid": "string", "acq_date": "date", "detections": "bigint", "total_frp": "double"}
-        return VersionedTable(self.spark, f"{self.output}/daily", columns, ("geoid", "acq_date"))
+        return VersionedTable(self.spark, f"{self.output}/daily", columns, ("geoid", "acq_date"), day="acq_date")
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
-        def store(changed: DataFrame, batch: int) -> bool:
-            return self.table.upsert(changed.withColumn("acq_date", utc_date("day")), version=batch)
-
         index = RegionIndex(read_counties(self.spark, self.counties, "geoid", "geometry"))
-        tagged = prepare(_timely_by_day(arriving, self.max_delay_days), index, "day")
-        daily = tally(tagged, F.col("county").alias("geoid"), "day")
+
+        def add(timely: DataFrame, batch: int) -> bool:
+            tagged = prepare(timely, index).withColumn("acq_date", F.col("acq_date").cast("date"))
+            totals = tally(tagged, F.col("county").alias("geoid"), "acq_date")
+            if self.table.manifest().parts:
+                totals = materialize(totals)
+                earlier = _stored_around(self.table, totals).join(totals, list(self.table.keys), "left_semi")
+                totals = totals.unionByName(earlier).groupBy(*self.table.keys).agg(*tally_sums())
+            return self.table.upsert(totals, batch)
+
         return {
-            "daily": store_batches(daily, "update", store),
+            "daily": store_batches(arriving.where(is_timely(self.max_delay_days)), "append", add),
             SET_ASIDE: self.append_to(arriving.where(~is_timely(self.max_delay_days)), SET_ASIDE),
         }
 
@@ -98,103 +101,111 @@ class CountyDailyIntensity(CountyStreamJob):
 class DistinctDetections(StreamJob):
     """Pass each detection on once, in the batch that first brings it, and drop the copies that follow.
 
-    ``dropDuplicates`` would keep an arbitrary copy of those within a batch, and would shuffle all of them. An
-    aggregate keeps the earliest and reduces copies before the shuffle. It also notes the times of the first and
-    the latest batch that brought the detection, which are equal only for a new one.
+    Should a file out of order bring a copy that was received earlier, that copy takes the place of the stored one.
     """
 
     source = "raw_detections"
-    forgets = True
     max_delay_days: int = LATEST_DAYS
 
-    def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
-        def store(new: DataFrame, batch: int) -> bool:
-            folder = f"{self.output}/distinct/batch={batch}"
-            if exists(self.spark, folder):
-                return False
-            with publishing(self.spark, folder) as pending:
-                new.write.parquet(pending)
-            return True
-
-        new_detections = (
-            _timely_by_day(arriving, self.max_delay_days)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*DETECTION_KEY, "satellite", "day")
-            .agg(
-                F.min(F.struct("received_at", "frp")).alias("earliest"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .where("is_new")
-            .select(*DETECTION_KEY, "satellite", "earliest.*")
+    @property
+    def table(self) -> VersionedTable:
+        keys = (*DETECTION_KEY, "satellite")
+        columns = {name: TABLES[self.source][name] for name in (*keys, "received_at", "frp")}
+        path, earliest = f"{self.output}/distinct", ["-unix_micros(received_at)"]
+        return VersionedTable(self.spark, path, columns, keys, newest_by=earliest, day="date(acq_date)")
+
+    def _add(self, timely: DataFrame, batch: int) -> bool:
+        # Within a struct, null joins with null.
+        key = F.struct(*self.table.keys).alias("key")
+        earliest = F.min(F.struct("received_at", "frp")).alias("earliest")
+        brought = timely.groupBy(*self.table.keys).agg(earliest).select(*self.table.keys, "earliest.*")
+        if not self.table.manifest().parts:
+            return self.table.append(brought, batch)
+
+        brought = materialize(brought).withColumn("key", key)
+        stored = _stored_around(self.table, brought).select(key, F.col("received_at").alias("stored_at"))
+        known = Lookup(brought.select("key")).join(stored, ["key"], "left_semi")
+        news, seen = materialize_measuring(
+            brought.join(known, "key", "left").where("stored_at IS NULL OR received_at < stored_at").drop("key"),
+            corrections=F.count("stored_at"),
         )
+        return self.table.upsert(news, batch) if seen["corrections"] else self.table.append(news, batch)
+
+    def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {
-            "distinct": store_batches(new_detections, "update", store),
+            "distinct": store_batches(arriving.where(is_timely(self.max_delay_days)), "append", self._add),
             SET_ASIDE: self.append_to(arriving.where(~is_timely(self.max_delay_days)), SET_ASIDE),
         }
 
     def result(self) -> DataFrame:
-        names = (*DETECTION_KEY, "satellite", "received_at", "frp")
-        schema = ddl({name: TABLES[self.source][name] for name in names})
-        batches = complete_folders(self.spark, f"{self.output}/distinct")
-        return self.spark.read.schema(schema).parquet(*batches) if batches else small_table(self.spark, [], schema)
+        return self.table.read()
 
 
 @dataclass(frozen=True, kw_only=True)
 class ConfirmedCells(StreamJob):
     """Confirm fires by matching the two satellites: the same cell seen by both within an hour.
 
-    Each side is first reduced to its distinct cells and minutes. A period of a few hours is part of the join
-    key, so a cell that is always hot is compared only with its sightings of about the same time.
+    A batch is first reduced to its distinct cells and minutes. A period of a few hours is part of the join key, so a
+    cell that is always hot is compared only with its sightings of about the same time.
     """
 
     source = "raw_detections"
-    forgets = True
     satellite_a: str = "KA"
     satellite_b: str = "KB"
     max_delay_days: int = TIMELY_DAYS
     within_minutes: int = 60
 
-    def _sightings(self, raw: DataFrame, satellite: str) -> DataFrame:
-        """One satellite's distinct cells and minutes.
+    @property
+    def sightings(self) -> VersionedTable:
+        columns = {"cell_x": "int", "cell_y": "int", "seen": "timestamp", "satellite": "string"}
+        return VersionedTable(self.spark, f"{self.output}/sightings", columns, day=_utc_day_sql("seen"))
 
-        The other rows pass the watermark too, without a cell, so that it moves on while this satellite is silent.
-        """
-        seen = utc_instant(valid_date("acq_date"), minute_of_day("acq_time"))
-        position = (F.when(F.col("satellite") == satellite, number(axis)).alias(axis) for axis in "xy")
-        sightings = (
-            raw.where(is_timely(self.max_delay_days))
-            .select(*position, seen.alias("seen"))
-            .withColumns({axis: F.when(is_on_earth(F.col("x"), F.col("y")), F.col(axis)) for axis in "xy"})
-            .select(*cell_columns(CELLS_PER_DEGREE), "seen")
-        )
-        return (
-            sightings.mapInArrow(_without_copies, sightings.schema)
-            .where(F.col("seen").isNotNull())
-            .withWatermark("seen", f"{self.max_delay_days + 1} days")
-            .dropDuplicates()
-            .where(F.col("cell_x").isNotNull())
-        )
+    @property
+    def table(self) -> VersionedTable:
+        columns = {"cell_x": "int", "cell_y": "int", "seen_a": "timestamp", "seen_b": "timestamp"}
+        return VersionedTable(self.spark, f"{self.output}/confirmed", columns, day=_utc_day_sql("seen_a"))
 
     def _period(self, minutes_later: int) -> Column:
         return F.floor((F.unix_seconds("seen") / 60 + minutes_later) / max(4 * self.within_minutes, 1))
 
+    def _matches(self, sightings: DataFrame) -> DataFrame:
+        """The pairs of sightings that confirm each other and of which at least one ``is_new``."""
+
+        def side(name: str, satellite: str, period: Column) -> DataFrame:
+            own = sightings.where(F.col("satellite") == satellite).withColumn("period", period)
+            return own.selectExpr(*_CELL, "period", f"seen AS seen_{name}", f"is_new AS new_{name}")
+
+        reached = F.explode(F.sequence(self._period(-self.within_minutes), self._period(self.within_minutes)))
+        return (
+            side("a", self.satellite_a, self._period(0))
+            .join(side("b", self.satellite_b, reached), [*_CELL, "period"])
+            .where(F.abs(F.unix_seconds("seen_a") - F.unix_seconds("seen_b")) <= 60 * self.within_minutes)
+            .where("new_a OR new_b")
+        )
+
+    def _add(self, brought: DataFrame, batch: int) -> bool:
+        sightings = materialize(brought.distinct()).withColumn("is_new", F.lit(True))
+        if self.sightings.manifest().parts:
+            stored = _stored_around(self.sightings, sightings, margin_days=self.within_minutes // (24 * 60) + 1)
+            waiting = Lookup(sightings.select(*_CELL).distinct()).join(stored, _CELL, "left_semi")
+            both = sightings.unionByName(waiting.withColumn("is_new", F.lit(False)))
+            sightings = materialize(both.groupBy(*brought.columns).agg(F.every("is_new").alias("is_new")))
+        # The sightings are stored last: after a stop between the two writes they are still new.
+        self.table.append(self._matches(sightings), batch)
+        return self.sightings.append(sightings.where("is_new"), batch)
+
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
-        reached = F.sequence(self._period(-self.within_minutes), self._period(self.within_minutes))
-        a = self._sightings(arriving, self.satellite_a).withColumn("period", self._period(0))
-        b = self._sightings(arriving, self.satellite_b).withColumn("period", F.explode(reached))
-        margin = f"INTERVAL {self.within_minutes} MINUTES"
-        matches = f"""a.cell_x = b.cell_x AND a.cell_y = b.cell_y AND a.period = b.period
-                      AND b.seen >= a.seen - {margin} AND b.seen <= a.seen + {margin}"""
-        confirmed = (
-            a.alias("a")
-            .join(b.alias("b"), F.expr(matches))
-            .selectExpr("a.cell_x", "a.cell_y", "a.seen AS seen_a", "b.seen AS seen_b")
+        seen = utc_instant(valid_date("acq_date"), minute_of_day("acq_time"))
+        sightings = (
+            arriving.where(is_timely(self.max_delay_days) & F.col("satellite").isin(self.satellite_a, self.satellite_b))
+            .select(*(number(axis).alias(axis) for axis in "xy"), seen.alias("seen"), "satellite")
+            .where(is_on_earth(F.col("x"), F.col("y")) & F.col("seen").isNotNull())
+            .select(*cell_columns(CELLS_PER_DEGREE), "seen", "satellite")
         )
-        return {"confirmed": self.append_to(confirmed, "confirmed")}
+        return {"confirmed": store_batches(sightings, "append", self._add)}
 
     def result(self) -> DataFrame:
-        columns = {"cell_x": "int", "cell_y": "int", "seen_a": "timestamp", "seen_b": "timestamp"}
-        return self.appended("confirmed", columns)
+        return self.table.read()
 
 
 def stream_prepare_detections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

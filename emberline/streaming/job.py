@@ -2,33 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.session import SHUFFLE_PARTITIONS, is_local, settings, task_count
-from emberline.sources.storage import exists, is_file, output_folder, qualified, total_bytes
+from emberline.sources.storage import exists, is_file, output_folder, qualified
 from emberline.sources.tables import OPTIONAL_COLUMNS, TABLES, Columns, ddl, read_table, table_path
 
-log = logging.getLogger(__name__)
-
 BYTES_PER_BATCH = 64 << 30
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class OutOfOrderError(ValueError):
-    """Files reached the inbox so far out of order that some of their rows found their state already dropped."""
-
-
 def store_batches(rows: DataFrame, mode: str, store: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
     """Hand every batch and its number to ``store``, which returns False if it has that batch already.
 
@@ -51,22 +42,13 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return chosen
 
 
-def _require_nothing_dropped(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise OutOfOrderError(
-                f"batch {progress.batchId} lost rows that were received long before those of earlier files;"
-                " rebuild the job's tables in a new output folder"
-            )
-
-
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job that reads the Parquet files arriving in ``inbox`` and keeps its tables under ``output``.
 
     Progress and state are checkpointed under ``output`` too, so a job that is started again with the same
     folders goes on where it stopped, and neither loses nor doubles rows. ``bytes_per_batch`` bounds the work
-    of one batch when there is a backlog.
+    of one batch when there is a backlog. No result depends on the order of the files or on how they fall into batches.
     """
 
     spark: SparkSession
@@ -76,8 +58,6 @@ class StreamJob(ABC):
 
     # The table whose rows arrive.
     source: ClassVar[str]
-    # Whether the job drops old state, and so needs its files in order of received_at.
-    forgets: ClassVar[bool] = False
 
     @abstractmethod
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -107,7 +87,7 @@ class StreamJob(ABC):
             ]
 
     def run(self, every: str | None = None) -> None:
-        """Start the job and wait for it to end. If one of its queries fails or loses rows, all are stopped."""
+        """Start the job and wait for it to end. If one of its queries fails, all are stopped."""
         queries = self.start(every)
         try:
             running = list(queries)
@@ -115,8 +95,6 @@ class StreamJob(ABC):
                 query = running.pop(0)
                 if not query.awaitTermination(timeout=10):
                     running.append(query)
-                if self.forgets:
-                    _require_nothing_dropped(query)
         finally:
             for query in queries:
                 query.stop()
@@ -133,30 +111,11 @@ class StreamJob(ABC):
             raise FileNotFoundError(f"the inbox {self.inbox} does not exist")
         schema = ddl({**TABLES[self.source], **OPTIONAL_COLUMNS.get(self.source, {})})
         # By default Spark would silently skip a file that is a week older than the newest.
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
-        if self.forgets and self._has_unordered_backlog():
-            log.warning("The files in %s are not in order of arrival, so they are taken in one batch", self.inbox)
-        else:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=self.bytes_per_batch)
         # Spark streams a folder or a pattern, so a table that is a single file is named by a pattern.
         folder, _, name = qualified(self.spark, self.inbox).rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}" if is_file(self.spark, self.inbox) else self.inbox)
 
-    def _has_unordered_backlog(self) -> bool:
-        """Whether a new job finds several batches waiting whose file times, by which Spark orders them, mislead."""
-        if exists(self.spark, f"{self.output}/checkpoints"):
-            return False
-        if total_bytes(self.spark, self.inbox) <= self.bytes_per_batch:
-            return False
-        files = self.spark.read.schema("received_at timestamp").parquet(self.inbox)
-        spans = files.groupBy("_metadata.file_modification_time", "_metadata.file_path").agg(
-            F.min(F.unix_micros("received_at")).alias("first"), F.max(F.unix_micros("received_at")).alias("last")
-        )
-        return any(
-            earlier.last > later.first or earlier.file_modification_time == later.file_modification_time
-            for earlier, later in pairwise(spans.drop("file_path").orderBy("file_modification_time").toLocalIterator())
-        )
-
 
 @dataclass(frozen=True, kw_only=True)
 class CountyStreamJob(StreamJob):

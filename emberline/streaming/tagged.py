@@ -157,8 +157,8 @@ class LatestRevisions(StreamJob):
 
     @property
     def table(self) -> VersionedTable:
-        path = f"{self.output}/revisions"
-        return VersionedTable(self.spark, path, TABLES[self.source], DETECTION_KEY, newest_by=REVISION_ORDER)
+        path, day = f"{self.output}/revisions", "try_cast(acq_date AS date)"
+        return VersionedTable(self.spark, path, TABLES[self.source], DETECTION_KEY, REVISION_ORDER, day)
 
     def writers(self, arriving: DataFrame) -> Mapping[str, DataStreamWriter]:
         def store(revisions: DataFrame, batch: int) -> bool:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -31,16 +32,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     """A folder of sample tables with some ten thousand detections."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def few_tables() -> str:
     """The same tables with a tenth of the rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def many_tables() -> str:
+    """The same tables with ten times the rows."""
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +73,10 @@ def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     cramped = {BROADCAST_BYTES: "0", ROWS_PER_TASK: "64", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, cramped if request.param == "cramped" else {}):
         yield
+
+
+@pytest.fixture
+def reported(caplog: pytest.LogCaptureFixture) -> Callable[[str], list[tuple]]:
+    """The values in each of the library's log messages that start with some words."""
+    caplog.set_level(logging.INFO, "emberline")
+    return lambda start: [record.args for record in caplog.records if str(record.msg).startswith(start)]

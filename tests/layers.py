@@ -47,9 +47,9 @@ def layer_members(
     return {"shp": shp, "shx": shx, "dbf": table + b"\x1a", "cpg": encoding.encode()}
 
 
-def zipped(members: Mapping[str, bytes], stem: str = "layer") -> bytes:
+def zipped(members: Mapping[str, bytes], stem: str = "layer", method: int = zipfile.ZIP_DEFLATED) -> bytes:
     packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(packed, "w", method) as archive:
         for suffix, content in members.items():
             archive.writestr(f"{stem}.{suffix}", content)
     return packed.getvalue()

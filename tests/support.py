@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from fractions import Fraction
+from itertools import takewhile
 from pathlib import Path
 from typing import Any
 
@@ -14,7 +16,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from emberline.sources.tables import ATTRIBUTES, GEOMETRY, TABLES
 
@@ -138,6 +140,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the physical plan of everything that it ran: writes, checkpoints and stream batches too."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_first() -> Iterator[Any]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return (executions.apply(place) for place in reversed(range(executions.size())))
+
+    before = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    since = takewhile(lambda execution: execution.executionId() > before, newest_first())
+    plans += (execution.physicalPlanDescription() for execution in since)
+
+
 def placement(point: Point, rings: Iterable[Ring]) -> str:
     """``inside``, ``border`` or ``outside``, by testing every edge in exact arithmetic."""
     x, y = map(Fraction, point)

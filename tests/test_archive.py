@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from datetime import date
 
@@ -19,6 +20,7 @@ from tests.support import (
     box,
     county,
     detection,
+    executed_plans,
     plan_of,
     raw_detection,
     revision,
@@ -86,14 +88,43 @@ def test_a_refresh_writes_only_the_totals_that_revisions_touch(spark, tmp_path):
     totals = revisions.totals_table(spark, f"{tmp_path}/totals")
     totals.replace(revisions.monthly_tally(before))
 
-    revisions.refresh_totals(totals, before, known.where("revision_id = 1"))
-    written = spark.read.parquet(totals.versions()[-1].folder).select("county", "year_month", "_removed")
+    revisions.refresh_totals(totals, before, *[known.where("revision_id = 1")] * 2)
+    written = spark.read.parquet(f"{totals.path}/{totals.manifest().parts[-1].folder}")["county", "year_month", "_removed"]
     assert_same_rows(written, [("06001", "2020-07", True), ("06005", "2020-07", False)])
     for _ in range(2):
         revisions.refresh_totals(totals, before, known, new=known.where("revision_id = 2"))
         assert_same_rows(totals.read(), [("06001", "2019-01", 1, 1.0), ("06003", "2020-07", 2, 5.0)])
 
 
+def scans_of_the_archive(plans):
+    return sum(plan.count("detections.parquet") for plan in plans)
+
+
+def test_a_merge_reads_the_archive_once_and_reports_its_counts(spark, tmp_path, reported):
+    archive = [detection(x=float(x)) for x in (1, 1, 2, 3, 4, 5, 6)]
+    changes = [revision(x, "upsert" if x in (1, 2, 7) else "retract", x=float(x)) for x in (1, 2, 3, 4, 5, 7, 8)]
+    tables = write_tables(tmp_path, detections=archive, detection_revisions=changes)
+    with executed_plans(spark) as plans:
+        assert_same_rows(revisions.merge_detection_revisions(spark, tables).select("x"), zip((1, 2, 6, 7)))
+    assert scans_of_the_archive(plans) == 1
+    assert reported("Inserted") == [(1, 2, 3)]
+
+
+def test_a_refresh_reads_only_the_months_of_new_revisions(spark, tmp_path, reported):
+    days, output = ("2015-02-01", "2018-06-30", "2021-10-31"), f"{tmp_path}/totals"
+    changes = [revision(number, "upsert", acq_date=day, frp=5.0) for number, day in enumerate(days)]
+    tables = write_tables(tmp_path, detections=[detection(acq_date=day) for day in days], detection_revisions=changes[1:2])
+    revisions.refresh_monthly_totals(spark, tables, output)
+    write_tables(tmp_path, detection_revisions=changes)
+    for scans in (1, 0):
+        with executed_plans(spark) as plans:
+            assert_same_rows(revisions.refresh_monthly_totals(spark, tables, output).select("total_frp"), [(5.0,)] * 3)
+        assert scans_of_the_archive(plans) == scans
+        pushed = "".join(re.findall(r"detections\.parquet\]\nPushedFilters: .*", "".join(plans)))
+        assert ("2015-02-31" in pushed, "2021-10-01" in pushed, "2018" in pushed) == (scans, scans, False)
+    assert reported("Refreshed") == [(1,), (2,)]
+
+
 def edition(**files):
     return [{"file_name": name, "content": zipped(layer_members(records))} for name, records in files.items()]
 
@@ -131,6 +162,23 @@ def test_an_edition_is_merged_and_its_changes_are_reported(spark, tmp_path):
     assert_same_rows(history, [(geoid, "Old", [square]) for geoid in ("06003", "06005", "06009")])
 
 
+def test_an_edition_keeps_all_columns_and_sets_shapeless_additions_aside(spark, tmp_path):
+    old = [county(geoid, box(0, 0, 1, 1)) for geoid in ("06001", "06003", "07001")]
+    sent = [{**old[0], "name": "Renamed"}, county("06005", box(0, 0, 2, 2)), {**county("06007"), "geometry": None}]
+    members = layer_members([{**r, "countyfp": r["geoid"][2:]} for r in sent], fields=("statefp", "countyfp", "geoid", "name"))
+    tables = write_tables(tmp_path, boundary_files=[{"file_name": "06.zip", "content": zipped(members)}])
+    counties = read_table(spark, write_tables(tmp_path / "plain", counties=old), "counties")
+    counties.selectExpr("*", "right(geoid, 3) AS countyfp", "7 AS seats").write.parquet(f"{tables}/counties.parquet")
+
+    assert editions.merge_boundary_edition(spark, tables, f"{tmp_path}/out").where("change = 'added'").count() == 2
+    for name, expected in {
+        "counties": [("06001", "001", 7), ("06005", "005", None), ("07001", "001", 7)],
+        "history": [("06001", "001", 7), ("06003", "003", 7)],
+        "shapeless": [("06007", "007", None)],
+    }.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{name}").select("geoid", "countyfp", "seats"), expected)
+
+
 def test_retagging_keeps_every_row_once(spark, tmp_path):
     layer = [county("06001", box(0, 0, 2, 1)), county("06003", box(1, 0, 3, 1))]
     archive = [

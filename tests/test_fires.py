@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -113,7 +113,7 @@ def test_many_perimeters_over_many_detections_take_totals_by_cell(spark, tmp_pat
     assert_same_rows(totals, run_sql(duckdb_sql.PERIMETER_INTENSITY, tables))
 
 
-def test_only_sound_perimeters_are_split_among_counties(spark, tmp_path):
+def test_only_sound_perimeters_are_split_among_counties(spark, tmp_path, reported):
     shapes = [
         [box(0.5, 0.5, 2.5, 1.5)[::-1]],
         [box(1 - 1e-6, 0, 1.5, 1)],
@@ -132,3 +132,24 @@ def test_only_sound_perimeters_are_split_among_counties(spark, tmp_path):
         perimeters.perimeter_county_overlay(spark, tables),
         [(0, "06001", 0.25, 0.125), (0, "06003", 0.875, 0.4375), (1, "06003", 0.5, 0.5 / 0.500001)],
     )
+    assert reported("Left out") == [(3,)]
+
+
+def test_ground_under_several_perimeters_burns_once(spark, tmp_path):
+    holed = [box(0, 0, 3, 2)[::-1], box(0.5, 0.5, 1.5, 1.5)[::-1]]
+    crossing = [[ring((0, 0), (0, 1), (2, 0))], [ring((0, 0), (2, 1), (2, 0))]]
+    mapped = [(2020, holed), (2020, holed), (2020, [box(1, 0.5, 2, 1)]), *((2021, shape) for shape in crossing)]
+    mapped += [(None, [box(-1e6, -1e6, 1e6, 0.25)]), (2019, [ring((0, 0), (1, 1), (1, 0), (0, 1))]), (2018, [box(7, 7, 8, 8)])]
+    rows = [{"perimeter_id": n, "geometry": g, "start_date": y and date(y, 7, 1)} for n, (y, g) in enumerate(mapped)]
+    layer = [county("06001", box(0, 0, 2, 2)), county("06003", box(1.5, 0, 5.5, 1)), county("06005", box(0, 2, 1, 3))]
+    burned = {("06001", 2020): 3.25, ("06001", 2021): 1.5, ("06001", None): 0.5, ("06003", 2020): 1.5}
+    burned |= {("06003", 2021): 0.4375, ("06003", None): 1.0}
+    keys = product(("06001", "06003", "06005"), (2018, 2020, 2021, None))
+    assert_same_rows(
+        perimeters.county_burned_area(spark, write_tables(tmp_path, fire_perimeters=rows, counties=layer)),
+        [(*key, burned.get(key, 0.0), burned.get(key, 0.0) / 4) for key in keys],
+    )
+
+
+def test_without_perimeters_there_are_no_burned_years(spark, empty_tables):
+    assert perimeters.county_burned_area(spark, empty_tables).isEmpty()

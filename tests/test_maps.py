@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -102,11 +103,11 @@ def test_the_pyramid_has_one_folder_per_zoom(spark, awkward_tables, tmp_path):
     assert sorted(path.name for path in (tmp_path / "out").glob("zoom=*")) == ["zoom=0", "zoom=1", "zoom=2"]
 
 
-def test_every_detection_is_in_the_tiles_of_every_zoom(spark, awkward_tables):
-    statement = f"SELECT count(*), {TOTAL_FRP} FROM {DATED} WHERE year(acq_date) BETWEEN 2015 AND 2021"
-    ((count, power),) = rows_of(run_sql(statement, awkward_tables))
-    totals = defaultdict(Counter)
-    for zoom, tile in rows_of(export_map_tiles(spark, awkward_tables, min_zoom=0, max_zoom=6).select("zoom", "tile")):
+@pytest.mark.parametrize(("start", "shown"), [(None, "detections"), (date(2022, 1, 1), f"{DATED} WHERE year(acq_date) > 2021")])
+def test_every_detection_is_in_the_tiles_of_every_zoom(spark, awkward_tables, start, shown):
+    ((count, power),) = rows_of(run_sql(f"SELECT count(*), {TOTAL_FRP} FROM {shown}", awkward_tables))
+    totals, exported = defaultdict(Counter), export_map_tiles(spark, awkward_tables, None, 0, 6, start)
+    for zoom, tile in rows_of(exported.select("zoom", "tile")):
         for properties, _ in decode_tile(tile).get("detections", []):
             totals[zoom].update(properties)
     assert totals == dict.fromkeys(range(7), {"detections": count, "total_frp": pytest.approx(power)})

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import date
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from emberline.functions.duckdb_sql import IN_COUNTIES, MEASURED, PREPARED, all_finite, complete_groups
+from emberline.functions.duckdb_sql import DATED, IN_COUNTIES, MEASURED, PREPARED, all_finite, cells, complete_groups
 from emberline.models import diagnostics, estimators, splits, tuning
 from emberline.models.drift import feature_drift
 from emberline.models.features import GROUP_KEY, LABEL, IncompleteGroupsError, archive_features
@@ -22,6 +24,7 @@ from emberline.models.intervals import error_bounds, intensity_prediction_interv
 from emberline.models.regimes import county_fire_regimes
 from emberline.models.scoring import score_raw_deliveries
 from emberline.models.severity import severe_month_classifier
+from emberline.models.spread import predict_fire_spread
 from emberline.plans.prediction import predict, predict_fire_intensity
 from emberline.sources.tables import ATTRIBUTES, read_table
 from tests import awkward, seasons
@@ -67,10 +70,12 @@ def groups(tables):
     return run_sql(f"SELECT * FROM {complete_groups('detections')} LEFT {IN_COUNTIES}", tables).to_pandas()
 
 
-def test_incomplete_groups_are_counted_or_refused(spark, tmp_path):
+def test_incomplete_groups_are_counted_or_refused(spark, tmp_path, reported):
     rows = [detection(), detection(county="a", frp=None), detection(county="b", ch_mean=math.nan)]
     table = archive_features(spark, write_tables(tmp_path, detections=rows))
     assert (table.count, table.dropped) == (1, 2)
+    assert estimators.scaled_features(spark, str(tmp_path)).count() == 1
+    assert reported("Dropped") == [(2, 3)] * 2
     with pytest.raises(IncompleteGroupsError, match="2 of 3"):
         estimators.scaled_features(spark, str(tmp_path), strict=True)
 
@@ -88,24 +93,51 @@ def test_folds_are_even_and_ignore_row_order(spark, tables, tmp_path):
     assert not splits.train_test_folds(spark, tables, seed=1).exceptAll(dealt).isEmpty()
 
 
-def test_the_prediction_is_linear_accurate_and_scored_on_held_out_groups(spark, tables, groups, capsys):
-    scored = predict_fire_intensity(spark, tables).toPandas()
+def test_the_prediction_is_linear_accurate_and_scored_on_held_out_groups(spark, tables, groups, capsys, reported):
+    scored = predict_fire_intensity(spark, tables, show_best=True).toPandas()
     training, test = scored[~scored.held_out], scored[scored.held_out]
     assert len(scored) == len(groups)
     assert fitted(scored, scored, "prediction") == pytest.approx(scored.prediction.to_numpy(), abs=1e-6)
     assert scored.test_rmse.unique() == pytest.approx([rmse(test[LABEL], test.prediction)])
     assert r_squared(training, training.prediction) >= r_squared(training, fitted(training, training)) / 2
+    assert reported("RMSE on the") == [(len(test), scored.test_rmse[0])]
+    assert reported("The best candidate")[0][0] in tuning.candidates() and reported("Tuning and scoring")[0][0] > 0
     assert "only showing top 20 rows" in capsys.readouterr().out
 
 
-def test_held_out_groups_do_not_influence_the_model(spark, tables):
+@pytest.mark.parametrize("factor", [50, 1e13])
+def test_held_out_groups_do_not_influence_the_model(spark, tables, factor):
     day = F.col("acq_date").try_cast("date")
     detections = read_table(spark, tables, "detections").withColumns({"year": F.year(day), "month": F.month(day)})
-    changed = detections.withColumn("frp", F.col("frp") * F.when(splits.is_held_out(0), 50).otherwise(1))
+    changed = detections.withColumn("frp", F.col("frp") * F.when(splits.is_held_out(0), factor).otherwise(1))
     before, after = (predict(rows).toPandas().sort_values(KEY).prediction.to_numpy() for rows in (detections, changed))
     assert after == pytest.approx(before, abs=1e-6)
 
 
+@pytest.mark.parametrize("wild", [{"frp": 1e13}, {"ch_mean": -3.4e38}])
+def test_a_wild_value_changes_no_fit_that_leaves_its_group_out(spark, tmp_path, wild):
+    given = seasons.tables()
+    plain = write_tables(tmp_path / "plain", **given)
+    groups = splits.train_test_folds(spark, plain).withColumn("fold", splits.fold_of(0))
+    spot = groups.join(archive_features(spark, plain).rows, KEY).where("held_out AND year = 2021 AND county LIKE '06%'").first()
+    row = detection(county=spot.county, acq_date=f"2021-{spot.month:02d}-01", **wild)
+    spoilt = write_tables(tmp_path / "spoilt", **{**given, "detections": [*given["detections"], row]})
+
+    for unaffected in (
+        lambda tables: predict_fire_intensity(spark, tables).where("NOT held_out").select(*KEY, "prediction"),
+        lambda tables: diagnostics.yearly_backtest(spark, tables).where("year < 2021"),
+        lambda tables: diagnostics.state_intensity_models(spark, tables).where("statefp = '07'").select("state_rmse"),
+    ):
+        assert_same_rows(unaffected(spoilt), unaffected(plain))
+
+    dealt = archive_features(spark, spoilt).rows.withColumn("fold", splits.fold_of(0)).toPandas()
+    test, rest = dealt[dealt.fold == spot.fold], dealt[dealt.fold != spot.fold]
+    report = tuning.cross_validation_report(spark, spoilt).where("fit_intercept AND l1_share = 0 AND penalty < 0.001")
+    assert report.first().fold_rmse[spot.fold] == pytest.approx(rmse(test[LABEL], fitted(rest, test)), rel=1e-4)
+    trial = tuning.holdout_tuned_model(spark, spoilt).where("NOT in_validation").toPandas().merge(dealt[KEY + FEATURES])
+    assert r_squared(trial, trial.trial_prediction) >= r_squared(trial, fitted(trial, trial)) / 2
+
+
 def test_tuning_in_one_pass_agrees_with_sparks_cross_validator(spark, few_tables):
     converged = {"max_iterations": (9999,), "stop_tolerance": (1e-13,)}
     grid = {**tuning.GRID, "l1_share": (0.0, 0.8), "penalty": (2.0,), **converged}
@@ -138,11 +170,13 @@ def test_the_report_has_each_candidates_error_on_each_fold(spark, tables):
     assert list(report.index[report.is_best]) == [report.mean_rmse.idxmin()]
 
 
-def test_tuning_on_one_split(spark, tables, groups):
+def test_tuning_on_one_split(spark, tables, groups, reported):
     rows = tuning.holdout_tuned_model(spark, tables).toPandas().merge(groups[KEY + FEATURES], on=KEY)
     validation = rows[rows.in_validation]
     assert len(rows) == len(groups)
     assert rows.validation_rmse.unique() == pytest.approx([rmse(validation[LABEL], validation.trial_prediction)])
+    errors, ((best,),) = dict(reported("Validation RMSE")), reported("The best candidate")
+    assert list(errors) == tuning.candidates() and errors[best] == min(errors.values()) == rows.validation_rmse[0]
     assert r_squared(rows, rows.prediction) >= r_squared(rows, fitted(rows, rows)) / 2
     assert r_squared(rows, rows.prediction) > r_squared(rows, rows.trial_prediction)
 
@@ -243,18 +277,20 @@ def test_the_fire_power_model_copes_with_constant_and_wild_attributes(spark, tmp
     assert scored.prediction.to_numpy() == pytest.approx([2, 2, 1, 1], abs=0.02)
 
 
-def test_the_fire_power_model_beats_a_linear_one_on_the_next_year(spark, tables, tmp_path):
+def test_the_fire_power_model_beats_a_linear_one_on_the_next_year(spark, tables, tmp_path, reported):
     usable = f"SELECT *, ln(1 + frp) AS log_frp, year(acq_date) AS year FROM {MEASURED} WHERE frp >= 0"
     rows = run_sql(f"{usable} AND {all_finite(*ATTRIBUTES)}", tables).to_pandas()
     past, test = rows[rows.year < 2021], rows[rows.year == 2021]
     scored = detection_intensity_model(spark, tables, f"{tmp_path}/model").toPandas()
     assert len(scored) == len(test)
-    assert rmse(scored.log_frp, scored.prediction) < 0.95 * rmse(test.log_frp, fitted(past, test, "log_frp"))
+    ours, linear = rmse(scored.log_frp, scored.prediction), rmse(test.log_frp, fitted(past, test, "log_frp"))
+    assert ours < 0.95 * linear
+    assert reported("RMSE in") == [pytest.approx((2021, ours, linear))]
     again = PipelineModel.load(f"{tmp_path}/model").transform(spark.createDataFrame(test[FEATURES]))
     assert_same_rows(again.select("prediction"), zip(scored.prediction))
 
 
-def test_the_classifier_is_as_good_as_logistic_regression(spark, tables, groups):
+def test_the_classifier_is_as_good_as_logistic_regression(spark, tables, groups, reported):
     past, test = groups[groups.year < 2021], groups[groups.year == 2021].sort_values(KEY)
     limit = np.sort(past[LABEL].round(3))[math.ceil(9 * len(past) / 10) - 1]
     x, weights = design(past), np.zeros(len(FEATURES) + 1)
@@ -264,9 +300,11 @@ def test_the_classifier_is_as_good_as_logistic_regression(spark, tables, groups)
     scored = severe_month_classifier(spark, tables).toPandas().sort_values(KEY)
     assert list(scored.severe) == list(test[LABEL].round(3) > limit)
     assert scored.probability.to_numpy() == pytest.approx(1 / (1 + np.exp(-design(test) @ weights)), abs=0.01)
+    severe, mild = (scored.probability[scored.severe == side].to_numpy() for side in (True, False))
+    assert reported("A month is severe") == [pytest.approx((limit, (severe[:, None] > mild).mean()), abs=1e-3)]
 
 
-def test_the_forecast_beats_both_baselines_and_never_looks_ahead(spark, tables, tmp_path):
+def test_the_forecast_beats_both_baselines_and_never_looks_ahead(spark, tables, tmp_path, reported):
     forecast = forecast_next_month(spark, tables)
     earlier = f"""SELECT county AS geoid, strftime(acq_date, '2021-%m') AS year_month, sum(frp) AS earlier
                   FROM {MEASURED} WHERE frp >= 0 AND year(acq_date) = 2020 GROUP BY ALL"""
@@ -274,6 +312,7 @@ def test_the_forecast_beats_both_baselines_and_never_looks_ahead(spark, tables,
     ours, *baselines = (rmse(np.log1p(rows.actual), np.log1p(guess)) for guess in (rows.forecast, rows.earlier, 0))
     assert len(rows) == 12 * read_table(spark, tables, "counties").count()
     assert ours < min(baselines)
+    assert reported("Forecast error") == [pytest.approx((ours, *baselines))]
 
     hotter = F.col("frp") * F.when(F.col("acq_date") >= "2021-07", 100).otherwise(1)
     changed = with_changed_detections(spark, tables, tmp_path, lambda rows: rows.withColumn("frp", hotter))
@@ -281,6 +320,50 @@ def test_the_forecast_beats_both_baselines_and_never_looks_ahead(spark, tables,
     assert_same_rows(after.drop("actual"), before.drop("actual"))
 
 
+def test_the_forecast_uses_history_of_any_age(spark, tmp_path):
+    given = seasons.tables()
+
+    def forecast(*more):
+        tables = write_tables(tmp_path / str(len(more)), **{**given, "detections": [*given["detections"], *more]})
+        return forecast_next_month(spark, tables).where("geoid = '08060' AND year_month = '2021-02'").first().forecast
+
+    old = [detection(county="06001", acq_date="2014-02-01"), detection(county="08060", acq_date="2014-02-01", frp=1e6)]
+    assert forecast(*old) > forecast(old[0]) + 0.5
+
+
+def test_spread_cases_worked_out_by_hand(spark, tmp_path):
+    days = [(0, "2020-12-30"), (0, "2020-12-31"), (0, "2020-12-31"), (1, "2021-01-01"), (9, "2021-12-31"), (5, "2021-1-1")]
+    rows = [detection(x=(column + 0.5) / 128, y=-0.001, acq_date=day) for column, day in days]
+    cases = predict_fire_spread(spark, write_tables(tmp_path, detections=rows))
+    around = list(product((-1, 0, 1), (-2, -1, 0)))
+    expected = [(x, y, date(2020, 12, 31), (x, y) == (1, -1)) for x, y in around]
+    expected += [(x + 1, y, date(2021, 1, 1), False) for x, y in around]
+    assert_same_rows(cases.where("probability BETWEEN 0 AND 1").drop("probability"), expected)
+
+
+def test_the_spread_model_beats_its_baseline(spark, many_tables, reported):
+    scored = predict_fire_spread(spark, many_tables).toPandas()
+    statement = f"""
+        WITH burning AS (SELECT DISTINCT {cells(128)}, acq_date FROM {DATED}),
+        near AS (SELECT cell_x + i AS cell_x, cell_y + j AS cell_y, acq_date + 1 AS acq_date, bool_or(i = 0 AND j = 0) AS own,
+                        count(*) AS n FROM burning, range(-1, 2) a(i), range(-1, 2) b(j) GROUP BY 1, 2, 3),
+        cases AS (SELECT own, n, year(acq_date) AS year, (b.cell_x IS NOT NULL)::INT AS hit
+                  FROM near LEFT JOIN burning b USING (cell_x, cell_y, acq_date))
+        SELECT count(*), sum(hit)::BIGINT, avg((hit - coalesce(share, 0)) ** 2) FROM cases
+        LEFT JOIN (SELECT own, n, avg(hit) AS share FROM cases WHERE year < 2021 GROUP BY ALL) USING (own, n)
+        WHERE year = 2021"""
+    ((count, hits, baseline),) = rows_of(run_sql(statement, many_tables))
+    ours = rmse(scored.burns_next.astype(float), scored.probability) ** 2
+    assert (len(scored), scored.burns_next.sum()) == (count, hits) and ours < 0.99 * baseline
+    assert reported("Mean squared error") == [pytest.approx((ours, baseline))]
+
+
+def test_the_spread_model_never_looks_ahead(spark, few_tables, tmp_path):
+    cut = with_changed_detections(spark, few_tables, tmp_path, lambda rows: rows.where("acq_date <= '2021-08-10'"))
+    whole = predict_fire_spread(spark, few_tables).where("acq_date <= '2021-08-10'")
+    assert_same_rows(predict_fire_spread(spark, cut), whole)
+
+
 def k_means_cost(points, seed):
     centres = np.random.default_rng(seed).choice(points, 5, replace=False)
     for _ in range(100):
@@ -320,6 +403,7 @@ def test_fewer_profiles_than_regimes(spark, tmp_path):
         diagnostics.state_intensity_models,
         intensity_prediction_intervals,
         county_fire_regimes,
+        predict_fire_spread,
     ],
 )
 def test_reports_on_an_empty_archive_are_empty(spark, empty_tables, job):

@@ -12,6 +12,7 @@ from emberline.functions.dates import DateRange
 from emberline.functions.duckdb_sql import DATED, IN_COUNTIES, cells
 from emberline.plans.choropleth import intensity_by_county
 from emberline.plans.monthly import monthly_intensity
+from emberline.plans.ranking import ranking
 from emberline.reports import summaries
 from emberline.session import settings
 from emberline.sources.tables import read_table
@@ -63,6 +64,8 @@ def test_dates_county_and_columns_reach_the_scan(spark, tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
         in_range = plan_of(intensity_by_county(detections, DateRange.of_years(2016, 2017)))
         in_county = plan_of(monthly_intensity(detections, counties, "Quillmarrow", "06"))
+        in_state = plan_of(ranking(detections, counties, "06", DateRange.of_years(2020, 2020)))
+    assert "In(county, [06001,06003," in in_state
     assert "GreaterThanOrEqual(acq_date,2016-01-01), LessThanOrEqual(acq_date,2017-12-31)" in in_range
     assert "EqualTo(county,06007)" in in_county
     assert all("ReadSchema: struct<acq_date:string,frp:double,county:string>" in plan for plan in (in_range, in_county))

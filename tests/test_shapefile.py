@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import struct
+import zipfile
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from emberline.archive.editions import merge_boundary_edition, retag_detections
 from emberline.sources.boundaries import read_boundary_files, read_counties
 from emberline.sources.shapefile import read_shapefile, write_shapefile
+from emberline.sources.shapefile_source import register_shapefile_format
 from emberline.sources.tables import COUNTIES, GEOMETRY, read_table, small_table
 from tests.layers import layer_members, zipped
 from tests.support import assert_same_rows, box, county, rows_of, write_tables
@@ -63,6 +66,39 @@ def test_damaged_files_are_listed_and_give_no_rows(spark, tmp_path):
     assert {name for name, _ in rows_of(spark.read.parquet(f"{tmp_path}/out/unreadable"))} == set(damaged)
 
 
+@pytest.mark.parametrize("job", [read_boundary_files, merge_boundary_edition, retag_detections])
+def test_corrupt_members_of_every_compression_method_are_listed(spark, tmp_path, job):
+    files = []
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        whole = zipped(layer_members([LAKE]), method=method)
+        files.append({"file_name": str(method), "content": whole[:48] + b"\xff" * 12 + whole[60:]})
+    job(spark, write_tables(tmp_path, boundary_files=files, counties=[LAKE], detections=[]), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/unreadable").count() == len(files)
+
+
+@pytest.mark.parametrize("is_zipped", [False, True])
+def test_the_named_format_writes_and_reads_in_python_and_in_sql(spark, awkward_tables, tmp_path, is_zipped):
+    register_shapefile_format(spark)
+    counties = read_table(spark, awkward_tables, "counties").withColumn("name", F.rtrim("name"))
+    writer = counties.repartition(2).write.format("shapefile").option("zipped", is_zipped)
+    writer.save(f"{tmp_path}/out", mode="append")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW written USING shapefile OPTIONS (path '{tmp_path}/out')")
+    assert_same_rows(spark.table("written"), counties.toArrow())
+    assert len(list(tmp_path.glob("out/*.zip" if is_zipped else "out/*.shp"))) == 2
+    with pytest.raises(Exception, match="never overwritten"):
+        writer.save(f"{tmp_path}/out", mode="overwrite")
+
+
+def test_a_failed_write_in_the_named_format_shows_no_layer(spark, tmp_path):
+    register_shapefile_format(spark)
+    rows = spark.range(0, 2, 1, 2).selectExpr("repeat('x', int(id) * 255) AS name", f"CAST(NULL AS {GEOMETRY}) geometry")
+    with pytest.raises(Exception, match="longer than 254 bytes"):
+        rows.write.format("shapefile").save(f"{tmp_path}/out", mode="append")
+    assert not list(tmp_path.glob("out/*.*"))
+    rows.limit(0).write.format("shapefile").save(f"{tmp_path}/out", mode="append")
+    assert spark.read.format("shapefile").load(f"{tmp_path}/out").isEmpty()
+
+
 def test_written_shapes_have_the_bytes_of_the_specification(spark, tmp_path):
     counties = read_table(spark, write_tables(tmp_path, counties=[PLAIN, LAKE]), "counties")
     write_shapefile(counties, f"{tmp_path}/out", "layer")

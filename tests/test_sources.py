@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.sources import storage
+from emberline.sources import storage, versioned
 from emberline.sources.delimited import read_detection_files, read_raw_detections, write_report
 from emberline.sources.tables import FIELDS, SchemaError, conform, small_table
 from emberline.sources.versioned import VersionedTable
@@ -81,21 +82,45 @@ def test_a_folder_is_published_whole_or_not_at_all(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], changes_per_snapshot=2)
+    return VersionedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], parts_per_year=2)
 
 
 def entries(spark, *rows):
     return small_table(spark, rows, "key string, value int")
 
 
-def test_upserts_replace_add_and_delete_across_snapshots(spark, table):
+def test_upserts_replace_add_and_delete_across_compactions(spark, table):
     assert table.read().isEmpty()
     table.replace(entries(spark, ("a", 1), ("b", 1), (None, 1)))
     for value in (2, 3, 4, 5):
-        table.upsert(entries(spark, (None, value), ("c", value)), removed_keys=entries(spark, ("b", 0)))
+        table.upsert(entries(spark, (None, value), ("c", value), ("b", 0)), removed=F.col("value") == 0)
         assert_same_rows(table.read(), [("a", 1), (None, value), ("c", value)])
-    assert [(version.number, version.kind) for version in table.versions()] == [(3, "snapshot"), (4, "changes")]
-    assert len(table.superseded()) == 3
+    assert table.manifest().version == 4 and len(table.manifest().parts) <= 2
+    assert len(table.superseded()) >= 3
+
+
+def test_compaction_leaves_other_years_and_large_parts_alone(spark, tmp_path):
+    def rows(year, count, value):
+        return spark.range(0, count, 1, 1).selectExpr("id", f"date '{year}-07-01' AS day", f"{value} AS value")
+
+    columns = {"id": "bigint", "day": "date", "value": "int"}
+    table = VersionedTable(spark, str(tmp_path), columns, ["id", "day"], day="day", parts_per_year=2)
+    table.replace(rows(2020, 1, 0).union(rows(2021, 20_000, 0)))
+    first = table.manifest().parts
+    for value in range(1, 5):
+        table.upsert(rows(2021, 1, value))
+    assert table.manifest().parts[:2] == first and len(table.manifest().parts) == 3
+    assert_same_rows(table.read([date(2021, 7, 1)]).groupBy("value").count(), [(0, 19_999), (4, 1)])
+
+
+def test_finding_the_current_version_lists_no_older_ones(spark, table, tmp_path, monkeypatch):
+    for version in (0, 1, 2, 99, 100):
+        table.replace(entries(spark, ("a", version)), version)
+    (tmp_path / "manifests/00/00/00/02").mkdir()
+    listed = []
+    monkeypatch.setattr(versioned, "find", lambda *where: listed.extend(found := storage.find(*where)) or found)
+    assert table.manifest().version == 100
+    assert [entry.path[-5:] for entry in listed if entry.size and storage.is_file(spark, entry.path)] == ["01/00"]
 
 
 def test_a_version_is_written_only_once(spark, table):

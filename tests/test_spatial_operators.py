@@ -11,10 +11,12 @@ import pytest
 
 from emberline.operators.box_tree import BoxSearch, BoxTrees
 from emberline.operators.containment import PolygonGrid, RegionIndex
+from emberline.operators.coverage import covered_area
 from emberline.operators.nearest_region import nearest_region
 from emberline.operators.overlay import overlay
 from emberline.operators.proximity import NeighbourSearch
 from emberline.operators.topology import crosses_itself, shared_borders
+from emberline.session import BROADCAST_BYTES, settings
 from emberline.sources.tables import GEOMETRY, small_table
 from tests.support import assert_same_rows, box, distance_to_edge, placement, plan_of, ring, rows_of, signed_area
 
@@ -226,3 +228,49 @@ def test_self_crossing_equals_testing_all_pairs(spark):
     rings[-1][50], rings[-1][52] = rings[-1][52], rings[-1][50]
     found = layer(spark, {str(n): [vertices] for n, vertices in enumerate(rings)}).where(crosses_itself())
     assert {int(key) for key, _ in rows_of(found)} == {n for n, vertices in enumerate(rings) if crosses(vertices)}
+
+
+def test_with_a_large_layer_only_points_near_a_border_are_shuffled(spark):
+    draw = random.Random(8)
+    turns = [-2 * math.pi * corner / 6000 for corner in range(6000)]
+    discs = {name: [ring(*((x + math.cos(turn), math.sin(turn)) for turn in turns))] for name, x in (("a", 0), ("b", 1))}
+    points = points_table(spark, [(draw.uniform(-1.2, 2.2), draw.uniform(-1.2, 1.2)) for _ in range(3000)])
+    expected = RegionIndex(layer(spark, discs)).tag(points, "county").toArrow()
+    with settings(spark, {BROADCAST_BYTES: "100000"}):
+        index = RegionIndex(layer(spark, discs))
+        assert_same_rows(index.tag(points, "county"), expected)
+        inland = index.tag(points_table(spark, [(0.5, 0.1), (-0.5, 0.0)]), "county")
+        assert sorted(row.county for row in inland.collect()) == ["a", "a", "b"]
+    # No row reached the shuffle, so Spark took the join behind it out of the final plan.
+    final, initial = plan_of(inland).split("== Initial Plan ==")
+    assert "SortMergeJoin" in initial and "SortMergeJoin" not in final
+
+
+def covered_by_scan_lines(region, polygons, lines=20_000):
+    """The area by the midpoint rule over thin horizontal strips from -2 to 2."""
+    y = (np.arange(lines)[:, None] + 0.5) * 4 / lines - 2
+
+    def crossings(rings):
+        x1, y1, x2, y2 = np.array([(*a, *b) for part in rings for a, b in zip(part, part[1:]) if a[1] != b[1]]).T
+        x = np.sort(np.where((y1 > y) != (y2 > y), x1 + (x2 - x1) * (y - y1) / (y2 - y1), 99))
+        return x, np.where(x < 99, np.resize([1, -1], len(x1)), 0)
+
+    (own_x, own), *others = map(crossings, [region, *polygons])
+    x, steps = np.hstack([own_x, *(x for x, _ in others)]), np.hstack([own * 1000, *(steps for _, steps in others)])
+    order = np.argsort(x)
+    depth = np.cumsum(np.take_along_axis(steps, order, 1), axis=1)[:, :-1]
+    return float((np.diff(np.take_along_axis(x, order, 1)) * (depth > 1000)).sum() * 4 / lines)
+
+
+@pytest.mark.parametrize("crowd", [3, 100])
+def test_the_covered_area_of_many_overlapping_polygons(spark, crowd):
+    draw = random.Random(9)
+    regions = {"holed": [star(draw, 0, 0, 1.9, 40), box(-0.2, -0.2, 0.3, 0.1)[::-1]], "east": [star(draw, 1, 0, 1, 9)]}
+    groups = {
+        "pile": [[star(draw, draw.gauss(0, 0.2), draw.gauss(0, 0.2), 0.9, 12)] for _ in range(40)],
+        None: [[star(draw, draw.uniform(-1, 1), draw.uniform(-1, 1), 0.4, 7)[::-1]] for _ in range(25)],
+    }
+    polygons = small_table(spark, [(name, shape) for name in groups for shape in groups[name]], f"name string, geometry {GEOMETRY}")
+    found = {row[:2]: row[2] for row in rows_of(covered_area(polygons, "name", layer(spark, regions), "geoid", crowd))}
+    expected = {(key, name): covered_by_scan_lines(regions[key], groups[name]) for key in regions for name in groups}
+    assert found == pytest.approx(expected, rel=2e-5)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import time
 from datetime import date
 
@@ -10,7 +11,7 @@ import pytest
 
 from emberline.session import settings
 from emberline.streaming import duckdb_sql, feed, tagged
-from emberline.streaming.job import CountyStreamJob, OutOfOrderError
+from emberline.streaming.job import CountyStreamJob
 from tests import awkward
 from tests.support import assert_same_rows, detection, instant, raw_detection, revision, run_sql, write_rows
 
@@ -24,6 +25,7 @@ STATEMENTS = {
     tagged.IntensityAlerts: duckdb_sql.INTENSITY_ALERTS,
     tagged.LatestRevisions: duckdb_sql.LATEST_REVISIONS,
 }
+TIMELY_JOBS = [feed.CountyDailyIntensity, feed.DistinctDetections, feed.ConfirmedCells]
 
 
 @pytest.fixture
@@ -83,29 +85,43 @@ def test_catching_up_again_takes_the_unseen_files_however_old(spark, tmp_path):
 
 def test_on_a_cluster_state_is_kept_on_disk(tmp_path, job_of, deliver, monkeypatch):
     monkeypatch.setattr("emberline.streaming.job.is_local", lambda _: False)
-    job = job_of(feed.DistinctDetections)
+    job = job_of(tagged.IntensityAlerts)
     for _ in range(2):
-        deliver(job, [raw_detection()])
+        deliver(job, [detection(frp=60.0)])
     assert job.result().count() == 1
-    assert "RocksDB" in (tmp_path / "output/checkpoints/distinct/offsets/0").read_text()
+    assert "RocksDB" in (tmp_path / "output/checkpoints/alerts/offsets/0").read_text()
 
 
-def received_in(*years):
-    """One file per year, each with one timely row."""
-    return ([raw_detection(acq_date=f"{year}-07-01", received_at=instant(f"{year}-07-02"))] for year in years)
+@pytest.mark.parametrize("job_class", TIMELY_JOBS)
+def test_a_backlog_in_any_order_is_taken_in_bounded_batches(awkward_tables, tmp_path, job_of, job_class):
+    job, rows = job_of(job_class), awkward.tables()["raw_detections"]
+    random.Random(0).shuffle(rows)
+    for part in range(3):
+        write_rows(path := tmp_path / "inbox" / f"{part}.parquet", job.source, rows[part::3])
+        os.utime(path, (1e9, 1e9))
+    for query in job.start():
+        query.awaitTermination()
+        assert query.lastProgress["batchId"] == 2
+    assert_same_rows(job.result(), run_sql(STATEMENTS[job_class], awkward_tables))
 
 
-def test_a_backlog_in_any_order_loses_no_rows(job_of, deliver):
-    job = job_of(feed.DistinctDetections)
-    deliver(job, *received_in(2021, 2020, 2019))
-    assert job.result().count() == 3
+def received(day, on, **values):
+    return raw_detection(x="-122.6", y="35.6", acq_date=day, received_at=instant(on), **values)
 
 
-def test_a_file_that_comes_too_late_for_its_state_stops_the_job(job_of, deliver):
-    job = job_of(feed.DistinctDetections)
-    deliver(job, *received_in(2021))
-    with pytest.raises(OutOfOrderError):
-        deliver(job, *received_in(2019))
+@pytest.mark.parametrize(
+    ("job_class", "column", "expected"),
+    [
+        (feed.CountyDailyIntensity, "detections", [1, 3]),
+        (feed.DistinctDetections, "frp", ["1", "2", "3"]),
+        (feed.ConfirmedCells, "seen_b", [instant("2019-07-01 12:00")]),
+    ],
+)
+def test_a_file_that_lands_years_out_of_order_loses_no_row(job_of, deliver, job_class, column, expected):
+    job = job_of(job_class)
+    deliver(job, [received("2019-07-01", "2019-07-04", frp="9")], [received("2021-07-01", "2021-07-02")])
+    deliver(job, [received("2019-07-01", "2019-07-02", frp=frp, satellite=name) for frp, name in zip("23", ("KA", "KB"))])
+    assert_same_rows(job.result().select(column), zip(expected))
 
 
 @pytest.mark.parametrize("job_class", STATEMENTS)
@@ -115,26 +131,27 @@ def test_a_job_without_rows_has_an_empty_table(job_of, deliver, job_class):
     assert job.result().isEmpty()
 
 
-def state_after_running(job):
-    """The number of rows that each of the job's stateful steps holds once the inbox is worked off."""
-    queries = job.start()
-    for query in queries:
-        query.awaitTermination()
-    return [state["numRowsTotal"] for query in queries for state in query.lastProgress["stateOperators"]]
-
-
 @pytest.mark.parametrize("job_class", [feed.CountyDailyIntensity, feed.DistinctDetections])
-def test_late_rows_are_set_aside_and_old_state_is_dropped(spark, tmp_path, job_of, deliver, job_class):
-    job, place = job_of(job_class), {"x": "-122.6", "y": "35.6"}
-    deliver(job, [raw_detection(**place)])
-    next_year = instant("2021-07-02")
-    rows = [raw_detection(**place, acq_date=day, received_at=next_year) for day in ("2021-07-01", "2020-07-01", None)]
-    write_rows(tmp_path / "inbox" / "later.parquet", job.source, rows)
-    assert state_after_running(job) == [1]
+def test_late_rows_are_set_aside(spark, job_of, deliver, job_class):
+    job = job_of(job_class)
+    deliver(job, [received("2020-07-01", "2020-07-02")])
+    deliver(job, [received(day, "2021-07-02") for day in ("2021-07-01", "2020-07-01", None)])
     assert job.result().count() == 2
     assert_same_rows(spark.read.parquet(f"{job.output}/set_aside").select("acq_date"), [("2020-07-01",), (None,)])
 
 
+@pytest.mark.parametrize("job_class", TIMELY_JOBS)
+def test_closed_days_are_neither_held_as_state_nor_read_again(tmp_path, job_of, deliver, job_class):
+    job = job_of(job_class)
+    deliver(job, [received("2020-07-01", "2020-07-02")])
+    # What is stored so far is deliberately spoiled, so reading it would fail.
+    assert [file.write_bytes(b"spoiled") for file in tmp_path.glob("output/*/parts/*/_year=2020/*.parquet")]
+    write_rows(tmp_path / "inbox" / "later.parquet", job.source, [received("2021-07-01", "2021-07-02")])
+    for query in job.start():
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
+
+
 def test_a_sighting_waits_a_week_for_its_confirmation(job_of, deliver):
     job, last_moment = job_of(feed.ConfirmedCells), instant("2020-07-08 23:59:59")
     deliver(job, [raw_detection(acq_date="2020-07-02", acq_time="30")])
@@ -144,15 +161,6 @@ def test_a_sighting_waits_a_week_for_its_confirmation(job_of, deliver):
     assert_same_rows(job.result(), [(64, 64, instant("2020-07-02 00:30"), instant("2020-07-01 23:30"))])
 
 
-def test_sightings_that_can_no_longer_match_are_forgotten(tmp_path, job_of, deliver):
-    job = job_of(feed.ConfirmedCells)
-    deliver(job, [raw_detection(x=str(x), satellite=name) for x in range(3) for name in ("KA", "KB")])
-    write_rows(tmp_path / "inbox" / "later.parquet", job.source, *received_in(2021))
-    # Only one satellite has reported since. The join and both of its inputs hold that one row and nothing older.
-    assert state_after_running(job) == [1, 1, 1]
-    assert job.result().count() == 3
-
-
 def test_a_late_row_joins_two_episodes(job_of, deliver):
     job = job_of(tagged.BurningEpisodes)
     deliver(job, [detection(acq_date="2020-07-01"), detection(acq_date="2020-07-05")])

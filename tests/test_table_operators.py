@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 from fractions import Fraction
@@ -14,15 +15,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators.breaks import natural_breaks
-from emberline.operators.column_ranks import with_ranks
 from emberline.operators.components import connected_components
 from emberline.operators.intervals import range_sums
 from emberline.operators.joins import Lookup
-from emberline.operators.ranks import ranked_values
+from emberline.operators.ranks import ranked_values, with_ranks
 from emberline.operators.sampling import stratified_sample
 from emberline.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from emberline.sources.tables import small_table
-from tests.support import assert_same_rows, components, least_squared_error, plan_of, rows_of
+from tests.support import assert_same_rows, components, executed_plans, least_squared_error, plan_of, rows_of
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -41,15 +41,28 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark):
             assert ("Broadcast" in plan_of(Lookup(wide).join(spark.range(5), ["id"]))) == is_broadcast
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
-    large = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_hot_key_is_spread_over_tasks(spark, hot):
+    large = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key", "id")
     with settings(spark, {BROADCAST_BYTES: "0", ROWS_PER_TASK: "200", **UNMERGED_PARTITIONS}):
-        joined = Lookup(spark.range(30_000).toDF("key")).join(large, ["key"])
+        joined = Lookup(spark.range(30_000).toDF("key")).join(large, ["key"], "left")
         sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 30_000
     assert max(sizes) < 6_000
 
 
+def test_a_hot_key_of_a_stream_is_spread_over_tasks(spark, tmp_path):
+    spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id").write.parquet(f"{tmp_path}/inbox")
+    arriving = spark.readStream.schema("key bigint, id bigint").parquet(f"{tmp_path}/inbox")
+    with settings(spark, {BROADCAST_BYTES: "0", **UNMERGED_PARTITIONS}):
+        joined = Lookup(spark.range(30_000).toDF("key")).join(arriving, ["key"]).select(F.spark_partition_id().alias("task"))
+        writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+        writer.start(f"{tmp_path}/out").awaitTermination()
+    sizes = [size for _, size in rows_of(spark.read.parquet(f"{tmp_path}/out").groupBy("task").count())]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 6_000
+
+
 def test_a_salted_join_needs_no_adaptive_execution(spark):
     large = spark.range(3000).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "id")
     with settings(spark, {BROADCAST_BYTES: "0", ROWS_PER_TASK: "100", "spark.sql.adaptive.enabled": "false"}):
@@ -83,7 +96,7 @@ def test_every_row_is_ranked_in_every_column(spark, either_size):
     draw = np.random.default_rng(2)
     hot = np.where(draw.random(900) < 0.4, draw.choice([0.0, -0.0], 900), draw.normal(0, 1, 900).round(1))
     given = pd.DataFrame({"hot": hot, "unique": 1e8 + draw.random(900), "constant": 1.5})
-    ranked = with_ranks(small_table(spark, given.to_numpy(), "hot double, unique double, constant double"), len(given))
+    ranked = with_ranks(small_table(spark, given.to_numpy(), "hot double, unique double, constant double"))
     assert ranked.columns == [*given, *given.add_suffix("_rank")]
     assert_same_rows(ranked, np.hstack([given, given.rank()]).tolist())
 
@@ -124,6 +137,17 @@ def test_a_sample_has_exact_sizes_and_ignores_row_order(spark, either_size):
     assert draw(rows[::-1], seed=1) == sample != draw(rows, seed=2)
 
 
+def test_the_same_sample_is_fetched_with_and_without_a_broadcast(spark):
+    rows = spark.range(6000).selectExpr("'all' AS stratum", "if(id < 3000, id, id % 100) AS a", "long(NULL) AS b")
+    rows = rows.union(rows.select("stratum", "b", "a"))
+    with executed_plans(spark) as plans:
+        sample = rows_of(stratified_sample(rows, "stratum", Fraction(1, 100), 0))
+    assert len(sample) == 120
+    assert all("BroadcastHashJoin" in plan for plan in plans if re.search(r"hashpartitioning\([^)]*\ba#", plan))
+    with settings(spark, {BROADCAST_BYTES: "0"}):
+        assert_same_rows(stratified_sample(rows, "stratum", Fraction(1, 100), 0), sample)
+
+
 @pytest.mark.parametrize("spread", [0.1, 1.0, 4.0])
 def test_natural_breaks_are_nearly_the_best(spark, spread):
     values = np.random.default_rng(3).lognormal(0, spread, 1500)

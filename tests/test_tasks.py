@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -12,11 +13,13 @@ from emberline.catalog import BATCH_JOBS, STREAM_JOBS
 from emberline.plans import runner
 from emberline.plans.choropleth import run_choropleth
 from emberline.plans.monthly import run_monthly
+from emberline.plans.prediction import run_prediction
 from emberline.plans.prepare import run_prepare, write_prepared
 from emberline.plans.ranking import run_ranking
+from emberline.plans.sql_totals import sql_county_totals
 from emberline.sources.tables import ATTRIBUTES, DETECTIONS, FIELDS
 from tests.layers import layer_members, zipped
-from tests.support import assert_same_rows, box, county, csv_lines, detection, raw_detection, write_rows
+from tests.support import assert_same_rows, box, county, csv_lines, detection, executed_plans, raw_detection, write_rows
 
 COUNTIES = [
     county("06001", box(0, 0, 1, 1), name="O'Hara"),
@@ -120,9 +123,11 @@ def test_choropleth(spark, archive, counties, tmp_path):
         run_choropleth(spark, archive, counties, "01/01/2020", "12/31/2020", f"{tmp_path}/map")
 
 
-def test_monthly_series_takes_the_smallest_namesake(spark, archive, counties, tmp_path):
+def test_monthly_series_takes_the_smallest_namesake(spark, archive, counties, tmp_path, reported):
     months = [("", 8.0), ("2020-01", 5.0), ("2020-12", -1.0), ("2021-01", 100.0)]
     assert_same_rows(run_monthly(spark, archive, counties, "O'Hara", str(tmp_path)), months)
+    ((folder, source, seconds),) = reported("Wrote")
+    assert (folder, source) == (f"{tmp_path}/wildfires_O_Hara.csv", archive) and 0 < seconds < 600
     header, *lines = csv_lines(tmp_path / "wildfires_O_Hara.csv")
     assert (header, lines) == (["year_month", "total_fire_intensity"], [[m, str(total)] for m, total in months])
     with pytest.raises(FileExistsError):
@@ -154,7 +159,7 @@ def test_a_stopped_run_resumes_without_trusting_unfinished_output(spark, feed, c
         runner.run_tasks(spark, settings)
     outputs = runner.run_tasks(spark, settings)
 
-    assert [len(list(folder.iterdir())) for folder in sorted((tmp_path / "run").iterdir())] == [1, 1, 1, 2, 1]
+    assert [len(list(folder.iterdir())) for folder in sorted((tmp_path / "run").iterdir())] == [1, 1, 1, 2, 1, 1]
     assert_same_rows(
         runner.delivered(spark, settings, outputs),
         [
@@ -168,9 +173,27 @@ def test_a_stopped_run_resumes_without_trusting_unfinished_output(spark, feed, c
     other = runner.run_tasks(spark, replace(settings, county="Peñón"), [runner.MONTHLY, runner.RANK])
     assert [task for task in other if other[task] != outputs[task]] == [runner.MONTHLY]
 
-    with open(feed, "a") as grown:
-        grown.write("\n")
-    assert runner.run_tasks(spark, settings, [runner.PREPARE])[runner.PREPARE] != outputs[runner.PREPARE]
+    Path(feed).write_text(Path(feed).read_text().replace("12.5", "92.5"))
+    edited = runner.delivered(spark, settings, runner.run_tasks(spark, settings, [runner.MONTHLY]))
+    assert_same_rows(edited.where("item = '2020-07'"), [(3, "2020-07", 92.5)])
+
+
+def test_a_whole_run_reports_the_test_error_of_its_model(spark, few_tables, tmp_path, reported):
+    settings = runner.Settings("", "", "", "", "01/01/2020", "12/31/2020")
+    scored = run_prediction(spark, f"{few_tables}/detections.parquet", f"{tmp_path}/scored")
+    runner.delivered(spark, settings, {runner.PREDICT: f"{tmp_path}/scored"})
+    assert reported("The model's test RMSE") == [(scored.first().test_rmse,)]
+
+
+def test_county_totals_by_sql_over_the_tagged_view(spark, feed, counties, tmp_path):
+    with executed_plans(spark) as plans:
+        totals = sql_county_totals(spark, feed, counties, "07/01/2020", "07/01/2021", f"{tmp_path}/map")
+    expected = [("06001", "O'Hara", 1, 12.5), ("06003", "O'Hara", 1, 2.0), ("06005", "Peñón", 1, 2.0)]
+    assert_same_rows(totals, expected)
+    assert not any("NestedLoop" in plan or "Cartesian" in plan for plan in plans)
+    written = spark.read.format("shapefile").load(f"{tmp_path}/map")
+    assert_same_rows(written, [(*row, shape["geometry"]) for row, shape in zip(expected, COUNTIES)])
+    assert [spark.table(view).count() for view in ("counties", "cleaned_detections", "tagged_detections")] == [7, 6, 4]
 
 
 @pytest.mark.parametrize(
