@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from emberline.session import broadcast_bytes, rows_per_task, task_count
+from emberline.session import broadcast_bytes, rows_per_task
 from emberline.sources.storage import materialize_measuring
 
 _WORD = 8
@@ -74,7 +74,7 @@ def salted_join(
     on, spark = list(on), large.sparkSession
     if large.isStreaming:
         # A stream's keys cannot be probed in advance, so each of them is spread.
-        sides = [side.withColumn("_salts", F.lit(min(task_count(spark), _STREAM_SALTS))) for side in (large, other)]
+        sides = [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (large, other)]
     else:
         hot = _hot_keys(large if keys_from is None else keys_from, on, key_rows or rows_per_task(spark))
         if hot is None:
