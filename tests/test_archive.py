@@ -97,7 +97,12 @@ def test_a_refresh_writes_only_the_totals_that_revisions_touch(spark, tmp_path):
 
 
 def scans_of_the_archive(plans):
-    return sum(plan.count("detections.parquet") for plan in plans)
+    """How often the plans read the archive. An adaptive plan also prints its initial form, which never ran."""
+    return sum(
+        len(re.findall(rf"Scan parquet +\({node}\)", plan.partition("== Initial Plan ==")[0]))
+        for plan in plans
+        for node in re.findall(r"\((\d+)\) Scan parquet.*\n(?:.+\n)*?Location: .*/detections\.parquet", plan)
+    )
 
 
 def test_a_merge_reads_the_archive_once_and_reports_its_counts(spark, tmp_path, reported):

@@ -138,7 +138,7 @@ def test_a_sample_has_exact_sizes_and_ignores_row_order(spark, either_size):
 
 
 def test_the_same_sample_is_fetched_with_and_without_a_broadcast(spark):
-    rows = spark.range(6000).selectExpr("'all' AS stratum", "if(id < 3000, id, id % 100) AS a", "long(NULL) AS b")
+    rows = spark.range(6000).selectExpr("'all' AS stratum", "if(id < 3000, id, id % 100) AS a", "bigint(NULL) AS b")
     rows = rows.union(rows.select("stratum", "b", "a"))
     with executed_plans(spark) as plans:
         sample = rows_of(stratified_sample(rows, "stratum", Fraction(1, 100), 0))
