@@ -37,7 +37,12 @@ TOXIC_SCORE = 0.5
 
 # Besides the word itself, its first so many letters are terms, which carry what is learned over to inflected forms.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-_PENALTY = 0.3
+# The chance that a document is labelled toxic for no sentence's sake, which spares harmless words the blame for it.
+_LEAK = 0.005
+_PENALTY = 0.1
+_FIRST_BIAS = -5.0
+_LEAST_BLAME = 2.5
+_HARMLESS_SENTENCES = 1_000_000
 _BLOCK_BYTES = 4 << 20
 
 _IN_WORD = np.arange(256) >= 0x80
@@ -120,35 +125,54 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in counts.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
 
 
-def _noisy_or_fit(bags: pa.Table, terms: int, steps: int) -> tuple[np.ndarray, float]:
+class _Bags:
+    """Labelled documents as the suspect terms of their sentences. A ``point`` holds the terms' weights, then the bias."""
+
+    def __init__(self, bags: pa.Table, terms: int):
+        self.terms, self._toxic = terms, bags["label"].to_numpy() == 1
+        hits = bags["hits"].combine_chunks()
+        hit_document = hits.value_parent_indices().to_numpy()
+        hit_sentence, self._hit_term = (field.to_numpy().astype(np.int64) for field in hits.flatten().flatten())
+        self._hit_sentence = number_pairs(hit_document, hit_sentence)
+        self._document = hit_document[is_first(self._hit_sentence)]
+        # Sentences without a suspect term all score the bias, so they are only counted.
+        self._plain = bags["sentences"].to_numpy() - np.bincount(self._document, minlength=len(bags))
+
+    def _judged(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sentences' log odds, and each document's hazard: minus the logarithm of its chance of a clean label."""
+        log_odds = point[-1] + np.bincount(self._hit_sentence, point[self._hit_term], len(self._document))
+        of_suspects = np.bincount(self._document, np.logaddexp(log_odds, 0), len(self._plain))
+        return log_odds, _LEAK + self._plain * np.logaddexp(point[-1], 0) + of_suspects
+
+    def _per_term(self, of_sentences: np.ndarray) -> np.ndarray:
+        return np.bincount(self._hit_term, of_sentences[self._hit_sentence], self.terms)
+
+    def gradient(self, point: np.ndarray, harmless_sentences: int = 0) -> np.ndarray:
+        """The slopes of the penalised loss, as if so many more sentences had been seen in clean documents."""
+        log_odds, hazard = self._judged(point)
+        by_hazard = np.where(self._toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1.0)
+        by_log_odds = by_hazard[self._document] * sigmoid(log_odds)
+        by_bias = by_log_odds.sum() + (by_hazard @ self._plain + harmless_sentences) * sigmoid(point[-1])
+        return np.append(self._per_term(by_log_odds) + _PENALTY, by_bias)
+
+    def blame(self, point: np.ndarray) -> np.ndarray:
+        """For each term, how many toxic labels are put down to the sentences that hold it."""
+        log_odds, hazard = self._judged(point)
+        return self._per_term((self._toxic / hazard)[self._document] * np.logaddexp(log_odds, 0))
+
+
+def _noisy_or_fit(bags: _Bags, steps: int) -> tuple[np.ndarray, float]:
     """The weights and the bias that maximise the penalised likelihood of the documents' labels.
 
-    The noisy-or has a leak here: a small chance that a document is labelled toxic for no sentence's sake. It keeps a
-    wrong label from being blamed on some rare and harmless word.
+    A first fit starts with every sentence under some suspicion, so that even a few examples pull the weights up. The
+    terms that it blames for several documents are then fitted again, with a bias so low that length alone is harmless.
     """
-    label, sentence_count = bags["label"].to_numpy(), bags["sentences"].to_numpy()
-    hits = bags["hits"].combine_chunks()
-    hit_document = hits.value_parent_indices().to_numpy()
-    hit_sentence, hit_term = (field.to_numpy().astype(np.int64) for field in hits.flatten().flatten())
-    hit_sentence = number_pairs(hit_document, hit_sentence)
-    document = hit_document[is_first(hit_sentence)]
-    # Sentences without a suspect term all score the bias, so they are only counted.
-    plain = sentence_count - np.bincount(document, minlength=len(label))
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        weights, bias, leak = point[:-2], *point[-2:]
-        log_odds = bias + np.bincount(hit_sentence, weights[hit_term], len(document))
-        hazard = np.logaddexp(leak, 0) + plain * np.logaddexp(bias, 0)
-        hazard += np.bincount(document, np.logaddexp(log_odds, 0), len(label))
-        by_hazard = np.where(label == 1, -1 / np.expm1(np.clip(hazard, 1e-9, 50)), 1.0)
-        by_log_odds = by_hazard[document] * sigmoid(log_odds)
-        by_weight = np.bincount(hit_term, by_log_odds[hit_sentence], terms) + _PENALTY
-        by_bias = by_log_odds.sum() + by_hazard @ plain * sigmoid(bias)
-        return np.append(by_weight, [by_bias, by_hazard.sum() * sigmoid(leak)])
-
-    start, lowest = np.append(np.zeros(terms), [-10, -5]), np.append(np.zeros(terms), [-np.inf, -np.inf])
-    point = descend(gradient, start, steps, rate=0.5, lowest=lowest)
-    return point[:-2], float(point[-2])
+    lowest = np.append(np.zeros(bags.terms), -np.inf)
+    rough = descend(bags.gradient, np.append(np.zeros(bags.terms), _FIRST_BIAS), steps, rate=0.5, lowest=lowest)
+    proven = np.append((rough[:-1] > 0) & (bags.blame(rough) >= _LEAST_BLAME), True)
+    sharpened = rough * proven * max(1, -np.log(_HARMLESS_SENTENCES) / min(rough[-1], _FIRST_BIAS))
+    point = descend(lambda at: bags.gradient(at, _HARMLESS_SENTENCES) * proven, sharpened, steps // 2, 0.3, lowest)
+    return point[:-1], float(point[-1])
 
 
 def fit_toxicity_model(
@@ -162,7 +186,8 @@ def fit_toxicity_model(
     """The sentence model that best explains ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
     It is fitted on a sample of at most ``max_documents`` whole documents with at most ``max_bytes`` together, over the
-    ``max_terms`` terms that lean most towards the toxic ones. Without a toxic example it finds nothing toxic.
+    ``max_terms`` terms that lean most towards the toxic ones. A term needs three toxic examples to get a weight, and
+    without any such term nothing is found toxic.
     """
     sample = labelled_sample(docs, labels, max_documents, F.octet_length("text"), max_bytes)
     vocabulary = pa.array(_suspect_terms(sample, max_terms), pa.string())
@@ -175,7 +200,7 @@ def fit_toxicity_model(
 
     kind = "struct<sentences:long, hits:array<struct<sentence:int, term:int>>>"
     bags = with_fields(sample, per_text(bag, kind, F.make_valid_utf8("text"), _BLOCK_BYTES)).drop("text")
-    weights, bias = _noisy_or_fit(bags.toArrow().sort_by("draw"), len(vocabulary), steps)
+    weights, bias = _noisy_or_fit(_Bags(bags.toArrow().sort_by("draw"), len(vocabulary)), steps)
     return ToxicityModel(vocabulary.filter(weights > 0).to_pylist(), weights[weights > 0], bias)
 
 
