@@ -301,7 +301,7 @@ def test_the_classifier_is_as_good_as_logistic_regression(spark, tables, groups,
     assert list(scored.severe) == list(test[LABEL].round(3) > limit)
     assert scored.probability.to_numpy() == pytest.approx(1 / (1 + np.exp(-design(test) @ weights)), abs=0.01)
     severe, mild = (scored.probability[scored.severe == side].to_numpy() for side in (True, False))
-    assert reported("A month is severe") == [pytest.approx((limit, (severe[:, None] > mild).mean()), abs=1e-3)]
+    assert reported("A month is severe") == [pytest.approx((limit, 2021, (severe[:, None] > mild).mean()), abs=1e-3)]
 
 
 def test_the_forecast_beats_both_baselines_and_never_looks_ahead(spark, tables, tmp_path, reported):
