@@ -27,11 +27,15 @@ LEVELS = {
     "neighbours": (1, 2, 3, 4, 5, 6, 7, 8),
     "side_neighbours": (1, 2),
     "detections_around": (2, 5, 15),
+    "burning_further_out": (1, 2, 4, 8),
     "burning_day_before": (1, 3),
+    "burning_earlier_in_week": (1, 3, 8),
     "own_days_last_week": (1, 2),
     "own_days_last_year": (1, 3, 10),
 }
 
+# Burning cells up to this many steps away tell a large fire from a lone detection.
+_REACH = 3
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
@@ -41,8 +45,8 @@ def spread_cases(detections: DataFrame) -> DataFrame:
 
     The inputs come from that day and earlier ones. A cell's window has at most one row per day.
     """
-    steps = [F.struct(F.lit(east).alias("east"), F.lit(north).alias("north")) for east in (-1, 0, 1) for north in (-1, 0, 1)]
-    distance, burns = F.abs("east") + F.abs("north"), F.col("burns").cast("int")
+    steps = F.sequence(F.lit(-_REACH), F.lit(_REACH))
+    ring, burns = F.greatest(F.abs("east"), F.abs("north")), F.col("burns").cast("int")
     by_day = Window.partitionBy("cell_x", "cell_y").orderBy(F.unix_date("acq_date"))
 
     def total(value: Column, first: int, last: int) -> Column:
@@ -52,20 +56,25 @@ def spread_cases(detections: DataFrame) -> DataFrame:
         dated(detections)
         .groupBy(*cell_columns(CELLS_PER_DEGREE), "acq_date")
         .count()
-        .select("*", F.inline(F.array(*steps)))
+        # A day's nearby cells meet in one task, which sums their overlapping surroundings before those are shuffled.
+        .repartition(task_count(detections.sparkSession), "acq_date", F.shiftright("cell_x", 6), F.shiftright("cell_y", 6))
+        .withColumn("east", F.explode(steps))
+        .withColumn("north", F.explode(steps))
         .withColumns({"cell_x": F.col("cell_x") + F.col("east"), "cell_y": F.col("cell_y") + F.col("north")})
-        .repartition(task_count(detections.sparkSession), "cell_x", "cell_y")
         .groupBy("cell_x", "cell_y", "acq_date")
         .agg(
-            F.bool_or(distance == 0).alias("burns"),
-            F.count_if(distance > 0).alias("neighbours"),
-            F.count_if(distance == 1).alias("side_neighbours"),
-            F.sum("count").alias("detections_around"),
+            F.bool_or(ring == 0).alias("burns"),
+            F.count_if(ring == 1).alias("neighbours"),
+            F.count_if(F.abs("east") + F.abs("north") == 1).alias("side_neighbours"),
+            F.sum(F.when(ring <= 1, F.col("count"))).alias("detections_around"),
+            F.count_if(ring > 1).alias("burning_further_out"),
         )
+        .where("burns OR neighbours > 0")
         .withColumns(
             {
                 "burns_next": total(burns, 1, 1) > 0,
                 "burning_day_before": total(burns + F.col("neighbours"), -1, -1),
+                "burning_earlier_in_week": total(burns + F.col("neighbours"), -7, -2),
                 "own_days_last_week": total(burns, -7, -1),
                 "own_days_last_year": total(burns, -365, -8),
             }
