@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from itertools import islice
 
@@ -20,6 +21,8 @@ ID_BYTES = 4
 _BLOCK_BYTES = 4 << 20
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 40
+# Latin letters and the punctuation after them.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#$%&*,.:;?]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,25 +43,53 @@ def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
     return ids
 
 
-def _encode_words(tokenizer: Tokenizer, cache: dict[bytes, bytes], words: list[bytes]) -> list[bytes]:
-    # Common words are met first, so a full cache forgets its latest entries.
-    while len(cache) > _CACHED_WORDS:
-        cache.popitem()
-    ids = list(map(cache.get, words))
-    missing = [place for place, known in enumerate(ids) if known is None]
-    for place, encoded in zip(missing, _encode(tokenizer, [words[place] for place in missing])):
-        ids[place] = encoded
-        if len(words[place]) <= _LONGEST_CACHED_WORD:
-            cache[words[place]] = encoded
-    return ids
+class _WordEncoder:
+    """Tokenises words one by one, and remembers the common ones.
 
+    Normalising and splitting take most of a tokenizer's time, and plain words need neither: they are respelt character
+    by character and handed to its model. That shortcut is off for a tokenizer that it fails to reproduce on a probe.
+    """
 
-def _token_ids(texts: Texts, tokenizer: Tokenizer, cache: dict[bytes, bytes] | None) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and how many each text has. With a ``cache``, texts are taken word by word."""
-    units = Spans(texts.bounds[:-1], texts.bounds[1:] - 1) if cache is None else texts.words()
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._cache, self._spelling = tokenizer, {}, {}
+        if tokenizer.normalizer and tokenizer.pre_tokenizer:
+            characters = list(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+            for character in characters:
+                parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(character))
+                self._spelling[ord(character)] = "".join(part for part, _ in parts)
+            probe = [shape.format(each).encode() for each in characters for shape in ("{0}", "Ab{0}{0}", "{0}b,.")]
+            if self._encoded(probe) != _encode(tokenizer, probe):
+                self._spelling = {}
+
+    def _encoded(self, words: list[bytes]) -> list[bytes]:
+        spelling, tokenize = self._spelling, self._tokenizer.model.tokenize
+        matches = [spelling and _PLAIN_WORD.fullmatch(word.decode(errors="replace")) for word in words]
+        others = iter(_encode(self._tokenizer, [word for word, match in zip(words, matches) if not match]))
+
+        def plain(parts: tuple[str, ...]) -> bytes:
+            return array("I", [token.id for part in parts if part for token in tokenize(part.translate(spelling))]).tobytes()
+
+        return [plain(match.groups()) if match else next(others) for match in matches]
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        # Common words are met first, so a full cache forgets its latest entries.
+        while len(self._cache) > _CACHED_WORDS:
+            self._cache.popitem()
+        ids = list(map(self._cache.get, words))
+        missing = [place for place, known in enumerate(ids) if known is None]
+        for place, encoded in zip(missing, self._encoded([words[place] for place in missing])):
+            ids[place] = encoded
+            if len(words[place]) <= _LONGEST_CACHED_WORD:
+                self._cache[words[place]] = encoded
+        return ids
+
+
+def _token_ids(texts: Texts, tokenizer: Tokenizer, by_word: _WordEncoder | None) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and how many each text has."""
+    units = texts.words() if by_word else Spans(texts.bounds[:-1], texts.bounds[1:] - 1)
     numbers, distinct = number_values(texts.cut(units))
     values = distinct.to_pylist()
-    encoded = _encode(tokenizer, values) if cache is None else _encode_words(tokenizer, cache, values)
+    encoded = by_word(values) if by_word else _encode(tokenizer, values)
     _, offsets, data = pa.array(encoded, pa.large_binary()).take(numbers).buffers()
     bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(units.start, texts.bounds)] // ID_BYTES
     return np.frombuffer(data, np.uint32, bounds[-1]), np.diff(bounds)
@@ -90,7 +121,7 @@ def token_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A Python worker keeps its copy of a broadcast from task to task, and so keeps the words that it has cached.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {} if by_word else None))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _WordEncoder(tokenizer) if by_word else None))
 
     def cut(texts: Texts) -> pa.Array:
         ids, counts = _token_ids(texts, *shared.value)
