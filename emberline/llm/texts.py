@@ -114,13 +114,19 @@ def block_ranges(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[s
 def per_text(
     compute: Callable[[Texts], pa.Array], kind: str, text: Column | str = "text", block_bytes: int = BLOCK_BYTES
 ) -> Column:
-    """A column of type ``kind`` that ``compute`` derives from blocks of texts, one value for each. Null is empty."""
+    """A column of type ``kind`` that ``compute`` derives from blocks of texts, one value for each. Null is empty.
+
+    Each block's values leave at once, so a worker never holds the results of a whole batch.
+    """
     data_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(data_type)
 
-    def in_blocks(values: pa.Array) -> pa.Array:
-        blocks = (compute(Texts.from_arrow(values[rows])) for rows in block_ranges(values, block_bytes))
-        return pa.chunked_array([block.cast(arrow_type) for block in blocks], arrow_type).combine_chunks()
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for rows in block_ranges(values, block_bytes):
+                yield compute(Texts.from_arrow(values[rows])).cast(arrow_type)
+        # The worker outlives the task, and would keep the pages that Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     content = (F.col(text) if isinstance(text, str) else text).cast("binary")
     # Declared non-deterministic only so that Spark does not compute it a second time for a filter on its result.

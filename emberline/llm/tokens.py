@@ -9,6 +9,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -44,14 +45,15 @@ def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
 
 
 class _WordEncoder:
-    """Tokenises words one by one, and remembers the common ones.
+    """Tokenises words one by one, and remembers the common ones in two flat arrays of bounded size.
 
     Normalising and splitting take most of a tokenizer's time, and plain words need neither: they are respelt character
     by character and handed to its model. That shortcut is off for a tokenizer that it fails to reproduce on a probe.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._cache, self._spelling = tokenizer, {}, {}
+        self._tokenizer, self._spelling = tokenizer, {}
+        self._words = self._ids = pa.array([], pa.large_binary())
         if tokenizer.normalizer and tokenizer.pre_tokenizer:
             characters = list(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
             for character in characters:
@@ -71,26 +73,31 @@ class _WordEncoder:
 
         return [plain(match.groups()) if match else next(others) for match in matches]
 
-    def __call__(self, words: list[bytes]) -> list[bytes]:
-        # Common words are met first, so a full cache forgets its latest entries.
-        while len(self._cache) > _CACHED_WORDS:
-            self._cache.popitem()
-        ids = list(map(self._cache.get, words))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(missing, self._encoded([words[place] for place in missing])):
-            ids[place] = encoded
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                self._cache[words[place]] = encoded
-        return ids
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        # Common words are met first, so a full cache stays as it is.
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_CACHED_WORD)
+        added = short[: _CACHED_WORDS - len(self._words)]
+        if len(added):
+            self._words = pa.concat_arrays([self._words, words.take(added)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(added)])
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. The words must all differ."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        known_ids, new_words = self._ids.filter(places.is_valid()), words.take(missing)
+        new_ids = pa.array(self._encoded(new_words.to_pylist()), pa.large_binary())
+        self._remember(new_words, new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.append(known, missing)))
 
 
 def _token_ids(texts: Texts, tokenizer: Tokenizer, by_word: _WordEncoder | None) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and how many each text has."""
     units = texts.words() if by_word else Spans(texts.bounds[:-1], texts.bounds[1:] - 1)
     numbers, distinct = number_values(texts.cut(units))
-    values = distinct.to_pylist()
-    encoded = by_word(values) if by_word else _encode(tokenizer, values)
-    _, offsets, data = pa.array(encoded, pa.large_binary()).take(numbers).buffers()
+    encoded = by_word(distinct) if by_word else pa.array(_encode(tokenizer, distinct.to_pylist()), pa.large_binary())
+    _, offsets, data = encoded.take(numbers).buffers()
     bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(units.start, texts.bounds)] // ID_BYTES
     return np.frombuffer(data, np.uint32, bounds[-1]), np.diff(bounds)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
 from emberline.llm import tokens
 from emberline.llm.packing import TOKENIZER
-from tests.llm.support import column_by_id
+from tests.llm.support import column_by_id, prose
 
 
 @pytest.mark.parametrize("splits_otherwise", [False, True])
@@ -23,4 +24,15 @@ def test_the_shortcut_for_plain_words_changes_no_id(few_tables, splits_otherwise
     words = sorted(set(" ".join([*jumbles, *column_by_id(few_tables, "documents", "text").values()]).encode().split()))
     encoder = tokens._WordEncoder(tokenizer)
     assert bool(encoder._spelling) != splits_otherwise
-    assert encoder(words) == encoder(words) == tokens._encode(tokenizer, words)
+    first, again = (encoder(pa.array(words, pa.large_binary())).to_pylist() for _ in range(2))
+    assert first == again == tokens._encode(tokenizer, words)
+
+
+def test_a_full_cache_stays_bounded_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 150)
+    tokenizer, chance = Tokenizer.from_file(tokens.tokenizer_file(TOKENIZER)), random.Random(0)
+    encoder, too_long = tokens._WordEncoder(tokenizer), b"x" * 500
+    for words in ([], *(sorted({too_long, *prose(chance).encode().split()}) for _ in range(6)), []):
+        assert encoder(pa.array(words, pa.large_binary())).to_pylist() == tokens._encode(tokenizer, words)
+    assert len(encoder._words) == len(encoder._ids) == 150
+    assert too_long not in encoder._words.to_pylist()
