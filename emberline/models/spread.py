@@ -1,5 +1,6 @@
 """Where fire goes next: the chance that a map cell at or beside a fire shows a detection on the following day.
 
+Only the burning cells are shuffled. They meet by map tile, and a task works out the many cases around them.
 Every input is a small count, so Spark reduces the training cases to a table of counts whose size does not depend on the
 archive, and a logistic regression is fitted to that table.
 """
@@ -7,18 +8,21 @@ archive, and a logistic regression is fitted to that table.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.detections import LAST_YEAR, dated
 from emberline.fires.events import CELLS_PER_DEGREE
+from emberline.functions.dates import valid_date
 from emberline.functions.grid import cell_columns
+from emberline.operators.proximity import whole_groups
 from emberline.session import task_count
 from emberline.sources.storage import materialize
-from emberline.sources.tables import read_table
+from emberline.sources.tables import ddl, read_table
 
 log = logging.getLogger(__name__)
 
@@ -36,49 +40,98 @@ LEVELS = {
 
 # Burning cells up to this many steps away tell a large fire from a lone detection.
 _REACH = 3
+# No input looks further back than this many days.
+_HISTORY = 365
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
+_TILE_SIDE = 32
+# The tile of a null coordinate, which lies beyond all others.
+_NO_TILE = 1 << 30
+_TILE = ["tile_x", "tile_y"]
+_CASE = {"cell_x": "int", "cell_y": "int", "acq_date": "date", "burns": "boolean", "burns_next": "boolean"}
+
+
+def _in_tiles(burning: DataFrame) -> DataFrame:
+    """Each burning cell in every tile that it is within reach of. A task gets whole tiles, one after the other."""
+    for axis in "xy":
+        first, last = (F.floor((F.col(f"cell_{axis}") + step) / _TILE_SIDE) for step in (-_REACH, _REACH))
+        tiles = F.coalesce(F.sequence(first, last), F.array(F.lit(_NO_TILE)))
+        burning = burning.withColumn(f"tile_{axis}", F.explode(tiles))
+    return burning.repartition(task_count(burning.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
+
+
+def _tile_cases(rows: pa.Table, tiles: np.ndarray) -> pa.Table:
+    """The cases in some whole tiles, with their inputs as counts. ``tiles`` numbers each burning cell's tile."""
+    # Tile, column, row and day make one key, so that a step is an addition. Margins keep a step from carrying over.
+    margin, frame = 2 * _REACH, _TILE_SIDE + 4 * _REACH
+    placed = np.array([rows[name].to_numpy() != _NO_TILE for name in _TILE])
+    corners = np.array([rows[name].to_numpy() for name in _TILE]) * placed * _TILE_SIDE - margin
+    cells = np.array([rows[name].fill_null(0).to_numpy() for name in ("cell_x", "cell_y")])
+    days = rows["acq_date"].cast(pa.int32()).to_numpy().astype(np.int64)
+    first_day = days.min() - _HISTORY
+    shape = (tiles[-1] + 1, frame, frame, days.max() + 2 - first_day)
+    keys = np.ravel_multi_index((tiles, *(cells - corners), days - first_day), shape)
+    order = np.argsort(keys)
+    burning, detections = keys[order], rows["count"].to_numpy()[order]
+    # A null coordinate stays null after a step.
+    strides = placed[:, order] * [[frame * shape[-1]], [shape[-1]]]
+    east, north = np.mgrid[-_REACH : _REACH + 1, -_REACH : _REACH + 1]
+    ring = np.maximum(abs(east), abs(north))
+
+    def reached(steps: np.ndarray) -> Iterator[np.ndarray]:
+        return (burning + x * strides[0] + y * strides[1] for x, y in zip(east[steps], north[steps]))
+
+    beside = np.sort(np.concatenate(list(reached(ring <= 1))))
+    cases = beside[np.append(True, beside[1:] != beside[:-1])]
+
+    def around(steps: np.ndarray, weights: np.ndarray | int = 1) -> np.ndarray:
+        sums = np.zeros(len(cases), np.int64)
+        for targets in reached(steps):
+            places = np.searchsorted(cases[:-1], targets)
+            np.add.at(sums, places, (cases[places] == targets) * weights)
+        return sums
+
+    def total(values: np.ndarray, first: int, last: int) -> np.ndarray:
+        sums = np.append(0, np.cumsum(values))
+        return sums[np.searchsorted(cases, cases + last, side="right")] - sums[np.searchsorted(cases, cases + first)]
+
+    tile, *within, day = np.unravel_index(cases, shape)
+    row = np.searchsorted(tiles, np.arange(shape[0]))[tile]
+    burns, neighbours = around(ring == 0), around(ring == 1)
+    found = {
+        "cell_x": pa.array(within[0] + corners[0, row], pa.int32(), mask=~placed[0, row]),
+        "cell_y": pa.array(within[1] + corners[1, row], pa.int32(), mask=~placed[1, row]),
+        "acq_date": pa.array(np.int32(day + first_day), pa.date32()),
+        "burns": burns > 0,
+        "burns_next": total(burns, 1, 1) > 0,
+        "neighbours": neighbours,
+        "side_neighbours": around(abs(east) + abs(north) == 1),
+        "detections_around": around(ring <= 1, detections),
+        "burning_further_out": around(ring > 1),
+        "burning_day_before": total(burns + neighbours, -1, -1),
+        "burning_earlier_in_week": total(burns + neighbours, -7, -2),
+        "own_days_last_week": total(burns, -7, -1),
+        "own_days_last_year": total(burns, -_HISTORY, -8),
+    }
+    # A case in the margin belongs to the next tile, which sees all of its surroundings.
+    return pa.table(found).filter(np.all([(place - margin) // _TILE_SIDE == 0 for place in within], axis=0))
+
 
 def spread_cases(detections: DataFrame) -> DataFrame:
     """Each cell and day on which it or a neighbour burns, with whether it ``burns`` and ``burns_next``, and the inputs.
 
-    The inputs come from that day and earlier ones. A cell's window has at most one row per day.
+    The inputs come from that day and earlier ones. A tile has at most one row per cell and day.
     """
-    steps = F.sequence(F.lit(-_REACH), F.lit(_REACH))
-    ring, burns = F.greatest(F.abs("east"), F.abs("north")), F.col("burns").cast("int")
-    by_day = Window.partitionBy("cell_x", "cell_y").orderBy(F.unix_date("acq_date"))
 
-    def total(value: Column, first: int, last: int) -> Column:
-        return F.zeroifnull(F.sum(value).over(by_day.rangeBetween(first, last)))
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, tiles in whole_groups(batches, _TILE):
+            yield from _tile_cases(rows, tiles).to_batches()
 
+    burning = dated(detections).groupBy(*cell_columns(CELLS_PER_DEGREE), "acq_date").count()
     return (
-        dated(detections)
-        .groupBy(*cell_columns(CELLS_PER_DEGREE), "acq_date")
-        .count()
-        # A day's nearby cells meet in one task, which sums their overlapping surroundings before those are shuffled.
-        .repartition(task_count(detections.sparkSession), "acq_date", F.shiftright("cell_x", 6), F.shiftright("cell_y", 6))
-        .withColumn("east", F.explode(steps))
-        .withColumn("north", F.explode(steps))
-        .withColumns({"cell_x": F.col("cell_x") + F.col("east"), "cell_y": F.col("cell_y") + F.col("north")})
-        .groupBy("cell_x", "cell_y", "acq_date")
-        .agg(
-            F.bool_or(ring == 0).alias("burns"),
-            F.count_if(ring == 1).alias("neighbours"),
-            F.count_if(F.abs("east") + F.abs("north") == 1).alias("side_neighbours"),
-            F.sum(F.when(ring <= 1, F.col("count"))).alias("detections_around"),
-            F.count_if(ring > 1).alias("burning_further_out"),
-        )
-        .where("burns OR neighbours > 0")
-        .withColumns(
-            {
-                "burns_next": total(burns, 1, 1) > 0,
-                "burning_day_before": total(burns + F.col("neighbours"), -1, -1),
-                "burning_earlier_in_week": total(burns + F.col("neighbours"), -7, -2),
-                "own_days_last_week": total(burns, -7, -1),
-                "own_days_last_year": total(burns, -365, -8),
-            }
-        )
+        _in_tiles(burning)
+        .mapInArrow(work_out, ddl({**_CASE, **dict.fromkeys(LEVELS, "bigint")}))
         .withColumns({name: sum((F.col(name) >= at).cast("int") for at in steps) for name, steps in LEVELS.items()})
     )
 
@@ -106,13 +159,23 @@ def _fitted(counts: pa.Table) -> tuple[Column, Column]:
 
 def predict_fire_spread(spark: SparkSession, tables: str, test_year: int = LAST_YEAR) -> DataFrame:
     """Learn how fire spreads before ``test_year``, and give that year's cells their chance of burning on each next day."""
-    cases = materialize(spread_cases(read_table(spark, tables, "detections")))
+    detections = read_table(spark, tables, "detections")
     next_year = F.year(F.date_add("acq_date", 1))
-    training = cases.where(next_year < test_year).groupBy("burns", *LEVELS)
-    counts = training.agg(F.count("*").alias("cases"), F.count_if("burns_next").alias("hits")).toArrow()
-    chance, baseline = _fitted(counts.sort_by([(name, "ascending") for name in counts.column_names]))
+    counts = materialize(
+        spread_cases(detections)
+        .where(next_year <= test_year)
+        .groupBy((next_year == test_year).alias("tested"), "burns", *LEVELS)
+        .agg(F.count("*").alias("cases"), F.count_if("burns_next").alias("hits"))
+    )
+    training = counts.where("NOT tested").drop("tested").toArrow()
+    chance, baseline = _fitted(training.sort_by([(name, "ascending") for name in training.column_names]))
+
+    hits, misses = F.col("hits"), F.col("cases") - F.col("hits")
+    errors = (F.sum(hits * (1 - guess) ** 2 + misses * guess**2) / F.sum("cases") for guess in (chance, baseline))
+    log.info("Mean squared error %s, against %s for the baseline", *counts.where("tested").agg(*errors).first())
 
-    scored = cases.where(next_year == test_year)
-    errors = (F.avg((guess - F.col("burns_next").cast("int")) ** 2) for guess in (chance, baseline))
-    log.info("Mean squared error %s, against %s for the baseline", *scored.agg(*errors).first())
+    # Working out one year's cases again, from the days that bear on them, costs less than storing those of all years.
+    day = valid_date("acq_date")
+    bearing = detections.where((F.year(day) <= test_year) & (F.year(F.date_add(day, _HISTORY + 1)) >= test_year))
+    scored = spread_cases(bearing).where(next_year == test_year)
     return scored.select("cell_x", "cell_y", "acq_date", "burns_next", chance.alias("probability"))

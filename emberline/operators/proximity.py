@@ -45,7 +45,7 @@ class Points(NamedTuple):
         return BoxTrees(np.stack([self.rows["x"].to_numpy(), self.rows["y"].to_numpy()]), self.groups)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[Points]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[Points]:
     """Sorted batches, regrouped so that each piece ends where a group ends."""
     rest = []
     for chunk in in_chunks(batches, _ROWS_PER_CHUNK):
@@ -138,7 +138,7 @@ class NeighbourSearch:
         group = self._group
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for points in _whole_groups(batches, group):
+            for points in whole_groups(batches, group):
                 queries = points.where(points.rows["is_query"].to_numpy())
                 targets = points.where(points.rows["is_target"].to_numpy() & np.isin(points.groups, queries.groups))
                 yield from answer(queries, targets).to_batches()

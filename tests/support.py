@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.session import settings
 from emberline.sources.tables import ATTRIBUTES, GEOMETRY, TABLES
 
 Point = tuple[float, float]
@@ -140,6 +141,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that all of its shuffles carry."""
+
+    def carried(node: Any) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(carried(node.children().apply(place)) for place in range(node.children().size()))
+
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    return carried(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """After the block, the physical plan of everything that it ran: writes, checkpoints and stream batches too."""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
+from bisect import bisect
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 from itertools import product
 
@@ -24,11 +26,20 @@ from emberline.models.intervals import error_bounds, intensity_prediction_interv
 from emberline.models.regimes import county_fire_regimes
 from emberline.models.scoring import score_raw_deliveries
 from emberline.models.severity import severe_month_classifier
-from emberline.models.spread import predict_fire_spread
+from emberline.models.spread import LEVELS, predict_fire_spread, spread_cases
 from emberline.plans.prediction import predict, predict_fire_intensity
 from emberline.sources.tables import ATTRIBUTES, read_table
 from tests import awkward, seasons
-from tests.support import assert_same_rows, detection, instant, raw_detection, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    detection,
+    instant,
+    raw_detection,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+    write_tables,
+)
 
 FEATURES, KEY = list(ATTRIBUTES), list(GROUP_KEY)
 
@@ -364,6 +375,62 @@ def test_the_spread_model_never_looks_ahead(spark, few_tables, tmp_path):
     assert_same_rows(predict_fire_spread(spark, cut), whole)
 
 
+def burning_tables(folder, spots):
+    rows = [detection(x=(x + 0.5) / 128, y=(y + 0.5) / 128, acq_date=str(day)) for x, y, day in spots]
+    return write_tables(folder, detections=rows)
+
+
+def spread_case(burning, x, y, day):
+    """One case, by looking up each cell and day that it depends on."""
+
+    def near(reach, back=(0,)):
+        steps = product(range(-reach, reach + 1), range(-reach, reach + 1), back)
+        return [count for i, j, days in steps if (count := burning[x + i, y + j, day - timedelta(days)])]
+
+    inputs = {
+        "neighbours": len(near(1)) - len(near(0)),
+        "side_neighbours": sum((x + i, y + j, day) in burning for i, j in ((0, 1), (1, 0), (0, -1), (-1, 0))),
+        "detections_around": sum(near(1)),
+        "burning_further_out": len(near(3)) - len(near(1)),
+        "burning_day_before": len(near(1, [1])),
+        "burning_earlier_in_week": len(near(1, range(2, 8))),
+        "own_days_last_week": len(near(0, range(1, 8))),
+        "own_days_last_year": len(near(0, range(8, 366))),
+    }
+    return x, y, day, bool(near(0)), bool(near(0, [-1])), *(bisect(at, inputs[name]) for name, at in LEVELS.items())
+
+
+def test_spread_inputs_reach_across_tiles_and_years(spark, tmp_path):
+    chance = random.Random(0)
+    places = [*range(-5, 5), *range(28, 36)]
+    days = [date(2019, 12, 28) + timedelta(later) for later in (0, 1, 2, 7, 8, 9, 365, 366, 367)]
+    spots = [(chance.choice(places), chance.choice(places), chance.choice(days)) for _ in range(700)]
+    spots += [spots[0]] * 15 + [(-23040, -11520, date(1900, 1, 1)), (23039, 11519, date(9999, 1, 1))]
+    burning = Counter(spots)
+    cases = {(x + i, y + j, day) for x, y, day in burning for i, j in product((-1, 0, 1), repeat=2)}
+    found = spread_cases(read_table(spark, burning_tables(tmp_path, spots), "detections"))
+    assert_same_rows(
+        found.select("cell_x", "cell_y", "acq_date", "burns", "burns_next", *LEVELS),
+        [spread_case(burning, *case) for case in cases],
+    )
+
+
+def test_spread_cases_shuffle_the_burning_cells_and_not_their_surroundings(spark, tmp_path):
+    spots = [(7 * x, 7 * y, date(2020, 7, 1)) for x, y in product(range(32), repeat=2)]
+    cases = spread_cases(read_table(spark, burning_tables(tmp_path, spots), "detections"))
+    assert len(spots) <= shuffled_rows(cases) <= 3 * len(spots)
+    assert cases.count() == 9 * len(spots)
+
+
+def test_the_first_scored_spread_case_sees_a_whole_year_back(spark, tmp_path):
+    eve = date(2020, 12, 31)
+    taught = [(90, 0, date(2018, 1, day)) for day in (1, 20, 21, 22)]
+    earlier = [(0, 0, eve - timedelta(365)), (10, 0, eve - timedelta(366))]
+    scored = predict_fire_spread(spark, burning_tables(tmp_path, taught + earlier + [(x, 0, eve) for x in (0, 10, 20)]))
+    chances = dict(rows_of(scored.where("cell_y = 0").select("cell_x", "probability")))
+    assert chances[0] > chances[10] == chances[20]
+
+
 def k_means_cost(points, seed):
     centres = np.random.default_rng(seed).choice(points, 5, replace=False)
     for _ in range(100):
