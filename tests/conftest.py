@@ -25,7 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+            # Each test folder that imports this fixture runs it again, on the same session.
+            CHECKPOINT_DIR: str(tmp_path_factory.getbasetemp() / "shared"),
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -85,7 +85,7 @@ def run_sql(statement: str, tables: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(tables).glob("*.parquet"):
-            if path.stem in TABLES:
+            if path.stem in (*TABLES, "documents"):
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
