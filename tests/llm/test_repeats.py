@@ -16,7 +16,16 @@ from emberline.llm.anchors import segments
 from emberline.llm.bwt import merge_transforms, sorted_suffixes
 from emberline.llm.repeats import remove_repeats, repeated_passages
 from emberline.llm.texts import Spans
-from tests.llm.support import assert_extras_survive, block, column_by_id, documents, prose, with_clashes
+from tests.llm.support import (
+    assert_extras_survive,
+    block,
+    column_by_id,
+    documents,
+    prose,
+    with_clashes,
+    words,
+    write_corpus,
+)
 from tests.support import assert_same_rows
 
 
@@ -74,6 +83,27 @@ def test_the_sample_corpus(spark, few_tables):
     assert_same_rows(repeated_passages(spark, few_tables), expected)
 
 
+def test_shared_passages_go_by_their_bytes_and_clean_documents_stay_whole(spark, tmp_path):
+    # The passages and the texts around them are made up for the test.
+    chance, cases = random.Random(4), []
+    passages = [" ".join(words(chance, count)) for count in range(51, 91)]
+    assert {len(passage.encode()) >= 400 for passage in passages} == {False, True}
+    for passage in passages:
+        for mark in "12":
+            before, after = prose(chance) + mark, mark + prose(chance)
+            text = before + passage + after
+            cases.append((text, before + after if len(passage.encode()) >= 400 else text))
+        clean = prose(chance, lines=13)
+        cases.append((clean, clean))
+
+    tables = write_corpus(tmp_path, [(number, text) for number, (text, _) in enumerate(cases)])
+    expected = [
+        (number, len(text), len(text) - len(kept), int(kept != text), hashlib.sha256(kept).hexdigest())
+        for number, (text, kept) in enumerate(map(str.encode, case) for case in cases)
+    ]
+    assert_same_rows(repeated_passages(spark, tables), expected)
+
+
 def test_odd_rows(spark):
     chance = random.Random(1)
     exact, short, halves, twice = ("".join(chance.choices("abcdefgh", k=size)) for size in (400, 399, 500, 450))
