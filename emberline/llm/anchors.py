@@ -1,16 +1,21 @@
 """Cutting texts into segments so that equal windows always lie in segments with the same fingerprint.
 
 A window's anchor is its substring of a given length with the smallest hash (Schleimer, Wilkerson and Aiken,
-"Winnowing", 2003). It depends on the window's bytes alone, and neighbouring windows mostly share it.
+"Winnowing", 2003). It depends on the window's symbols alone, and neighbouring windows mostly share it. The symbols
+are either bytes or words.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from emberline.functions.arrays import as_lists, expand
-from emberline.llm.texts import Texts, as_struct, scrambled
+from emberline.llm.bwt import SEPARATOR
+from emberline.llm.texts import Spans, Texts, as_struct, number_values, scrambled
 
 SEGMENTS = "array<struct<start:int, stop:int, fingerprint:long, recurs:boolean>>"
 
@@ -18,10 +23,34 @@ SEGMENTS = "array<struct<start:int, stop:int, fingerprint:long, recurs:boolean>>
 _STRIDE = 1 << 15
 
 
+class NumberedWords(NamedTuple):
+    """Texts with a number from 1 in place of each word, and the ``places`` of those words in their texts' bytes."""
+
+    texts: Texts
+    places: Spans
+    vocabulary: pa.Array
+
+    @classmethod
+    def of(cls, texts: Texts) -> NumberedWords:
+        words = texts.words()
+        numbers, vocabulary = number_values(texts.cut(words))
+        counts = words.counts(texts.bounds)
+        ends, origin = np.cumsum(counts), np.repeat(texts.bounds[:-1], counts)
+        symbols = np.insert(numbers + 1, ends, SEPARATOR).astype(np.min_scalar_type(len(vocabulary)))
+        places = Spans(*(np.insert(edges - origin, ends, texts.lengths) for edges in words))
+        return cls(Texts(symbols, np.append(0, np.cumsum(counts + 1))), places, vocabulary)
+
+
+def byte_ranges(origin: np.ndarray, start: np.ndarray, stop: np.ndarray, places: Spans | None) -> list[np.ndarray]:
+    """Ranges of a block's symbols as bytes of their texts, which begin at ``origin``. Only words have ``places``."""
+    return [start - origin, stop - origin] if places is None else [places.start[start], places.stop[stop - 1]]
+
+
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from every position, built by doubling."""
-    covered = 8 if length >= 8 else 1
-    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=1).astype(np.uint64)
+    """A hash of the ``length`` symbols from every position, built by doubling."""
+    width = data.itemsize
+    covered = 8 // width if length * width >= 8 else 1
+    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered * width}", data, strides=width).astype(np.uint64)
     while covered < length:
         step = min(covered, length - covered)
         hashes, covered = scrambled(hashes[:-step] + np.uint64(covered)) + hashes[step:], covered + step
@@ -49,7 +78,7 @@ def _anchor_runs(data: np.ndarray, window: int, length: int) -> list[np.ndarray]
     return [np.concatenate(parts) for parts in zip(*found)]
 
 
-def segments(texts: Texts, window: int, anchor_length: int) -> pa.Array:
+def segments(texts: Texts, window: int, anchor_length: int, places: Spans | None = None) -> pa.Array:
     """Each text's segments, of which exactly one holds each of its windows. None is as long as two windows.
 
     ``recurs`` marks a segment that holds its anchor twice, as it must for two of its own windows to be equal.
@@ -63,10 +92,19 @@ def segments(texts: Texts, window: int, anchor_length: int) -> pa.Array:
     run, part = expand(-(-windows // window))
     first, text = cuts[run] + part * window, text[run]
     last = np.minimum(first + window, cuts[run + 1]) - 1
+    start, stop = byte_ranges(texts.bounds[text], first, last + window, places)
     found = as_struct(
-        start=first - texts.bounds[text],
-        stop=last + window - texts.bounds[text],
+        start=start,
+        stop=stop,
         fingerprint=run_hash[np.searchsorted(run_start, first, side="right") - 1].view(np.int64),
         recurs=np.searchsorted(again, last) > np.searchsorted(again, first),
     )
     return as_lists(found, np.bincount(text, minlength=texts.size))
+
+
+def word_segments(texts: Texts, window: int, anchor_length: int) -> pa.Array:
+    """Like ``segments``, with both lengths in words. ``start`` and ``stop`` still count bytes."""
+    numbered, places, vocabulary = NumberedWords.of(texts)
+    # Unlike its number, a word's hash is the same in every block.
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *vocabulary.to_pylist()]), np.uint64)
+    return segments(numbered._replace(data=hashes[numbered.data]), window, anchor_length, places)

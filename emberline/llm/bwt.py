@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# Ends every string. The other symbols are bytes plus one, which fits because valid UTF-8 has no byte 255.
+# Ends every string. The other symbols are words' numbers, or bytes plus one: valid UTF-8 has no byte 255.
 SEPARATOR = 0
 
 
@@ -25,8 +25,9 @@ def _starts_run(values: np.ndarray) -> np.ndarray:
 
 def sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     """A shard's suffix array, right for at least ``depth`` symbols: prefix doubling on the suffixes that still tie."""
-    size, sorted_to = len(symbols), 8
-    key = np.ndarray(size, ">u8", np.append(symbols, np.zeros(8, np.uint8)), strides=1).astype(np.uint64)
+    size, sorted_to = len(symbols), 8 // symbols.itemsize
+    padded = np.append(symbols, np.zeros(8, np.uint8)).astype(f">u{symbols.itemsize}", copy=False)
+    key = np.ndarray(size, ">u8", padded, strides=symbols.itemsize).astype(np.uint64)
     suffixes, rank = np.empty(size, np.int64), np.zeros(size + 1, np.int64)
     slots = tied = np.arange(size)
     while len(tied):

@@ -4,11 +4,14 @@ One transform of the whole corpus would need a pass over the cluster for each by
 the texts into segments by their anchors and sends segments with the same anchor to the same task; a segment whose
 anchor occurs nowhere else cannot hold a repeat and stays behind. Each task transforms its segments shard by shard,
 merges the transforms and reads the repeated intervals off the common prefixes. Hashes only route: bytes decide.
+
+With words as its symbols, the same merge finds the repeated passages that have too few bytes to be removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,28 @@ _MERGE_BYTES = 1 << 20
 _SHARD_BYTES = 1 << 16
 
 
+class _Window(NamedTuple):
+    """The least length of a repeat, in bytes or in words."""
+
+    length: int
+    in_words: bool = False
+
+    @property
+    def anchor_lengths(self) -> list[int]:
+        return [*sorted({max(self.length // 6, 1), self.length - self.length // 8, self.length}), self.length]
+
+    def segments(self, texts: Texts, anchor_length: int) -> pa.Array:
+        return (anchors.word_segments if self.in_words else anchors.segments)(texts, self.length, anchor_length)
+
+    def symbols(self, texts: Texts) -> tuple[Texts, Spans | None]:
+        """The texts as the merge reads them and, for words, their places."""
+        if self.in_words:
+            return anchors.NumberedWords.of(texts)[:2]
+        symbols = texts.data + np.uint8(1)
+        symbols[texts.bounds[1:] - 1] = SEPARATOR
+        return texts._replace(data=symbols), None
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments that are sorted by fingerprint, in batches of about one merge that never part equal fingerprints."""
     held: list[pa.RecordBatch] = []
@@ -44,28 +69,27 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from held
 
 
-def _repeats_in(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _repeats_in(segments: pa.RecordBatch, window: _Window) -> pa.RecordBatch:
     """The ranges of their texts that the segments' repeated windows cover. Equal segments enter the merge once."""
     string, distinct = number_values(segments["content"])
     # Dealt in turn, similar strings land in different shards, where they leave no long ties to the suffix sort.
     shard_count = min(len(distinct), max(2, distinct.nbytes // _SHARD_BYTES))
     shard = np.arange(len(distinct)) % shard_count
     dealt = np.argsort(shard, kind="stable")
-    strings, string = Texts.from_arrow(distinct.take(dealt)), np.argsort(dealt)[string]
-    symbols = strings.data + np.uint8(1)
-    symbols[strings.bounds[1:] - 1] = SEPARATOR
-    shards = np.split(symbols, strings.bounds[np.cumsum(np.bincount(shard))[:-1]])
-    runs = Spans.where(repeated_starts(shards, np.bincount(string, segments["copies"].to_numpy()), window))
+    strings, places = window.symbols(Texts.from_arrow(distinct.take(dealt)))
+    string = np.argsort(dealt)[string]
+    shards = np.split(strings.data, strings.bounds[np.cumsum(np.bincount(shard))[:-1]])
+    runs = Spans.where(repeated_starts(shards, np.bincount(string, segments["copies"].to_numpy()), window.length))
 
     run_counts = runs.counts(strings.bounds)
     row, place = expand(run_counts[string])
     run = starts_of(run_counts)[string[row]] + place
-    shift = segments["start"].to_numpy()[row] - strings.bounds[string[row]]
-    start, stop = runs.start[run] + shift, runs.stop[run] + shift + window - 1
+    first, end = runs.start[run], runs.stop[run] + window.length - 1
+    start, stop = segments["start"].to_numpy()[row] + anchors.byte_ranges(strings.bounds[string[row]], first, end, places)
     return pa.record_batch({"key": segments["key"].take(row), "start": np.int32(start), "stop": np.int32(stop)})
 
 
-def _merged_in_tasks(segments: DataFrame, window: int) -> DataFrame:
+def _merged_in_tasks(segments: DataFrame, window: _Window) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeats_in(group, window) for group in _whole_groups(batches))
 
@@ -73,17 +97,30 @@ def _merged_in_tasks(segments: DataFrame, window: int) -> DataFrame:
     return together.mapInArrow(merge, segments.select("key", "start", "stop").schema)
 
 
-def _repeated_ranges(texts: DataFrame, window: int, anchor_lengths: Sequence[int], group_limit: int) -> DataFrame:
+def _marked_known(segment: Column) -> Column:
+    inside = F.exists("removed", lambda gap: (gap["start"] <= segment["start"]) & (segment["stop"] <= gap["stop"]))
+    return segment.withField("known", inside.eqNullSafe(True))
+
+
+def _repeated_ranges(
+    texts: DataFrame, window: _Window, anchor_lengths: Sequence[int], group_limit: int, known: Lookup | None = None
+) -> DataFrame:
     """``key``, ``start`` and ``stop`` of the runs of repeated windows in texts (``key``, ``content``, ``copies``).
 
     Segments whose anchor is too common for one task are collapsed and treated as a corpus of their own, with longer
     anchors. The last two are the window itself: collapsed, fewer than ``window`` segments can share that one.
+
+    An anchor is passed over if all its segments lie in ``known`` ranges (``removed``), to which it could add nothing.
     """
     anchor_length, *longer = anchor_lengths
-    cut = per_text(lambda block: anchors.segments(block, window, anchor_length), anchors.SEGMENTS, "content")
-    outlines = materialize(texts.select("key", "copies", cut.alias("cut")).select("key", "copies", F.inline("cut")))
+    cut = per_text(lambda block: window.segments(block, anchor_length), anchors.SEGMENTS, "content")
+    cuts, has_news = texts.select("key", "copies", cut.alias("cut")), F.lit(True)
+    if known is not None:
+        cuts = known.join(cuts, ["key"], "left", keys_from=texts).withColumn("cut", F.transform("cut", _marked_known))
+        has_news = ~F.bool_and("known")
+    outlines = materialize(cuts.select("key", "copies", F.inline("cut")))
     uses = outlines.groupBy("fingerprint").agg(
-        ((F.sum("copies") > 1) | F.bool_or("recurs")).alias("shared"),
+        (((F.sum("copies") > 1) | F.bool_or("recurs")) & has_news).alias("shared"),
         ((F.count("*") > group_limit) & F.lit(bool(longer))).alias("crowded"),
     )
     shared = Lookup(uses.where("shared").drop("shared"), crowded=F.count_if("crowded"))
@@ -103,20 +140,25 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor_lengths: Sequence[int
     crowded = segments.where("crowded").withColumnsRenamed({"key": "owner", "start": "shift"}).drop("stop")
     crowded = crowded.withColumn("key", F.unhex(F.sha2("content", 256)))
     distinct = materialize(crowded.groupBy("key", "content").agg(F.sum("copies").alias("copies")))
-    found = Lookup(_repeated_ranges(distinct, window, longer, group_limit)).join(crowded.drop("content"), ["key"])
+    # Longer anchors find a repeat in many overlapping pieces, which are joined before every copy gets them.
+    ranges = _maximal_ranges(_repeated_ranges(distinct, window, longer, group_limit), "ranges")
+    found = Lookup(ranges).join(crowded.drop("content"), ["key"]).select("owner", "shift", F.inline("ranges"))
     return _merged_in_tasks(segments.where("NOT crowded"), window).union(
         found.selectExpr("owner", "shift + start", "shift + stop")
     )
 
 
-def _maximal_ranges(ranges: DataFrame) -> DataFrame:
-    """Each ``key`` with its ranges sorted and joined where they touch, as ``removed``. None holds another."""
+def _maximal_ranges(ranges: DataFrame, name: str) -> DataFrame:
+    """Each ``key`` with its ranges sorted and joined where they touch, as ``name``."""
+    # With their stops sorted too, the ranges cover the same bytes and none holds another.
+    unnested = "zip_with(ranges.start, sort_array(ranges.stop), (start, stop) -> struct(start, stop))"
     opening = "filter(ranges, (this, place) -> place = 0 OR this.start > get(ranges, place - 1).stop)"
     closing = "filter(ranges, (this, place) -> coalesce(get(ranges, place + 1).start > this.stop, true))"
     return (
         ranges.groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("ranges"))
-        .selectExpr("key", f"zip_with({opening}, {closing}, (a, b) -> struct(a.start, b.stop)) AS removed")
+        .selectExpr("key", f"{unnested} AS ranges")
+        .selectExpr("key", f"zip_with({opening}, {closing}, (a, b) -> struct(a.start, b.stop)) AS {name}")
     )
 
 
@@ -132,7 +174,9 @@ def _without(content: Column, removed: Column) -> Column:
     return F.coalesce(F.arrow_udf(cut_out, "binary")(F.when(removed.isNotNull(), content), removed), content)
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, group_limit: int = 2_048) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 400, group_limit: int = 2_048, passage_words: int | None = None
+) -> DataFrame:
     """Adds ``n_bytes``, the ``removed`` byte ranges (``start``, ``stop``) of each whole text, and its ``kept_bytes``.
 
     A byte is removed if it lies in ``window`` bytes of UTF-8 that also start anywhere else in the input, in the same
@@ -140,32 +184,48 @@ def remove_repeats(docs: DataFrame, window: int = 400, group_limit: int = 2_048)
     A null text is empty, and malformed UTF-8 counts as replacement characters. Every row is a document, whatever its
     id, so a repeated row repeats its text. An empty table gives an empty result.
 
+    ``passage_words`` adds the byte ranges ``repeated``: the removed ones, joined with every passage of that many words
+    that also starts anywhere else, however it is spaced there. Such passages are only reported; no more is removed.
+
     A task merges at most ``group_limit`` segments with one anchor; larger groups are split, and nothing is lost.
+    Only the distinct spacings of one and the same passage cannot be split.
     """
     if window < 1:
         raise ValueError("the window must be at least one byte")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage must have at least one word")
+    reported = ["repeated"] if passage_words else []
     content = F.make_valid_utf8(text_or_empty()).cast("binary").alias("content")
-    rows = docs.select(bundled(docs.columns, without=REPEAT_COLUMNS), document_key().alias("key"), content)
-    anchor_lengths = [*sorted({max(window // 6, 1), window - window // 8, window}), window]
-    ranges = _repeated_ranges(rows.select("key", "content", F.lit(1).alias("copies")), window, anchor_lengths, group_limit)
-    return (
-        Lookup(_maximal_ranges(ranges))
-        .join(rows, ["key"], "left")
-        .select(
-            "row.*",
-            F.length("content").cast("long").alias("n_bytes"),
-            F.coalesce("removed", F.array()).alias("removed"),
-            _without(F.col("content"), F.col("removed")).alias("kept_bytes"),
-        )
+    rows = docs.select(bundled(docs.columns, [*REPEAT_COLUMNS, *reported]), document_key().alias("key"), content)
+    texts = rows.select("key", "content", F.lit(1).alias("copies"))
+
+    def search(least: _Window, known: Lookup | None = None) -> DataFrame:
+        return _repeated_ranges(texts, least, least.anchor_lengths, group_limit, known)
+
+    found = Lookup(_maximal_ranges(search(_Window(window)), "removed"))
+    if passage_words:
+        passages = search(_Window(passage_words, in_words=True), known=found)
+        repeated = _maximal_ranges(passages.union(found.rows.select("key", F.inline("removed"))), "repeated")
+        found = Lookup(repeated.join(found.rows.hint("merge"), "key", "left"))
+    return found.join(rows, ["key"], "left").select(
+        "row.*",
+        F.length("content").cast("long").alias("n_bytes"),
+        F.coalesce("removed", F.array()).alias("removed"),
+        _without(F.col("content"), F.col("removed")).alias("kept_bytes"),
+        *(F.coalesce(name, F.array()).alias(name) for name in reported),
     )
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of what is left of it."""
-    return remove_repeats(read_documents(spark, tables).select("doc_id", "text")).select(
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of what is left of it.
+
+    ``n_repeated`` counts those bytes together with the bytes of all passages of over 50 words that occur twice.
+    """
+    return remove_repeats(read_documents(spark, tables).select("doc_id", "text"), passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.expr("aggregate(repeated, 0L, (total, range) -> total + range.stop - range.start)").alias("n_repeated"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -41,6 +42,28 @@ def by_counting(rows, window):
         yield number, len(text), list(zip(*Spans.where(removed))), np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def repeated_by_counting(rows, window, passage_words):
+    """Each row's id and the ranges that are removed or lie in a repeated passage."""
+    passages = []
+    for _, text in rows:
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode()))
+        spelt = [word[0] for word in found]
+        edges = enumerate(zip(found, found[passage_words - 1 :]))
+        passages.append([(b" ".join(spelt[at : at + passage_words]), a.start(), b.end()) for at, (a, b) in edges])
+    seen = Counter(passage for own in passages for passage, _, _ in own)
+    for (number, size, removed, _), own in zip(by_counting(rows, window), passages):
+        repeated = np.zeros(size, bool)
+        for start, stop in [*removed, *(edges for passage, *edges in own if seen[passage] > 1)]:
+            repeated[start:stop] = True
+        yield number, list(zip(*Spans.where(repeated)))
+
+
+def assert_passages_like_counting(docs, rows, window, passage_words, **options):
+    result = assert_like_counting(docs, rows, window, passage_words=passage_words, **options)
+    assert_same_rows(result.select(["doc_id", "repeated"]), repeated_by_counting(rows, window, passage_words))
+    return result
+
+
 def assert_like_counting(docs, rows, window, **options):
     result = remove_repeats(docs, window, **options).toArrow()
     assert_same_rows(result.select(["doc_id", "n_bytes", "removed", "kept_bytes"]), by_counting(rows, window))
@@ -78,8 +101,11 @@ def test_every_window_is_in_one_segment_whose_fingerprint_depends_on_it_alone(wi
 
 
 def test_the_sample_corpus(spark, few_tables):
-    counted = by_counting(list(column_by_id(few_tables, "documents", "text").items()), 400)
-    expected = [(n, size, size - len(kept), len(gaps), hashlib.sha256(kept).hexdigest()) for n, size, gaps, kept in counted]
+    rows = list(column_by_id(few_tables, "documents", "text").items())
+    expected = [
+        (n, size, size - len(kept), len(gaps), hashlib.sha256(kept).hexdigest(), sum(int(b - a) for a, b in repeated))
+        for (n, size, gaps, kept), (_, repeated) in zip(by_counting(rows, 400), repeated_by_counting(rows, 400, 51))
+    ]
     assert_same_rows(repeated_passages(spark, few_tables), expected)
 
 
@@ -96,14 +122,55 @@ def test_shared_passages_go_by_their_bytes_and_clean_documents_stay_whole(spark,
         clean = prose(chance, lines=13)
         cases.append((clean, clean))
 
-    tables = write_corpus(tmp_path, [(number, text) for number, (text, _) in enumerate(cases)])
+    rows = [(number, text) for number, (text, _) in enumerate(cases)]
+    tables = write_corpus(tmp_path, rows)
+    repeated = [sum(int(b - a) for a, b in ranges) for _, ranges in repeated_by_counting(rows, 400, 51)]
     expected = [
-        (number, len(text), len(text) - len(kept), int(kept != text), hashlib.sha256(kept).hexdigest())
+        (number, len(text), len(text) - len(kept), int(kept != text), hashlib.sha256(kept).hexdigest(), repeated[number])
         for number, (text, kept) in enumerate(map(str.encode, case) for case in cases)
     ]
     assert_same_rows(repeated_passages(spark, tables), expected)
 
 
+def test_passages_of_over_fifty_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    # The passages and the texts around them are made up for the test.
+    chance = random.Random(5)
+    over, fifty = (" ".join(f"{mark}{place}" for place in range(count)) for mark, count in (("é", 51), ("b", 50)))
+    respaced = over.replace(" ", "\r\n")
+    cases = [(over, len(over.encode())), (respaced, len(respaced.encode())), (fifty, 0), (fifty, 0), ("", 0)]
+    texts = [f"{prose(chance)} {n} {passage} {n} {prose(chance)}" for n, (passage, _) in enumerate(cases)]
+    expected = [
+        (number, len(text), 0, 0, hashlib.sha256(text).hexdigest(), cases[number][1])
+        for number, text in enumerate(map(str.encode, texts))
+    ]
+    assert_same_rows(repeated_passages(spark, write_corpus(tmp_path, enumerate(texts))), expected)
+
+
+def test_passages_in_odd_rows(spark):
+    chance = random.Random(6)
+    halves, twice, inner = (" ".join(chance.choices("abcdefgh", k=count)) for count in (80, 51, 60))
+    # More distinct words than two bytes can number.
+    long = " ".join(f"w{number}" for number in range(70_000))
+    rows = [(1, halves), (2, halves[:80]), (3, halves[80:]), (4, twice), (4, twice), (4, "z " * 51), (5, "y " * 52)]
+    rows += [(6, f"{inner} 1 {inner}"), (None, None), (None, ""), (7, " \t\n" * 300), (8, "\0\n" * 150)]
+    rows += [(9, long), (None, long.replace(" ", "\t")), (10, long[:2000] + long[2000:3000].replace(" ", "  "))]
+    docs = with_clashes(documents(spark, rows), "removed", "REPEATED", "known", "cut")
+    assert_extras_survive(assert_passages_like_counting(docs, rows, 400, 51))
+    assert remove_repeats(documents(spark, []), passage_words=51).isEmpty()
+
+
+def test_many_short_overlapping_passages(spark, either_size):
+    chance, pieces = random.Random(7), ["a ", "a ", "é ", "b\n", "b  ", "longer ", "c"]
+    rows = [(number, "".join(chance.choices(pieces, k=chance.randrange(50)))) for number in range(100)]
+    assert_passages_like_counting(documents(spark, rows), rows, 30, 6, group_limit=60)
+
+
+@pytest.mark.parametrize("kind", [np.uint16, np.uint32])
+def test_suffixes_of_wide_symbols_are_sorted(kind):
+    symbols = [*random.Random(8).choices([1, 255, 256, np.iinfo(kind).max], k=300), 0]
+    assert sorted_suffixes(np.array(symbols, kind), 301).tolist() == sorted(range(301), key=lambda at: symbols[at:])
+
+
 def test_odd_rows(spark):
     chance = random.Random(1)
     exact, short, halves, twice = ("".join(chance.choices("abcdefgh", k=size)) for size in (400, 399, 500, 450))
@@ -135,5 +202,14 @@ def test_a_passage_in_most_documents_fills_no_task(spark, monkeypatch):
     assert len(groups) == 4 and max(groups) <= 25
 
 
+def test_a_common_passage_yields_no_more_ranges_than_there_are_segments(spark):
+    chance, window = random.Random(9), repeats._Window(24, in_words=True)
+    passage = prose(chance)
+    texts = [f"{number} {passage[number:]} {number}" for number in range(100)]
+    keyed = documents(spark, enumerate(texts)).selectExpr("doc_id AS key", "binary(text) AS content", "1 AS copies")
+    ranges = repeats._repeated_ranges(keyed, window, window.anchor_lengths, 5)
+    assert len(texts) <= ranges.count() <= len(window.segments(block(*texts), window.anchor_lengths[0]).flatten())
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
